@@ -1,0 +1,37 @@
+"""Keeping the rows that a mart table refuses, so that none ends a load or vanishes."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelmart.operators.constraints import Parents, Rule, offending
+from reelmart.operators.joins import stack
+from reelmart.sources.table import Table
+from reelmart.sources.warehouse import Mart
+
+_RECORD_FORMAT = {
+    "ignoreNullFields": "false",
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSX",
+}
+
+
+def refused(
+    target: Table, rows: DataFrame, rules: Sequence[Rule], parents: Parents | None = None
+) -> DataFrame:
+    """The rows that may not enter ``target``, each as a JSON record with its reasons."""
+    batch_id = F.col("batch_id") if "batch_id" in rows.columns else F.lit(None).cast("bigint")
+    return offending(rows, rules, parents).select(
+        F.lit(target.name).alias("target_table"),
+        batch_id.alias("batch_id"),
+        "reasons",
+        F.to_json(F.struct(*rows.columns), _RECORD_FORMAT).alias("record"),
+    )
+
+
+def quarantine(mart: Mart, *rejects: DataFrame) -> None:
+    """Store refused rows that are not stored yet; equal ones as one row with their ``copies``."""
+    counted = stack(rejects).groupBy("target_table", "batch_id", "reasons", "record")
+    records = counted.agg(F.count("*").alias("copies"))
+    mart.rejects.append(mart.rejects.missing(records, ["target_table", "record"]))

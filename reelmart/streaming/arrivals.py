@@ -1,0 +1,76 @@
+"""Landed responses as streams, and running a stream until it has caught up."""
+
+import math
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
+
+from reelmart.operators.joins import upsert
+from reelmart.session import materialize
+from reelmart.sources.files import matching
+from reelmart.sources.inputs import Inputs
+from reelmart.sources.responses import ResponseKind
+from reelmart.sources.table import Table
+
+ARRIVALS = 3
+
+
+def response_stream(
+    inputs: Inputs, kind: ResponseKind, folder: str, arrivals: int = ARRIVALS
+) -> DataFrame:
+    """The landed responses of one kind, with a backlog worked off in about ``arrivals`` parts.
+
+    A landing directory is read in place, and files added to it are the next arrivals. A single
+    file cannot arrive in parts, so it is first cut, in its own order, into ``folder``.
+    """
+    landed, source = inputs.responses(kind), inputs.path(kind.table)
+    files = landed.inputFiles()
+    if len(files) == 1 and files[0].endswith(f"/{kind.table}.parquet"):
+        source = _cut_once(landed, f"{folder}/arrivals/{kind.table}", arrivals)
+        files = matching(inputs.spark, source, "*.parquet")
+    reader = inputs.spark.readStream.schema(kind.schema)
+    return reader.option("maxFilesPerTrigger", math.ceil(len(files) / arrivals) or 1).parquet(source)
+
+
+def first_deliveries(stream: DataFrame, key: Sequence[str], max_lateness: str | None) -> DataFrame:
+    """The stream without redeliveries.
+
+    By default no row is too late, so every key is remembered. Where deliveries are known to lag
+    by at most ``max_lateness``, such as ``"48 hours"``, older keys are forgotten.
+    """
+    if max_lateness is None:
+        return stream.dropDuplicates(list(key))
+    return stream.withWatermark("fetched_at", max_lateness).dropDuplicates([*key, "fetched_at"])
+
+
+def drain(writer: DataStreamWriter, folder: str, job: str) -> None:
+    """Process the arrivals that ``job`` has not read yet, keeping its progress in ``folder``."""
+    writer = writer.option("checkpointLocation", f"{folder}/progress/{job}")
+    writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def for_each_arrival(
+    stream: DataFrame, load: Callable[[DataFrame], None], folder: str, job: str
+) -> None:
+    """Hand each unread arrival to ``load``, which after a failure gets the same arrival again."""
+    drain(stream.writeStream.foreachBatch(lambda arrival, _: load(arrival)), folder, job)
+
+
+def keep_current(totals: DataFrame, table: Table, key: Sequence[str], folder: str) -> None:
+    """Keep ``table`` equal to a streaming aggregate, by upserting the rows each arrival changes."""
+
+    def store(changes: DataFrame, _: int) -> None:
+        table.replace(upsert(table.read(), materialize(changes), key))
+
+    drain(totals.writeStream.outputMode("update").foreachBatch(store), folder, table.name)
+
+
+def _cut_once(rows: DataFrame, folder: str, parts: int) -> str:
+    spark = rows.sparkSession
+    finished = matching(spark, folder, "*/_SUCCESS")
+    if not finished:
+        attempt = f"{folder}/{len(matching(spark, folder, '*'))}"
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / parts)).parquet(attempt)
+        finished = matching(spark, folder, "*/_SUCCESS")
+    return finished[0].removesuffix("/_SUCCESS")
