@@ -24,8 +24,11 @@ def parse_seconds(text: Column) -> Column:
 
     Years and months have no fixed length, so they count as malformed, as do fractions.
     """
-    seconds = sum(
-        F.coalesce(F.regexp_extract(text, rf"(\d+){unit}", 1).try_cast("bigint"), F.lit(0)) * length
-        for unit, length in _UNIT_SECONDS.items()
-    )
+
+    def amount(unit: str) -> Column:
+        # The leading zero stands in for a unit that is left out; a failing cast is far slower.
+        digits = F.regexp_extract(text, r"(\d{1,6})" + unit, 1)
+        return F.concat(F.lit("0"), digits).cast("bigint")
+
+    seconds = sum(amount(unit) * length for unit, length in _UNIT_SECONDS.items())
     return F.when(text.rlike(_DURATION), seconds)

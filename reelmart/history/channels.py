@@ -11,7 +11,7 @@ from reelmart.functions.expressions import differs
 from reelmart.functions.times import utc_day
 from reelmart.operators.joins import lookup
 from reelmart.operators.picking import last_per_key
-from reelmart.plans.dimensions import CHANNEL_TEXT
+from reelmart.schemas import CHANNEL_TEXT
 from reelmart.sources.inputs import Inputs
 from reelmart.sources.warehouse import Mart
 

@@ -7,7 +7,8 @@ from reelmart.functions.expressions import differs, digest
 from reelmart.functions.times import days_between
 from reelmart.operators.ordering import with_previous
 from reelmart.operators.picking import last_per_key
-from reelmart.sources.inputs import STAGING_ORDER, Inputs
+from reelmart.schemas import STAGING_ORDER
+from reelmart.sources.inputs import Inputs
 
 _EDITABLE = ("video_title", "video_description", "default_audio_language", "tags")
 

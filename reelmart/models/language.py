@@ -1,11 +1,11 @@
 """Guessing a video's audio language from its title and description."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.text import words
 from reelmart.operators.joins import lookup
-from reelmart.plans.dimensions import LANGUAGE
+from reelmart.schemas import LANGUAGE
 from reelmart.session import materialize
 from reelmart.sources.inputs import Inputs
 

@@ -32,8 +32,9 @@ def segment_channels(spark: SparkSession, data_dir: str, segments: int = 4) -> D
     # Counts are coarse, so many channels share a point and the fit needs each point only once.
     axes = ["log_subscribers", "log_videos"]
     points = channels.groupBy(*axes).count().withColumn("features", array_to_vector(F.array(*axes)))
-    model = KMeans(k=segments, weightCol="count", maxIter=50, tol=5e-3, seed=_SEED).fit(points)
-    centres = sorted(centre.tolist() for centre in model.clusterCenters())
+    # Unlike the block solver, the row solver copes with fewer points than segments.
+    means = KMeans(k=segments, weightCol="count", solver="row", maxIter=50, tol=5e-3, seed=_SEED)
+    centres = sorted(centre.tolist() for centre in means.fit(points).clusterCenters())
     distances = F.array(
         *(F.hypot(F.col("log_subscribers") - x, F.col("log_videos") - y) for x, y in centres)
     )

@@ -30,7 +30,7 @@ def irredundant_cover(members: DataFrame) -> DataFrame:
         uncovered = materialize(absent_from(candidates, covered, ["element"]))
         if uncovered.isEmpty():
             break
-        # Rough sizes and a fresh draw keep a long run of slightly larger sets from going one by one.
+        # Rough sizes and a fresh draw keep a chain of ever larger sets from going one by one.
         sizes = uncovered.groupBy("set").agg(F.floor(F.log2(F.count("*"))).alias("magnitude"))
         strength = F.struct("magnitude", F.xxhash64("set", F.lit(salt)), "set")
         backed = lookup(uncovered, sizes, ["set"]).groupBy("element")

@@ -39,7 +39,8 @@ def absent_from(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFr
 
 def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """``stored`` with all rows of each changed key replaced, and new keys added."""
-    return absent_from(stored, changes, key).unionByName(changes).select(*stored.columns)
+    kept = absent_from(stored, changes, key)
+    return kept.select(*stored.columns).union(changes.select(*stored.columns))
 
 
 def tiled_join(

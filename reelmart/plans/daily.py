@@ -21,7 +21,7 @@ from reelmart.plans.selection import (
     search_new_videos,
     with_details,
 )
-from reelmart.plans.staging import judge_responses, stage
+from reelmart.plans.staging import check_responses, stage
 from reelmart.session import materialize, side_by_side
 from reelmart.settings import DEFAULT_RUN_START, MIN_SUBSCRIBERS
 from reelmart.sources.inputs import Inputs
@@ -45,20 +45,20 @@ def run_daily(
         raise ValueError("started_at needs a time zone")
     if _batch_started_at(mart.run_log, started_at) is not None:
         return
-    batch_id, judged, found = side_by_side(
+    batch_id, checked, found = side_by_side(
         inputs.spark,
         partial(_claim_batch, inputs, staging, mart, started_at),
-        partial(judge_responses, inputs, [VIDEO, CHANNEL]),
+        partial(check_responses, inputs, [VIDEO, CHANNEL]),
         partial(search_new_videos, inputs.search_candidates, inputs.topics, mart.run_log.read()),
     )
-    videos, channels = accepted(judged[VIDEO]), accepted(judged[CHANNEL])
+    videos, channels = accepted(checked[VIDEO]), accepted(checked[CHANNEL])
     owners = latest_items(videos, ["video_id"], ["channel_id"])
     eligible = of_big_channels(owners, channels, ANY_RUN, min_subscribers)
     pairs = materialize(present_in(found, eligible, ["video_id"]).select("query_text", "video_id"))
 
     kept = with_details(pairs, videos, channels, ANY_RUN)
     batch = Staged(*(rows.withColumn("batch_id", F.lit(batch_id)) for rows in kept))
-    stage(staging, batch, judged, [batch_id])
+    stage(staging, batch, checked, [batch_id])
     load_mart(mart, staging.read([batch_id]), started_at.astimezone(timezone.utc).date())
     _log_run(mart.run_log, batch_id, F.lit(started_at))
 

@@ -1,4 +1,4 @@
-"""Loaders of the five dimensions. Each can be repeated, and returns the rows it refused."""
+"""Loaders of the five dimensions, and the lookups of their keys. Each loader can be repeated."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,15 +8,11 @@ from reelmart.operators.constraints import conforming
 from reelmart.operators.joins import lookup, lookup_null_safe, upsert
 from reelmart.operators.keys import keyed_new_members
 from reelmart.operators.picking import first_per_key, last_per_key
-from reelmart.plans.quarantine import refused
-from reelmart.rules import CHANNEL_RULES, LANGUAGE_RULES, VIDEO_RULES
-from reelmart.sources.inputs import STAGING_ORDER
+from reelmart.plans.admission import offer_languages, offer_videos
+from reelmart.rules import CHANNEL_RULES
+from reelmart.schemas import CHANNEL_TEXT, LANGUAGE, STAGING_ORDER
 from reelmart.sources.warehouse import Mart
 
-LANGUAGE = "default_audio_language"
-CHANNEL_TEXT = ("channel_title", "channel_description")
-_VIDEO_ATTRIBUTES = ("video_title", "video_description", LANGUAGE, "video_duration", "tags")
-
 
 def channel_changes(staged_channels: DataFrame) -> DataFrame:
     """Each channel's latest title and description among the rows that fit the dimension."""
@@ -24,18 +20,15 @@ def channel_changes(staged_channels: DataFrame) -> DataFrame:
     return last_per_key(fitting, ["channel_id"], STAGING_ORDER, CHANNEL_TEXT)
 
 
-def load_channels(mart: Mart, staged_channels: DataFrame) -> DataFrame:
+def load_channels(mart: Mart, staged_channels: DataFrame) -> None:
     """Overwrite known channels, even with nulls, insert new ones and keep the rest."""
-    offered = staged_channels.select(*STAGING_ORDER, "channel_id", *CHANNEL_TEXT)
-    mart.channels.replace(upsert(mart.channels.read(), channel_changes(offered), ["channel_id"]))
-    return refused(mart.channels, offered, CHANNEL_RULES)
+    changes = channel_changes(staged_channels)
+    mart.channels.replace(upsert(mart.channels.read(), changes, ["channel_id"]))
 
 
 def new_dates(rows: DataFrame, dates: DataFrame) -> DataFrame:
     """The members that a date dimension lacks for the UTC days of ``published_at``."""
-    days = rows.where(F.col("published_at").isNotNull()).select(
-        utc_day("published_at").alias("full_date")
-    )
+    days = rows.dropna(subset="published_at").select(utc_day("published_at").alias("full_date"))
     # The calendar bounds the distinct days, so one lane numbers them, in order and without gaps.
     new = keyed_new_members(days, dates, "full_date", "date_id", lanes=1)
     return new.withColumns(calendar_parts("full_date"))
@@ -46,12 +39,10 @@ def load_dates(mart: Mart, rows: DataFrame) -> None:
     mart.dates.append(new_dates(rows, mart.dates.read()))
 
 
-def load_languages(mart: Mart, staged_videos: DataFrame) -> DataFrame:
+def load_languages(mart: Mart, staged_videos: DataFrame) -> None:
     """Add the unseen languages; the unknown language, null, is a member too."""
-    offered = staged_videos.select("batch_id", LANGUAGE)
-    fitting = conforming(offered, LANGUAGE_RULES)
-    mart.languages.append(keyed_new_members(fitting, mart.languages.read(), LANGUAGE, "lang_id"))
-    return refused(mart.languages, offered, LANGUAGE_RULES)
+    admitted = offer_languages(mart, staged_videos).admitted()
+    mart.languages.append(keyed_new_members(admitted, mart.languages.read(), LANGUAGE, "lang_id"))
 
 
 def load_topics(mart: Mart, staged_pairs: DataFrame) -> None:
@@ -60,17 +51,12 @@ def load_topics(mart: Mart, staged_pairs: DataFrame) -> None:
     mart.topics.append(new)
 
 
-def load_videos(mart: Mart, staged_videos: DataFrame) -> DataFrame:
+def load_videos(mart: Mart, staged_videos: DataFrame) -> None:
     """Add unseen videos as first staged, after their languages. Later edits are ignored."""
-    refused_languages = load_languages(mart, staged_videos)
-    offered = staged_videos.select(*STAGING_ORDER, "video_id", *_VIDEO_ATTRIBUTES)
-    rules = VIDEO_RULES + LANGUAGE_RULES
-    first = first_per_key(
-        conforming(offered, rules), ["video_id"], STAGING_ORDER, _VIDEO_ATTRIBUTES
-    )
+    load_languages(mart, staged_videos)
+    first = first_per_key(offer_videos(mart, staged_videos).admitted(), ["video_id"], STAGING_ORDER)
     new = mart.videos.missing(first, ["video_id"])
     mart.videos.append(with_language_key(new, mart.languages.read()))
-    return refused(mart.videos, offered, rules).unionByName(refused_languages)
 
 
 def with_language_key(rows: DataFrame, languages: DataFrame) -> DataFrame:

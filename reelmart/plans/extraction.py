@@ -14,7 +14,7 @@ from reelmart.plans.selection import (
     of_big_channels,
     with_details,
 )
-from reelmart.plans.staging import judge_responses, stage
+from reelmart.plans.staging import check_responses, stage
 from reelmart.session import materialize
 from reelmart.settings import MIN_SUBSCRIBERS
 from reelmart.sources.inputs import Inputs
@@ -42,11 +42,11 @@ def extract(
     batches: Sequence[int] | None = None,
 ) -> None:
     """Stage the given runs, or all landed ones, each from its own responses alone."""
-    judged = judge_responses(inputs, KINDS, batches)
-    hits, videos, channels = (accepted(judged[kind]) for kind in KINDS)
+    checked = check_responses(inputs, KINDS, batches)
+    hits, videos, channels = (accepted(checked[kind]) for kind in KINDS)
     pairs = materialize(kept_pairs(hits, channels, inputs.topics, SAME_RUN, min_subscribers))
     rows = with_details(pairs, videos, channels, SAME_RUN)
-    stage(staging, rows, judged, batch_ids(pairs) if batches is None else batches)
+    stage(staging, rows, checked, batch_ids(pairs) if batches is None else batches)
 
 
 def extract_to_staging(

@@ -1,7 +1,6 @@
 """Loaders of the bridge and the two facts.
 
-Each expects the dimensions to be loaded from the same rows, can be repeated, and returns the
-rows it refused.
+Each expects the dimensions to have been loaded from the same rows, and can be repeated.
 """
 
 from datetime import date
@@ -9,66 +8,47 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.constraints import conforming
 from reelmart.operators.joins import upsert
 from reelmart.operators.picking import first_per_key, last_per_key
+from reelmart.plans.admission import offer_channel_facts, offer_pairs, offer_video_facts
 from reelmart.plans.dimensions import with_date_key, with_topic_key
-from reelmart.plans.quarantine import refused
-from reelmart.rules import CHANNEL_FACT_RULES, VIDEO_FACT_RULES
-from reelmart.sources.inputs import STAGING_ORDER
+from reelmart.schemas import STAGING_ORDER
 from reelmart.sources.warehouse import Mart
 
-VIDEO_COUNTS = ("viewcount", "likecount", "commentcount")
-CHANNEL_COUNTS = ("subscriber_count", "video_count")
-_VIDEO_MEASURES = ("channel_id", "published_at", *VIDEO_COUNTS)
-_CHANNEL_MEASURES = ("published_at", *CHANNEL_COUNTS)
-
 
 def stamped(facts: DataFrame, load_date: date) -> DataFrame:
     """Add ``created_at``, the day on which the counts are loaded."""
     return facts.withColumn("created_at", F.lit(load_date))
 
 
-def load_bridge(mart: Mart, staged_pairs: DataFrame) -> DataFrame:
+def load_bridge(mart: Mart, staged_pairs: DataFrame) -> None:
     """Add the unseen pairs of a video and a topic. None is ever removed."""
-    offered = staged_pairs.select("batch_id", "query_text", "video_id")
-    parents = {"video_id": mart.videos.read()}
-    pairs = conforming(offered.drop("batch_id").distinct(), (), parents)
+    pairs = offer_pairs(mart, staged_pairs).admitted().drop("batch_id").distinct()
     keyed = with_topic_key(pairs, mart.topics.read())
     mart.bridge.append(mart.bridge.missing(keyed, ["video_id", "query_id"]))
-    return refused(mart.bridge, offered, (), parents)
 
 
-def load_video_facts(mart: Mart, staged_videos: DataFrame, load_date: date) -> DataFrame:
-    """Record the counts of each video that has none yet, from its first qualifying row."""
-    offered = staged_videos.select(*STAGING_ORDER, "video_id", *_VIDEO_MEASURES)
-    parents = {"channel_id": mart.channels.read(), "video_id": mart.videos.read()}
-    qualifying = conforming(offered, VIDEO_FACT_RULES, parents)
-    first = first_per_key(qualifying, ["video_id"], STAGING_ORDER)
+def load_video_facts(mart: Mart, staged_videos: DataFrame, load_date: date) -> None:
+    """Record the counts of each video that has none yet, from its first admitted row."""
+    admitted = offer_video_facts(mart, staged_videos).admitted()
+    first = first_per_key(admitted, ["video_id"], STAGING_ORDER)
     new = with_date_key(mart.video_facts.missing(first, ["video_id"]), mart.dates.read())
     mart.video_facts.append(stamped(new, load_date))
-    return refused(mart.video_facts, offered, VIDEO_FACT_RULES, parents)
 
 
-def load_channel_facts(
-    mart: Mart, staged_channels: DataFrame, load_date: date, refresh: bool = False
-) -> DataFrame:
-    """Record the counts of each channel that has none yet, from its first qualifying row.
+def load_channel_facts(mart: Mart, staged_channels: DataFrame, load_date: date) -> None:
+    """Record the counts of each channel that has none yet, from its first admitted row."""
+    admitted = offer_channel_facts(mart, staged_channels).admitted()
+    first = first_per_key(admitted, ["channel_id"], STAGING_ORDER)
+    # Older loads may have stored one channel any number of times.
+    known = mart.channel_facts.read().select("channel_id").distinct()
+    new = with_date_key(first.join(known, "channel_id", "left_anti"), mart.dates.read())
+    mart.channel_facts.append(stamped(new, load_date))
 
-    With ``refresh``, each staged channel's stored rows give way to its latest counts instead.
-    """
-    offered = staged_channels.select(*STAGING_ORDER, "channel_id", *_CHANNEL_MEASURES)
-    parents = {"channel_id": mart.channels.read()}
-    qualifying = conforming(offered, CHANNEL_FACT_RULES, parents)
-    pick = last_per_key if refresh else first_per_key
-    chosen = pick(qualifying, ["channel_id"], STAGING_ORDER)
-    facts = stamped(with_date_key(chosen, mart.dates.read()), load_date)
 
-    stored = mart.channel_facts.read()
-    if refresh:
-        mart.channel_facts.replace(upsert(stored, facts.select(*stored.columns), ["channel_id"]))
-    else:
-        # Older loads may have stored a channel many times.
-        known = stored.select("channel_id").distinct()
-        mart.channel_facts.append(facts.join(known, "channel_id", "left_anti"))
-    return refused(mart.channel_facts, offered, CHANNEL_FACT_RULES, parents)
+def refresh_channel_facts(mart: Mart, staged_channels: DataFrame, load_date: date) -> None:
+    """Replace, in one change, each staged channel's stored rows by its latest admitted counts."""
+    admitted = offer_channel_facts(mart, staged_channels).admitted()
+    latest = last_per_key(admitted, ["channel_id"], STAGING_ORDER)
+    changes = stamped(with_date_key(latest, mart.dates.read()), load_date)
+    mart.channel_facts.replace(upsert(mart.channel_facts.read(), changes, ["channel_id"]))

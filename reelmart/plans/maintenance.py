@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.operators.constraints import conforming
 from reelmart.operators.joins import absent_from, lookup, stack
 from reelmart.operators.picking import first_per_key, top_per_key
+from reelmart.plans.admission import Offer, quarantine
 from reelmart.plans.dimensions import day_keys
 from reelmart.plans.mart import create_tables
-from reelmart.plans.quarantine import quarantine, refused
 from reelmart.plans.selection import of_listed_topics
+from reelmart.schemas import STAGING_ORDER
 from reelmart.session import materialize
-from reelmart.sources.inputs import STAGING_ORDER, Inputs
+from reelmart.sources.inputs import Inputs
 from reelmart.sources.warehouse import Mart, Staged, Staging
 
 
@@ -20,11 +20,12 @@ def merge_repeated_days(mart: Mart) -> None:
 
     The facts move to the surviving keys before the other keys go, so no stop leaves one dangling.
     """
-    dates, facts = mart.dates.read(), mart.channel_facts.read()
+    dates = mart.dates.read()
     parents = {"date_id": dates, "channel_id": mart.channels.read()}
-    quarantine(mart, refused(mart.channel_facts, facts, (), parents))
+    offer = Offer(mart.channel_facts, mart.channel_facts.read(), parents=parents)
+    quarantine(mart, offer)
 
-    repointed = _repointed(conforming(facts, (), parents), dates)
+    repointed = _repointed(offer.admitted(), dates)
     first_seen = ["created_at", "subscriber_count", "video_count", "date_id"]
     order = [F.col(name).asc_nulls_last() for name in first_seen]
     mart.channel_facts.replace(top_per_key(repointed, ["channel_id"], order, 1, "rank"))

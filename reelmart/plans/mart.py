@@ -12,9 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.operators.joins import lookup
-from reelmart.plans.dimensions import LANGUAGE, load_channels, load_dates, load_topics, load_videos
-from reelmart.plans.facts import VIDEO_COUNTS, load_bridge, load_channel_facts, load_video_facts
-from reelmart.plans.quarantine import quarantine
+from reelmart.plans.admission import (
+    offer_channel_facts,
+    offer_channels,
+    offer_languages,
+    offer_pairs,
+    offer_video_facts,
+    offer_videos,
+    quarantine,
+)
+from reelmart.plans.dimensions import load_channels, load_dates, load_topics, load_videos
+from reelmart.plans.facts import (
+    load_bridge,
+    load_channel_facts,
+    load_video_facts,
+    refresh_channel_facts,
+)
+from reelmart.schemas import LANGUAGE, VIDEO_COUNTS
 from reelmart.session import side_by_side
 from reelmart.settings import DEFAULT_LOAD_DATE
 from reelmart.sources.inputs import Inputs
@@ -45,35 +59,48 @@ def create_tables(
     side_by_side(mart.spark, *(partial(create, table) for table in missing))
 
 
-def load_dimensions(mart: Mart, staged: Staged) -> list[DataFrame]:
-    """Load the five dimensions and return the rows that they refused."""
+def load_dimensions(mart: Mart, staged: Staged) -> None:
+    """Load the five dimensions."""
 
     def load_all_dates() -> None:
         load_dates(mart, staged.channels)
         load_dates(mart, staged.videos)
 
-    refused_channels, refused_videos, _, _ = side_by_side(
+    side_by_side(
         mart.spark,
         partial(load_channels, mart, staged.channels),
         partial(load_videos, mart, staged.videos),
         partial(load_topics, mart, staged.pairs),
         load_all_dates,
     )
-    return [refused_channels, refused_videos]
+
+
+def quarantine_staged(mart: Mart, staged: Staged) -> None:
+    """Keep the staged rows that any table refuses, given the dimensions as they are now."""
+    quarantine(
+        mart,
+        offer_channels(mart, staged.channels),
+        offer_languages(mart, staged.videos),
+        offer_videos(mart, staged.videos),
+        offer_pairs(mart, staged.pairs),
+        offer_video_facts(mart, staged.videos),
+        offer_channel_facts(mart, staged.channels),
+    )
 
 
 def load_mart(
     mart: Mart, staged: Staged, load_date: date, refresh_channel_counts: bool = False
 ) -> None:
     """Load staged rows into all eight tables and quarantine the rows that any of them refuses."""
-    refused = load_dimensions(mart, staged)
-    refused += side_by_side(
+    load_channel_counts = refresh_channel_facts if refresh_channel_counts else load_channel_facts
+    load_dimensions(mart, staged)
+    side_by_side(
         mart.spark,
         partial(load_bridge, mart, staged.pairs),
         partial(load_video_facts, mart, staged.videos, load_date),
-        partial(load_channel_facts, mart, staged.channels, load_date, refresh_channel_counts),
+        partial(load_channel_counts, mart, staged.channels, load_date),
+        partial(quarantine_staged, mart, staged),
     )
-    quarantine(mart, *refused)
 
 
 def with_published_date(facts: DataFrame, mart: Mart) -> DataFrame:

@@ -4,6 +4,7 @@ Tables that start empty are built the way they grow in service: an initial load
 then an incremental load of everything staged. ``load_no`` tells which of the two added a row.
 """
 
+from collections.abc import Callable
 from datetime import date, timedelta
 from functools import partial
 
@@ -12,8 +13,16 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.text import flat_tags
 from reelmart.operators.joins import lookup
+from reelmart.plans.admission import (
+    offer_channel_facts,
+    offer_channels,
+    offer_languages,
+    offer_pairs,
+    offer_video_facts,
+    offer_videos,
+    quarantine,
+)
 from reelmart.plans.dimensions import (
-    LANGUAGE,
     load_channels,
     load_dates,
     load_languages,
@@ -21,15 +30,14 @@ from reelmart.plans.dimensions import (
     load_videos,
 )
 from reelmart.plans.facts import (
-    CHANNEL_COUNTS,
-    VIDEO_COUNTS,
     load_bridge,
     load_channel_facts,
     load_video_facts,
+    refresh_channel_facts,
 )
 from reelmart.plans.mart import create_tables, with_published_date
-from reelmart.plans.quarantine import quarantine
-from reelmart.session import side_by_side
+from reelmart.schemas import CHANNEL_COUNTS, LANGUAGE, VIDEO_COUNTS
+from reelmart.session import meanwhile, side_by_side
 from reelmart.settings import DEFAULT_LOAD_DATE
 from reelmart.sources.inputs import Inputs
 from reelmart.sources.warehouse import Mart, first_run
@@ -39,7 +47,8 @@ def load_dim_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the staged channels into the prior channel dimension."""
     inputs, mart = Inputs(spark, data_dir), Mart(spark)
     mart.channels.create(inputs.prior_channels)
-    quarantine(mart, load_channels(mart, inputs.staged_channels))
+    with meanwhile(spark, partial(quarantine, mart, offer_channels(mart, inputs.staged_channels))):
+        load_channels(mart, inputs.staged_channels)
     return mart.channels.read()
 
 
@@ -56,8 +65,9 @@ def load_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_dim_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the language dimension, in which the unknown language is one member."""
     videos, mart = Inputs(spark, data_dir).staged_videos, Mart(spark)
-    load_languages(mart, first_run(videos))
-    quarantine(mart, load_languages(mart, videos))
+    with meanwhile(spark, partial(quarantine, mart, offer_languages(mart, videos))):
+        load_languages(mart, first_run(videos))
+        load_languages(mart, videos)
     return mart.languages.read_numbered()
 
 
@@ -72,8 +82,9 @@ def load_dim_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_dim_video(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the insert-only video dimension; each video is shown with its language and tags."""
     videos, mart = Inputs(spark, data_dir).staged_videos, Mart(spark)
-    load_videos(mart, first_run(videos))
-    quarantine(mart, load_videos(mart, videos))
+    with meanwhile(spark, partial(quarantine, mart, offer_videos(mart, videos))):
+        load_videos(mart, first_run(videos))
+        load_videos(mart, videos)
     return lookup(mart.videos.read_numbered(), mart.languages.read(), ["lang_id"]).select(
         "video_id",
         "video_title",
@@ -89,11 +100,12 @@ def load_video_query_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the bridge between the complete video and topic dimensions."""
     inputs, mart = Inputs(spark, data_dir), Mart(spark)
     pairs = inputs.staged_pairs
-    refused_videos, _ = side_by_side(
+    side_by_side(
         spark, partial(load_videos, mart, inputs.staged_videos), partial(load_topics, mart, pairs)
     )
-    load_bridge(mart, first_run(pairs))
-    quarantine(mart, refused_videos, load_bridge(mart, pairs))
+    with meanwhile(spark, partial(quarantine, mart, offer_pairs(mart, pairs))):
+        load_bridge(mart, first_run(pairs))
+        load_bridge(mart, pairs)
     bridge = lookup(mart.bridge.read_numbered(), mart.topics.read(), ["query_id"])
     return bridge.select("video_id", "query_text", "load_no")
 
@@ -105,14 +117,15 @@ def load_fact_video_stat(
     inputs, mart = Inputs(spark, data_dir), Mart(spark)
     videos = inputs.staged_videos
     create_tables(mart, inputs, [mart.channels, mart.dates])
-    refused_channels, refused_videos, _ = side_by_side(
+    side_by_side(
         spark,
         partial(load_channels, mart, inputs.staged_channels),
         partial(load_videos, mart, videos),
         partial(load_dates, mart, videos),
     )
-    load_video_facts(mart, first_run(videos), load_date - timedelta(days=1))
-    quarantine(mart, refused_channels, refused_videos, load_video_facts(mart, videos, load_date))
+    with meanwhile(spark, partial(quarantine, mart, offer_video_facts(mart, videos))):
+        load_video_facts(mart, first_run(videos), load_date - timedelta(days=1))
+        load_video_facts(mart, videos, load_date)
     facts = with_published_date(mart.video_facts.read(), mart)
     return facts.select("video_id", "channel_id", "published_date", *VIDEO_COUNTS, "created_at")
 
@@ -121,22 +134,25 @@ def load_fact_channel_stat(
     spark: SparkSession, data_dir: str, load_date: date = DEFAULT_LOAD_DATE
 ) -> DataFrame:
     """Add the first-seen counts of new channels to the prior channel fact."""
-    return _channel_fact(Inputs(spark, data_dir), load_date, refresh=False)
+    return _channel_fact(Inputs(spark, data_dir), load_channel_facts, load_date)
 
 
 def replace_channel_stats(
     spark: SparkSession, data_dir: str, load_date: date = DEFAULT_LOAD_DATE
 ) -> DataFrame:
     """Replace every staged channel's rows in the prior channel fact by its latest counts."""
-    return _channel_fact(Inputs(spark, data_dir), load_date, refresh=True)
+    return _channel_fact(Inputs(spark, data_dir), refresh_channel_facts, load_date)
 
 
-def _channel_fact(inputs: Inputs, load_date: date, refresh: bool) -> DataFrame:
+def _channel_fact(
+    inputs: Inputs, load: Callable[[Mart, DataFrame, date], None], load_date: date
+) -> DataFrame:
     mart, channels = Mart(inputs.spark), inputs.staged_channels
     create_tables(mart, inputs, [mart.channels, mart.dates, mart.channel_facts])
-    refused_channels, _ = side_by_side(
+    side_by_side(
         inputs.spark, partial(load_channels, mart, channels), partial(load_dates, mart, channels)
     )
-    quarantine(mart, refused_channels, load_channel_facts(mart, channels, load_date, refresh))
+    with meanwhile(inputs.spark, partial(quarantine, mart, offer_channel_facts(mart, channels))):
+        load(mart, channels, load_date)
     facts = with_published_date(mart.channel_facts.read(), mart)
     return facts.select("channel_id", "published_date", *CHANNEL_COUNTS, "created_at")

@@ -8,32 +8,38 @@ from pyspark.sql import functions as F
 
 from reelmart.operators.joins import stack
 from reelmart.operators.keys import highest
-from reelmart.session import materialize, side_by_side
+from reelmart.session import materialize, side_by_side, spread
 from reelmart.sources.inputs import Inputs
-from reelmart.sources.responses import ITEM_KEY, ResponseKind, judged_items, rejected
+from reelmart.sources.responses import (
+    ITEM_KEY,
+    ResponseKind,
+    checked_items,
+    delivered_once,
+    rejected,
+)
 from reelmart.sources.table import Table
 from reelmart.sources.warehouse import Staged, Staging, in_batches
 
-Judged = Mapping[ResponseKind, DataFrame]
+Checked = Mapping[ResponseKind, DataFrame]
 
 
-def judge_responses(
+def check_responses(
     inputs: Inputs, kinds: Sequence[ResponseKind], batches: Sequence[int] | None = None
-) -> Judged:
+) -> Checked:
     """Parse the responses of the given runs, or of all, a single time for every later step."""
 
-    def judge(kind: ResponseKind) -> DataFrame:
-        responses = inputs.responses(kind)
+    def check(kind: ResponseKind) -> DataFrame:
+        responses = spread(inputs.responses(kind))
         if batches is not None:
             responses = responses.where(in_batches(batches))
-        return materialize(judged_items(responses, kind))
+        return materialize(checked_items(responses, kind))
 
-    return dict(zip(kinds, side_by_side(inputs.spark, *(partial(judge, kind) for kind in kinds))))
+    return dict(zip(kinds, side_by_side(inputs.spark, *(partial(check, kind) for kind in kinds))))
 
 
-def quarantine_responses(staging: Staging, judged: Judged) -> None:
+def quarantine_responses(staging: Staging, checked: Checked) -> None:
     """Keep the unreadable bodies and invalid items that are not in quarantine yet."""
-    rejects = stack(rejected(items, kind) for kind, items in judged.items())
+    rejects = delivered_once(stack(rejected(items, kind) for kind, items in checked.items()))
     staging.rejects.append(staging.rejects.missing(rejects, ["source", *ITEM_KEY]))
 
 
@@ -49,7 +55,7 @@ def stage_items(
     table.append(fresh.withColumn("row_id", row_id))
 
 
-def stage(staging: Staging, rows: Staged, judged: Judged, batches: Sequence[int]) -> None:
+def stage(staging: Staging, rows: Staged, checked: Checked, batches: Sequence[int]) -> None:
     """Store what the given runs kept and what they rejected, beside what earlier runs staged."""
     pairs = staging.pairs.missing(rows.pairs, staging.pairs.schema.names, in_batches(batches))
     side_by_side(
@@ -57,5 +63,5 @@ def stage(staging: Staging, rows: Staged, judged: Judged, batches: Sequence[int]
         partial(stage_items, staging.videos, rows.videos, batches),
         partial(stage_items, staging.channels, rows.channels, batches),
         partial(staging.pairs.append, pairs),
-        partial(quarantine_responses, staging, judged),
+        partial(quarantine_responses, staging, checked),
     )

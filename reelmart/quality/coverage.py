@@ -15,12 +15,13 @@ from reelmart.sources.responses import (
     CHANNEL,
     SEARCH,
     VIDEO,
+    body_items,
     delivered_once,
     latest_items,
-    opened,
-    valid_items,
 )
 
+_COUNTED = {"query_text": "topic_count", "video_id": "video_count", "channel_id": "channel_count"}
+
 
 def extraction_funnel(
     spark: SparkSession, data_dir: str, min_subscribers: int = MIN_SUBSCRIBERS
@@ -28,10 +29,9 @@ def extraction_funnel(
     """Per run and topic, how many search results pass each successive step of the extraction."""
     inputs = Inputs(spark, data_dir)
     searches, key = inputs.responses(SEARCH), ["batch_id", "query_text"]
-    sizes = opened(searches).select(
-        "response_id", *key, F.zeroifnull(F.array_size("items")).alias("size")
-    )
-    returned = sizes.distinct().groupBy(*key).agg(
+    size = F.coalesce(F.array_size(body_items()), F.lit(0))
+    sizes = searches.select("response_id", *key, size.alias("size")).distinct()
+    returned = sizes.groupBy(*key).agg(
         F.count("*").alias("responses"),
         F.sum("size").alias("returned"),
         F.sum(F.least("size", F.lit(PAGE_SIZE))).alias("top_five"),
@@ -41,7 +41,7 @@ def extraction_funnel(
     channel_items = inputs.items(CHANNEL)
     channels = latest_items(channel_items, channel_key, ["subscriber_count"])
     videos = inputs.items(VIDEO).select(*video_key).distinct()
-    hits = delivered_once(first_page(valid_items(searches, SEARCH)))
+    hits = delivered_once(first_page(inputs.items(SEARCH)))
     hits = lookup(hits, channels, channel_key, "left")
     hits = lookup(hits, videos.withColumn("answered", F.lit(True)), video_key, "left")
     big = F.col("subscriber_count") >= min_subscribers
@@ -112,10 +112,9 @@ def selection_settings_sweep(
     paged = pairs.withColumn("max_results", each_size).where("hit_rank <= max_results")
     # A topic, video or channel survives a threshold exactly if its biggest channel does. So the
     # distinct ones are found once per page size, and thresholds only meet the result.
-    counted = {"query_text": "topic_count", "video_id": "video_count", "channel_id": "channel_count"}
     members = (
-        paged.withColumnsRenamed(counted)
-        .unpivot(["max_results", "subscriber_count"], list(counted.values()), "measure", "id")
+        paged.withColumnsRenamed(_COUNTED)
+        .unpivot(["max_results", "subscriber_count"], list(_COUNTED.values()), "measure", "id")
         .groupBy("max_results", "measure", "id")
         .agg(F.max("subscriber_count").alias("subscriber_count"), F.count("*").alias("pairs"))
         .withColumn("min_subscribers", each_threshold)
@@ -132,6 +131,6 @@ def selection_settings_sweep(
         .groupBy("max_results", "min_subscribers")
         .agg(
             pair_count.alias("pair_count"),
-            *(F.count_if(F.col("measure") == name).alias(name) for name in counted.values()),
+            *(F.count_if(F.col("measure") == name).alias(name) for name in _COUNTED.values()),
         )
     )

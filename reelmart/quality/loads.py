@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from reelmart.functions.expressions import differs, total
 from reelmart.functions.times import utc_day
 from reelmart.operators.joins import stack
-from reelmart.plans.dimensions import CHANNEL_TEXT, channel_changes
+from reelmart.plans.dimensions import channel_changes
+from reelmart.schemas import CHANNEL_TEXT
 from reelmart.sources.inputs import Inputs
 
 _PROFILED_TEXT = (

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.expressions import total
 from reelmart.functions.times import calendar_parts, utc_clock, utc_day
 from reelmart.operators.median import exact_median
-from reelmart.plans.dimensions import LANGUAGE
-from reelmart.plans.facts import VIDEO_COUNTS
+from reelmart.schemas import LANGUAGE, VIDEO_COUNTS
 from reelmart.sources.inputs import Inputs
 
 

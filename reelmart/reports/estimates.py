@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.expressions import total
 from reelmart.functions.text import tag_set
 from reelmart.operators.joins import stack
-from reelmart.plans.dimensions import LANGUAGE
+from reelmart.schemas import LANGUAGE
 from reelmart.settings import SEARCH_KIND
 from reelmart.sources.inputs import Inputs
 

@@ -26,6 +26,14 @@ STAGED_PAIRS = "query_text string, video_id string, batch_id bigint"
 STAGED_HITS = """
     row_id bigint, batch_id bigint, query_text string, video_id string, channel_id string,
     response_id bigint, item_no int"""
+# A key's first and latest row. A row inserted late still belongs where its run puts it.
+STAGING_ORDER = ("batch_id", "row_id")
+
+# Columns that travel together from the responses to the mart.
+LANGUAGE = "default_audio_language"
+VIDEO_COUNTS = ("viewcount", "likecount", "commentcount")
+CHANNEL_TEXT = ("channel_title", "channel_description")
+CHANNEL_COUNTS = ("subscriber_count", "video_count")
 
 # The star schema. In both facts date_id is the day of publication and created_at that of the load.
 DIM_CHANNEL = "channel_id string, channel_title string, channel_description string"

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -63,8 +64,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Run independent steps at once and return their results; raise once all have ended."""
+def spread(rows: DataFrame) -> DataFrame:
+    """Share a scan among all cores if it has too few splits; a large one is left as it is."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+
+
+@contextmanager
+def meanwhile(spark: SparkSession, *steps: Callable[[], Any]) -> Iterator[list[Future]]:
+    """Run independent steps while the block runs. Leaving it waits for all, and raises for any."""
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    return [step.result() for step in running]
+        yield running
+    for step in running:
+        step.result()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at once and return their results."""
+    with meanwhile(spark, *steps) as running:
+        return [step.result() for step in running]

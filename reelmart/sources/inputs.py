@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from reelmart import schemas
 from reelmart.operators.joins import lookup
 from reelmart.operators.picking import first_per_key, last_per_key
+from reelmart.schemas import STAGING_ORDER
+from reelmart.session import spread
 from reelmart.sources.responses import ResponseKind, valid_items
 from reelmart.sources.table import Table
 from reelmart.sources.warehouse import Mart, Staged, Staging
 
-# A row inserted late still belongs where its run puts it.
-STAGING_ORDER = ("batch_id", "row_id")
-
 
 def read_topic_settings(spark: SparkSession, path: str) -> DataFrame:
     """The topics in the ``queries`` array of a JSON settings file. A broken file is an error."""
@@ -45,7 +44,7 @@ class Inputs:
 
     def items(self, kind: ResponseKind) -> DataFrame:
         """The typed valid items of those deliveries."""
-        return valid_items(self.responses(kind), kind)
+        return valid_items(spread(self.responses(kind)), kind)
 
     @cached_property
     def topics(self) -> DataFrame:

@@ -5,7 +5,9 @@ Bodies are parsed where they are read, so only the much smaller typed rows are e
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +20,11 @@ from reelmart.operators.picking import last_per_key
 ITEM_KEY = ("response_id", "item_no")
 ITEM_ORDER = ("fetched_at", *ITEM_KEY)
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_ENVELOPE = "bodies array<struct<items: array<string>>>, complete boolean, damaged string"
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damaged",
+}
 
 
 @dataclass(frozen=True)
@@ -40,10 +45,11 @@ class Field:
         text = self.text() if self.default is None else F.coalesce(self.text(), F.lit(self.default))
         return (self.convert(text) if self.convert else text).alias(self.column)
 
-    def is_bad(self) -> Column:
-        """Whether the field makes its item invalid, given the column made from it."""
-        no_value = F.col(self.column).isNull()
-        return no_value if self.required else no_value & self.text().isNotNull()
+    def fault(self) -> Column:
+        """Why the field makes its item invalid, given the column made from it; else null."""
+        if_absent = f"{self.path}: missing" if self.required else None
+        reason = F.when(self.text().isNull(), if_absent).otherwise(f"{self.path}: malformed")
+        return F.when(F.isnull(self.column), reason)
 
 
 @dataclass(frozen=True)
@@ -113,84 +119,81 @@ CHANNEL = ResponseKind(
 KINDS = (SEARCH, VIDEO, CHANNEL)
 
 
-def opened(responses: DataFrame) -> DataFrame:
-    """Add ``items``, the JSON text of each item: empty if there are none, null if unreadable.
+def body_items(item_type: str = "string") -> Column:
+    """The items of ``body``, by default as JSON text: empty if it has none, null if unreadable.
 
     A body is readable if it is exactly one JSON object whose ``items`` is absent, null or an
     array. Spark stops reading after the first JSON value, so the body is set inside an envelope
     whose end is reached only if nothing else follows it.
     """
     envelope = F.concat(F.lit('{"bodies":['), "body", F.lit('],"complete":true}'))
-    options = {**_STRICT_JSON, "columnNameOfCorruptRecord": "damaged"}
-    parsed = responses.withColumn("parsed", once(F.from_json(envelope, _ENVELOPE, options)))
-    body = F.get("parsed.bodies", 0)
-    readable = (
-        F.col("parsed.complete")
-        & F.col("parsed.damaged").isNull()
-        & (F.size("parsed.bodies") == 1)
-        & body.isNotNull()
-    )
-    items = F.when(readable, F.coalesce(body["items"], F.array()))
-    return parsed.select(*responses.columns, items.alias("items"))
+    schema = f"bodies array<struct<items: array<{item_type}>>>, complete boolean, damaged string"
+
+    def items(parsed: Column) -> Column:
+        body = F.when(F.size(parsed["bodies"]) == 1, F.get(parsed["bodies"], 0))
+        readable = parsed["complete"] & parsed["damaged"].isNull() & body.isNotNull()
+        return F.when(readable, F.coalesce(body["items"], F.array()))
+
+    return F.transform(F.array(F.from_json(envelope, schema, _STRICT_JSON)), items)[0]
 
 
 def raw_items(responses: DataFrame, kind: ResponseKind) -> DataFrame:
-    """One row per item: its ``item_no`` from 1, its JSON ``record`` and the untyped ``item``.
+    """One row per item: its ``item_no`` from 1, and the ``item`` with its fields as text.
 
-    An unreadable body gives one row with ``item_no`` 0 and itself as the record. Items are parsed
-    one by one, so an item of the wrong shape cannot spoil its neighbours.
+    An unreadable body gives one row with ``item_no`` 0. A body that does not fit the schema as a
+    whole is parsed again item by item, so an item of the wrong shape cannot spoil its neighbours.
     """
-    delivery = [name for name in responses.columns if name != "body"]
-    records = opened(responses).select(
-        *delivery,
-        F.col("items").isNotNull().alias("readable"),
-        F.coalesce("items", F.array("body")).alias("records"),
+    one_by_one = F.transform(
+        body_items(), lambda text: F.from_json(text, kind.item_schema, _STRICT_JSON)
     )
-    records = records.select(
-        *delivery, "readable", F.posexplode("records").alias("index", "record")
+    parsed = responses.withColumn(
+        "items", once(F.coalesce(body_items(f"struct<{kind.item_schema}>"), one_by_one))
     )
-    item = F.when(F.col("readable"), F.from_json("record", kind.item_schema, _STRICT_JSON))
-    item_no = F.when(F.col("readable"), F.col("index") + 1).otherwise(0)
-    return records.select(*delivery, item_no.alias("item_no"), "record", once(item).alias("item"))
+    items = parsed.select(
+        *responses.columns,
+        F.isnull("items").alias("unreadable"),
+        F.posexplode(F.coalesce("items", F.array(F.lit(None)))).alias("index", "item"),
+    )
+    item_no = F.when(F.col("unreadable"), 0).otherwise(F.col("index") + 1)
+    return items.select(*responses.columns, item_no.alias("item_no"), "item")
 
 
-def judged_items(responses: DataFrame, kind: ResponseKind) -> DataFrame:
-    """Every item and unreadable body, typed, with a ``reject`` that is null for valid items."""
-    raw = raw_items(responses, kind)
-    typed = raw.select("*", F.inline(F.array(F.struct(*(f.value() for f in kind.fields)))))
+def checked_items(responses: DataFrame, kind: ResponseKind) -> DataFrame:
+    """Every item and unreadable body, typed, with its ``faults`` joined by commas.
 
-    fields = sorted(kind.fields, key=lambda field: field.path)
-    paths = [F.when(field.is_bad(), field.path) for field in fields]
-    reasons = [
-        F.concat(path, F.when(field.text().isNull(), ": missing").otherwise(": malformed"))
-        for field, path in zip(fields, paths)
-    ]
-    reject = F.when(
-        F.col("item_no") == 0, _reject([F.lit("body")], [F.lit("body: unreadable")])
-    ).when(F.coalesce(*paths).isNotNull(), _reject(paths, reasons))
-    return typed.withColumn("reject", reject).drop("record", "item")
+    A valid item has no faults. Any other keeps what was sent as its ``record``.
+    """
+    values, faults, record = _checks(kind, responses.sparkSession.sparkContext)
+    typed = raw_items(responses, kind).select("*", values).withColumn("faults", faults)
+    return typed.withColumn("record", record).drop("body", "item")
 
 
-def accepted(judged: DataFrame) -> DataFrame:
-    """The valid ones among judged items."""
-    return judged.where(F.col("reject").isNull()).drop("reject")
+def accepted(checked: DataFrame) -> DataFrame:
+    """The valid ones among checked items."""
+    return checked.where(F.col("faults") == "").drop("faults", "record")
 
 
-def rejected(judged: DataFrame, kind: ResponseKind) -> DataFrame:
-    """The unreadable bodies and invalid items among judged items, each once."""
-    rejects = judged.where(F.col("reject").isNotNull())
-    rejects = rejects.select(F.lit(kind.name).alias("source"), *ITEM_KEY, "batch_id", "reject.*")
-    return delivered_once(rejects)
+def rejected(checked: DataFrame, kind: ResponseKind) -> DataFrame:
+    """The unreadable bodies and invalid items among checked items, redeliveries included."""
+    reasons = F.sort_array(F.split("faults", ","))
+    return checked.where(F.col("faults") != "").select(
+        F.lit(kind.name).alias("source"),
+        *ITEM_KEY,
+        "batch_id",
+        F.transform(reasons, lambda reason: F.substring_index(reason, ":", 1)).alias("bad_fields"),
+        reasons.alias("reasons"),
+        "record",
+    )
 
 
 def valid_items(responses: DataFrame, kind: ResponseKind) -> DataFrame:
     """The typed valid items of every delivery, redeliveries included."""
-    return accepted(judged_items(responses, kind))
+    return accepted(checked_items(responses, kind))
 
 
 def delivered_once(items: DataFrame) -> DataFrame:
-    """Items without the copies that redelivered responses bring."""
-    return items.dropDuplicates(list(ITEM_KEY))
+    """Items, which must still have their key, without the copies that redeliveries bring."""
+    return items.distinct()
 
 
 def latest_items(
@@ -200,10 +203,13 @@ def latest_items(
     return last_per_key(items, key, ITEM_ORDER, columns)
 
 
-def _reject(paths: Sequence[Column], reasons: Sequence[Column]) -> Column:
-    # Joining and splitting drops the nulls and, unlike array_compact, stays in generated code.
-    return F.struct(
-        F.split(F.concat_ws(",", *paths), ",").alias("bad_fields"),
-        F.split(F.concat_ws(",", *reasons), ",").alias("reasons"),
-        "record",
-    )
+@lru_cache(maxsize=len(KINDS))
+def _checks(kind: ResponseKind, context: SparkContext) -> tuple[Column, Column, Column]:
+    """The expressions of ``checked_items``. Slow to build, they are kept per ``context``."""
+    values = F.struct(*(field.value() for field in kind.fields))
+    unreadable = F.col("item_no") == 0
+    in_item = F.concat_ws(",", *(field.fault() for field in kind.fields))
+    faults = F.when(unreadable, "body: unreadable").otherwise(in_item)
+    item_text = F.expr("get_json_object(body, concat('$.items[', item_no - 1, ']'))")
+    record = F.when(unreadable, F.col("body")).when(F.col("faults") != "", item_text)
+    return F.inline(F.array(values)), once(faults), record

@@ -55,7 +55,7 @@ class Table:
             blank = self.spark.range(0).select(F.lit(None).cast(f"struct<{numbered}>").alias("row"))
             return blank.select("row.*").limit(0)
         rows = self.spark.read.schema(numbered).option("basePath", self.path).parquet(*folders)
-        return rows.select(*self.schema.names, "load_no")
+        return rows.selectExpr(*self.schema.names, "load_no")
 
     def create(self, rows: DataFrame | None = None) -> None:
         """Start a missing table with ``rows``, or with a load 0 that holds only the schema."""
@@ -84,7 +84,7 @@ class Table:
         self._write(rows, self._next_version(), 1)
 
     def _write(self, rows: DataFrame, version: int, load_no: int) -> None:
-        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        typed = rows.selectExpr(*self.schema.names).to(self.schema)
         writer = typed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(self._folder(version, load_no), partitionBy=self._partition_by or None)
 

@@ -19,6 +19,12 @@ class Staged(NamedTuple):
     channels: DataFrame
     pairs: DataFrame
 
+    def of_batches(self, batches: Sequence[int] | None) -> "Staged":
+        """The rows of the given runs, or of all runs."""
+        if batches is None:
+            return self
+        return Staged(*(rows.where(in_batches(batches)) for rows in self))
+
 
 def batch_ids(rows: DataFrame) -> list[int]:
     """The runs that occur in a table, ascending: one number per run, whatever its size."""
@@ -51,10 +57,8 @@ class Staging:
 
     def read(self, batches: Sequence[int] | None = None) -> Staged:
         """The staged rows of the given runs, or of all runs."""
-        tables = [table.read() for table in (self.videos, self.channels, self.pairs)]
-        if batches is not None:
-            tables = [rows.where(in_batches(batches)) for rows in tables]
-        return Staged(*tables)
+        staged = Staged(self.videos.read(), self.channels.read(), self.pairs.read())
+        return staged.of_batches(batches)
 
 
 class Mart:

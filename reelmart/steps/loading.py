@@ -9,7 +9,6 @@ from reelmart.functions.times import calendar_parts, utc_day
 from reelmart.operators.joins import absent_from, present_in, stack, upsert
 from reelmart.operators.keys import unseen_members
 from reelmart.plans.dimensions import (
-    LANGUAGE,
     channel_changes,
     load_languages,
     load_topics,
@@ -18,8 +17,9 @@ from reelmart.plans.dimensions import (
     with_language_key,
     with_topic_key,
 )
-from reelmart.plans.facts import CHANNEL_COUNTS, VIDEO_COUNTS, stamped
+from reelmart.plans.facts import stamped
 from reelmart.plans.mart import create_tables, load_mart
+from reelmart.schemas import CHANNEL_COUNTS, LANGUAGE, VIDEO_COUNTS
 from reelmart.settings import DEFAULT_LOAD_DATE
 from reelmart.sources.inputs import Inputs
 from reelmart.sources.warehouse import Mart, first_run

@@ -100,7 +100,8 @@ def append_staging(spark: SparkSession, data_dir: str, staging_dir: str | None =
     """Append the landed runs to the runs staged before, and count each table's rows per run."""
     inputs, staging = Inputs(spark, data_dir), Staging(spark, staging_dir)
     tables = (staging.videos, staging.channels, staging.pairs)
-    side_by_side(spark, *(partial(table.create, rows) for table, rows in zip(tables, inputs.staged)))
+    earlier_runs = zip(tables, inputs.staged)
+    side_by_side(spark, *(partial(table.create, rows) for table, rows in earlier_runs))
     extract(inputs, staging)
     rows = stack(t.read().select(F.lit(t.name).alias("table_name"), "batch_id") for t in tables)
     return rows.groupBy("table_name", "batch_id").agg(F.count("*").alias("row_count"))

@@ -29,8 +29,9 @@ def response_stream(
     if len(files) == 1 and files[0].endswith(f"/{kind.table}.parquet"):
         source = _cut_once(landed, f"{folder}/arrivals/{kind.table}", arrivals)
         files = matching(inputs.spark, source, "*.parquet")
-    reader = inputs.spark.readStream.schema(kind.schema)
-    return reader.option("maxFilesPerTrigger", math.ceil(len(files) / arrivals) or 1).parquet(source)
+    files_per_arrival = max(math.ceil(len(files) / arrivals), 1)
+    reader = inputs.spark.readStream.option("maxFilesPerTrigger", files_per_arrival)
+    return reader.schema(kind.schema).parquet(source)
 
 
 def first_deliveries(stream: DataFrame, key: Sequence[str], max_lateness: str | None) -> DataFrame:

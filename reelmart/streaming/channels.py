@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart import schemas
-from reelmart.operators.constraints import conforming
 from reelmart.operators.joins import present_in, stack, upsert
 from reelmart.operators.ordering import with_previous
-from reelmart.plans.dimensions import CHANNEL_TEXT
-from reelmart.plans.quarantine import quarantine, refused
+from reelmart.plans.admission import Offer, quarantine
 from reelmart.plans.staging import quarantine_responses
 from reelmart.rules import CHANNEL_RULES
+from reelmart.schemas import CHANNEL_TEXT
 from reelmart.session import materialize, new_folder, side_by_side
 from reelmart.settings import MIN_SUBSCRIBERS
 from reelmart.sources.inputs import Inputs
@@ -21,7 +20,7 @@ from reelmart.sources.responses import (
     ITEM_KEY,
     ITEM_ORDER,
     accepted,
-    judged_items,
+    checked_items,
     latest_items,
     valid_items,
 )
@@ -50,14 +49,15 @@ def stream_channel_upsert(
         dimension.create(stack([inputs.prior_channels, dimension.read()]))
 
     def load(arrival: DataFrame) -> None:
-        judged = materialize(judged_items(arrival, CHANNEL))
-        offered = accepted(judged).select("batch_id", *dimension.schema.names)
-        versions = stack([dimension.read(), conforming(offered, CHANNEL_RULES)])
+        checked = materialize(checked_items(arrival, CHANNEL))
+        items = accepted(checked).select("batch_id", *dimension.schema.names)
+        offer = Offer(dimension, items, CHANNEL_RULES)
+        versions = stack([dimension.read(), offer.admitted()])
         side_by_side(
             spark,
             partial(dimension.replace, latest_items(versions, ["channel_id"])),
-            partial(quarantine_responses, Staging(spark, folder), {CHANNEL: judged}),
-            partial(quarantine, Mart(spark, folder), refused(dimension, offered, CHANNEL_RULES)),
+            partial(quarantine_responses, Staging(spark, folder), {CHANNEL: checked}),
+            partial(quarantine, Mart(spark, folder), offer),
         )
 
     for_each_arrival(response_stream(inputs, CHANNEL, folder), load, folder, dimension.name)

@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.plans.daily import topic_videos
-from reelmart.plans.dimensions import LANGUAGE
 from reelmart.plans.extraction import kept_pairs
 from reelmart.plans.mart import create_tables, load_mart
 from reelmart.plans.selection import ANY_RUN, with_details
-from reelmart.plans.staging import judge_responses, quarantine_responses
+from reelmart.plans.staging import check_responses, quarantine_responses
+from reelmart.schemas import LANGUAGE
 from reelmart.session import materialize, side_by_side
 from reelmart.settings import DEFAULT_LOAD_DATE, MIN_SUBSCRIBERS
 from reelmart.sources.inputs import Inputs
-from reelmart.sources.responses import CHANNEL, SEARCH, VIDEO, accepted, judged_items
+from reelmart.sources.responses import CHANNEL, SEARCH, VIDEO, accepted, checked_items
 from reelmart.sources.warehouse import Mart, Staged, Staging
 from reelmart.streaming.arrivals import for_each_arrival, response_stream
 
@@ -30,7 +30,7 @@ def stream_into_mart(
     spark, staging = inputs.spark, Staging(inputs.spark, mart.folder)
     details, searches, _ = side_by_side(
         spark,
-        partial(judge_responses, inputs, [VIDEO, CHANNEL]),
+        partial(check_responses, inputs, [VIDEO, CHANNEL]),
         partial(response_stream, inputs, SEARCH, mart.folder),
         partial(create_tables, mart),
     )
@@ -40,14 +40,14 @@ def stream_into_mart(
     )
 
     def load(arrival: DataFrame) -> None:
-        judged = judged_items(arrival, SEARCH)
-        pairs = kept_pairs(accepted(judged), channels, inputs.topics, ANY_RUN, min_subscribers)
+        checked = checked_items(arrival, SEARCH)
+        pairs = kept_pairs(accepted(checked), channels, inputs.topics, ANY_RUN, min_subscribers)
         kept = with_details(materialize(pairs), videos, channels, ANY_RUN)
         kept_videos, kept_channels, _ = side_by_side(
             spark,
             partial(materialize, kept.videos),
             partial(materialize, kept.channels),
-            partial(quarantine_responses, staging, {SEARCH: judged}),
+            partial(quarantine_responses, staging, {SEARCH: checked}),
         )
         load_mart(mart, Staged(kept_videos, kept_channels, kept.pairs), load_date)
 

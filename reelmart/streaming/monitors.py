@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.expressions import total
 from reelmart.operators.joins import stack
-from reelmart.plans.facts import VIDEO_COUNTS
 from reelmart.plans.selection import first_page, of_listed_topics
+from reelmart.schemas import VIDEO_COUNTS
 from reelmart.session import new_folder, side_by_side
 from reelmart.sources.inputs import Inputs
 from reelmart.sources.responses import (
@@ -18,7 +18,7 @@ from reelmart.sources.responses import (
     SEARCH,
     VIDEO,
     ResponseKind,
-    opened,
+    body_items,
     valid_items,
 )
 from reelmart.sources.table import Table
@@ -91,11 +91,11 @@ def stream_response_health(
     inputs, folder = Inputs(spark, data_dir), output_dir or new_folder(spark, "stream")
 
     def sizes(kind: ResponseKind) -> DataFrame:
-        return opened(response_stream(inputs, kind, folder)).select(
+        return response_stream(inputs, kind, folder).select(
             F.lit(kind.name).alias("source"),
             "response_id",
             "fetched_at",
-            F.array_size("items").alias("items"),
+            F.array_size(body_items()).alias("items"),
         )
 
     deliveries = stack(side_by_side(spark, *(partial(sizes, kind) for kind in KINDS)))
