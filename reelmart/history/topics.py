@@ -1,6 +1,6 @@
 """How each topic's search results changed from run to run.
 
-Windows run over one pair or one topic with a single row per run, so a huge topic stays spread.
+A pair's list of runs and a topic's window hold one entry per run, so a huge topic stays spread.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,11 +14,12 @@ _PAIR = ("query_text", "video_id")
 
 def topic_result_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic and run, how many videos entered, left, stayed in and returned to its results."""
-    appearances = Inputs(spark, data_dir).staged_pairs.distinct()
-    last_seen = F.lag("batch_id").over(Window.partitionBy(*_PAIR).orderBy("batch_id"))
     by_last_seen = (
-        appearances.withColumn("last_seen", last_seen)
-        .groupBy("query_text", "batch_id", "last_seen")
+        Inputs(spark, data_dir)
+        .staged_pairs.groupBy(*_PAIR)
+        .agg(F.sort_array(F.collect_set("batch_id")).alias("runs"))
+        .select("query_text", "runs", F.posexplode("runs").alias("index", "batch_id"))
+        .groupBy("query_text", "batch_id", F.get("runs", F.col("index") - 1).alias("last_seen"))
         .agg(F.count("*").alias("videos"))
     )
     results = by_last_seen.groupBy("query_text", "batch_id").agg(
@@ -45,15 +46,18 @@ def topic_result_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 def hit_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For how many consecutive logged runs each video held its place in a topic's results."""
     inputs = Inputs(spark, data_dir)
-    runs_ago = F.row_number().over(Window.orderBy(F.desc("batch_id")))
+    # The window sees one row per run.
+    runs_ago = F.row_number().over(Window.orderBy(F.desc("batch_id"))) - 1
     runs = inputs.run_log.select("batch_id", runs_ago.alias("runs_ago"))
-    appearances = lookup(inputs.staged_pairs, runs, ["batch_id"]).distinct()
-
-    # Counting back from the last run, the runs that a pair has missed name its streak.
-    held = F.row_number().over(Window.partitionBy(*_PAIR).orderBy("runs_ago"))
+    pairs = (
+        lookup(inputs.staged_pairs, runs, ["batch_id"])
+        .groupBy(*_PAIR)
+        .agg(F.sort_array(F.collect_set("runs_ago")).alias("held"))
+    )
+    # Counting back from the last run, the number of runs that a pair has missed names its streak.
     streaks = (
-        appearances.withColumn("missed", F.col("runs_ago") - held)
-        .groupBy(*_PAIR, "missed")
+        pairs.select(*_PAIR, F.posexplode("held").alias("index", "runs_ago"))
+        .groupBy(*_PAIR, (F.col("runs_ago") - F.col("index")).alias("missed"))
         .agg(F.count("*").alias("runs"))
     )
     return streaks.groupBy(*_PAIR).agg(

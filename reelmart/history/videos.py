@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelmart.functions.expressions import differs, digest
+from reelmart.functions.expressions import differs
 from reelmart.functions.times import days_between
 from reelmart.operators.ordering import with_previous
 from reelmart.operators.picking import last_per_key
@@ -15,9 +15,11 @@ _EDITABLE = ("video_title", "video_description", "default_audio_language", "tags
 
 def video_edit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each change of title, description, language or tags between a video's successive rows."""
-    # Only equality matters, so digests of the whole values travel through the sort in their place.
-    digests = [digest(name).alias(name) for name in _EDITABLE]
-    rows = Inputs(spark, data_dir).staged_videos.select("video_id", *STAGING_ORDER, *digests)
+    # A value is only compared with its neighbour, so a hash of it all can be sorted in its place.
+    # Tags are hashed as JSON, because the hash of a list would overlook its nulls.
+    staged = Inputs(spark, data_dir).staged_videos.withColumn("tags", F.to_json("tags"))
+    hashes = [F.xxhash64(name).alias(name) for name in _EDITABLE]
+    rows = staged.select("video_id", *STAGING_ORDER, *hashes)
 
     successive = with_previous(rows, ["video_id"], STAGING_ORDER, ["row_id", *_EDITABLE])
     edited = [F.when(differs(F.col(name), F.col("previous")[name]), name) for name in _EDITABLE]

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.functions.expressions import total
 from reelmart.functions.text import words
 from reelmart.operators.joins import lookup
 from reelmart.schemas import LANGUAGE
@@ -12,8 +13,9 @@ from reelmart.sources.inputs import Inputs
 _DECLARED = r"\A([A-Za-z]{2})(-|\z)"
 # Scripts written without spaces, in which each character serves as a word.
 _UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}])"
-# The share of a language's words that is expected to follow the usage of all languages together.
-_SMOOTHING = 0.1
+# Additive smoothing: every class is credited this much use of each word of a nominal vocabulary.
+_SMOOTHING = 0.05
+_NOMINAL_VOCABULARY = 20_000
 
 
 def predict_missing_language(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,38 +38,30 @@ def leave_one_out_bayes(documents: DataFrame) -> DataFrame:
     by subtracting its own counts. Labels must be few: a word carries one count for each.
     Returns ``id, label, prediction``; the prediction is null if no other row has a label.
     """
-    labelled = documents.where(F.col("label").isNotNull())
-    classes = labelled.groupBy(F.col("label").alias("class")).agg(
-        F.count("*").alias("documents"), F.sum(F.size("words")).alias("length")
-    )
-    vocabulary = (
-        labelled.select(F.explode("words").alias("word"), F.col("label").alias("class"))
-        .groupBy("word", "class")
-        .agg(F.count("*").alias("uses"))
-        .groupBy("word")
-        .agg(F.collect_list(F.struct("class", "uses")).alias("usage"), F.sum("uses").alias("all"))
-    )
-    all_words = classes.agg(F.sum("length")).scalar()
-    is_own = F.col("class").eqNullSafe(F.col("label")).cast("int")
-    is_labelled = F.col("label").isNotNull().cast("int")
-    row = ["id", "label", F.size("words").alias("size")]
+    labelled = documents.dropna(subset="label")
+    sizes = labelled.groupBy("label").agg(F.count("*"), F.sum(F.size("words")))
+    classes = sorted(sizes.collect())
+    if not classes:
+        return documents.select("id", "label", F.col("label").alias("prediction"))
 
-    # Up to a constant, a word adds to a class only where that class uses it.
-    in_class = F.try_divide(F.col("uses") - is_own, F.col("length") - is_own * F.col("size"))
-    overall = F.try_divide(F.col("all") - is_labelled, all_words - is_labelled * F.col("size"))
-    weight = F.log1p((1 - _SMOOTHING) / _SMOOTHING * F.try_divide(in_class, overall))
-    occurrences = documents.select(*row, F.explode("words").alias("word"))
-    usage = lookup(occurrences, vocabulary, ["word"]).select("*", F.inline("usage")).drop("usage")
-    evidence = usage.join(F.broadcast(classes), "class").select(
-        "id", "label", "class", weight.alias("score")
+    uses = F.array(*(F.count_if(F.col("label") == label) for label, _, _ in classes))
+    vocabulary = labelled.select("label", F.explode("words").alias("word")).groupBy("word")
+    vocabulary = materialize(vocabulary.agg(uses.alias("uses"), F.count("*").alias("all_uses")))
+    occurrences = documents.select(
+        "id", "label", F.size("words").alias("size"), F.explode_outer("words").alias("word")
     )
+    known_words = F.count_if(F.col("all_uses") > F.isnotnull("label").cast("int"))
 
-    every_class = classes.agg(F.collect_list(F.struct("class", "documents"))).scalar()
-    priors = (
-        documents.withColumn("classes", every_class)
-        .select("id", "label", F.inline_outer("classes"))
-        .select("id", "label", "class", F.ln(F.col("documents") - is_own).alias("score"))
+    candidates = []
+    for index, (label, rows, length) in enumerate(classes):
+        own = F.col("label").eqNullSafe(label).cast("int")
+        evidence = total(F.log1p((F.col("uses")[index] - own) / _SMOOTHING))
+        per_word = F.ln((length - own * F.col("size")) / _SMOOTHING + _NOMINAL_VOCABULARY)
+        score = F.round(F.ln(rows - own) + evidence - known_words * per_word, 9)
+        candidates.append(F.when(rows > own, F.struct(score, F.lit(label).alias("label"))))
+    return (
+        lookup(occurrences, vocabulary, ["word"], "left")
+        .groupBy("id", "label", "size")
+        .agg(F.array_max(F.array(*candidates))["label"].alias("prediction"))
+        .drop("size")
     )
-    scores = evidence.union(priors).groupBy("id", "label", "class").agg(F.sum("score").alias("sum"))
-    rank = F.when(F.col("sum").isNotNull(), F.struct(F.round("sum", 9), "class"))
-    return scores.groupBy("id", "label").agg(F.max_by("class", rank).alias("prediction"))

@@ -42,9 +42,11 @@ def discover_video_themes(spark: SparkSession, data_dir: str, themes: int = 12)
         k=themes, maxIter=_ITERATIONS, subsamplingRate=part, learningOffset=1.0, seed=_SEED
     ).fit(counted)
 
+    # A telling word is both frequent in a theme and largely confined to it.
+    weights = model.topicsMatrix().toArray().T
     labels = [
-        ", ".join(vocabulary[index] for index in (-weights).argsort()[:_LABEL_WORDS])
-        for weights in model.topicsMatrix().toArray().T
+        ", ".join(vocabulary[index] for index in (-telling).argsort()[:_LABEL_WORDS])
+        for telling in weights * weights / weights.sum(axis=0)
     ]
     mixed = model.transform(counted).withColumn("mix", vector_to_array(F.col("topicDistribution")))
     mix = F.when(F.array_max("mix") > 0, F.col("mix")).otherwise(even_mix)

@@ -19,18 +19,14 @@ def unseen_members(rows: DataFrame, stored: DataFrame, member: str) -> DataFrame
     return lookup_null_safe(distinct, stored.select(member), member, "left_anti")
 
 
-def keyed_new_members(
-    rows: DataFrame, stored: DataFrame, member: str, key: str, lanes: int = _LANES
-) -> DataFrame:
-    """The unseen members, each with a unique ``key`` above all stored ones.
+def with_new_keys(members: DataFrame, key: str, taken: DataFrame, lanes: int = _LANES) -> DataFrame:
+    """Give each distinct row a unique ``key`` above all that occur in ``taken``.
 
     Members are hashed into lanes that count up in parallel and interleave their numbers. Keys
     therefore depend on the members alone, not on row order or partitioning, and a retried task
     gives the same keys again. Like those of a database sequence, they may have gaps.
     """
-    members = unseen_members(rows, stored, member).withColumn(
-        "lane", F.pmod(F.xxhash64(member), F.lit(lanes))
-    )
-    turn = F.row_number().over(Window.partitionBy("lane").orderBy(member)).cast("bigint") - 1
-    numbered = members.select(member, (turn * lanes + F.col("lane") + 1).alias("step"))
-    return numbered.select((highest(stored, key) + F.col("step")).alias(key), member)
+    laned = members.withColumn("lane", F.pmod(F.xxhash64(*members.columns), F.lit(lanes)))
+    turn = F.row_number().over(Window.partitionBy("lane").orderBy(*members.columns)).cast("bigint")
+    numbered = laned.withColumn("step", (turn - 1) * lanes + F.col("lane") + 1)
+    return numbered.select((highest(taken, key) + F.col("step")).alias(key), *members.columns)

@@ -9,17 +9,17 @@ Order = Sequence[Column | str]
 
 
 def first_per_key(
-    rows: DataFrame, key: Sequence[str], order: Order, columns: Sequence[str] | None = None
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], columns: Sequence[str] | None = None
 ) -> DataFrame:
     """Each key with the ``columns`` (by default all) of its lowest row in ``order``."""
-    return _pick(F.min_by, rows, key, order, columns)
+    return _pick(F.min, rows, key, order, columns)
 
 
 def last_per_key(
-    rows: DataFrame, key: Sequence[str], order: Order, columns: Sequence[str] | None = None
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], columns: Sequence[str] | None = None
 ) -> DataFrame:
     """Each key with the ``columns`` (by default all) of its highest row in ``order``."""
-    return _pick(F.max_by, rows, key, order, columns)
+    return _pick(F.max, rows, key, order, columns)
 
 
 def top_per_key(
@@ -49,13 +49,13 @@ def commonest(rows: DataFrame, key: str, value: str, weight: str | None = None)
 
 
 def _pick(
-    choose: Callable[[Column, Column], Column],
+    choose: Callable[[Column], Column],
     rows: DataFrame,
     key: Sequence[str],
-    order: Order,
+    order: Sequence[str],
     columns: Sequence[str] | None,
 ) -> DataFrame:
     if columns is None:
         columns = [name for name in rows.columns if name not in key]
-    chosen = choose(F.struct(*columns), F.struct(*order)).alias("chosen")
-    return rows.groupBy(*key).agg(chosen).select(*key, "chosen.*")
+    chosen = choose(F.struct(*dict.fromkeys([*order, *columns]))).alias("chosen")
+    return rows.groupBy(*key).agg(chosen).selectExpr(*key, *(f"chosen.{name}" for name in columns))

@@ -1,6 +1,6 @@
 """Which staged rows each mart table admits, and the quarantine for all the others."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -32,6 +32,16 @@ class Offer:
     def admitted(self) -> DataFrame:
         return conforming(self.rows, self.rules, self.parents)
 
+    def one_per(self, key: str, pick: Callable[..., DataFrame]) -> DataFrame:
+        """The admitted row of each key that ``pick`` chooses in staging order.
+
+        Rows with the same references fare alike, so only one of them looks its parents up.
+        """
+        grain = list(dict.fromkeys([key, *self.parents]))
+        contenders = pick(conforming(self.rows, self.rules), grain, STAGING_ORDER)
+        admitted = conforming(contenders, (), self.parents)
+        return admitted if grain == [key] else pick(admitted, [key], STAGING_ORDER)
+
     def refused(self) -> DataFrame:
         """The refused rows, each as a JSON record with its reasons."""
         batch_id = F.col("batch_id") if "batch_id" in self.rows.columns else F.lit(None)
@@ -59,8 +69,7 @@ def offer_videos(mart: Mart, staged_videos: DataFrame) -> Offer:
 
 
 def offer_pairs(mart: Mart, staged_pairs: DataFrame) -> Offer:
-    rows = staged_pairs.select("batch_id", "query_text", "video_id")
-    return Offer(mart.bridge, rows, parents={"video_id": mart.videos.read()})
+    return Offer(mart.bridge, staged_pairs, parents={"video_id": mart.videos.read()})
 
 
 def offer_video_facts(mart: Mart, staged_videos: DataFrame) -> Offer:

@@ -16,16 +16,16 @@ from reelmart.plans.extraction import extract
 from reelmart.plans.mart import create_tables, load_mart
 from reelmart.plans.selection import (
     ANY_RUN,
+    Details,
     latest_start,
     of_big_channels,
     search_new_videos,
-    with_details,
 )
-from reelmart.plans.staging import check_responses, stage
-from reelmart.session import materialize, side_by_side
+from reelmart.plans.staging import stage
+from reelmart.session import side_by_side
 from reelmart.settings import DEFAULT_RUN_START, MIN_SUBSCRIBERS
 from reelmart.sources.inputs import Inputs
-from reelmart.sources.responses import CHANNEL, SEARCH, VIDEO, accepted, latest_items
+from reelmart.sources.responses import CHANNEL, SEARCH, VIDEO
 from reelmart.sources.table import Table
 from reelmart.sources.warehouse import Mart, Staged, Staging
 
@@ -45,20 +45,16 @@ def run_daily(
         raise ValueError("started_at needs a time zone")
     if _batch_started_at(mart.run_log, started_at) is not None:
         return
-    batch_id, checked, found = side_by_side(
+    batch_id, details, found = side_by_side(
         inputs.spark,
         partial(_claim_batch, inputs, staging, mart, started_at),
-        partial(check_responses, inputs, [VIDEO, CHANNEL]),
+        partial(Details.read, inputs, ANY_RUN),
         partial(search_new_videos, inputs.search_candidates, inputs.topics, mart.run_log.read()),
     )
-    videos, channels = accepted(checked[VIDEO]), accepted(checked[CHANNEL])
-    owners = latest_items(videos, ["video_id"], ["channel_id"])
-    eligible = of_big_channels(owners, channels, ANY_RUN, min_subscribers)
-    pairs = materialize(present_in(found, eligible, ["video_id"]).select("query_text", "video_id"))
-
-    kept = with_details(pairs, videos, channels, ANY_RUN)
+    eligible = of_big_channels(details.videos, details.channels, ANY_RUN, min_subscribers)
+    kept = details.for_pairs(present_in(found, eligible, ["video_id"]))
     batch = Staged(*(rows.withColumn("batch_id", F.lit(batch_id)) for rows in kept))
-    stage(staging, batch, checked, [batch_id])
+    stage(staging, batch, details.rejects, [batch_id])
     load_mart(mart, staging.read([batch_id]), started_at.astimezone(timezone.utc).date())
     _log_run(mart.run_log, batch_id, F.lit(started_at))
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.times import calendar_parts, utc_day
 from reelmart.operators.constraints import conforming
 from reelmart.operators.joins import lookup, lookup_null_safe, upsert
-from reelmart.operators.keys import keyed_new_members
+from reelmart.operators.keys import unseen_members, with_new_keys
 from reelmart.operators.picking import first_per_key, last_per_key
 from reelmart.plans.admission import offer_languages, offer_videos
 from reelmart.rules import CHANNEL_RULES
@@ -26,35 +26,41 @@ def load_channels(mart: Mart, staged_channels: DataFrame) -> None:
     mart.channels.replace(upsert(mart.channels.read(), changes, ["channel_id"]))
 
 
-def new_dates(rows: DataFrame, dates: DataFrame) -> DataFrame:
-    """The members that a date dimension lacks for the UTC days of ``published_at``."""
+def new_dates(rows: DataFrame, dates: DataFrame, channel_facts: DataFrame) -> DataFrame:
+    """The members that a date dimension lacks for the UTC days of ``published_at``.
+
+    A key that an older fact uses without a member is not given out: it would misdate that fact.
+    """
     days = rows.dropna(subset="published_at").select(utc_day("published_at").alias("full_date"))
+    taken = dates.select("date_id").union(channel_facts.select("date_id"))
     # The calendar bounds the distinct days, so one lane numbers them, in order and without gaps.
-    new = keyed_new_members(days, dates, "full_date", "date_id", lanes=1)
+    new = with_new_keys(unseen_members(days, dates, "full_date"), "date_id", taken, lanes=1)
     return new.withColumns(calendar_parts("full_date"))
 
 
 def load_dates(mart: Mart, rows: DataFrame) -> None:
     """Add the unseen days of any table with ``published_at``."""
-    mart.dates.append(new_dates(rows, mart.dates.read()))
+    mart.dates.append(new_dates(rows, mart.dates.read(), mart.channel_facts.read()))
 
 
 def load_languages(mart: Mart, staged_videos: DataFrame) -> None:
     """Add the unseen languages; the unknown language, null, is a member too."""
-    admitted = offer_languages(mart, staged_videos).admitted()
-    mart.languages.append(keyed_new_members(admitted, mart.languages.read(), LANGUAGE, "lang_id"))
+    stored = mart.languages.read()
+    unseen = unseen_members(offer_languages(mart, staged_videos).admitted(), stored, LANGUAGE)
+    mart.languages.append(with_new_keys(unseen, "lang_id", stored))
 
 
 def load_topics(mart: Mart, staged_pairs: DataFrame) -> None:
     """Add the unseen topics. A topic that never had a kept hit is not a member."""
-    new = keyed_new_members(staged_pairs, mart.topics.read(), "query_text", "query_id")
-    mart.topics.append(new)
+    stored = mart.topics.read()
+    unseen = unseen_members(staged_pairs, stored, "query_text")
+    mart.topics.append(with_new_keys(unseen, "query_id", stored))
 
 
 def load_videos(mart: Mart, staged_videos: DataFrame) -> None:
     """Add unseen videos as first staged, after their languages. Later edits are ignored."""
     load_languages(mart, staged_videos)
-    first = first_per_key(offer_videos(mart, staged_videos).admitted(), ["video_id"], STAGING_ORDER)
+    first = offer_videos(mart, staged_videos).one_per("video_id", first_per_key)
     new = mart.videos.missing(first, ["video_id"])
     mart.videos.append(with_language_key(new, mart.languages.read()))
 

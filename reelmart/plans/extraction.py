@@ -7,34 +7,15 @@ from pyspark.sql import functions as F
 
 from reelmart.operators.joins import lookup
 from reelmart.operators.picking import last_per_key
-from reelmart.plans.selection import (
-    SAME_RUN,
-    first_page,
-    listed_hits,
-    of_big_channels,
-    with_details,
-)
-from reelmart.plans.staging import check_responses, stage
-from reelmart.session import materialize
+from reelmart.plans.selection import SAME_RUN, Details, channel_sizes, first_page, of_big_channels
+from reelmart.plans.staging import stage
+from reelmart.session import materialize, side_by_side
 from reelmart.settings import MIN_SUBSCRIBERS
 from reelmart.sources.inputs import Inputs
-from reelmart.sources.responses import CHANNEL, KINDS, SEARCH, accepted, valid_items
+from reelmart.sources.responses import SEARCH, accepted, rejected, valid_items
 from reelmart.sources.warehouse import Staging, batch_ids
 
 
-def kept_pairs(
-    search_items: DataFrame,
-    channel_items: DataFrame,
-    topics: DataFrame,
-    within: Sequence[str],
-    min_subscribers: int,
-) -> DataFrame:
-    """Per run, the distinct topics and videos of first-page hits from big enough channels."""
-    hits = listed_hits(search_items, topics)
-    kept = of_big_channels(hits, channel_items, within, min_subscribers)
-    return kept.select("batch_id", "query_text", "video_id").distinct()
-
-
 def extract(
     inputs: Inputs,
     staging: Staging,
@@ -42,11 +23,14 @@ def extract(
     batches: Sequence[int] | None = None,
 ) -> None:
     """Stage the given runs, or all landed ones, each from its own responses alone."""
-    checked = check_responses(inputs, KINDS, batches)
-    hits, videos, channels = (accepted(checked[kind]) for kind in KINDS)
-    pairs = materialize(kept_pairs(hits, channels, inputs.topics, SAME_RUN, min_subscribers))
-    rows = with_details(pairs, videos, channels, SAME_RUN)
-    stage(staging, rows, checked, batch_ids(pairs) if batches is None else batches)
+    searches, details = side_by_side(
+        inputs.spark,
+        lambda: materialize(inputs.checked_items(SEARCH, batches)),
+        lambda: Details.read(inputs, SAME_RUN, batches),
+    )
+    kept = details.for_pairs(details.kept_pairs(accepted(searches), inputs.topics, min_subscribers))
+    rejects = rejected(searches, SEARCH).union(details.rejects)
+    stage(staging, kept, rejects, batch_ids(kept.pairs) if batches is None else batches)
 
 
 def extract_to_staging(
@@ -76,7 +60,7 @@ def hit_lists(inputs: Inputs, min_subscribers: int = MIN_SUBSCRIBERS) -> DataFra
     responses = inputs.responses(SEARCH)
     key = ["batch_id", "query_text"]
     answers = last_per_key(responses, key, ["fetched_at", "response_id"])
-    channels = inputs.items(CHANNEL)
+    channels = channel_sizes(inputs, SAME_RUN)
     hits = first_page(valid_items(answers, SEARCH))
     in_order = F.sort_array(F.collect_list(F.struct("item_no", "video_id")))["video_id"]
     lists = of_big_channels(hits, channels, SAME_RUN, min_subscribers).groupBy(*key)

@@ -12,7 +12,6 @@ from reelmart.operators.joins import upsert
 from reelmart.operators.picking import first_per_key, last_per_key
 from reelmart.plans.admission import offer_channel_facts, offer_pairs, offer_video_facts
 from reelmart.plans.dimensions import with_date_key, with_topic_key
-from reelmart.schemas import STAGING_ORDER
 from reelmart.sources.warehouse import Mart
 
 
@@ -23,23 +22,21 @@ def stamped(facts: DataFrame, load_date: date) -> DataFrame:
 
 def load_bridge(mart: Mart, staged_pairs: DataFrame) -> None:
     """Add the unseen pairs of a video and a topic. None is ever removed."""
-    pairs = offer_pairs(mart, staged_pairs).admitted().drop("batch_id").distinct()
+    pairs = offer_pairs(mart, staged_pairs.select("query_text", "video_id").distinct()).admitted()
     keyed = with_topic_key(pairs, mart.topics.read())
     mart.bridge.append(mart.bridge.missing(keyed, ["video_id", "query_id"]))
 
 
 def load_video_facts(mart: Mart, staged_videos: DataFrame, load_date: date) -> None:
     """Record the counts of each video that has none yet, from its first admitted row."""
-    admitted = offer_video_facts(mart, staged_videos).admitted()
-    first = first_per_key(admitted, ["video_id"], STAGING_ORDER)
+    first = offer_video_facts(mart, staged_videos).one_per("video_id", first_per_key)
     new = with_date_key(mart.video_facts.missing(first, ["video_id"]), mart.dates.read())
     mart.video_facts.append(stamped(new, load_date))
 
 
 def load_channel_facts(mart: Mart, staged_channels: DataFrame, load_date: date) -> None:
     """Record the counts of each channel that has none yet, from its first admitted row."""
-    admitted = offer_channel_facts(mart, staged_channels).admitted()
-    first = first_per_key(admitted, ["channel_id"], STAGING_ORDER)
+    first = offer_channel_facts(mart, staged_channels).one_per("channel_id", first_per_key)
     # Older loads may have stored one channel any number of times.
     known = mart.channel_facts.read().select("channel_id").distinct()
     new = with_date_key(first.join(known, "channel_id", "left_anti"), mart.dates.read())
@@ -48,7 +45,6 @@ def load_channel_facts(mart: Mart, staged_channels: DataFrame, load_date: date)
 
 def refresh_channel_facts(mart: Mart, staged_channels: DataFrame, load_date: date) -> None:
     """Replace, in one change, each staged channel's stored rows by its latest admitted counts."""
-    admitted = offer_channel_facts(mart, staged_channels).admitted()
-    latest = last_per_key(admitted, ["channel_id"], STAGING_ORDER)
+    latest = offer_channel_facts(mart, staged_channels).one_per("channel_id", last_per_key)
     changes = stamped(with_date_key(latest, mart.dates.read()), load_date)
     mart.channel_facts.replace(upsert(mart.channel_facts.read(), changes, ["channel_id"]))

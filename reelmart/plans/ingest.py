@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.text import flat_tags
-from reelmart.operators.joins import lookup
-from reelmart.plans.staging import check_responses, quarantine_responses, stage_items
-from reelmart.session import side_by_side
+from reelmart.operators.joins import lookup, stack
+from reelmart.plans.staging import quarantine_responses, stage_items
+from reelmart.session import materialize, side_by_side
 from reelmart.sources.inputs import Inputs
 from reelmart.sources.responses import (
     CHANNEL,
@@ -19,8 +19,8 @@ from reelmart.sources.responses import (
     VIDEO,
     ResponseKind,
     accepted,
-    checked_items,
     delivered_once,
+    rejected,
 )
 from reelmart.sources.table import Table
 from reelmart.sources.warehouse import Staging, batch_ids
@@ -31,12 +31,12 @@ def ingest(inputs: Inputs, kind: ResponseKind, staging: Staging, table: Table) -
 
     Row ids follow the order of fetching, so the latest staged row is also the latest answer.
     """
-    checked = check_responses(inputs, [kind])
-    items = delivered_once(accepted(checked[kind]))
+    checked = materialize(inputs.checked_items(kind))
+    items = delivered_once(accepted(checked))
     side_by_side(
         inputs.spark,
-        lambda: stage_items(table, items, batch_ids(checked[kind]), ITEM_ORDER),
-        partial(quarantine_responses, staging, checked),
+        lambda: stage_items(table, items, batch_ids(checked), ITEM_ORDER),
+        partial(quarantine_responses, staging, rejected(checked, kind)),
     )
     return table.read()
 
@@ -75,7 +75,7 @@ def quarantine_rejects(
 ) -> DataFrame:
     """Store every body and item that cannot be staged, and list each with its bad fields."""
     inputs, staging = Inputs(spark, data_dir), Staging(spark, staging_dir)
-    checked = {kind: checked_items(inputs.responses(kind), kind) for kind in KINDS}
-    quarantine_responses(staging, checked)
+    rejects = stack(rejected(inputs.checked_items(kind), kind) for kind in KINDS)
+    quarantine_responses(staging, rejects)
     bad_fields = F.array_join("bad_fields", ",").alias("bad_fields")
     return staging.rejects.read().select("source", *ITEM_KEY, "batch_id", bad_fields)

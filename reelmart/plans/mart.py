@@ -103,6 +103,16 @@ def load_mart(
     )
 
 
+def loaded_mart(
+    inputs: Inputs, mart_dir: str | None = None, load_date: date = DEFAULT_LOAD_DATE
+) -> Mart:
+    """A mart that starts as the prior tables, after loading all staged rows into it."""
+    mart = Mart(inputs.spark, mart_dir)
+    create_tables(mart, inputs)
+    load_mart(mart, inputs.staged, load_date)
+    return mart
+
+
 def with_published_date(facts: DataFrame, mart: Mart) -> DataFrame:
     """Add ``published_date``, the day that each fact's date key names."""
     days = mart.dates.read().select("date_id", F.col("full_date").alias("published_date"))
@@ -134,10 +144,7 @@ def refresh_mart(
     load_date: date = DEFAULT_LOAD_DATE,
 ) -> DataFrame:
     """Load all staged rows into a mart that starts as the prior tables, and list its videos."""
-    inputs, mart = Inputs(spark, data_dir), Mart(spark, mart_dir)
-    create_tables(mart, inputs)
-    load_mart(mart, inputs.staged, load_date)
-    return video_overview(mart)
+    return video_overview(loaded_mart(Inputs(spark, data_dir), mart_dir, load_date))
 
 
 def resume_stopped_load(

@@ -1,46 +1,21 @@
 """Writing typed rows and rejected responses to staging, each at most once."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import stack
 from reelmart.operators.keys import highest
-from reelmart.session import materialize, side_by_side, spread
-from reelmart.sources.inputs import Inputs
-from reelmart.sources.responses import (
-    ITEM_KEY,
-    ResponseKind,
-    checked_items,
-    delivered_once,
-    rejected,
-)
+from reelmart.session import side_by_side
+from reelmart.sources.responses import ITEM_KEY, delivered_once
 from reelmart.sources.table import Table
 from reelmart.sources.warehouse import Staged, Staging, in_batches
 
-Checked = Mapping[ResponseKind, DataFrame]
 
-
-def check_responses(
-    inputs: Inputs, kinds: Sequence[ResponseKind], batches: Sequence[int] | None = None
-) -> Checked:
-    """Parse the responses of the given runs, or of all, a single time for every later step."""
-
-    def check(kind: ResponseKind) -> DataFrame:
-        responses = spread(inputs.responses(kind))
-        if batches is not None:
-            responses = responses.where(in_batches(batches))
-        return materialize(checked_items(responses, kind))
-
-    return dict(zip(kinds, side_by_side(inputs.spark, *(partial(check, kind) for kind in kinds))))
-
-
-def quarantine_responses(staging: Staging, checked: Checked) -> None:
+def quarantine_responses(staging: Staging, rejects: DataFrame) -> None:
     """Keep the unreadable bodies and invalid items that are not in quarantine yet."""
-    rejects = delivered_once(stack(rejected(items, kind) for kind, items in checked.items()))
-    staging.rejects.append(staging.rejects.missing(rejects, ["source", *ITEM_KEY]))
+    staging.rejects.append(staging.rejects.missing(delivered_once(rejects), ["source", *ITEM_KEY]))
 
 
 def stage_items(
@@ -55,7 +30,7 @@ def stage_items(
     table.append(fresh.withColumn("row_id", row_id))
 
 
-def stage(staging: Staging, rows: Staged, checked: Checked, batches: Sequence[int]) -> None:
+def stage(staging: Staging, rows: Staged, rejects: DataFrame, batches: Sequence[int]) -> None:
     """Store what the given runs kept and what they rejected, beside what earlier runs staged."""
     pairs = staging.pairs.missing(rows.pairs, staging.pairs.schema.names, in_batches(batches))
     side_by_side(
@@ -63,5 +38,5 @@ def stage(staging: Staging, rows: Staged, checked: Checked, batches: Sequence[in
         partial(stage_items, staging.videos, rows.videos, batches),
         partial(stage_items, staging.channels, rows.channels, batches),
         partial(staging.pairs.append, pairs),
-        partial(quarantine_responses, staging, checked),
+        partial(quarantine_responses, staging, rejects),
     )

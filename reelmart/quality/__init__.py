@@ -6,11 +6,17 @@ from reelmart.quality.coverage import (
     watermark_missed_videos,
 )
 from reelmart.quality.drift import response_schema_drift
-from reelmart.quality.integrity import check_column_rules, check_foreign_keys, check_unique_keys
+from reelmart.quality.integrity import (
+    check_column_rules,
+    check_foreign_keys,
+    check_loaded_mart,
+    check_unique_keys,
+)
 from reelmart.quality.loads import (
     batch_load_audit,
     daily_run_health,
     preview_channel_upsert,
+    preview_load_rejects,
     profile_staged_videos,
 )
 
@@ -18,10 +24,12 @@ __all__ = [
     "batch_load_audit",
     "check_column_rules",
     "check_foreign_keys",
+    "check_loaded_mart",
     "check_unique_keys",
     "daily_run_health",
     "extraction_funnel",
     "preview_channel_upsert",
+    "preview_load_rejects",
     "profile_staged_videos",
     "response_schema_drift",
     "selection_settings_sweep",

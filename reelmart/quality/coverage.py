@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 from reelmart.functions.expressions import total
 from reelmart.functions.times import utc_day
 from reelmart.operators.joins import lookup, stack
-from reelmart.plans.selection import first_page, in_search_scope, most_relevant, of_listed_topics
+from reelmart.plans.selection import (
+    ANY_RUN,
+    SAME_RUN,
+    channel_sizes,
+    first_page,
+    in_search_scope,
+    most_relevant,
+    of_listed_topics,
+)
 from reelmart.settings import MIN_SUBSCRIBERS, PAGE_SIZE
 from reelmart.sources.inputs import Inputs
-from reelmart.sources.responses import (
-    CHANNEL,
-    SEARCH,
-    VIDEO,
-    body_items,
-    delivered_once,
-    latest_items,
-)
+from reelmart.sources.responses import SEARCH, VIDEO, body_items, delivered_once
 
 _COUNTED = {"query_text": "topic_count", "video_id": "video_count", "channel_id": "channel_count"}
 
@@ -38,8 +39,7 @@ def extraction_funnel(
     )
 
     channel_key, video_key = ["batch_id", "channel_id"], ["batch_id", "video_id"]
-    channel_items = inputs.items(CHANNEL)
-    channels = latest_items(channel_items, channel_key, ["subscriber_count"])
+    channels = channel_sizes(inputs, SAME_RUN)
     videos = inputs.items(VIDEO).select(*video_key).distinct()
     hits = delivered_once(first_page(inputs.items(SEARCH)))
     hits = lookup(hits, channels, channel_key, "left")
@@ -103,8 +103,7 @@ def selection_settings_sweep(
         max(page_sizes),
         also=[F.min("channel_id").alias("channel_id")],
     )
-    channel_items = inputs.items(CHANNEL)
-    channels = latest_items(channel_items, ["channel_id"], ["subscriber_count"])
+    channels = channel_sizes(inputs, ANY_RUN)
     pairs = lookup(of_listed_topics(ranked, inputs.topics), channels, ["channel_id"])
 
     each_size = F.explode(F.lit(sorted(set(page_sizes))))

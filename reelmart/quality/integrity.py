@@ -11,6 +11,7 @@ from reelmart.operators.constraints import (
     repeated_keys,
 )
 from reelmart.operators.joins import stack
+from reelmart.plans.mart import loaded_mart
 from reelmart.settings import ID_LENGTH
 from reelmart.sources.inputs import Inputs
 from reelmart.sources.table import Table
@@ -78,6 +79,11 @@ def check_column_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def check_loaded_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Try the load in a scratch mart, and count the violations of each key and reference in it."""
+    return mart_violations(loaded_mart(Inputs(spark, data_dir)))
+
+
 def mart_violations(mart: Mart) -> DataFrame:
     """Per key and reference of a stored mart, the number of ``violations``; all 0 if sound."""
     keys = [

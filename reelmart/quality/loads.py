@@ -1,14 +1,19 @@
 """What each run staged, and what loading it would change."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.expressions import differs, total
 from reelmart.functions.times import utc_day
 from reelmart.operators.joins import stack
-from reelmart.plans.dimensions import channel_changes
+from reelmart.plans.dimensions import channel_changes, load_channels, load_videos
+from reelmart.plans.mart import quarantine_staged
 from reelmart.schemas import CHANNEL_TEXT
+from reelmart.session import side_by_side
 from reelmart.sources.inputs import Inputs
+from reelmart.sources.warehouse import Mart
 
 _PROFILED_TEXT = (
     "video_id",
@@ -45,6 +50,25 @@ def preview_channel_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def preview_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many staged rows of each run every mart table would refuse, by reason.
+
+    Facts are checked against loaded dimensions, so those are built in a scratch mart.
+    """
+    inputs, mart = Inputs(spark, data_dir), Mart(spark)
+    mart.channels.create(inputs.prior_channels)
+    side_by_side(
+        spark,
+        partial(load_channels, mart, inputs.staged_channels),
+        partial(load_videos, mart, inputs.staged_videos),
+    )
+    quarantine_staged(mart, inputs.staged)
+    reasons = mart.rejects.read().withColumn("reason", F.explode("reasons"))
+    return reasons.groupBy("batch_id", "target_table", "reason").agg(
+        F.sum("copies").alias("refused_rows")
+    )
+
+
 def batch_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for each run's staged rows as new keys, keys known before, and repeats."""
     inputs = Inputs(spark, data_dir)

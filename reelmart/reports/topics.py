@@ -7,6 +7,7 @@ from reelmart.functions.expressions import total
 from reelmart.operators.joins import lookup
 from reelmart.operators.median import exact_median
 from reelmart.operators.picking import top_per_key
+from reelmart.session import materialize
 from reelmart.sources.inputs import Inputs
 
 # A video is medium from four to twenty minutes, both included.
@@ -25,7 +26,7 @@ def topic_performance(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("topics"))
         .join(inputs.latest_videos("channel_id", "viewcount"), "video_id", "left")
     )
-    hits = lookup(pairs, videos, ["video_id"])
+    hits = materialize(lookup(pairs, videos, ["video_id"]).drop("video_id"))
     totals = hits.groupBy("query_text").agg(
         F.count("*").alias("video_count"),
         F.count_if(F.col("channel_id").isNull()).alias("without_details"),

@@ -1,5 +1,6 @@
 """The tables that jobs and reports start from."""
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +11,9 @@ from reelmart.operators.joins import lookup
 from reelmart.operators.picking import first_per_key, last_per_key
 from reelmart.schemas import STAGING_ORDER
 from reelmart.session import spread
-from reelmart.sources.responses import ResponseKind, valid_items
+from reelmart.sources.responses import ResponseKind, accepted, checked_items
 from reelmart.sources.table import Table
-from reelmart.sources.warehouse import Mart, Staged, Staging
+from reelmart.sources.warehouse import Mart, Staged, Staging, in_batches
 
 
 def read_topic_settings(spark: SparkSession, path: str) -> DataFrame:
@@ -42,9 +43,16 @@ class Inputs:
         """Every delivery of one kind of response, redeliveries included."""
         return self._read(kind.table, kind.schema)
 
+    def checked_items(self, kind: ResponseKind, batches: Sequence[int] | None = None) -> DataFrame:
+        """The valid and invalid items delivered for the given runs, or for all."""
+        responses = self.responses(kind)
+        if batches is not None:
+            responses = responses.where(in_batches(batches))
+        return checked_items(spread(responses), kind)
+
     def items(self, kind: ResponseKind) -> DataFrame:
-        """The typed valid items of those deliveries."""
-        return valid_items(spread(self.responses(kind)), kind)
+        """The typed valid items of every delivery."""
+        return accepted(self.checked_items(kind))
 
     @cached_property
     def topics(self) -> DataFrame:

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from reelmart.functions.text import flat_tags
 from reelmart.functions.times import request_time
 from reelmart.operators.joins import stack
-from reelmart.plans.extraction import extract, hit_lists, kept_pairs
+from reelmart.plans.extraction import extract, hit_lists
 from reelmart.plans.selection import (
     SAME_RUN,
+    Details,
+    channel_sizes,
     in_search_scope,
     latest_start,
     listed_hits,
@@ -18,24 +20,26 @@ from reelmart.plans.selection import (
     of_big_channels,
     published_since,
     read_watermark,
-    with_details,
 )
 from reelmart.session import side_by_side
 from reelmart.settings import MIN_SUBSCRIBERS
 from reelmart.sources.inputs import Inputs
-from reelmart.sources.responses import CHANNEL, ITEM_KEY, KINDS, SEARCH, VIDEO, delivered_once
+from reelmart.sources.responses import CHANNEL, ITEM_KEY, SEARCH, VIDEO, delivered_once
 from reelmart.sources.warehouse import Staged, Staging
 
 
 def last_run_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The start of the latest logged run, after which the next run searches; null if none."""
-    return latest_start(Inputs(spark, data_dir).run_log).toDF("watermark")
+    """The start of the latest logged run, null if none, and how many videos have come out since."""
+    watermark = latest_start(Inputs(spark, data_dir).run_log).scalar().alias("watermark")
+    waiting = in_search_scope(filter_published_after(spark, data_dir))
+    return waiting.agg(F.count_distinct("video_id").alias("videos_since")).select(watermark, "*")
 
 
 def format_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each logged run with the bound that its start gives the requests of the run after it."""
-    published_after = request_time("start_date").alias("published_after")
-    return Inputs(spark, data_dir).run_log.select("batch_id", published_after)
+    """Per topic, the request bound that would search on from the last run that kept a hit."""
+    inputs = Inputs(spark, data_dir)
+    runs = inputs.in_logged_runs(inputs.staged_pairs).groupBy("query_text")
+    return runs.agg(request_time(F.max("start_date")).alias("published_after"))
 
 
 def filter_search_scope(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +64,7 @@ def filter_min_subscribers(
     """The first-page hits of listed topics whose channel had enough subscribers in that run."""
     inputs = Inputs(spark, data_dir)
     hits = listed_hits(inputs.items(SEARCH), inputs.topics)
-    kept = of_big_channels(hits, inputs.items(CHANNEL), SAME_RUN, min_subscribers)
+    kept = of_big_channels(hits, channel_sizes(inputs, SAME_RUN), SAME_RUN, min_subscribers)
     return delivered_once(kept.select(*ITEM_KEY, "batch_id", "query_text", *SEARCH.columns))
 
 
@@ -109,6 +113,6 @@ def append_staging(spark: SparkSession, data_dir: str, staging_dir: str | None =
 
 def _kept(spark: SparkSession, data_dir: str) -> Staged:
     inputs = Inputs(spark, data_dir)
-    hits, videos, channels = map(inputs.items, KINDS)
-    pairs = kept_pairs(hits, channels, inputs.topics, SAME_RUN, MIN_SUBSCRIBERS)
-    return with_details(pairs, videos, channels, SAME_RUN)
+    details = Details.read(inputs, SAME_RUN)
+    pairs = details.kept_pairs(inputs.items(SEARCH), inputs.topics, MIN_SUBSCRIBERS)
+    return details.for_pairs(pairs)

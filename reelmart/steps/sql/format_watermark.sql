@@ -1,2 +1,4 @@
-SELECT batch_id, strftime(timezone('UTC', start_date), '%Y-%m-%dT%H:%M:%SZ') AS published_after
-FROM run_log
+SELECT query_text,
+    strftime(timezone('UTC', max(start_date)), '%Y-%m-%dT%H:%M:%SZ') AS published_after
+FROM staged_queries JOIN run_log USING (batch_id)
+GROUP BY query_text

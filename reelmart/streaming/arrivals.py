@@ -72,6 +72,7 @@ def _cut_once(rows: DataFrame, folder: str, parts: int) -> str:
     finished = matching(spark, folder, "*/_SUCCESS")
     if not finished:
         attempt = f"{folder}/{len(matching(spark, folder, '*'))}"
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / parts)).parquet(attempt)
+        rows_per_file = math.ceil(rows.count() / (parts * max(rows.rdd.getNumPartitions(), 1)))
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(attempt)
         finished = matching(spark, folder, "*/_SUCCESS")
     return finished[0].removesuffix("/_SUCCESS")

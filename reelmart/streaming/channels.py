@@ -12,7 +12,7 @@ from reelmart.plans.admission import Offer, quarantine
 from reelmart.plans.staging import quarantine_responses
 from reelmart.rules import CHANNEL_RULES
 from reelmart.schemas import CHANNEL_TEXT
-from reelmart.session import materialize, new_folder, side_by_side
+from reelmart.session import materialize, new_folder, side_by_side, spread
 from reelmart.settings import MIN_SUBSCRIBERS
 from reelmart.sources.inputs import Inputs
 from reelmart.sources.responses import (
@@ -22,6 +22,7 @@ from reelmart.sources.responses import (
     accepted,
     checked_items,
     latest_items,
+    rejected,
     valid_items,
 )
 from reelmart.sources.table import Table
@@ -49,14 +50,14 @@ def stream_channel_upsert(
         dimension.create(stack([inputs.prior_channels, dimension.read()]))
 
     def load(arrival: DataFrame) -> None:
-        checked = materialize(checked_items(arrival, CHANNEL))
+        checked = materialize(checked_items(spread(arrival), CHANNEL))
         items = accepted(checked).select("batch_id", *dimension.schema.names)
         offer = Offer(dimension, items, CHANNEL_RULES)
         versions = stack([dimension.read(), offer.admitted()])
         side_by_side(
             spark,
             partial(dimension.replace, latest_items(versions, ["channel_id"])),
-            partial(quarantine_responses, Staging(spark, folder), {CHANNEL: checked}),
+            partial(quarantine_responses, Staging(spark, folder), rejected(checked, CHANNEL)),
             partial(quarantine, Mart(spark, folder), offer),
         )
 
@@ -95,7 +96,7 @@ def stream_subscriber_crossings(
 
     def load(arrival: DataFrame) -> None:
         eligible = (F.col("subscriber_count") >= min_subscribers).alias("eligible")
-        items = valid_items(arrival, CHANNEL)
+        items = valid_items(spread(arrival), CHANNEL)
         readings = materialize(items.select("channel_id", eligible, *ITEM_ORDER).distinct())
         history.append(history.missing(readings, ITEM_KEY))
         touched = readings.select("channel_id").distinct()

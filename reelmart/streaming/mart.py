@@ -7,15 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.plans.daily import topic_videos
-from reelmart.plans.extraction import kept_pairs
 from reelmart.plans.mart import create_tables, load_mart
-from reelmart.plans.selection import ANY_RUN, with_details
-from reelmart.plans.staging import check_responses, quarantine_responses
+from reelmart.plans.selection import ANY_RUN, Details
+from reelmart.plans.staging import quarantine_responses
 from reelmart.schemas import LANGUAGE
-from reelmart.session import materialize, side_by_side
+from reelmart.session import materialize, meanwhile, side_by_side, spread
 from reelmart.settings import DEFAULT_LOAD_DATE, MIN_SUBSCRIBERS
 from reelmart.sources.inputs import Inputs
-from reelmart.sources.responses import CHANNEL, SEARCH, VIDEO, accepted, checked_items
+from reelmart.sources.responses import SEARCH, accepted, checked_items, rejected
 from reelmart.sources.warehouse import Mart, Staged, Staging
 from reelmart.streaming.arrivals import for_each_arrival, response_stream
 
@@ -26,30 +25,29 @@ def stream_into_mart(
     """Load each unread arrival of search responses, against all details landed when this starts.
 
     The mart is the only state. Its loaders add nothing twice, so a replayed arrival is harmless.
+    Details should land before the searches that name them: a video stays as it was first loaded.
     """
     spark, staging = inputs.spark, Staging(inputs.spark, mart.folder)
     details, searches, _ = side_by_side(
         spark,
-        partial(check_responses, inputs, [VIDEO, CHANNEL]),
+        partial(Details.read, inputs, ANY_RUN),
         partial(response_stream, inputs, SEARCH, mart.folder),
         partial(create_tables, mart),
     )
-    quarantine_responses(staging, details)
-    videos, channels = (
-        accepted(items).withColumn("row_id", F.col("response_id")) for items in details.values()
-    )
+
+    def as_staged(items: DataFrame) -> DataFrame:
+        return materialize(items.withColumn("row_id", F.col("response_id")))
 
     def load(arrival: DataFrame) -> None:
-        checked = checked_items(arrival, SEARCH)
-        pairs = kept_pairs(accepted(checked), channels, inputs.topics, ANY_RUN, min_subscribers)
-        kept = with_details(materialize(pairs), videos, channels, ANY_RUN)
-        kept_videos, kept_channels, _ = side_by_side(
-            spark,
-            partial(materialize, kept.videos),
-            partial(materialize, kept.channels),
-            partial(quarantine_responses, staging, {SEARCH: checked}),
-        )
-        load_mart(mart, Staged(kept_videos, kept_channels, kept.pairs), load_date)
+        hits = checked_items(spread(arrival), SEARCH)
+        rejects = rejected(hits, SEARCH).union(details.rejects)
+        with meanwhile(spark, partial(quarantine_responses, staging, rejects)):
+            pairs = details.kept_pairs(accepted(hits), inputs.topics, min_subscribers)
+            kept = details.for_pairs(pairs)
+            videos, channels = side_by_side(
+                spark, partial(as_staged, kept.videos), partial(as_staged, kept.channels)
+            )
+            load_mart(mart, Staged(videos, channels, kept.pairs), load_date)
 
     for_each_arrival(searches, load, mart.folder, "mart")
 

@@ -183,7 +183,7 @@ class _Draw(random.Random):
     def channel_fact(self):
         return {
             "channel_id": self.choice([*CHANNELS[::2], "dormant", "dormant", "orphan"]),
-            "date_id": self.choice([0, *range(1, 41, 3)]),
+            "date_id": self.choice([0, 41, 41, 42, *range(1, 41, 3)]),
             "subscriber_count": self.choice([None, 1, 2]),
             "video_count": self.choice([None, 1, 2]),
             "created_at": self.choice([None, date(2023, 1, 1), date(2023, 1, 2)]),

@@ -14,7 +14,7 @@ from reelmart.operators.constraints import MaxLength, NotNull, conforming, offen
 from reelmart.operators.cooccurrence import frequent_pairs
 from reelmart.operators.cover import irredundant_cover
 from reelmart.operators.joins import tiled_join
-from reelmart.operators.keys import keyed_new_members
+from reelmart.operators.keys import unseen_members, with_new_keys
 from reelmart.operators.median import exact_median
 from reelmart.operators.ordering import with_position, with_previous, with_running_totals
 from reelmart.operators.similarity import containing_rows, similar_groups, similar_rows
@@ -93,7 +93,7 @@ def test_new_keys_are_unique_higher_and_independent_of_layout(spark, lanes):
     stored = spark.createDataFrame([(7, "0"), (2, "1")], "key long, member string")
     rows = spark.range(300).selectExpr("nullif(string(id DIV 3), '5') AS member")
     keyed, reshuffled = (
-        rows_of(keyed_new_members(layout, stored, "member", "key", lanes))
+        rows_of(with_new_keys(unseen_members(layout, stored, "member"), "key", stored, lanes))
         for layout in (rows, rows.repartition(5).sortWithinPartitions(F.desc("member")))
     )
     assert keyed == reshuffled

@@ -46,7 +46,7 @@ def test_scope_and_watermark_reach_the_scan_and_the_page_is_cut_before_the_shuff
 
 def test_a_report_reads_only_its_columns_and_picks_rows_before_the_shuffle(spark, sample_dir):
     plan = final_plan(monthly_publication_report(spark, sample_dir))
-    assert "video_description" not in plan and "partial_min_by" in plan
+    assert "video_description" not in plan and "partial_min(struct(batch_id" in plan
 
 
 def test_filters_on_items_do_not_parse_the_body_again(spark, sample_dir):
