@@ -1,17 +1,18 @@
 """The command line, for a scheduler or a person: ``python -m reelmart --help``."""
 
 import inspect
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.catalog import JOBS
 from reelmart.plans.daily import catch_up, run_daily
 from reelmart.plans.extraction import extract
-from reelmart.plans.mart import create_tables, load_mart
+from reelmart.plans.mart import create_tables, load_mart, retry_quarantined
 from reelmart.quality.integrity import mart_violations
 from reelmart.session import build_session
 from reelmart.settings import MIN_SUBSCRIBERS
@@ -23,6 +24,8 @@ from reelmart.streaming.mart import stream_into_mart
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("reelmart").setLevel(logging.INFO)
     return args.command(args) or 0
 
 
@@ -56,6 +59,19 @@ def _stream(args: Namespace) -> None:
     stream_into_mart(_inputs(args), _mart(args), args.load_date, args.min_subscribers)
 
 
+def _retry_quarantined(args: Namespace) -> None:
+    """Load the quarantined pairs and facts whose video or channel has since arrived."""
+    retry_quarantined(Mart(_spark(), args.mart), args.load_date)
+
+
+def _compact(args: Namespace) -> None:
+    """Merge each table's loads, and print the folders that this leaves unneeded."""
+    for table in (*Staging(_spark(), args.folder).tables, *Mart(_spark(), args.folder).tables):
+        table.compact()
+        for folder in table.superseded():
+            print(folder)
+
+
 def _check_mart(args: Namespace) -> int:
     """Check the mart's keys and references; exit with 1 if any is violated."""
     broken = mart_violations(Mart(_spark(), args.mart)).where("violations > 0").collect()
@@ -67,11 +83,14 @@ def _check_mart(args: Namespace) -> int:
 def _run(args: Namespace) -> None:
     """Run any job by name, and show or write its result."""
     job = JOBS[args.job]
-    result = job(_spark(), args.input, **dict(_parameter(job, text) for text in args.set))
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show()
+    _deliver(job(_spark(), args.input, **dict(_parameter(job, text) for text in args.set)), args)
+
+
+def _sql(args: Namespace) -> None:
+    """Query the staging and mart tables of a folder by name, and show or write the result."""
+    for layer in (Staging, Mart):
+        layer(_spark(), args.folder).create_views()
+    _deliver(_spark().sql(args.statement), args)
 
 
 def _list(_: Namespace) -> None:
@@ -84,6 +103,13 @@ def _spark() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
 
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show()
+
+
 def _inputs(args: Namespace) -> Inputs:
     return Inputs(_spark(), args.input, args.topics_file)
 
@@ -120,6 +146,8 @@ def _parser() -> ArgumentParser:
     now = datetime.now(timezone.utc)
     options = {
         "job": dict(choices=JOBS, metavar="JOB", help='a name from "list"'),
+        "statement": dict(help="a Spark SQL query"),
+        "--folder": dict(required=True, help="folder of staging, of the mart or of both"),
         "--input": dict(required=True, help="folder of input tables"),
         "--staging": dict(required=True, help="folder of the staging tables"),
         "--mart": dict(required=True, help="folder of the mart; may be the staging folder"),
@@ -144,7 +172,10 @@ def _parser() -> ArgumentParser:
         "daily-run": (_daily_run, [*selection, "--staging", *mart, "--started-at"]),
         "catch-up": (_catch_up, [*selection, "--staging", *mart]),
         "stream": (_stream, [*selection, *mart, "--load-date"]),
+        "retry-quarantined": (_retry_quarantined, ["--mart", "--load-date"]),
+        "compact": (_compact, ["--folder"]),
         "check-mart": (_check_mart, ["--mart"]),
+        "sql": (_sql, ["statement", "--folder", "--output"]),
         "run": (_run, ["job", "--input", "--output", "--set"]),
         "list": (_list, []),
     }

@@ -3,9 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SECONDS_PER_DAY = 86_400
+SECONDS_PER_WEEK = 7 * SECONDS_PER_DAY
 MICROS_PER_SECOND = 1_000_000
-MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
-SECONDS_PER_WEEK = 604_800
+MICROS_PER_DAY = SECONDS_PER_DAY * MICROS_PER_SECOND
 
 
 def utc_clock(instant: Column | str) -> Column:

@@ -7,7 +7,7 @@ from reelmart.history.channels import (
     subscribers_at_publication,
 )
 from reelmart.history.topics import hit_streaks, topic_result_churn
-from reelmart.history.videos import video_edit_log, video_view_growth
+from reelmart.history.videos import trending_videos_per_topic, video_edit_log, video_view_growth
 
 __all__ = [
     "channel_cohort_retention",
@@ -16,6 +16,7 @@ __all__ = [
     "hit_streaks",
     "subscribers_at_publication",
     "topic_result_churn",
+    "trending_videos_per_topic",
     "video_edit_log",
     "video_view_growth",
 ]

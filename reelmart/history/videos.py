@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.expressions import differs
 from reelmart.functions.times import days_between
+from reelmart.operators.joins import lookup, present_in
 from reelmart.operators.ordering import with_previous
-from reelmart.operators.picking import last_per_key
+from reelmart.operators.picking import last_per_key, top_per_key
+from reelmart.plans.selection import latest_start
 from reelmart.schemas import STAGING_ORDER
 from reelmart.sources.inputs import Inputs
 
@@ -15,12 +17,7 @@ _EDITABLE = ("video_title", "video_description", "default_audio_language", "tags
 
 def video_edit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each change of title, description, language or tags between a video's successive rows."""
-    # A value is only compared with its neighbour, so a hash of it all can be sorted in its place.
-    # Tags are hashed as JSON, because the hash of a list would overlook its nulls.
-    staged = Inputs(spark, data_dir).staged_videos.withColumn("tags", F.to_json("tags"))
-    hashes = [F.xxhash64(name).alias(name) for name in _EDITABLE]
-    rows = staged.select("video_id", *STAGING_ORDER, *hashes)
-
+    rows = Inputs(spark, data_dir).staged_videos.select("video_id", *STAGING_ORDER, *_EDITABLE)
     successive = with_previous(rows, ["video_id"], STAGING_ORDER, ["row_id", *_EDITABLE])
     edited = [F.when(differs(F.col(name), F.col("previous")[name]), name) for name in _EDITABLE]
     return successive.where(F.col("previous").isNotNull()).select(
@@ -52,3 +49,22 @@ def video_view_growth(spark: SparkSession, data_dir: str) -> DataFrame:
         gained.alias("views_gained"),
         F.when(days > 0, gained / days).alias("views_per_day"),
     )
+
+
+def trending_videos_per_topic(
+    spark: SparkSession, data_dir: str, count: int = 5, within_days: float = 3
+) -> DataFrame:
+    """Per topic, the videos that were gaining views fastest when they were last seen.
+
+    Only sightings at most ``within_days`` before the latest logged run count as current.
+    """
+    inputs = Inputs(spark, data_dir)
+    age = days_between("start_date", latest_start(inputs.run_log).scalar())
+    current = present_in(
+        video_view_growth(spark, data_dir), inputs.run_log.where(age <= within_days), ["batch_id"]
+    )
+    paces = last_per_key(current, ["video_id"], ["batch_id"], ["viewcount", "views_per_day"])
+    rising = lookup(inputs.distinct_pairs(), paces.where(F.col("views_per_day") > 0), ["video_id"])
+    order = [F.desc("views_per_day"), "video_id"]
+    top = top_per_key(rising, ["query_text"], order, count, "trend_rank")
+    return top.select("query_text", "trend_rank", *paces.columns)

@@ -6,7 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import lookup, present_in
+from reelmart.operators.joins import lookup
+
+NO_PARENT = "no_parent"
 
 
 @dataclass(frozen=True)
@@ -45,12 +47,13 @@ Parents = Mapping[str, DataFrame]
 def conforming(rows: DataFrame, rules: Sequence[Rule], parents: Parents | None = None) -> DataFrame:
     """The rows that keep all rules and whose references all exist.
 
-    ``parents`` maps a column to the table that has it as its key.
+    ``parents`` maps a column to the table that has it as its unique key.
     """
     for rule in rules:
         rows = rows.where(rule.holds())
+    # Unlike a semi join, an inner join can broadcast a small load and leave a huge parent in place.
     for column, parent in (parents or {}).items():
-        rows = present_in(rows, parent, [column])
+        rows = lookup(rows, parent.select(column), [column])
     return rows
 
 
@@ -61,7 +64,7 @@ def offending(rows: DataFrame, rules: Sequence[Rule], parents: Parents | None =
     for column, parent in (parents or {}).items():
         found = f"_has_{column}"
         checked = lookup(checked, parent.select(column, F.lit(True).alias(found)), [column], "left")
-        reasons.append(F.when(F.col(found).isNull(), f"{column}: no_parent"))
+        reasons.append(F.when(F.col(found).isNull(), f"{column}: {NO_PARENT}"))
     return checked.where(F.coalesce(*reasons).isNotNull()).select(
         *rows.columns, F.array_compact(F.array(*reasons)).alias("reasons")
     )

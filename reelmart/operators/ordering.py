@@ -1,9 +1,9 @@
-"""Window calculations over groups that are too large for one task.
+"""Window calculations in which a group may be too large for one task.
 
-The rows are range-partitioned by group and order into slices of even size, so a hot group spans
-many slices. Each slice runs the window alone and is then corrected by what the group's other
-slices hold. Only a slice's first and last group reach into other slices, which bounds the
-corrections to two rows per slice and makes them safe to broadcast.
+Groups of ordinary size take a plain window. The rows of hot groups are range-partitioned into
+slices of even size; each slice runs the window alone and is then corrected by what the group's
+other slices hold. Only a slice's first group can begin in an earlier slice, which bounds the
+corrections to one row per slice and makes them safe to broadcast.
 """
 
 from collections.abc import Sequence
@@ -14,34 +14,46 @@ from pyspark.sql import functions as F
 from reelmart.operators.picking import Order
 from reelmart.session import materialize
 
+_HOT_GROUP_ROWS = 20_000
+# Hot groups are named in a filter. Where there are more than this, all groups are sliced.
+_MOST_NAMED_GROUPS = 1_000
+
 
 def with_previous(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], columns: Sequence[str]
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    columns: Sequence[str],
+    hot_rows: int = _HOT_GROUP_ROWS,
 ) -> DataFrame:
     """Add ``previous``: the ``columns`` of the group's preceding row, null for its first row.
 
     ``order`` must be unique within a group.
     """
-    sliced = _sliced(rows, group, order)
+    ordinary, sliced = _split(rows, group, order, hot_rows)
     values = F.struct(*columns)
     ends = sliced.groupBy("_slice", *group).agg(F.max_by(values, F.struct(*order)).alias("_end"))
     across = Window.partitionBy(*group).orderBy("_slice")
     carried = ends.select("_slice", *group, F.lag("_end").over(across).alias("_carried"))
 
-    within = Window.partitionBy("_slice", *group).orderBy(*order)
-    local = sliced.withColumn("_local", F.lag(values).over(within))
+    within = Window.partitionBy(*group, "_slice").orderBy(*order)
+    local = ordinary.union(sliced).withColumn("_local", F.lag(values).over(within))
     corrected = _attach(local, carried.where(F.col("_carried").isNotNull()), group)
     return corrected.select(*rows.columns, F.coalesce("_local", "_carried").alias("previous"))
 
 
 def with_running_totals(
-    rows: DataFrame, group: Sequence[str], order: Order, amounts: Sequence[str]
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Order,
+    amounts: Sequence[str],
+    hot_rows: int = _HOT_GROUP_ROWS,
 ) -> DataFrame:
     """Add ``<amount>_before`` per amount: its sum over the group's preceding rows.
 
     ``order`` must be unique within a group. An empty ``group`` orders the whole table.
     """
-    sliced = _sliced(rows, group, order)
+    ordinary, sliced = _split(rows, group, order, hot_rows)
     preceding = (Window.unboundedPreceding, -1)
     sums = sliced.groupBy("_slice", *group).agg(*(F.sum(name).alias(name) for name in amounts))
     across = Window.partitionBy(*group).orderBy("_slice").rowsBetween(*preceding)
@@ -52,30 +64,45 @@ def with_running_totals(
         *(F.sum(name).over(across).alias(f"_carried_{name}") for name in amounts),
     ).where(F.col("_earlier_slices") > 0)
 
-    within = Window.partitionBy("_slice", *group).orderBy(*order).rowsBetween(*preceding)
+    within = Window.partitionBy(*group, "_slice").orderBy(*order).rowsBetween(*preceding)
     before = [
         (F.zeroifnull(F.sum(name).over(within)) + F.zeroifnull(f"_carried_{name}")).alias(
             f"{name}_before"
         )
         for name in amounts
     ]
-    return _attach(sliced, carried, group).select(*rows.columns, *before)
+    return _attach(ordinary.union(sliced), carried, group).select(*rows.columns, *before)
 
 
-def with_position(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
+def with_position(
+    rows: DataFrame, group: Sequence[str], order: Order, hot_rows: int = _HOT_GROUP_ROWS
+) -> DataFrame:
     """Add ``position``: the row's number within its group, from 1."""
-    counted = with_running_totals(rows.withColumn("_rows", F.lit(1)), group, order, ["_rows"])
+    ones = rows.withColumn("_rows", F.lit(1))
+    counted = with_running_totals(ones, group, order, ["_rows"], hot_rows)
     return counted.select(*rows.columns, (F.col("_rows_before") + 1).alias("position"))
 
 
-def _sliced(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
+def _split(
+    rows: DataFrame, group: Sequence[str], order: Order, hot_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary groups and those of hot ones, each with the number of its ``_slice``."""
+    unsliced = rows.withColumn("_slice", F.lit(-1))
+    is_hot = F.lit(True)
+    if group:
+        sizes = rows.groupBy(F.xxhash64(*group).alias("name")).count()
+        hot = sizes.where(F.col("count") > hot_rows).take(_MOST_NAMED_GROUPS + 1)
+        if not hot:
+            return unsliced, unsliced.limit(0)
+        if len(hot) <= _MOST_NAMED_GROUPS:
+            is_hot = F.xxhash64(*group).isin([name for name, _ in hot])
     # Range bounds come from a sample, so they are fixed on disk before two plans depend on them.
-    ranged = rows.repartitionByRange(*group, *order)
-    return materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+    ranged = rows.where(is_hot).repartitionByRange(*group, *order)
+    return unsliced.where(~is_hot), materialize(ranged.withColumn("_slice", F.spark_partition_id()))
 
 
-def _attach(sliced: DataFrame, corrections: DataFrame, group: Sequence[str]) -> DataFrame:
+def _attach(rows: DataFrame, corrections: DataFrame, group: Sequence[str]) -> DataFrame:
     # Structs compare nulls as equal, so a null group is corrected like any other.
     part = F.struct("_slice", *group)
     small = corrections.withColumn("_part", part).drop("_slice", *group)
-    return sliced.withColumn("_part", part).join(F.broadcast(small), "_part", "left")
+    return rows.withColumn("_part", part).join(F.broadcast(small), "_part", "left")

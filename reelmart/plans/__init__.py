@@ -15,7 +15,10 @@ from reelmart.plans.maintenance import (
 )
 from reelmart.plans.mart import refresh_mart, resume_stopped_load
 from reelmart.plans.requests import (
+    pack_detail_requests,
     plan_detail_requests,
+    plan_refresh_requests,
+    plan_retry_searches,
     plan_search_requests,
     select_top_candidates,
 )
@@ -47,7 +50,10 @@ __all__ = [
     "load_fact_channel_stat",
     "load_fact_video_stat",
     "load_video_query_bridge",
+    "pack_detail_requests",
     "plan_detail_requests",
+    "plan_refresh_requests",
+    "plan_retry_searches",
     "plan_search_requests",
     "purge_retired_topics",
     "quarantine_rejects",

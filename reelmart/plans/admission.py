@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart import rules
-from reelmart.operators.constraints import Parents, Rule, conforming, offending
+from reelmart.operators.constraints import NO_PARENT, Parents, Rule, conforming, offending
 from reelmart.operators.joins import stack
 from reelmart.schemas import CHANNEL_COUNTS, CHANNEL_TEXT, LANGUAGE, STAGING_ORDER, VIDEO_COUNTS
 from reelmart.sources.table import Table
@@ -90,3 +90,10 @@ def quarantine(mart: Mart, *offers: Offer) -> None:
     refused = stack(offer.refused() for offer in offers)
     records = refused.groupBy(*refused.columns).agg(F.count("*").alias("copies"))
     mart.rejects.append(mart.rejects.missing(records, ["target_table", "record"]))
+
+
+def awaiting_parents(mart: Mart, target: Table, schema: str) -> DataFrame:
+    """The quarantined rows that ``target`` refused only for a missing parent, typed again."""
+    only_parents = F.forall("reasons", lambda reason: reason.endswith(NO_PARENT))
+    waiting = mart.rejects.read().where((F.col("target_table") == target.name) & only_parents)
+    return waiting.select(F.inline(F.array(F.from_json("record", schema, _RECORD_FORMAT))))

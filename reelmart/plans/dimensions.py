@@ -1,11 +1,13 @@
 """Loaders of the five dimensions, and the lookups of their keys. Each loader can be repeated."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.times import calendar_parts, utc_day
 from reelmart.operators.constraints import conforming
-from reelmart.operators.joins import lookup, lookup_null_safe, upsert
+from reelmart.operators.joins import lookup, lookup_null_safe, stack
 from reelmart.operators.keys import unseen_members, with_new_keys
 from reelmart.operators.picking import first_per_key, last_per_key
 from reelmart.plans.admission import offer_languages, offer_videos
@@ -22,25 +24,33 @@ def channel_changes(staged_channels: DataFrame) -> DataFrame:
 
 def load_channels(mart: Mart, staged_channels: DataFrame) -> None:
     """Overwrite known channels, even with nulls, insert new ones and keep the rest."""
-    changes = channel_changes(staged_channels)
-    mart.channels.replace(upsert(mart.channels.read(), changes, ["channel_id"]))
+    mart.channels.upsert(channel_changes(staged_channels))
 
 
-def new_dates(rows: DataFrame, dates: DataFrame, channel_facts: DataFrame) -> DataFrame:
-    """The members that a date dimension lacks for the UTC days of ``published_at``.
+def new_dates(
+    sources: Mapping[str, DataFrame], dates: DataFrame, channel_facts: DataFrame
+) -> DataFrame:
+    """The members that a date dimension lacks for the UTC days of the sources' ``published_at``.
 
+    A day's ``origin`` is the first source that has it, and keys follow the order of the sources.
     A key that an older fact uses without a member is not given out: it would misdate that fact.
     """
-    days = rows.dropna(subset="published_at").select(utc_day("published_at").alias("full_date"))
+    offered = stack(
+        rows.select(F.lit(turn).alias("turn"), utc_day("published_at").alias("full_date"))
+        for turn, rows in enumerate(sources.values())
+    )
+    days = offered.dropna().groupBy("full_date").agg(F.min("turn").alias("turn"))
+    unseen = days.join(dates, "full_date", "left_anti").select("turn", "full_date")
     taken = dates.select("date_id").union(channel_facts.select("date_id"))
     # The calendar bounds the distinct days, so one lane numbers them, in order and without gaps.
-    new = with_new_keys(unseen_members(days, dates, "full_date"), "date_id", taken, lanes=1)
-    return new.withColumns(calendar_parts("full_date"))
+    new = with_new_keys(unseen, "date_id", taken, lanes=1)
+    origin = F.get(F.lit(list(sources)), "turn")
+    return new.withColumns({**calendar_parts("full_date"), "origin": origin}).drop("turn")
 
 
-def load_dates(mart: Mart, rows: DataFrame) -> None:
-    """Add the unseen days of any table with ``published_at``."""
-    mart.dates.append(new_dates(rows, mart.dates.read(), mart.channel_facts.read()))
+def load_dates(mart: Mart, **sources: DataFrame) -> None:
+    """Add the unseen days of any tables with ``published_at``, each passed under its name."""
+    mart.dates.append(new_dates(sources, mart.dates.read(), mart.channel_facts.read()))
 
 
 def load_languages(mart: Mart, staged_videos: DataFrame) -> None:

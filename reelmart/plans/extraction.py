@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from reelmart.operators.joins import lookup
 from reelmart.operators.picking import last_per_key
-from reelmart.plans.selection import SAME_RUN, Details, channel_sizes, first_page, of_big_channels
+from reelmart.plans.selection import (
+    SAME_RUN,
+    Details,
+    channel_sizes,
+    due_searches,
+    first_page,
+    of_big_channels,
+)
 from reelmart.plans.staging import stage
 from reelmart.session import materialize, side_by_side
 from reelmart.settings import MIN_SUBSCRIBERS
@@ -57,17 +64,13 @@ def hit_lists(inputs: Inputs, min_subscribers: int = MIN_SUBSCRIBERS) -> DataFra
 
     A topic without kept hits has an empty list. No list is longer than a page.
     """
-    responses = inputs.responses(SEARCH)
     key = ["batch_id", "query_text"]
-    answers = last_per_key(responses, key, ["fetched_at", "response_id"])
+    answers = last_per_key(inputs.responses(SEARCH), key, ["fetched_at", "response_id"])
     channels = channel_sizes(inputs, SAME_RUN)
     hits = first_page(valid_items(answers, SEARCH))
     in_order = F.sort_array(F.collect_list(F.struct("item_no", "video_id")))["video_id"]
     lists = of_big_channels(hits, channels, SAME_RUN, min_subscribers).groupBy(*key)
-
-    runs = responses.agg(F.collect_set("batch_id")).scalar()
-    searches = inputs.topics.withColumn("runs", runs).withColumn("batch_id", F.explode("runs"))
-    return searches.join(lists.agg(in_order.alias("video_ids")), key, "left").select(
+    return due_searches(inputs).join(lists.agg(in_order.alias("video_ids")), key, "left").select(
         *key, F.coalesce("video_ids", F.array()).alias("video_ids")
     )
 

@@ -11,8 +11,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart import schemas
 from reelmart.operators.joins import lookup
 from reelmart.plans.admission import (
+    awaiting_parents,
     offer_channel_facts,
     offer_channels,
     offer_languages,
@@ -61,17 +63,12 @@ def create_tables(
 
 def load_dimensions(mart: Mart, staged: Staged) -> None:
     """Load the five dimensions."""
-
-    def load_all_dates() -> None:
-        load_dates(mart, staged.channels)
-        load_dates(mart, staged.videos)
-
     side_by_side(
         mart.spark,
         partial(load_channels, mart, staged.channels),
         partial(load_videos, mart, staged.videos),
         partial(load_topics, mart, staged.pairs),
-        load_all_dates,
+        partial(load_dates, mart, channels=staged.channels, videos=staged.videos),
     )
 
 
@@ -103,6 +100,23 @@ def load_mart(
     )
 
 
+def retry_quarantined(mart: Mart, load_date: date) -> None:
+    """Load the pairs and facts whose missing video or channel a later run has brought.
+
+    A load sees only its own run, so it does not come back to them. Reading them from quarantine
+    spares a reload of all staging. They stay in quarantine as a record of the first refusal.
+    """
+    pairs = awaiting_parents(mart, mart.bridge, schemas.STAGED_PAIRS)
+    videos = awaiting_parents(mart, mart.video_facts, schemas.STAGED_VIDEOS)
+    channels = awaiting_parents(mart, mart.channel_facts, schemas.STAGED_CHANNELS)
+    side_by_side(
+        mart.spark,
+        partial(load_bridge, mart, pairs),
+        partial(load_video_facts, mart, videos, load_date),
+        partial(load_channel_facts, mart, channels, load_date),
+    )
+
+
 def loaded_mart(
     inputs: Inputs, mart_dir: str | None = None, load_date: date = DEFAULT_LOAD_DATE
 ) -> Mart:

@@ -1,16 +1,27 @@
 """What the next run has to ask the video service, and what its searches would return."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart import settings
-from reelmart.functions.times import request_time
+from reelmart.functions.times import days_between, request_time
 from reelmart.operators.joins import stack
-from reelmart.plans.selection import latest_start, listed_hits, search_new_videos
+from reelmart.operators.ordering import with_position
+from reelmart.plans.selection import due_searches, latest_start, listed_hits, search_new_videos
+from reelmart.session import materialize
 from reelmart.sources.inputs import Inputs
-from reelmart.sources.responses import CHANNEL, SEARCH, VIDEO, delivered_once
-
-_ID_COLUMNS = {VIDEO: "video_id", CHANNEL: "channel_id"}
+from reelmart.sources.responses import (
+    CHANNEL,
+    DETAIL_KINDS,
+    SEARCH,
+    VIDEO,
+    ResponseKind,
+    body_error,
+    body_items,
+    delivered_once,
+)
 
 
 def plan_search_requests(
@@ -40,23 +51,34 @@ def select_top_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("query_text", "video_id", "hit_rank", "relevance")
 
 
+def plan_retry_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listed topics for which a landed run got no usable answer, and why the last try failed.
+
+    Once the watermark has moved on, no later run finds what these searches would have found.
+    An answer without results is usable. ``failure`` is unanswered, unreadable or error.
+    """
+    inputs, key = Inputs(spark, data_dir), ["batch_id", "query_text"]
+    failure = F.when(body_items().isNull(), "unreadable").when(body_error().isNotNull(), "error")
+    tries = inputs.responses(SEARCH).withColumn("failure", failure).drop("body").distinct()
+    outcomes = tries.groupBy(*key).agg(
+        F.count("*").alias("attempts"),
+        F.bool_or(F.isnull("failure")).alias("usable"),
+        F.max_by("failure", F.struct("fetched_at", "response_id")).alias("failure"),
+    )
+    searches = due_searches(inputs).join(outcomes, key, "left")
+    searches = searches.fillna({"attempts": 0, "usable": False, "failure": "unanswered"})
+    return searches.where(~F.col("usable")).drop("usable")
+
+
 def plan_detail_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The videos and channels whose details each run needs, and whether they were answered."""
     inputs = Inputs(spark, data_dir)
     hits = delivered_once(listed_hits(inputs.items(SEARCH), inputs.topics))
-    named = [
-        F.struct(F.lit(kind.name).alias("entity"), F.col(column).alias("entity_id"))
-        for kind, column in _ID_COLUMNS.items()
-    ]
-    needs = hits.select("batch_id", F.inline(F.array(*named)), F.lit(False).alias("is_answer"))
+    named = F.inline(F.array(*(F.struct(*_entity(kind)) for kind in DETAIL_KINDS)))
+    needs = hits.select("batch_id", named, F.lit(False).alias("is_answer"))
     answers = [
-        inputs.items(kind).select(
-            "batch_id",
-            F.lit(kind.name).alias("entity"),
-            F.col(column).alias("entity_id"),
-            F.lit(True).alias("is_answer"),
-        )
-        for kind, column in _ID_COLUMNS.items()
+        inputs.items(kind).select("batch_id", *_entity(kind), F.lit(True).alias("is_answer"))
+        for kind in DETAIL_KINDS
     ]
     return (
         stack([needs, *answers])
@@ -67,3 +89,45 @@ def plan_detail_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where(F.col("hit_count") > 0)
     )
+
+
+def pack_detail_requests(
+    spark: SparkSession, data_dir: str, ids_per_request: int = settings.IDS_PER_REQUEST
+) -> DataFrame:
+    """Each run's unanswered videos and channels, packed into as few requests as will hold them."""
+    unanswered = plan_detail_requests(spark, data_dir).where(~F.col("answered"))
+    return _packed(unanswered, ["batch_id", "entity"], ["entity_id"], ids_per_request)
+
+
+def plan_refresh_requests(
+    spark: SparkSession,
+    data_dir: str,
+    max_age_days: float = 7,
+    ids_per_request: int = settings.IDS_PER_REQUEST,
+) -> DataFrame:
+    """Requests for the videos and channels that no logged run has seen lately, oldest first.
+
+    Counts are only renewed while a search keeps finding their video. Age counts back from the
+    latest logged run.
+    """
+    inputs = Inputs(spark, data_dir)
+    staged = {VIDEO: inputs.staged_videos, CHANNEL: inputs.staged_channels}
+    sightings = stack(rows.select("batch_id", *_entity(kind)) for kind, rows in staged.items())
+    known = inputs.in_logged_runs(sightings).groupBy("entity", "entity_id")
+    known = known.agg(F.max("start_date").alias("last_seen_at"))
+    age = days_between("last_seen_at", latest_start(inputs.run_log).scalar())
+    stale = known.where(age >= max_age_days)
+    return _packed(stale, ["entity"], ["last_seen_at", "entity_id"], ids_per_request)
+
+
+def _entity(kind: ResponseKind) -> list[Column]:
+    return [F.lit(kind.name).alias("entity"), F.col(kind.id_column).alias("entity_id")]
+
+
+def _packed(ids: DataFrame, group: Sequence[str], order: Sequence[str], size: int) -> DataFrame:
+    """Cut each group's ``entity_id``, in ``order``, into numbered requests of up to ``size``."""
+    numbered = with_position(materialize(ids.select(*group, *order)), group, order)
+    in_order = F.sort_array(F.collect_list(F.struct("position", "entity_id")))["entity_id"]
+    return numbered.groupBy(*group, F.ceil(F.col("position") / size).alias("request_no")).agg(
+        F.count("*").alias("id_count"), F.array_join(in_order, ",").alias("entity_ids")
+    )

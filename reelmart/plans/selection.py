@@ -19,6 +19,7 @@ from reelmart.sources.inputs import Inputs
 from reelmart.sources.responses import (
     CHANNEL,
     ITEM_KEY,
+    SEARCH,
     VIDEO,
     ResponseKind,
     accepted,
@@ -83,6 +84,13 @@ def of_listed_topics(rows: DataFrame, topics: DataFrame) -> DataFrame:
     return present_in(rows, topics, ["query_text"])
 
 
+def due_searches(inputs: Inputs) -> DataFrame:
+    """Each listed ``query_text`` under the ``batch_id`` of every landed run, asked or not."""
+    runs = inputs.responses(SEARCH).agg(F.collect_set("batch_id")).scalar()
+    topics = inputs.topics.withColumn("runs", runs)
+    return topics.select(F.explode("runs").alias("batch_id"), "query_text")
+
+
 def first_page(search_items: DataFrame) -> DataFrame:
     """The items in a response's first positions. Dropping one never moves a later one up."""
     return search_items.where(F.col("item_no") <= PAGE_SIZE)
@@ -121,16 +129,15 @@ class Details:
     ) -> "Details":
         """Parse the detail responses of the given runs, or of all, once for every later step."""
 
-        def latest_and_rejects(kind: ResponseKind, id_column: str) -> DataFrame:
+        def latest_and_rejects(kind: ResponseKind) -> DataFrame:
             # Each reject is a group of its own, so the pass that drops superseded items keeps it.
             reject = F.when(F.col("faults") != "", F.struct(*ITEM_KEY))
             checked = inputs.checked_items(kind, batches).withColumn("reject", reject)
-            return materialize(latest_items(checked, [id_column, *within, "reject"]).drop("reject"))
+            latest = latest_items(checked, [kind.id_column, *within, "reject"])
+            return materialize(latest.drop("reject"))
 
         videos, channels = side_by_side(
-            inputs.spark,
-            partial(latest_and_rejects, VIDEO, "video_id"),
-            partial(latest_and_rejects, CHANNEL, "channel_id"),
+            inputs.spark, partial(latest_and_rejects, VIDEO), partial(latest_and_rejects, CHANNEL)
         )
         rejects = rejected(videos, VIDEO).union(rejected(channels, CHANNEL))
         return cls(accepted(videos), accepted(channels), rejects, within)

@@ -1,7 +1,8 @@
-"""Building one mart table, with the parents it needs, in a new mart and returning its content.
+"""Loading one mart table, with the parents it needs, and returning its content.
 
-Tables that start empty are built the way they grow in service: an initial load of the first run,
-then an incremental load of everything staged. ``load_no`` tells which of the two added a row.
+Each job loads into the mart at ``mart_dir``, or else into a new one. Tables without prior rows are
+built the way they grow in service: an initial load of the first run, then an incremental load of
+everything staged. ``load_no`` tells which load added a row.
 """
 
 from collections.abc import Callable
@@ -43,45 +44,43 @@ from reelmart.sources.inputs import Inputs
 from reelmart.sources.warehouse import Mart, first_run
 
 
-def load_dim_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_dim_channel(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
     """Upsert the staged channels into the prior channel dimension."""
-    inputs, mart = Inputs(spark, data_dir), Mart(spark)
+    inputs, mart = Inputs(spark, data_dir), Mart(spark, mart_dir)
     mart.channels.create(inputs.prior_channels)
     with meanwhile(spark, partial(quarantine, mart, offer_channels(mart, inputs.staged_channels))):
         load_channels(mart, inputs.staged_channels)
     return mart.channels.read()
 
 
-def load_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_dim_date(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
     """Extend the prior date dimension from channels, then videos; ``origin`` tells from which."""
-    inputs, mart = Inputs(spark, data_dir), Mart(spark)
+    inputs, mart = Inputs(spark, data_dir), Mart(spark, mart_dir)
     mart.dates.create(inputs.prior_dates)
-    load_dates(mart, inputs.staged_channels)
-    load_dates(mart, inputs.staged_videos)
-    origin = F.element_at(F.lit(["prior", "channels", "videos"]), F.col("load_no"))
-    return mart.dates.read_numbered().withColumn("origin", origin).drop("load_no")
+    load_dates(mart, channels=inputs.staged_channels, videos=inputs.staged_videos)
+    return mart.dates.read().fillna({"origin": "prior"})
 
 
-def load_dim_language(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_dim_language(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
     """Build the language dimension, in which the unknown language is one member."""
-    videos, mart = Inputs(spark, data_dir).staged_videos, Mart(spark)
+    videos, mart = Inputs(spark, data_dir).staged_videos, Mart(spark, mart_dir)
     with meanwhile(spark, partial(quarantine, mart, offer_languages(mart, videos))):
         load_languages(mart, first_run(videos))
         load_languages(mart, videos)
     return mart.languages.read_numbered()
 
 
-def load_dim_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_dim_query(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
     """Build the topic dimension from the staged pairs."""
-    pairs, mart = Inputs(spark, data_dir).staged_pairs, Mart(spark)
+    pairs, mart = Inputs(spark, data_dir).staged_pairs, Mart(spark, mart_dir)
     load_topics(mart, first_run(pairs))
     load_topics(mart, pairs)
     return mart.topics.read_numbered()
 
 
-def load_dim_video(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_dim_video(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
     """Build the insert-only video dimension; each video is shown with its language and tags."""
-    videos, mart = Inputs(spark, data_dir).staged_videos, Mart(spark)
+    videos, mart = Inputs(spark, data_dir).staged_videos, Mart(spark, mart_dir)
     with meanwhile(spark, partial(quarantine, mart, offer_videos(mart, videos))):
         load_videos(mart, first_run(videos))
         load_videos(mart, videos)
@@ -96,9 +95,11 @@ def load_dim_video(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def load_video_query_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_video_query_bridge(
+    spark: SparkSession, data_dir: str, mart_dir: str | None = None
+) -> DataFrame:
     """Build the bridge between the complete video and topic dimensions."""
-    inputs, mart = Inputs(spark, data_dir), Mart(spark)
+    inputs, mart = Inputs(spark, data_dir), Mart(spark, mart_dir)
     pairs = inputs.staged_pairs
     side_by_side(
         spark, partial(load_videos, mart, inputs.staged_videos), partial(load_topics, mart, pairs)
@@ -111,17 +112,20 @@ def load_video_query_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_fact_video_stat(
-    spark: SparkSession, data_dir: str, load_date: date = DEFAULT_LOAD_DATE
+    spark: SparkSession,
+    data_dir: str,
+    mart_dir: str | None = None,
+    load_date: date = DEFAULT_LOAD_DATE,
 ) -> DataFrame:
     """Build the video fact: the first run on the eve of ``load_date``, the rest on that day."""
-    inputs, mart = Inputs(spark, data_dir), Mart(spark)
+    inputs, mart = Inputs(spark, data_dir), Mart(spark, mart_dir)
     videos = inputs.staged_videos
     create_tables(mart, inputs, [mart.channels, mart.dates])
     side_by_side(
         spark,
         partial(load_channels, mart, inputs.staged_channels),
         partial(load_videos, mart, videos),
-        partial(load_dates, mart, videos),
+        partial(load_dates, mart, videos=videos),
     )
     with meanwhile(spark, partial(quarantine, mart, offer_video_facts(mart, videos))):
         load_video_facts(mart, first_run(videos), load_date - timedelta(days=1))
@@ -131,26 +135,36 @@ def load_fact_video_stat(
 
 
 def load_fact_channel_stat(
-    spark: SparkSession, data_dir: str, load_date: date = DEFAULT_LOAD_DATE
+    spark: SparkSession,
+    data_dir: str,
+    mart_dir: str | None = None,
+    load_date: date = DEFAULT_LOAD_DATE,
 ) -> DataFrame:
     """Add the first-seen counts of new channels to the prior channel fact."""
-    return _channel_fact(Inputs(spark, data_dir), load_channel_facts, load_date)
+    inputs, mart = Inputs(spark, data_dir), Mart(spark, mart_dir)
+    return _channel_fact(inputs, mart, load_channel_facts, load_date)
 
 
 def replace_channel_stats(
-    spark: SparkSession, data_dir: str, load_date: date = DEFAULT_LOAD_DATE
+    spark: SparkSession,
+    data_dir: str,
+    mart_dir: str | None = None,
+    load_date: date = DEFAULT_LOAD_DATE,
 ) -> DataFrame:
     """Replace every staged channel's rows in the prior channel fact by its latest counts."""
-    return _channel_fact(Inputs(spark, data_dir), refresh_channel_facts, load_date)
+    inputs, mart = Inputs(spark, data_dir), Mart(spark, mart_dir)
+    return _channel_fact(inputs, mart, refresh_channel_facts, load_date)
 
 
 def _channel_fact(
-    inputs: Inputs, load: Callable[[Mart, DataFrame, date], None], load_date: date
+    inputs: Inputs, mart: Mart, load: Callable[[Mart, DataFrame, date], None], load_date: date
 ) -> DataFrame:
-    mart, channels = Mart(inputs.spark), inputs.staged_channels
+    channels = inputs.staged_channels
     create_tables(mart, inputs, [mart.channels, mart.dates, mart.channel_facts])
     side_by_side(
-        inputs.spark, partial(load_channels, mart, channels), partial(load_dates, mart, channels)
+        inputs.spark,
+        partial(load_channels, mart, channels),
+        partial(load_dates, mart, channels=channels),
     )
     with meanwhile(inputs.spark, partial(quarantine, mart, offer_channel_facts(mart, channels))):
         load(mart, channels, load_date)

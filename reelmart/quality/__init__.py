@@ -15,10 +15,12 @@ from reelmart.quality.integrity import (
 from reelmart.quality.loads import (
     batch_load_audit,
     daily_run_health,
+    pairs_ahead_of_details,
     preview_channel_upsert,
     preview_load_rejects,
     profile_staged_videos,
 )
+from reelmart.quality.service import repeated_detail_fetches, service_error_report
 
 __all__ = [
     "batch_load_audit",
@@ -28,10 +30,13 @@ __all__ = [
     "check_unique_keys",
     "daily_run_health",
     "extraction_funnel",
+    "pairs_ahead_of_details",
     "preview_channel_upsert",
     "preview_load_rejects",
     "profile_staged_videos",
+    "repeated_detail_fetches",
     "response_schema_drift",
     "selection_settings_sweep",
+    "service_error_report",
     "watermark_missed_videos",
 ]

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.expressions import differs, total
 from reelmart.functions.times import utc_day
-from reelmart.operators.joins import stack
+from reelmart.operators.constraints import conforming
+from reelmart.operators.joins import lookup, stack
 from reelmart.plans.dimensions import channel_changes, load_channels, load_videos
 from reelmart.plans.mart import quarantine_staged
+from reelmart.rules import LANGUAGE_RULES, VIDEO_RULES
 from reelmart.schemas import CHANNEL_TEXT
 from reelmart.session import side_by_side
 from reelmart.sources.inputs import Inputs
@@ -69,6 +71,29 @@ def preview_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pairs_ahead_of_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs that were staged before any loadable row of their video, and how that ended.
+
+    Loading run by run quarantines them. ``outcome`` is ``waiting`` while the video is missing,
+    ``healed`` if the pair was staged again once it had come, and else ``stranded``: such a pair
+    reaches the bridge only by retrying the quarantine.
+    """
+    inputs = Inputs(spark, data_dir)
+    loadable = conforming(inputs.staged_videos, VIDEO_RULES + LANGUAGE_RULES)
+    videos = loadable.groupBy("video_id").agg(F.min("batch_id").alias("video_batch_id"))
+    pairs = inputs.staged_pairs.groupBy("query_text", "video_id").agg(
+        F.min("batch_id").alias("first_batch_id"), F.max("batch_id").alias("last_batch_id")
+    )
+    arrived = F.col("video_batch_id")
+    outcome = (
+        F.when(arrived.isNull(), "waiting")
+        .when(arrived > F.col("last_batch_id"), "stranded")
+        .when(arrived > F.col("first_batch_id"), "healed")
+    )
+    judged = lookup(pairs, videos, ["video_id"], "left")
+    return judged.select(*pairs.columns, arrived, outcome.alias("outcome")).dropna(subset="outcome")
+
+
 def batch_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for each run's staged rows as new keys, keys known before, and repeats."""
     inputs = Inputs(spark, data_dir)

@@ -11,6 +11,11 @@ from reelmart.reports.estimates import (
     approx_topic_reach,
     approx_view_quantiles,
 )
+from reelmart.reports.searches import (
+    topic_discovery_lag,
+    topic_search_yield,
+    topic_spelling_variants,
+)
 from reelmart.reports.tags import suggest_topics_from_tags, tag_cooccurrence, tag_monthly_trends
 from reelmart.reports.topics import (
     duration_band_engagement,
@@ -35,5 +40,8 @@ __all__ = [
     "tag_monthly_trends",
     "top_videos_per_topic",
     "topic_channel_concentration",
+    "topic_discovery_lag",
     "topic_performance",
+    "topic_search_yield",
+    "topic_spelling_variants",
 ]

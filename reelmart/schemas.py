@@ -37,7 +37,9 @@ CHANNEL_COUNTS = ("subscriber_count", "video_count")
 
 # The star schema. In both facts date_id is the day of publication and created_at that of the load.
 DIM_CHANNEL = "channel_id string, channel_title string, channel_description string"
-DIM_DATE = "date_id bigint, full_date date, year_num int, month_num int, day_num int"
+PRIOR_DATES = "date_id bigint, full_date date, year_num int, month_num int, day_num int"
+# origin names the source that first had the day; it is null for days taken over from an older mart.
+DIM_DATE = f"{PRIOR_DATES}, origin string"
 DIM_LANGUAGE = "lang_id bigint, default_audio_language string"
 DIM_QUERY = "query_id bigint, query_text string"
 DIM_VIDEO = """

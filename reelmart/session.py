@@ -24,6 +24,10 @@ _SESSION_SETTINGS = {
     # One load generates more classes than the default cache holds, and the next load reuses them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # A stream runs in a copy of the session, which would otherwise compile everything anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Adaptive execution describes the whole plan again after every stage.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -8,6 +8,8 @@ SEARCH_EVENT_TYPE = "completed"
 SEARCH_ORDER = "relevance"
 SEARCH_LANGUAGE = "en"
 PAGE_SIZE = 5
+# The most ids that one request for details may name.
+IDS_PER_REQUEST = 50
 
 # A hit is kept if its channel has at least this many subscribers.
 MIN_SUBSCRIBERS = 1000

@@ -69,6 +69,10 @@ class ResponseKind:
     def columns(self) -> list[str]:
         return [field.column for field in self.fields]
 
+    @property
+    def id_column(self) -> str:
+        return self.fields[0].column
+
     def field(self, column: str) -> Field:
         return self.fields[self.columns.index(column)]
 
@@ -116,7 +120,8 @@ CHANNEL = ResponseKind(
         Field("snippet.publishedAt", "published_at", parse_time),
     ),
 )
-KINDS = (SEARCH, VIDEO, CHANNEL)
+DETAIL_KINDS = (VIDEO, CHANNEL)
+KINDS = (SEARCH, *DETAIL_KINDS)
 
 
 def body_items(item_type: str = "string") -> Column:
@@ -137,6 +142,14 @@ def body_items(item_type: str = "string") -> Column:
     return F.transform(F.array(F.from_json(envelope, schema, _STRICT_JSON)), items)[0]
 
 
+def body_error() -> Column:
+    """The ``code`` and ``message`` of a readable ``body`` that reports an error; else null."""
+    schema = "error struct<code: string, message: string>"
+    # Looking for the key first spares all ordinary answers the parsing.
+    reports_error = F.col("body").contains('"error"') & body_items().isNotNull()
+    return F.when(reports_error, F.from_json("body", schema, _STRICT_JSON)["error"])
+
+
 def raw_items(responses: DataFrame, kind: ResponseKind) -> DataFrame:
     """One row per item: its ``item_no`` from 1, and the ``item`` with its fields as text.
 

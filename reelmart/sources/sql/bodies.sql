@@ -12,5 +12,6 @@ SELECT source, response_id, batch_id, fetched_at, query_text,
             WHEN 'NULL' THEN []
             WHEN 'ARRAY' THEN json_extract(doc, '$.items[*]')
         END
-    END AS items
+    END AS items,
+    if(items IS NOT NULL AND json_type(doc, '$.error') = 'OBJECT', doc -> '$.error', NULL) AS error
 FROM parsed

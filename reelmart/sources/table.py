@@ -1,6 +1,8 @@
-"""A Parquet table whose writes either count in full or not at all."""
+"""Parquet tables whose writes either count in full or not at all."""
 
+import logging
 import re
+import time
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -8,10 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelmart.operators.picking import last_per_key
 from reelmart.sources.files import matching
 
+_log = logging.getLogger(__name__)
+
 _FOLDERS = "version=*/load_no=*"
 _NUMBERS = re.compile(r"/version=(\d+)/load_no=(\d+)(?:/_SUCCESS)?$")
+_LOADS_PER_VERSION = 16
 
 
 class Table:
@@ -48,12 +54,10 @@ class Table:
         return self.read_numbered().drop("load_no")
 
     def read_numbered(self) -> DataFrame:
-        """The current rows, each with the ``load_no`` of the write that added it."""
-        folders = [self._folder(version, load) for version, load in self._current() if load > 0]
-        numbered = f"{self._ddl}, load_no int"
+        """The rows of the current version, each with the ``load_no`` of the write that added it."""
+        folders, numbered = self._loads(), f"{self._ddl}, load_no int"
         if not folders:
-            blank = self.spark.range(0).select(F.lit(None).cast(f"struct<{numbered}>").alias("row"))
-            return blank.select("row.*").limit(0)
+            return self.spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{numbered}>>)) LIMIT 0")
         rows = self.spark.read.schema(numbered).option("basePath", self.path).parquet(*folders)
         return rows.selectExpr(*self.schema.names, "load_no")
 
@@ -64,6 +68,7 @@ class Table:
             self._write(self.read() if rows is None else rows, self._next_version(), load_no)
 
     def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` as the next load, starting the table if it is missing."""
         current = self._current()
         version = current[0][0] if current else self._next_version()
         used = [load for v, load in self._numbers(_FOLDERS) if v == version]
@@ -83,10 +88,23 @@ class Table:
         """Make ``rows``, which may be computed from this table, its whole content."""
         self._write(rows, self._next_version(), 1)
 
+    def compact(self) -> None:
+        """Rewrite the small files of many loads as one load of evenly sized files."""
+        if len(self._loads()) > 1:
+            self.replace(self.read().hint("rebalance", *self._partition_by))
+
+    def superseded(self) -> list[str]:
+        """The folders of earlier versions, which only jobs that are still running can need."""
+        current = max((version for version, _ in self._current()), default=0)
+        earlier = {version for version, _ in self._numbers(_FOLDERS) if version < current}
+        return [f"{self.path}/version={version}" for version in sorted(earlier)]
+
     def _write(self, rows: DataFrame, version: int, load_no: int) -> None:
+        folder, started = self._folder(version, load_no), time.monotonic()
         typed = rows.selectExpr(*self.schema.names).to(self.schema)
         writer = typed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._folder(version, load_no), partitionBy=self._partition_by or None)
+        writer.parquet(folder, partitionBy=self._partition_by or None)
+        _log.info("wrote %s in %.1f s", folder, time.monotonic() - started)
 
     def _folder(self, version: int, load_no: int) -> str:
         return f"{self.path}/version={version}/load_no={load_no}"
@@ -99,5 +117,42 @@ class Table:
         complete = self._numbers(f"{_FOLDERS}/_SUCCESS")
         return [numbers for numbers in complete if numbers[0] == complete[-1][0]]
 
+    def _loads(self) -> list[str]:
+        return [self._folder(version, load) for version, load in self._current() if load > 0]
+
     def _next_version(self) -> int:
         return max((version for version, _ in self._numbers(_FOLDERS)), default=0) + 1
+
+
+class KeyedTable(Table):
+    """A table with one row per ``key``, in which an upsert costs only as much as its changes.
+
+    Changes are appended, and reading keeps each key's highest row in ``order``, by default the one
+    written last. Superseded rows are dropped once in many loads instead of with every one.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        name: str,
+        schema: str,
+        key: Sequence[str],
+        order: Sequence[str] = ("load_no",),
+    ) -> None:
+        super().__init__(spark, folder, name, schema)
+        self._key = key
+        self._order = order
+
+    def read(self) -> DataFrame:
+        """Each key's current row."""
+        rows = self.read_numbered()
+        if len(self._loads()) > 1:
+            rows = last_per_key(rows, self._key, self._order)
+        return rows.selectExpr(*self.schema.names)
+
+    def upsert(self, changes: DataFrame) -> None:
+        """Overwrite or insert the given rows, of which each key may have only one."""
+        self.append(changes)
+        if len(self._loads()) >= _LOADS_PER_VERSION:
+            self.compact()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelmart import schemas
 from reelmart.session import new_folder
-from reelmart.sources.table import Table
+from reelmart.sources.table import KeyedTable, Table
 
 
 class Staged(NamedTuple):
@@ -38,15 +38,31 @@ def in_batches(batches: Sequence[int]) -> Column:
 
 def first_run(rows: DataFrame) -> DataFrame:
     """The rows of the earliest run that occurs in a table."""
-    return rows.where(in_batches(batch_ids(rows)[:1]))
+    return rows.where(F.col("batch_id") == rows.agg(F.min("batch_id")).first()[0])
 
 
-class Staging:
-    """What each run saw, partitioned by run. Without a folder it starts in a new shared one."""
+class Layer:
+    """Tables that are stored together. Without a folder they start in a new shared one."""
 
-    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, folder: str | None, purpose: str) -> None:
         self.spark = spark
-        self.folder = folder or new_folder(spark, "staging")
+        self.folder = folder or new_folder(spark, purpose)
+
+    @property
+    def tables(self) -> list[Table]:
+        return [member for member in vars(self).values() if isinstance(member, Table)]
+
+    def create_views(self) -> None:
+        """Let the session's SQL read each table, as it is now, under its own name."""
+        for table in self.tables:
+            table.read().createOrReplaceTempView(table.name)
+
+
+class Staging(Layer):
+    """What each run saw, partitioned by run."""
+
+    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
+        super().__init__(spark, folder, "staging")
         by_run = partial(Table, spark, self.folder, partition_by=["batch_id"])
         self.videos = by_run("staged_videos", schemas.STAGED_VIDEOS)
         self.channels = by_run("staged_channels", schemas.STAGED_CHANNELS)
@@ -61,14 +77,15 @@ class Staging:
         return staged.of_batches(batches)
 
 
-class Mart:
-    """The star schema and its run log. Without a folder it starts in a new shared one."""
+class Mart(Layer):
+    """The star schema, the history kept beside it, the run log and the refused rows."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
-        self.spark = spark
-        self.folder = folder or new_folder(spark, "mart")
+        super().__init__(spark, folder, "mart")
         table = partial(Table, spark, self.folder)
-        self.channels = table("dim_channel", schemas.DIM_CHANNEL)
+        self.channels = KeyedTable(
+            spark, self.folder, "dim_channel", schemas.DIM_CHANNEL, ["channel_id"]
+        )
         self.dates = table("dim_date", schemas.DIM_DATE)
         self.languages = table("dim_language", schemas.DIM_LANGUAGE)
         self.topics = table("dim_query", schemas.DIM_QUERY)

@@ -83,7 +83,8 @@ def date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that the unseen days of staged channels get, continuing the prior dimension."""
     inputs = Inputs(spark, data_dir)
-    return new_dates(inputs.staged_channels, inputs.prior_dates, inputs.prior_channel_facts)
+    sources = {"channels": inputs.staged_channels}
+    return new_dates(sources, inputs.prior_dates, inputs.prior_channel_facts).drop("origin")
 
 
 def lookup_language_key(spark: SparkSession, data_dir: str) -> DataFrame:

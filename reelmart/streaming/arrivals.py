@@ -6,20 +6,20 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from reelmart.operators.joins import upsert
-from reelmart.session import materialize
 from reelmart.sources.files import matching
 from reelmart.sources.inputs import Inputs
 from reelmart.sources.responses import ResponseKind
-from reelmart.sources.table import Table
+from reelmart.sources.table import KeyedTable
 
 ARRIVALS = 3
+# However long the backlog, a failure costs no more than the work on this many files.
+_MOST_FILES_PER_ARRIVAL = 4_000
 
 
 def response_stream(
     inputs: Inputs, kind: ResponseKind, folder: str, arrivals: int = ARRIVALS
 ) -> DataFrame:
-    """The landed responses of one kind, with a backlog worked off in about ``arrivals`` parts.
+    """The landed responses of one kind, with a backlog worked off in ``arrivals`` parts or more.
 
     A landing directory is read in place, and files added to it are the next arrivals. A single
     file cannot arrive in parts, so it is first cut, in its own order, into ``folder``.
@@ -29,7 +29,7 @@ def response_stream(
     if len(files) == 1 and files[0].endswith(f"/{kind.table}.parquet"):
         source = _cut_once(landed, f"{folder}/arrivals/{kind.table}", arrivals)
         files = matching(inputs.spark, source, "*.parquet")
-    files_per_arrival = max(math.ceil(len(files) / arrivals), 1)
+    files_per_arrival = min(math.ceil(len(files) / arrivals) or 1, _MOST_FILES_PER_ARRIVAL)
     reader = inputs.spark.readStream.option("maxFilesPerTrigger", files_per_arrival)
     return reader.schema(kind.schema).parquet(source)
 
@@ -58,13 +58,10 @@ def for_each_arrival(
     drain(stream.writeStream.foreachBatch(lambda arrival, _: load(arrival)), folder, job)
 
 
-def keep_current(totals: DataFrame, table: Table, key: Sequence[str], folder: str) -> None:
+def keep_current(totals: DataFrame, table: KeyedTable, folder: str) -> None:
     """Keep ``table`` equal to a streaming aggregate, by upserting the rows each arrival changes."""
-
-    def store(changes: DataFrame, _: int) -> None:
-        table.replace(upsert(table.read(), materialize(changes), key))
-
-    drain(totals.writeStream.outputMode("update").foreachBatch(store), folder, table.name)
+    updates = totals.writeStream.outputMode("update")
+    drain(updates.foreachBatch(lambda changes, _: table.upsert(changes)), folder, table.name)
 
 
 def _cut_once(rows: DataFrame, folder: str, parts: int) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart import schemas
-from reelmart.operators.joins import present_in, stack, upsert
+from reelmart.operators.joins import present_in, stack
 from reelmart.operators.ordering import with_previous
 from reelmart.plans.admission import Offer, quarantine
 from reelmart.plans.staging import quarantine_responses
@@ -25,7 +25,7 @@ from reelmart.sources.responses import (
     rejected,
     valid_items,
 )
-from reelmart.sources.table import Table
+from reelmart.sources.table import KeyedTable, Table
 from reelmart.sources.warehouse import Mart, Staging
 from reelmart.streaming.arrivals import for_each_arrival, response_stream
 
@@ -45,7 +45,8 @@ def stream_channel_upsert(
     Each row remembers when its text was fetched, so a late answer never overwrites a newer one.
     """
     inputs, folder = Inputs(spark, data_dir), output_dir or new_folder(spark, "stream")
-    dimension = Table(spark, folder, "dim_channel_current", _CURRENT_CHANNELS)
+    key = ["channel_id"]
+    dimension = KeyedTable(spark, folder, "dim_channel_current", _CURRENT_CHANNELS, key, ITEM_ORDER)
     if not dimension.exists():
         dimension.create(stack([inputs.prior_channels, dimension.read()]))
 
@@ -53,10 +54,9 @@ def stream_channel_upsert(
         checked = materialize(checked_items(spread(arrival), CHANNEL))
         items = accepted(checked).select("batch_id", *dimension.schema.names)
         offer = Offer(dimension, items, CHANNEL_RULES)
-        versions = stack([dimension.read(), offer.admitted()])
         side_by_side(
             spark,
-            partial(dimension.replace, latest_items(versions, ["channel_id"])),
+            partial(dimension.upsert, latest_items(offer.admitted(), key)),
             partial(quarantine_responses, Staging(spark, folder), rejected(checked, CHANNEL)),
             partial(quarantine, Mart(spark, folder), offer),
         )
@@ -92,7 +92,7 @@ def stream_subscriber_crossings(
     """
     inputs, folder = Inputs(spark, data_dir), output_dir or new_folder(spark, "stream")
     history = Table(spark, folder, "subscriber_readings", _READINGS)
-    crossings = Table(spark, folder, "subscriber_crossings", _CROSSINGS)
+    crossings = KeyedTable(spark, folder, "subscriber_crossings", _CROSSINGS, ["channel_id"])
 
     def load(arrival: DataFrame) -> None:
         eligible = (F.col("subscriber_count") >= min_subscribers).alias("eligible")
@@ -100,8 +100,7 @@ def stream_subscriber_crossings(
         readings = materialize(items.select("channel_id", eligible, *ITEM_ORDER).distinct())
         history.append(history.missing(readings, ITEM_KEY))
         touched = readings.select("channel_id").distinct()
-        recounted = threshold_crossings(present_in(history.read(), touched, ["channel_id"]))
-        crossings.replace(upsert(crossings.read(), recounted, ["channel_id"]))
+        crossings.upsert(threshold_crossings(present_in(history.read(), touched, ["channel_id"])))
 
     for_each_arrival(response_stream(inputs, CHANNEL, folder), load, folder, crossings.name)
     return crossings.read()

@@ -21,7 +21,7 @@ from reelmart.sources.responses import (
     body_items,
     valid_items,
 )
-from reelmart.sources.table import Table
+from reelmart.sources.table import KeyedTable, Table
 from reelmart.streaming.arrivals import (
     first_deliveries,
     for_each_arrival,
@@ -76,8 +76,8 @@ def stream_video_stats(
         *(last[name].alias(name) for name in VIDEO_COUNTS),
         F.count("*").alias("sightings"),
     )
-    table = Table(spark, folder, "video_stats", _VIDEO_STATS)
-    keep_current(stats, table, ["video_id"], folder)
+    table = KeyedTable(spark, folder, "video_stats", _VIDEO_STATS, ["video_id"])
+    keep_current(stats, table, folder)
     return table.read()
 
 
@@ -111,6 +111,6 @@ def stream_response_health(
         .withColumn("window_start", F.col("window.start"))
         .drop("window")
     )
-    table = Table(spark, folder, "response_health", _HEALTH)
-    keep_current(health, table, ["source", "window_start"], folder)
+    table = KeyedTable(spark, folder, "response_health", _HEALTH, ["source", "window_start"])
+    keep_current(health, table, folder)
     return table.read()

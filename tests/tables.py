@@ -28,7 +28,7 @@ INPUT_SCHEMAS = {
     "staged_channels": schemas.STAGED_CHANNELS,
     "staged_queries": schemas.STAGED_PAIRS,
     "prior_channels": schemas.DIM_CHANNEL,
-    "prior_dates": schemas.DIM_DATE,
+    "prior_dates": schemas.PRIOR_DATES,
     "prior_channel_stats": schemas.FACT_CHANNEL_STAT,
 }
 _ARROW_TYPES = {
@@ -119,10 +119,9 @@ def rows_of(table):
     return sorted(zip(*columns), key=_row_order)
 
 
-def contents(store):
+def contents(layer):
     """The rows of every table of a mart or of staging, by table name."""
-    tables = [table for table in vars(store).values() if isinstance(table, Table)]
-    return {table.name: rows_of(table.read()) for table in tables}
+    return {table.name: rows_of(table.read()) for table in layer.tables}
 
 
 @contextmanager

@@ -3,8 +3,8 @@ import pytest
 from reelmart.catalog import JOBS
 from reelmart.cli import main
 from reelmart.plans.selection import read_watermark
-from reelmart.sources.warehouse import Mart
-from tests.tables import rows_of, utc
+from reelmart.sources.warehouse import Mart, Staging
+from tests.tables import contents, rows_of, utc
 
 
 def test_extract_load_check_and_report(spark, awkward_dir, tmp_path):
@@ -29,6 +29,23 @@ def test_a_daily_run_continues_a_prior_mart_whose_faults_are_reported(
     assert "dim_date: unique full_date" in capsys.readouterr().out
 
 
+def test_a_caught_up_mart_can_be_compacted_and_queried(spark, awkward_dir, tmp_path, capsys):
+    house, result = str(tmp_path / "house"), str(tmp_path / "result")
+    main(["catch-up", "--input", awkward_dir, "--staging", house, "--mart", house])
+    assert "[9, 10, 11, 12]" in capsys.readouterr().out
+    main(["retry-quarantined", "--mart", house])
+    layers = Staging(spark, house), Mart(spark, house)
+    before = [contents(layer) for layer in layers]
+    main(["compact", "--folder", house])
+    assert [contents(layer) for layer in layers] == before
+    assert f"{house}/dim_video/version=1" in capsys.readouterr().out.splitlines()
+
+    pairs = "SELECT video_id, query_text FROM dim_video_query JOIN dim_query USING (query_id)"
+    main(["sql", pairs, "--folder", house, "--output", result])
+    loadable = layers[0].pairs.read().join(layers[1].videos.read(), "video_id", "left_semi")
+    assert rows_of(spark.read.parquet(result)) == rows_of(loadable.drop("batch_id").distinct())
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     main(["list"])
     listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())

@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 
 from reelmart.plain_sql import statement
+from reelmart.plans import single_tables
 from reelmart.plans.daily import topic_videos
 from reelmart.plans.extraction import extract, extract_to_staging
 from reelmart.plans.maintenance import (
@@ -13,7 +14,7 @@ from reelmart.plans.maintenance import (
     merge_repeated_days,
     purge_retired_topics,
 )
-from reelmart.plans.mart import load_mart, refresh_mart, video_overview
+from reelmart.plans.mart import load_mart, refresh_mart, retry_quarantined, video_overview
 from reelmart.plans.single_tables import load_dim_language, load_dim_query
 from reelmart.quality.integrity import mart_violations
 from reelmart.reports.calendar import monthly_publication_report
@@ -30,6 +31,7 @@ from tests.tables import (
     response,
     rows_of,
     run_sql,
+    utc,
     video_item,
     write_tables,
 )
@@ -143,6 +145,60 @@ def test_the_subscriber_threshold_is_a_setting(spark, loaded):
     assert rows_of(staged.select("batch_id", "query_text", "video_id")) == [(1, "qa", "v2")]
 
 
+def test_rows_whose_parent_comes_with_a_later_run_are_loaded_from_quarantine(spark, tmp_path):
+    seen = {
+        "video_id": "v",
+        "channel_id": "c",
+        "published_at": utc("2024-02-12 23:59:59.999999"),
+        "likecount": 1,
+        "video_duration": 60,
+    }
+    folder = write_tables(
+        tmp_path,
+        staged_queries=[
+            {"query_text": "tea", "video_id": video, "batch_id": 1} for video in ("v", "never")
+        ],
+        staged_videos=[
+            {**seen, "row_id": 1, "batch_id": 1, "viewcount": None},
+            {**seen, "row_id": 2, "batch_id": 1, "viewcount": 7},
+            {**seen, "row_id": 3, "batch_id": 2, "viewcount": 8, "video_title": "Tea"},
+        ],
+        staged_channels=[
+            {**seen, "row_id": 1, "batch_id": 2, "channel_title": "c" * 256, "video_count": 4},
+            {"row_id": 2, "batch_id": 3, "channel_id": "c"},
+        ],
+    )
+    staged, mart = Inputs(spark, folder).staged, Mart(spark)
+    for batch_id in (1, 2, 3):
+        load_mart(mart, staged.of_batches([batch_id]), FIRST_DAY)
+    assert all(table.read().isEmpty() for table in mart.star[-3:])
+
+    for _ in range(2):
+        retry_quarantined(mart, SECOND_DAY)
+        assert rows_of(topic_videos(mart).select("query_text", "video_id")) == [("tea", "v")]
+        assert rows_of(mart.video_facts.read()) == [("v", "c", 1, 7, 1, None, SECOND_DAY, 1)]
+        assert rows_of(mart.channel_facts.read()) == [("c", 1, None, 4, SECOND_DAY)]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        single_tables.load_dim_channel,
+        single_tables.load_dim_date,
+        single_tables.load_dim_language,
+        single_tables.load_dim_query,
+        single_tables.load_dim_video,
+        single_tables.load_video_query_bridge,
+        single_tables.load_fact_video_stat,
+        single_tables.load_fact_channel_stat,
+        single_tables.replace_channel_stats,
+    ],
+)
+def test_loading_a_single_table_again_changes_nothing(spark, awkward_dir, tmp_path, job):
+    first, again = (rows_of(job(spark, awkward_dir, str(tmp_path))) for _ in range(2))
+    assert first and again == first
+
+
 @pytest.fixture(scope="module")
 def unbroken(spark, awkward_dir):
     mart = Mart(spark)

@@ -46,7 +46,8 @@ def overlapping_sets(draw, count):
     return dict(enumerate(sets))
 
 
-def test_previous_rows_and_running_totals_cross_slices(spark, draw):
+@pytest.mark.parametrize("hot_rows", [0, 50, 1000])
+def test_previous_rows_and_running_totals_cross_slices(spark, draw, hot_rows):
     rows = [(draw.choice(["hot"] * 6 + [None, None, *"abc"]), n, n % 7) for n in range(400)]
     frame = spark.createDataFrame(draw.sample(rows, len(rows)), "key string, n int, amount int")
     last, totals, expected = {}, Counter(), []
@@ -55,8 +56,8 @@ def test_previous_rows_and_running_totals_cross_slices(spark, draw):
         last[key] = n
         totals[key] += amount
 
-    previous = with_previous(frame, ["key"], ["n"], ["n"])
-    result = with_running_totals(previous, ["key"], ["n"], ["amount"])
+    previous = with_previous(frame, ["key"], ["n"], ["n"], hot_rows)
+    result = with_running_totals(previous, ["key"], ["n"], ["amount"], hot_rows)
     assert rows_of(result.selectExpr("n", "previous.n AS p", "amount_before")) == expected
 
 
@@ -65,6 +66,12 @@ def test_positions_in_a_whole_table(spark):
     assert rows_of(numbered) == [(n, 100 - n) for n in range(100)]
 
 
+def test_positions_with_more_hot_groups_than_can_be_named(spark):
+    rows = spark.range(4500).selectExpr("id", "id DIV 3 AS key")
+    numbered = with_position(rows, ["key"], ["id"], hot_rows=2)
+    assert rows_of(numbered) == [(n, n // 3, n % 3 + 1) for n in range(4500)]
+
+
 def test_weighted_medians(spark, draw):
     ranges = {"tiny": (-2, 2), "one band": (10**15, 10**15 + 99), "wide": (-(2**62), 2**62)}
     rows = [

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelmart.session import materialize, shared_folder, side_by_side
-from reelmart.sources.table import Table
+from reelmart.sources.table import KeyedTable, Table
 from tests.tables import rows_of
 
 
@@ -69,6 +69,36 @@ def test_files_of_an_unfinished_commit_are_not_read(spark, table):
     assert ids(table.read()) == [0, 1]
 
 
+def test_compacting_keeps_the_rows_and_names_the_folders_no_longer_needed(spark, table):
+    table.append(spark.range(2))
+    table.compact()
+    assert table.superseded() == []
+    table.append(spark.range(1, 3))
+    table.compact()
+    assert ids(table.read()) == [0, 1, 1, 2] and len(table.read().inputFiles()) == 1
+    assert table.superseded() == [f"{table.path}/version=1"]
+
+
+def test_an_upsert_writes_only_its_changes_until_loads_pile_up(spark, tmp_path):
+    names = KeyedTable(spark, str(tmp_path), "names", "id bigint, name string", ["id"])
+    names.create(spark.range(3).withColumn("name", F.lit("old")))
+    names.upsert(spark.range(2, 4).withColumn("name", F.lit(None)))
+    assert rows_of(names.read()) == [(0, "old"), (1, "old"), (2, None), (3, None)]
+    assert names.read_numbered().count() == 5 and names.superseded() == []
+
+    for turn in range(15):
+        names.upsert(spark.range(1, numPartitions=1).withColumn("name", F.lit(str(turn))))
+    assert rows_of(names.read()) == [(0, "14"), (1, "old"), (2, None), (3, None)]
+    assert names.read_numbered().count() == 5 and len(names.superseded()) == 1
+
+
+def test_an_ordered_upsert_ignores_a_late_change(spark, tmp_path):
+    seen = KeyedTable(spark, str(tmp_path), "seen", "id bigint, at int", ["id"], order=["at"])
+    seen.upsert(spark.range(2).withColumn("at", F.lit(5)))
+    seen.upsert(spark.range(1, 3).withColumn("at", F.lit(4)))
+    assert rows_of(seen.read()) == [(0, 5), (1, 5), (2, 4)]
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     (file,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file
