@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SECONDS_PER_DAY = 86_400
+SECONDS_PER_HOUR = 3_600
+SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 SECONDS_PER_WEEK = 7 * SECONDS_PER_DAY
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_DAY = SECONDS_PER_DAY * MICROS_PER_SECOND

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.text import words
-from reelmart.session import materialize
+from reelmart.session import materialize, spread
 from reelmart.sources.inputs import Inputs
 
 # The model is one weight per theme and vocabulary word, so this bounds what tasks are sent.
@@ -35,7 +35,7 @@ def discover_video_themes(spark: SparkSession, data_dir: str, themes: int = 12)
         return _shares(documents.withColumn("mix", even_mix), [""] * themes)
 
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    counted = counter.transform(documents)
+    counted = counter.transform(spread(documents.drop("tag_words")))
     # Online learning visits a part of the videos per iteration, and in all at least their number.
     part = min(1.0, max(1 / _ITERATIONS, _VIDEOS_PER_ITERATION / documents.count()))
     model = LDA(

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from reelmart.operators.picking import Order
 from reelmart.session import materialize
 
-_HOT_GROUP_ROWS = 20_000
-# Hot groups are named in a filter. Where there are more than this, all groups are sliced.
+_HOT_GROUP_ROWS = 2_000
+# The largest hot groups are named in a filter. If any other is still too hot, all are sliced.
 _MOST_NAMED_GROUPS = 1_000
+_TOO_HOT_FACTOR = 500
 
 
 def with_previous(
@@ -90,12 +91,12 @@ def _split(
     unsliced = rows.withColumn("_slice", F.lit(-1))
     is_hot = F.lit(True)
     if group:
-        sizes = rows.groupBy(F.xxhash64(*group).alias("name")).count()
-        hot = sizes.where(F.col("count") > hot_rows).take(_MOST_NAMED_GROUPS + 1)
+        sizes = rows.groupBy(F.xxhash64(*group).alias("name")).agg(F.count("*").alias("size"))
+        hot = sizes.where(F.col("size") > hot_rows).orderBy(F.desc("size")).take(_MOST_NAMED_GROUPS)
         if not hot:
             return unsliced, unsliced.limit(0)
-        if len(hot) <= _MOST_NAMED_GROUPS:
-            is_hot = F.xxhash64(*group).isin([name for name, _ in hot])
+        if len(hot) < _MOST_NAMED_GROUPS or hot[-1].size <= _TOO_HOT_FACTOR * hot_rows:
+            is_hot = F.xxhash64(*group).isin([found.name for found in hot])
     # Range bounds come from a sample, so they are fixed on disk before two plans depend on them.
     ranged = rows.where(is_hot).repartitionByRange(*group, *order)
     return unsliced.where(~is_hot), materialize(ranged.withColumn("_slice", F.spark_partition_id()))

@@ -28,7 +28,8 @@ def similar_groups(members: DataFrame, threshold: float, min_shared: int = 1) ->
     ranked = with_position(shareable, ["set"], [F.desc("uses"), F.desc("element")])
     ranked = ranked.select("element", "set", "size", F.col("position").alias("reach"))
 
-    meetings = _meetings(ranked.where(F.col("reach") >= min_shared), "element", threshold)
+    early = (F.col("reach") >= min_shared) & _reaches("reach", threshold * F.col("size"))
+    meetings = _meetings(materialize(ranked.where(early)), "element", threshold)
     candidates = meetings.select("set", "size", "larger_set", "larger_size").distinct()
     of_larger = members.withColumnRenamed("set", "larger_set")
     shared = (

@@ -12,15 +12,10 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.times import utc_day
 from reelmart.operators.joins import lookup, present_in, stack
+from reelmart.plans.details import Details
 from reelmart.plans.extraction import extract
 from reelmart.plans.mart import create_tables, load_mart
-from reelmart.plans.selection import (
-    ANY_RUN,
-    Details,
-    latest_start,
-    of_big_channels,
-    search_new_videos,
-)
+from reelmart.plans.selection import ANY_RUN, latest_start, of_big_channels, search_new_videos
 from reelmart.plans.staging import stage
 from reelmart.session import side_by_side
 from reelmart.settings import DEFAULT_RUN_START, MIN_SUBSCRIBERS
@@ -48,7 +43,7 @@ def run_daily(
     batch_id, details, found = side_by_side(
         inputs.spark,
         partial(_claim_batch, inputs, staging, mart, started_at),
-        partial(Details.read, inputs, ANY_RUN),
+        partial(Details.across_runs, inputs, staging),
         partial(search_new_videos, inputs.search_candidates, inputs.topics, mart.run_log.read()),
     )
     eligible = of_big_channels(details.videos, details.channels, ANY_RUN, min_subscribers)

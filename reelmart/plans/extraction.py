@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from reelmart.operators.joins import lookup
 from reelmart.operators.picking import last_per_key
+from reelmart.plans.details import Details
 from reelmart.plans.selection import (
     SAME_RUN,
-    Details,
     channel_sizes,
     due_searches,
     first_page,
@@ -33,7 +33,7 @@ def extract(
     searches, details = side_by_side(
         inputs.spark,
         lambda: materialize(inputs.checked_items(SEARCH, batches)),
-        lambda: Details.read(inputs, SAME_RUN, batches),
+        lambda: Details.per_run(inputs, batches),
     )
     kept = details.for_pairs(details.kept_pairs(accepted(searches), inputs.topics, min_subscribers))
     rejects = rejected(searches, SEARCH).union(details.rejects)

@@ -4,29 +4,16 @@
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import datetime, timezone
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.joins import present_in
 from reelmart.operators.picking import top_per_key
-from reelmart.session import materialize, side_by_side
 from reelmart.settings import PAGE_SIZE, SEARCH_EVENT_TYPE, SEARCH_KIND
 from reelmart.sources.inputs import Inputs
-from reelmart.sources.responses import (
-    CHANNEL,
-    ITEM_KEY,
-    SEARCH,
-    VIDEO,
-    ResponseKind,
-    accepted,
-    latest_items,
-    rejected,
-)
-from reelmart.sources.warehouse import Staged
+from reelmart.sources.responses import CHANNEL, SEARCH, latest_items
 
 SAME_RUN = ("batch_id",)
 ANY_RUN = ()
@@ -112,53 +99,3 @@ def of_big_channels(
 def channel_sizes(inputs: Inputs, within: Sequence[str]) -> DataFrame:
     """Each answered channel with the ``subscriber_count`` of its latest valid item."""
     return latest_items(inputs.items(CHANNEL), [*within, "channel_id"], ["subscriber_count"])
-
-
-@dataclass(frozen=True)
-class Details:
-    """The latest valid item of each video and channel, and the rejects among their responses."""
-
-    videos: DataFrame
-    channels: DataFrame
-    rejects: DataFrame
-    within: Sequence[str]
-
-    @classmethod
-    def read(
-        cls, inputs: Inputs, within: Sequence[str], batches: Sequence[int] | None = None
-    ) -> "Details":
-        """Parse the detail responses of the given runs, or of all, once for every later step."""
-
-        def latest_and_rejects(kind: ResponseKind) -> DataFrame:
-            # Each reject is a group of its own, so the pass that drops superseded items keeps it.
-            reject = F.when(F.col("faults") != "", F.struct(*ITEM_KEY))
-            checked = inputs.checked_items(kind, batches).withColumn("reject", reject)
-            latest = latest_items(checked, [kind.id_column, *within, "reject"])
-            return materialize(latest.drop("reject"))
-
-        videos, channels = side_by_side(
-            inputs.spark, partial(latest_and_rejects, VIDEO), partial(latest_and_rejects, CHANNEL)
-        )
-        rejects = rejected(videos, VIDEO).union(rejected(channels, CHANNEL))
-        return cls(accepted(videos), accepted(channels), rejects, within)
-
-    def kept_pairs(
-        self, search_items: DataFrame, topics: DataFrame, min_subscribers: int
-    ) -> DataFrame:
-        """Per run, the distinct topics and videos of first-page hits from big enough channels."""
-        hits = listed_hits(search_items, topics)
-        kept = of_big_channels(hits, self.channels, self.within, min_subscribers)
-        return kept.select("batch_id", "query_text", "video_id").distinct()
-
-    def for_pairs(self, pairs: DataFrame) -> Staged:
-        """Kept pairs with their videos' details and those of the videos' own channels.
-
-        An id that was never answered has no details; its pair stays.
-        """
-        pairs = materialize(pairs)
-        videos = self._named_by(pairs, self.videos, "video_id")
-        return Staged(videos, self._named_by(videos, self.channels, "channel_id"), pairs)
-
-    def _named_by(self, rows: DataFrame, details: DataFrame, id_column: str) -> DataFrame:
-        key = [id_column, *self.within]
-        return details.join(rows.select(*key).distinct(), key, "left_semi")

@@ -10,7 +10,6 @@ from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelmart.functions.text import flat_tags
 from reelmart.operators.joins import lookup

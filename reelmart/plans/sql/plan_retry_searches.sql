@@ -4,7 +4,8 @@ WITH due AS (
     FROM topics, (SELECT DISTINCT batch_id FROM search_responses)
     WHERE query_text IS NOT NULL
 ), tries AS (
-    SELECT *, CASE WHEN items IS NULL THEN 'unreadable' WHEN error IS NOT NULL THEN 'error' END AS why
+    SELECT *,
+        CASE WHEN items IS NULL THEN 'unreadable' WHEN error IS NOT NULL THEN 'error' END AS why
     FROM bodies
     WHERE source = 'search'
 )

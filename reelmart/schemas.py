@@ -13,19 +13,25 @@ DETAIL_RESPONSES = "response_id bigint, batch_id bigint, fetched_at timestamp, b
 
 # Staging: what each run saw. Durations are in seconds. response_id and item_no name the item that
 # a row came from; tables staged by other tools may lack them.
-STAGED_VIDEOS = """
-    row_id bigint, batch_id bigint, video_id string, video_title string,
-    video_description string, default_audio_language string, published_at timestamp,
-    channel_id string, viewcount bigint, likecount bigint, commentcount bigint,
-    video_duration bigint, tags array<string>, response_id bigint, item_no int"""
-STAGED_CHANNELS = """
-    row_id bigint, batch_id bigint, channel_id string, channel_title string,
-    channel_description string, subscriber_count bigint, video_count bigint,
-    published_at timestamp, response_id bigint, item_no int"""
+_VIDEO = """
+    video_id string, video_title string, video_description string, default_audio_language string,
+    published_at timestamp, channel_id string, viewcount bigint, likecount bigint,
+    commentcount bigint, video_duration bigint, tags array<string>"""
+_CHANNEL = """
+    channel_id string, channel_title string, channel_description string, subscriber_count bigint,
+    video_count bigint, published_at timestamp"""
+STAGED_VIDEOS = f"row_id bigint, batch_id bigint, {_VIDEO}, response_id bigint, item_no int"
+STAGED_CHANNELS = f"row_id bigint, batch_id bigint, {_CHANNEL}, response_id bigint, item_no int"
 STAGED_PAIRS = "query_text string, video_id string, batch_id bigint"
 STAGED_HITS = """
     row_id bigint, batch_id bigint, query_text string, video_id string, channel_id string,
     response_id bigint, item_no int"""
+# What is kept of parsed details: each id's latest valid item, and every reject under its own key.
+_CHECK = """
+    batch_id bigint, fetched_at timestamp, response_id bigint, item_no int, faults string,
+    record string, reject struct<response_id: bigint, item_no: int>"""
+PARSED_VIDEOS = f"{_VIDEO}, {_CHECK}"
+PARSED_CHANNELS = f"{_CHANNEL}, {_CHECK}"
 # A key's first and latest row. A row inserted late still belongs where its run puts it.
 STAGING_ORDER = ("batch_id", "row_id")
 

@@ -4,16 +4,20 @@ import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from reelmart.sources.files import matching
 from reelmart.sources.inputs import Inputs
 from reelmart.sources.responses import ResponseKind
-from reelmart.sources.table import KeyedTable
+from reelmart.sources.table import KeyedTable, Table
 
 ARRIVALS = 3
 # However long the backlog, a failure costs no more than the work on this many files.
 _MOST_FILES_PER_ARRIVAL = 4_000
+# By default Spark skips a new file that is dated a week before the newest one it has read.
+_ANY_AGE = "36500d"
+_SALTS = 1_024
 
 
 def response_stream(
@@ -24,14 +28,16 @@ def response_stream(
     A landing directory is read in place, and files added to it are the next arrivals. A single
     file cannot arrive in parts, so it is first cut, in its own order, into ``folder``.
     """
-    landed, source = inputs.responses(kind), inputs.path(kind.table)
+    landed, location = inputs.responses(kind), inputs.location(kind.table)
     files = landed.inputFiles()
-    if len(files) == 1 and files[0].endswith(f"/{kind.table}.parquet"):
-        source = _cut_once(landed, f"{folder}/arrivals/{kind.table}", arrivals)
-        files = matching(inputs.spark, source, "*.parquet")
+    if inputs.is_single_file(kind.table):
+        parts = _cut_once(landed, f"{folder}/arrivals/{kind.table}", arrivals)
+        files = matching(inputs.spark, parts, "*.parquet")
+        location = {"path": parts, "format": "parquet"}
     files_per_arrival = min(math.ceil(len(files) / arrivals) or 1, _MOST_FILES_PER_ARRIVAL)
-    reader = inputs.spark.readStream.option("maxFilesPerTrigger", files_per_arrival)
-    return reader.schema(kind.schema).parquet(source)
+    return inputs.spark.readStream.load(
+        schema=kind.schema, maxFilesPerTrigger=files_per_arrival, maxFileAge=_ANY_AGE, **location
+    )
 
 
 def first_deliveries(stream: DataFrame, key: Sequence[str], max_lateness: str | None) -> DataFrame:
@@ -40,9 +46,23 @@ def first_deliveries(stream: DataFrame, key: Sequence[str], max_lateness: str |
     By default no row is too late, so every key is remembered. Where deliveries are known to lag
     by at most ``max_lateness``, such as ``"48 hours"``, older keys are forgotten.
     """
-    if max_lateness is None:
-        return stream.dropDuplicates(list(key))
-    return stream.withWatermark("fetched_at", max_lateness).dropDuplicates([*key, "fetched_at"])
+    if max_lateness:
+        stream = stream.withWatermark("fetched_at", max_lateness)
+    # A stream drops duplicates only after its shuffle, so a flood of copies is first thinned out
+    # in many tasks. The salt decides where a copy is dropped, never which rows remain.
+    salted = stream.withColumn("salt", F.spark_partition_id() % _SALTS)
+    thinned = salted.dropDuplicates([*key, "fetched_at", "salt"]).drop("salt")
+    return thinned.dropDuplicates([*key, "fetched_at"])
+
+
+def remember(seen: Table, rows: DataFrame, key: Sequence[str], period: str) -> DataFrame:
+    """Store the distinct ``rows`` that ``seen`` lacks, and return all it holds of their time span.
+
+    A redelivery has the same integer ``period`` as its original, so older files are not read.
+    """
+    in_span = F.col(period).between(*rows.agg(F.min(period), F.max(period)).first())
+    seen.append(seen.missing(rows, key, in_span))
+    return seen.read().where(in_span)
 
 
 def drain(writer: DataStreamWriter, folder: str, job: str) -> None:

@@ -1,13 +1,24 @@
-"""Listing paths on whichever file system Spark reads them from."""
+"""Looking at paths on whichever file system Spark reads them from."""
 
 import re
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths inside ``folder`` that match a glob; none if the folder is missing."""
     literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{literal_folder}/{pattern}")
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return [status.getPath().toString() for status in found or ()]
+    file_system, path = _resolved(spark, f"{literal_folder}/{pattern}")
+    return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
+
+
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether a path exists and is not a directory."""
+    file_system, path = _resolved(spark, location)
+    return file_system.isFile(path)
+
+
+def _resolved(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

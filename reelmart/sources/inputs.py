@@ -11,10 +11,14 @@ from reelmart.operators.joins import lookup
 from reelmart.operators.picking import first_per_key, last_per_key
 from reelmart.schemas import STAGING_ORDER
 from reelmart.session import spread
+from reelmart.sources.files import is_file, matching
 from reelmart.sources.responses import ResponseKind, accepted, checked_items
 from reelmart.sources.table import Table
 from reelmart.sources.warehouse import Mart, Staged, Staging, in_batches
 
+# A damaged body is data, but a damaged line means a broken file, which must not pass as nulls.
+_JSON_LINES = {"format": "json", "mode": "FAILFAST", "timeZone": "UTC"}
+
 
 def read_topic_settings(spark: SparkSession, path: str) -> DataFrame:
     """The topics in the ``queries`` array of a JSON settings file. A broken file is an error."""
@@ -23,7 +27,7 @@ def read_topic_settings(spark: SparkSession, path: str) -> DataFrame:
 
 
 class Inputs:
-    """A folder of tables, each a Parquet file or directory named ``<table>.parquet``.
+    """A folder of tables, each a file or directory named ``<table>.parquet`` or ``<table>.jsonl``.
 
     Where the folder holds staging or mart tables written by this library, those are read instead,
     so every report also runs on the jobs' own output.
@@ -36,19 +40,24 @@ class Inputs:
         self._staging = Staging(spark, folder)
         self._mart = Mart(spark, folder)
 
-    def path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+    def location(self, name: str) -> dict[str, str]:
+        """The arguments with which a batch or stream reader loads a table."""
+        if matching(self.spark, self.folder, f"{name}.jsonl"):
+            return {"path": f"{self.folder}/{name}.jsonl", **_JSON_LINES}
+        return {"path": f"{self.folder}/{name}.parquet", "format": "parquet"}
+
+    def is_single_file(self, name: str) -> bool:
+        """Whether a table is one file rather than a directory in which more can land."""
+        return is_file(self.spark, self.location(name)["path"])
 
-    def responses(self, kind: ResponseKind) -> DataFrame:
-        """Every delivery of one kind of response, redeliveries included."""
-        return self._read(kind.table, kind.schema)
+    def responses(self, kind: ResponseKind, batches: Sequence[int] | None = None) -> DataFrame:
+        """Every delivery of one kind for the given runs, or for all, redeliveries included."""
+        deliveries = self._read(kind.table, kind.schema)
+        return deliveries if batches is None else deliveries.where(in_batches(batches))
 
     def checked_items(self, kind: ResponseKind, batches: Sequence[int] | None = None) -> DataFrame:
         """The valid and invalid items delivered for the given runs, or for all."""
-        responses = self.responses(kind)
-        if batches is not None:
-            responses = responses.where(in_batches(batches))
-        return checked_items(spread(responses), kind)
+        return checked_items(spread(self.responses(kind, batches)), kind)
 
     def items(self, kind: ResponseKind) -> DataFrame:
         """The typed valid items of every delivery."""
@@ -123,4 +132,4 @@ class Inputs:
     def _read(self, name: str, schema: str, stored: Table | None = None) -> DataFrame:
         if stored and stored.exists():
             return stored.read()
-        return self.spark.read.schema(schema).parquet(self.path(name))
+        return self.spark.read.load(schema=schema, **self.location(name))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelmart import schemas
 from reelmart.session import new_folder
+from reelmart.sources.responses import ITEM_ORDER
 from reelmart.sources.table import KeyedTable, Table
 
 
@@ -70,6 +71,11 @@ class Staging(Layer):
         self.hits = by_run("staged_hits", schemas.STAGED_HITS)
         self.rejects = by_run("rejected_responses", schemas.REJECTED_RESPONSES)
         self.started_runs = Table(spark, self.folder, "started_runs", schemas.RUN_LOG)
+        latest = partial(KeyedTable, spark, self.folder, order=ITEM_ORDER)
+        self.parsed_videos = latest("parsed_videos", schemas.PARSED_VIDEOS, ["video_id", "reject"])
+        self.parsed_channels = latest(
+            "parsed_channels", schemas.PARSED_CHANNELS, ["channel_id", "reject"]
+        )
 
     def read(self, batches: Sequence[int] | None = None) -> Staged:
         """The staged rows of the given runs, or of all runs."""

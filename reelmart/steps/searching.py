@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from reelmart.functions.text import flat_tags
 from reelmart.functions.times import request_time
 from reelmart.operators.joins import stack
+from reelmart.plans.details import Details
 from reelmart.plans.extraction import extract, hit_lists
 from reelmart.plans.selection import (
     SAME_RUN,
-    Details,
     channel_sizes,
     in_search_scope,
     latest_start,
@@ -113,6 +113,6 @@ def append_staging(spark: SparkSession, data_dir: str, staging_dir: str | None =
 
 def _kept(spark: SparkSession, data_dir: str) -> Staged:
     inputs = Inputs(spark, data_dir)
-    details = Details.read(inputs, SAME_RUN)
+    details = Details.per_run(inputs)
     pairs = details.kept_pairs(inputs.items(SEARCH), inputs.topics, MIN_SUBSCRIBERS)
     return details.for_pairs(pairs)

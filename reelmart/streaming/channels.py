@@ -2,10 +2,11 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmart import schemas
+from reelmart.functions.times import SECONDS_PER_HOUR
 from reelmart.operators.joins import present_in, stack
 from reelmart.operators.ordering import with_previous
 from reelmart.plans.admission import Offer, quarantine
@@ -14,6 +15,7 @@ from reelmart.rules import CHANNEL_RULES
 from reelmart.schemas import CHANNEL_TEXT
 from reelmart.session import materialize, new_folder, side_by_side, spread
 from reelmart.settings import MIN_SUBSCRIBERS
+from reelmart.sources.arrivals import for_each_arrival, remember, response_stream
 from reelmart.sources.inputs import Inputs
 from reelmart.sources.responses import (
     CHANNEL,
@@ -27,14 +29,14 @@ from reelmart.sources.responses import (
 )
 from reelmart.sources.table import KeyedTable, Table
 from reelmart.sources.warehouse import Mart, Staging
-from reelmart.streaming.arrivals import for_each_arrival, response_stream
 
 _FETCH = "fetched_at timestamp, response_id bigint, item_no int"
 _CURRENT_CHANNELS = f"{schemas.DIM_CHANNEL}, {_FETCH}"
-_READINGS = f"channel_id string, eligible boolean, {_FETCH}"
+_CHANNEL_HOUR = ("channel_id", "hour")
+_READINGS = f"channel_id string, hour bigint, eligible boolean, {_FETCH}"
 _CROSSINGS = """
-    channel_id string, readings bigint, rises bigint, falls bigint, eligible boolean,
-    last_crossed_at timestamp"""
+    channel_id string, hour bigint, readings bigint, rises bigint, falls bigint, eligible boolean,
+    last_crossed_at timestamp, first_at timestamp, first_eligible boolean"""
 
 
 def stream_channel_upsert(
@@ -66,19 +68,6 @@ def stream_channel_upsert(
     return dimension.read().select("channel_id", *CHANNEL_TEXT, updated_at)
 
 
-def threshold_crossings(readings: DataFrame) -> DataFrame:
-    """Per channel, how often ``eligible`` changed from one reading to the next, and when last."""
-    ordered = with_previous(readings, ["channel_id"], ITEM_ORDER, ["eligible"])
-    now, before = F.col("eligible"), F.col("previous.eligible")
-    return ordered.groupBy("channel_id").agg(
-        F.count("*").alias("readings"),
-        F.count_if(now & ~before).alias("rises"),
-        F.count_if(before & ~now).alias("falls"),
-        F.max_by(now, F.struct(*ITEM_ORDER)).alias("eligible"),
-        F.max(F.when(now != before, F.col("fetched_at"))).alias("last_crossed_at"),
-    )
-
-
 def stream_subscriber_crossings(
     spark: SparkSession,
     data_dir: str,
@@ -87,20 +76,51 @@ def stream_subscriber_crossings(
 ) -> DataFrame:
     """Follow which channels rise to or fall below the subscriber threshold.
 
-    A late reading can fall between any two earlier ones, so all readings are stored and each
-    arrival recounts the channels that it touches.
+    A late reading can fall between any two earlier ones, so all readings are stored. Crossings are
+    counted per hour, and an arrival recounts only the hours it touches, not a channel's history.
     """
     inputs, folder = Inputs(spark, data_dir), output_dir or new_folder(spark, "stream")
     history = Table(spark, folder, "subscriber_readings", _READINGS)
-    crossings = KeyedTable(spark, folder, "subscriber_crossings", _CROSSINGS, ["channel_id"])
+    crossings = KeyedTable(spark, folder, "subscriber_crossings", _CROSSINGS, _CHANNEL_HOUR)
+    hour = F.floor(F.unix_seconds("fetched_at") / SECONDS_PER_HOUR).alias("hour")
+    eligible = (F.col("subscriber_count") >= min_subscribers).alias("eligible")
 
     def load(arrival: DataFrame) -> None:
-        eligible = (F.col("subscriber_count") >= min_subscribers).alias("eligible")
         items = valid_items(spread(arrival), CHANNEL)
-        readings = materialize(items.select("channel_id", eligible, *ITEM_ORDER).distinct())
-        history.append(history.missing(readings, ITEM_KEY))
-        touched = readings.select("channel_id").distinct()
-        crossings.upsert(threshold_crossings(present_in(history.read(), touched, ["channel_id"])))
+        readings = materialize(items.select("channel_id", hour, eligible, *ITEM_ORDER).distinct())
+        known = remember(history, readings, ITEM_KEY, "hour")
+        touched = readings.select(*_CHANNEL_HOUR).distinct()
+        crossings.upsert(_crossings_per_hour(present_in(known, touched, _CHANNEL_HOUR)))
 
     for_each_arrival(response_stream(inputs, CHANNEL, folder), load, folder, crossings.name)
-    return crossings.read()
+    return _crossings_per_channel(crossings.read())
+
+
+def _crossings_per_hour(readings: DataFrame) -> DataFrame:
+    """How often ``eligible`` changed within each hour, and the states that began and ended it."""
+    ordered = with_previous(readings, _CHANNEL_HOUR, ITEM_ORDER, ["eligible"])
+    now, before = F.col("eligible"), F.col("previous.eligible")
+    return ordered.groupBy(*_CHANNEL_HOUR).agg(
+        F.count("*").alias("readings"),
+        F.count_if(now & ~before).alias("rises"),
+        F.count_if(before & ~now).alias("falls"),
+        F.max_by(now, F.struct(*ITEM_ORDER)).alias("eligible"),
+        F.max(F.when(now != before, F.col("fetched_at"))).alias("last_crossed_at"),
+        F.min("fetched_at").alias("first_at"),
+        F.min_by(now, F.struct(*ITEM_ORDER)).alias("first_eligible"),
+    )
+
+
+def _crossings_per_channel(hours: DataFrame) -> DataFrame:
+    """The crossings within a channel's hours, plus those from the end of one hour to the next."""
+    in_hour_order = Window.partitionBy("channel_id").orderBy("hour")
+    ordered = hours.withColumn("before", F.lag("eligible").over(in_hour_order))
+    now, before = F.col("first_eligible"), F.col("before")
+    crossed_at = F.coalesce("last_crossed_at", F.when(now != before, F.col("first_at")))
+    return ordered.groupBy("channel_id").agg(
+        F.sum("readings").alias("readings"),
+        (F.sum("rises") + F.count_if(now & ~before)).alias("rises"),
+        (F.sum("falls") + F.count_if(before & ~now)).alias("falls"),
+        F.max_by("eligible", "hour").alias("eligible"),
+        F.max(crossed_at).alias("last_crossed_at"),
+    )

@@ -7,16 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.plans.daily import topic_videos
+from reelmart.plans.details import Details
 from reelmart.plans.mart import create_tables, load_mart
-from reelmart.plans.selection import ANY_RUN, Details
 from reelmart.plans.staging import quarantine_responses
 from reelmart.schemas import LANGUAGE
 from reelmart.session import materialize, meanwhile, side_by_side, spread
 from reelmart.settings import DEFAULT_LOAD_DATE, MIN_SUBSCRIBERS
+from reelmart.sources.arrivals import for_each_arrival, response_stream
 from reelmart.sources.inputs import Inputs
 from reelmart.sources.responses import SEARCH, accepted, checked_items, rejected
 from reelmart.sources.warehouse import Mart, Staged, Staging
-from reelmart.streaming.arrivals import for_each_arrival, response_stream
 
 
 def stream_into_mart(
@@ -30,7 +30,7 @@ def stream_into_mart(
     spark, staging = inputs.spark, Staging(inputs.spark, mart.folder)
     details, searches, _ = side_by_side(
         spark,
-        partial(Details.read, inputs, ANY_RUN),
+        partial(Details.across_runs, inputs, staging),
         partial(response_stream, inputs, SEARCH, mart.folder),
         partial(create_tables, mart),
     )

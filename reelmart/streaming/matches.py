@@ -13,10 +13,10 @@ from reelmart.functions.times import MICROS_PER_SECOND
 from reelmart.operators.joins import stack, tiled_join
 from reelmart.plans.selection import first_page
 from reelmart.session import materialize, new_folder, side_by_side
+from reelmart.sources.arrivals import for_each_arrival, response_stream
 from reelmart.sources.inputs import Inputs
 from reelmart.sources.responses import ITEM_KEY, SEARCH, VIDEO, valid_items
 from reelmart.sources.table import Table
-from reelmart.streaming.arrivals import for_each_arrival, response_stream
 
 _ITEMS = """
     is_hit boolean, response_id bigint, item_no int, fetched_micros bigint, video_id string,

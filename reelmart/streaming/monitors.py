@@ -9,7 +9,14 @@ from reelmart.functions.expressions import total
 from reelmart.operators.joins import stack
 from reelmart.plans.selection import first_page, of_listed_topics
 from reelmart.schemas import VIDEO_COUNTS
-from reelmart.session import new_folder, side_by_side
+from reelmart.session import materialize, new_folder, side_by_side
+from reelmart.sources.arrivals import (
+    first_deliveries,
+    for_each_arrival,
+    keep_current,
+    remember,
+    response_stream,
+)
 from reelmart.sources.inputs import Inputs
 from reelmart.sources.responses import (
     ITEM_KEY,
@@ -22,17 +29,13 @@ from reelmart.sources.responses import (
     valid_items,
 )
 from reelmart.sources.table import KeyedTable, Table
-from reelmart.streaming.arrivals import (
-    first_deliveries,
-    for_each_arrival,
-    keep_current,
-    response_stream,
-)
 
 _ALERTS = "query_text string, video_id string, response_id bigint"
 _VIDEO_STATS = """
     video_id string, first_seen_at timestamp, first_viewcount bigint, last_seen_at timestamp,
     viewcount bigint, likecount bigint, commentcount bigint, sightings bigint"""
+_WINDOW_SECONDS = 900
+_SIZES = "source string, response_id bigint, window_no bigint, items int"
 _HEALTH = """
     source string, window_start timestamp, responses bigint, unreadable_bodies bigint,
     empty_bodies bigint, item_count bigint"""
@@ -82,35 +85,36 @@ def stream_video_stats(
 
 
 def stream_response_health(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    max_lateness: str | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Count the failed and empty answers of all three response streams per quarter of an hour."""
+    """Count the failed and empty answers of all three response streams per quarter of an hour.
+
+    Each response is noted once, and an arrival recounts the windows that it spans, however late.
+    """
     inputs, folder = Inputs(spark, data_dir), output_dir or new_folder(spark, "stream")
+    noted = Table(spark, folder, "response_sizes", _SIZES)
+    health = KeyedTable(spark, folder, "response_health", _HEALTH, ["source", "window_start"])
 
     def sizes(kind: ResponseKind) -> DataFrame:
         return response_stream(inputs, kind, folder).select(
             F.lit(kind.name).alias("source"),
             "response_id",
-            "fetched_at",
+            F.floor(F.unix_seconds("fetched_at") / _WINDOW_SECONDS).alias("window_no"),
             F.array_size(body_items()).alias("items"),
         )
 
-    deliveries = stack(side_by_side(spark, *(partial(sizes, kind) for kind in KINDS)))
-    health = (
-        first_deliveries(deliveries, ["source", "response_id"], max_lateness)
-        .groupBy("source", F.window("fetched_at", "15 minutes"))
-        .agg(
+    def recount(arrival: DataFrame) -> None:
+        responses = materialize(arrival.distinct())
+        known = remember(noted, responses, ["source", "response_id"], "window_no")
+        start = F.timestamp_seconds(F.col("window_no") * _WINDOW_SECONDS).alias("window_start")
+        windows = known.groupBy("source", start).agg(
             F.count("*").alias("responses"),
             F.count_if(F.col("items").isNull()).alias("unreadable_bodies"),
             F.count_if(F.col("items") == 0).alias("empty_bodies"),
             total("items").alias("item_count"),
         )
-        .withColumn("window_start", F.col("window.start"))
-        .drop("window")
-    )
-    table = KeyedTable(spark, folder, "response_health", _HEALTH, ["source", "window_start"])
-    keep_current(health, table, folder)
-    return table.read()
+        health.upsert(windows)
+
+    deliveries = stack(side_by_side(spark, *(partial(sizes, kind) for kind in KINDS)))
+    for_each_arrival(deliveries, recount, folder, health.name)
+    return health.read()

@@ -7,6 +7,12 @@ from reelmart.session import build_session
 from tests.awkward_data import awkward_tables
 from tests.tables import write_tables
 
+# Keep even tiny tables spread over many tasks, with nothing broadcast.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -43,13 +49,7 @@ def configure(spark):
 
 @pytest.fixture
 def like_a_cluster(configure):
-    """Keep even tiny tables spread over many tasks, with nothing broadcast."""
-    configure(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+    configure(CLUSTER_SETTINGS)
 
 
 @pytest.fixture(scope="session")

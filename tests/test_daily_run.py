@@ -16,6 +16,7 @@ from tests.tables import (
     rows_of,
     utc,
     video_item,
+    write_file,
     write_tables,
 )
 
@@ -52,6 +53,26 @@ def test_each_run_searches_from_the_start_of_the_one_before(spark, tmp_path):
     ]
 
 
+def test_a_run_parses_only_the_details_that_landed_since_the_last(spark, tmp_path):
+    videos = [video_item("a", "c", "1"), video_item("b", "c", "2"), video_item("bad", "c", "x")]
+    land(tmp_path, "video_responses", [response(1, videos)])
+    land(tmp_path, "channel_responses", [response(1, [channel_item("c", "999")])])
+    found = [candidate(video_id, "2024-03-02") for video_id in "ab"]
+    folder = write_tables(tmp_path, topics=[{"query_text": "tea"}], search_candidates=found)
+    staging, mart = Staging(spark), Mart(spark)
+    run_daily(Inputs(spark, folder), staging, mart, utc("2024-03-01 12:00:00"))
+    assert mart.videos.read().isEmpty()
+
+    late = response(2, [video_item("a", "c", "3")], at="2024-03-01 11:00:00")
+    newer = response(3, [video_item("b", "c", "4")], at="2024-03-02 11:00:00")
+    land(tmp_path, "video_responses", [late, newer])
+    land(tmp_path, "channel_responses", [response(2, [channel_item("c", "1000")])])
+    write_file(tmp_path / "video_responses.parquet" / "0.parquet", "video_responses", [])
+    run_daily(Inputs(spark, folder), staging, mart, utc("2024-03-02 12:00:00"))
+    assert rows_of(mart.video_facts.read().select("video_id", "viewcount")) == [("a", 1), ("b", 4)]
+    assert rows_of(staging.rejects.read().select("response_id", "item_no")) == [(1, 3)]
+
+
 def test_a_failed_run_leaves_the_watermark_and_its_retry_adds_nothing_twice(spark, awkward_dir):
     mart = Mart(spark)
     staging = Staging(spark, mart.folder)

@@ -66,9 +66,10 @@ def test_positions_in_a_whole_table(spark):
     assert rows_of(numbered) == [(n, 100 - n) for n in range(100)]
 
 
-def test_positions_with_more_hot_groups_than_can_be_named(spark):
+@pytest.mark.parametrize("hot_rows", [0, 2])
+def test_positions_with_more_hot_groups_than_can_be_named(spark, hot_rows):
     rows = spark.range(4500).selectExpr("id", "id DIV 3 AS key")
-    numbered = with_position(rows, ["key"], ["id"], hot_rows=2)
+    numbered = with_position(rows, ["key"], ["id"], hot_rows)
     assert rows_of(numbered) == [(n, n // 3, n % 3 + 1) for n in range(4500)]
 
 

@@ -1,9 +1,12 @@
 """Every job with a fixed result returns what its plain SQL statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from reelmart.catalog import JOBS
 from reelmart.plain_sql import has_statement
+from tests.conftest import CLUSTER_SETTINGS
 from tests.tables import assert_matches_statement, rows_of
 
 FIXED = [name for name in JOBS if has_statement(name)]
@@ -11,19 +14,28 @@ WITH_TOTALS = ["approx_topic_reach", "persist_mart"]
 OPEN = [name for name in JOBS if name not in FIXED + WITH_TOTALS]
 
 
-@pytest.mark.parametrize("name", FIXED)
-def test_on_sample_tables(spark, sample_dir, name):
-    assert_matches_statement(JOBS[name](spark, sample_dir), sample_dir, name)
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
+def comparisons(request, spark):
+    """The selected jobs' comparisons, several at a time, as one alone leaves most cores idle."""
+    folder, session = request.getfixturevalue(request.param), spark.newSession()
+    if request.param == "awkward_dir":
+        for setting, value in CLUSTER_SETTINGS.items():
+            session.conf.set(setting, value)
 
+    def compare(name):
+        assert_matches_statement(JOBS[name](session, folder), folder, name)
 
-@pytest.mark.parametrize("name", FIXED)
-def test_on_awkward_tables(spark, like_a_cluster, awkward_dir, name):
-    assert_matches_statement(JOBS[name](spark, awkward_dir), awkward_dir, name)
+    tests = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    cases = [test.callspec.params for test in tests]
+    names = [case["name"] for case in cases if case["comparisons"] == request.param]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(compare, name) for name in names}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", FIXED)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_statement(JOBS[name](spark, empty_dir), empty_dir, name)
+def test_a_job_matches_its_statement(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", OPEN)

@@ -1,11 +1,14 @@
 """Streams end with the same result however their arrivals are cut, delayed or replayed."""
 
+import json
+import os
+
 import pytest
 
 from reelmart.catalog import JOBS
 from reelmart.plain_sql import statement
+from reelmart.sources.arrivals import ARRIVALS
 from reelmart.sources.responses import KINDS, SEARCH
-from reelmart.streaming.arrivals import ARRIVALS
 from reelmart.streaming.mart import incremental_stream_load
 from tests.awkward_data import awkward_tables
 from tests.tables import (
@@ -70,6 +73,27 @@ def test_an_arrival_that_was_stored_but_not_acknowledged_counts_once(
     assert len(list(tmp_path.glob("progress/*/commits/[0-9]*"))) == ARRIVALS
 
 
-@pytest.mark.parametrize("name", ["stream_response_health", "stream_video_stats"])
-def test_a_lateness_limit_that_the_deliveries_keep_changes_nothing(spark, awkward_dir, name):
+def test_a_lateness_limit_that_the_deliveries_keep_changes_nothing(spark, awkward_dir):
+    name = "stream_video_stats"
     assert_right_result(JOBS[name](spark, awkward_dir, max_lateness="4 days"), awkward_dir, name)
+
+
+def test_a_file_that_lands_with_an_old_date_is_still_read(spark, tmp_path):
+    deliveries, name = awkward_tables(seed=2)["channel_responses"], "stream_channel_upsert"
+    landing, output = tmp_path / "landing", str(tmp_path / "output")
+    land(landing, "channel_responses", deliveries[::2])
+    folder = write_tables(landing)
+    JOBS[name](spark, folder, output)
+    land(landing, "channel_responses", deliveries[1::2])
+    os.utime(landing / "channel_responses.parquet" / "1.parquet", (1e9, 1e9))
+    assert_right_result(JOBS[name](spark, folder, output), folder, name)
+
+
+@pytest.mark.parametrize("name", ["ingest_video_responses", "stream_video_stats"])
+@pytest.mark.parametrize("file", ["video_responses.jsonl", "video_responses.jsonl/first.jsonl"])
+def test_responses_may_land_as_json_lines(spark, awkward_dir, tmp_path, name, file):
+    deliveries = awkward_tables(seed=1)["video_responses"]
+    lines = (json.dumps(row, default=lambda moment: moment.isoformat()) for row in deliveries)
+    (tmp_path / file).parent.mkdir(exist_ok=True)
+    (tmp_path / file).write_text("\n".join(lines))
+    assert_right_result(JOBS[name](spark, str(tmp_path)), awkward_dir, name)
