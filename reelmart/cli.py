@@ -83,7 +83,7 @@ def _check_mart(args: Namespace) -> int:
 def _run(args: Namespace) -> None:
     """Run any job by name, and show or write its result."""
     job = JOBS[args.job]
-    _deliver(job(_spark(), args.input, **dict(_parameter(job, text) for text in args.set)), args)
+    _deliver(job(_spark(), args.input, **dict(_assigned(job, text) for text in args.set)), args)
 
 
 def _sql(args: Namespace) -> None:
@@ -99,6 +99,14 @@ def _list(_: Namespace) -> None:
         print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
 
 
+def _describe(args: Namespace) -> None:
+    """Explain one job and show the parameters that --set can change."""
+    job = JOBS[args.job]
+    print(inspect.getdoc(job), end="\n\n")
+    for name, parameter in _parameters(job).items():
+        print(f"{name}={parameter.default}")
+
+
 def _spark() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
@@ -126,7 +134,11 @@ def _instant(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
 
 
-def _parameter(job: Callable, assignment: str) -> tuple[str, Any]:
+def _parameters(job: Callable) -> dict[str, inspect.Parameter]:
+    return dict(list(inspect.signature(job).parameters.items())[2:])
+
+
+def _assigned(job: Callable, assignment: str) -> tuple[str, Any]:
     """Read ``name=value`` as the type that the job declares for that parameter."""
     readers = {
         int: int,
@@ -136,7 +148,7 @@ def _parameter(job: Callable, assignment: str) -> tuple[str, Any]:
         Sequence[int]: lambda text: [int(part) for part in text.split(",")],
     }
     name, _, text = assignment.partition("=")
-    known = dict(list(inspect.signature(job).parameters.items())[2:])
+    known = _parameters(job)
     if name not in known:
         raise SystemExit(f"{job.__name__} has no parameter {name!r}; it takes {list(known)}")
     return name, readers.get(known[name].annotation, str)(text)
@@ -178,6 +190,7 @@ def _parser() -> ArgumentParser:
         "sql": (_sql, ["statement", "--folder", "--output"]),
         "run": (_run, ["job", "--input", "--output", "--set"]),
         "list": (_list, []),
+        "describe": (_describe, ["job"]),
     }
     parser = ArgumentParser(prog="reelmart", description="Stage, load and analyse video metadata.")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")

@@ -26,7 +26,11 @@ def subscriber_readings(inputs: Inputs) -> DataFrame:
 def channel_title_history(
     spark: SparkSession, data_dir: str, mart_dir: str | None = None
 ) -> DataFrame:
-    """Store every version of a channel's title and description with the runs it was valid for."""
+    """Store every version of a channel's title and description with the runs it was valid for.
+
+    This is the type 2 form of the channel dimension. A run's last row speaks for the run.
+    ``to_batch_id`` is where the next version starts, null for the current one.
+    """
     staged = Inputs(spark, data_dir).staged_channels
     per_run = last_per_key(staged, ["channel_id", "batch_id"], ["row_id"], CHANNEL_TEXT)
     in_run_order = Window.partitionBy("channel_id").orderBy("batch_id")
@@ -47,7 +51,11 @@ def channel_title_history(
 def channel_daily_subscribers(
     spark: SparkSession, data_dir: str, mart_dir: str | None = None
 ) -> DataFrame:
-    """Store a subscriber count per channel and day, carried over the days without a reading."""
+    """Store a subscriber count per channel and day, carried over the days without a reading.
+
+    The series runs without gaps from a channel's first reading to its last, so it can be summed by
+    day. ``days_stale`` is the age of the count.
+    """
     readings = subscriber_readings(Inputs(spark, data_dir)).withColumn("day", utc_day("start_date"))
     in_day_order = Window.partitionBy("channel_id").orderBy("day", "batch_id")
     # A reading followed by another on the same day lasts 0 days and drops out.
@@ -64,7 +72,11 @@ def channel_daily_subscribers(
 
 
 def subscribers_at_publication(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each video with the subscriber count its channel was last known to have when it came out."""
+    """Each video with the subscriber count its channel was last known to have when it came out.
+
+    Judging a video by a later count would credit it with the audience it brought in. The count is
+    null where no logged run had read the channel by then.
+    """
     inputs = Inputs(spark, data_dir)
     reading = F.struct("start_date", "batch_id", "subscriber_count")
     # One entry per run keeps a timeline short, and makes the as-of join a many-to-one lookup.
@@ -89,7 +101,11 @@ def subscribers_at_publication(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def channel_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Of the channels discovered in a week, how many were found again in each later week."""
+    """Of the channels discovered in a week, how many were found again in each later week.
+
+    Low retention means that the searches keep turning up one-off channels. Weeks start on Monday,
+    and only logged runs count.
+    """
     inputs = Inputs(spark, data_dir)
     monday = F.trunc(utc_day("start_date"), "week")
     channels = (

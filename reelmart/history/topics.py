@@ -13,7 +13,11 @@ _PAIR = ("query_text", "video_id")
 
 
 def topic_result_churn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per topic and run, how many videos entered, left, stayed in and returned to its results."""
+    """Per topic and run, how many videos entered, left, stayed in and returned to its results.
+
+    A run is compared with the last one in which the topic had any result. A topic whose results
+    hardly move is searched more often than it needs to be.
+    """
     by_last_seen = (
         Inputs(spark, data_dir)
         .staged_pairs.groupBy(*_PAIR)
@@ -44,7 +48,11 @@ def topic_result_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hit_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For how many consecutive logged runs each video held its place in a topic's results."""
+    """For how many consecutive logged runs each video held its place in a topic's results.
+
+    It tells lasting results from passing ones. ``current_streak`` is 0 unless the last logged run
+    still found the video.
+    """
     inputs = Inputs(spark, data_dir)
     # The window sees one row per run.
     runs_ago = F.row_number().over(Window.orderBy(F.desc("batch_id"))) - 1

@@ -16,7 +16,11 @@ _EDITABLE = ("video_title", "video_description", "default_audio_language", "tags
 
 
 def video_edit_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each change of title, description, language or tags between a video's successive rows."""
+    """Each change of title, description, language or tags between a video's successive rows.
+
+    A finding names the column and the two rows, in which the old and new values can be looked up.
+    Values compare exactly, tags in order, and null equals only null.
+    """
     rows = Inputs(spark, data_dir).staged_videos.select("video_id", *STAGING_ORDER, *_EDITABLE)
     successive = with_previous(rows, ["video_id"], STAGING_ORDER, ["row_id", *_EDITABLE])
     edited = [F.when(differs(F.col(name), F.col("previous")[name]), name) for name in _EDITABLE]
@@ -30,7 +34,11 @@ def video_edit_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def video_view_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The views a video gained, in all and per day, between successive logged runs that saw it."""
+    """The views a video gained, in all and per day, between successive logged runs that saw it.
+
+    The fact keeps only first-seen counts, so growth comes from staging. Counts can fall, and the
+    daily rate is null where no time passed.
+    """
     inputs = Inputs(spark, data_dir)
     counted = inputs.staged_videos.where(F.col("viewcount").isNotNull())
     # One sighting per run keeps the window short even for a video staged without end.

@@ -36,7 +36,11 @@ def least_squares_fit(rows: DataFrame, target: str, features: Sequence[str]) ->
 
 
 def expected_views_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each video's log views beside those expected from its channel's size, its length and age."""
+    """Each video's log views beside those expected from its channel's size, its length and age.
+
+    The difference shows how far a video is above or below its peers. Videos for which any of the
+    four is unknown or negative are left out.
+    """
     inputs = Inputs(spark, data_dir)
     videos = inputs.latest_videos(
         "batch_id", "channel_id", "published_at", "video_duration", "viewcount"
@@ -58,7 +62,11 @@ def expected_views_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_channel_subscribers(
     spark: SparkSession, data_dir: str, days_ahead: int = 7
 ) -> DataFrame:
-    """Project the straight line through each channel's readings, taken at three or more times."""
+    """Project the straight line through each channel's readings, taken at three or more times.
+
+    The forecast is for ``days_ahead`` after the channel's last reading, and is neither rounded nor
+    kept above zero. It shows which channels are about to cross the subscriber threshold.
+    """
     inputs = Inputs(spark, data_dir)
     origin = inputs.run_log.agg(F.max("start_date")).scalar()
     readings = subscriber_readings(inputs).withColumn("day", days_between(origin, "start_date"))

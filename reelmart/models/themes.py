@@ -15,6 +15,8 @@ _VOCABULARY_SIZE = 100_000
 _LEAST_TAG_SHARE = 0.1
 _ITERATIONS = 20
 _VIDEOS_PER_ITERATION = 2_000
+# Softer than the default priors, under which short texts lock into the themes they start with.
+_CONCENTRATION = 0.3
 _LABEL_WORDS = 8
 _SEED = 1
 
@@ -26,9 +28,9 @@ def discover_video_themes(spark: SparkSession, data_dir: str, themes: int = 12)
     """
     text = ("video_title", "video_description", "tags")
     videos = Inputs(spark, data_dir).latest_videos(*text)
-    documents = materialize(
-        videos.select("video_id", words(*text).alias("words"), words("tags").alias("tag_words"))
-    )
+    # A word counts once per video, or a name repeated in title, text and tags would be a theme.
+    used, tagged = F.array_distinct(words(*text)).alias("words"), words("tags").alias("tag_words")
+    documents = materialize(videos.select("video_id", used, tagged))
     vocabulary = subject_words(documents, _LEAST_TAG_SHARE) or subject_words(documents, 0.0)
     even_mix = F.array_repeat(F.lit(1 / themes), themes)
     if not vocabulary:
@@ -39,7 +41,13 @@ def discover_video_themes(spark: SparkSession, data_dir: str, themes: int = 12)
     # Online learning visits a part of the videos per iteration, and in all at least their number.
     part = min(1.0, max(1 / _ITERATIONS, _VIDEOS_PER_ITERATION / documents.count()))
     model = LDA(
-        k=themes, maxIter=_ITERATIONS, subsamplingRate=part, learningOffset=1.0, seed=_SEED
+        k=themes,
+        maxIter=_ITERATIONS,
+        subsamplingRate=part,
+        learningOffset=1.0,
+        docConcentration=[_CONCENTRATION],
+        topicConcentration=_CONCENTRATION,
+        seed=_SEED,
     ).fit(counted)
 
     # A telling word is both frequent in a theme and largely confined to it.
@@ -58,7 +66,7 @@ def subject_words(documents: DataFrame, least_tag_share: float) -> list[str]:
 
     That rules out the filler words of every language without a list of them.
     """
-    uses = documents.select("tag_words", F.explode(F.array_distinct("words")).alias("word"))
+    uses = documents.select("tag_words", F.explode("words").alias("word"))
     counts = uses.groupBy("word").agg(
         F.count("*").alias("videos"),
         F.count_if(F.array_contains("tag_words", F.col("word"))).alias("tagged"),

@@ -16,14 +16,22 @@ from reelmart.sources.inputs import Inputs
 def topic_overlap(
     spark: SparkSession, data_dir: str, min_overlap: float = 0.5, min_shared: int = 3
 ) -> DataFrame:
-    """Pairs of topics that return largely the same videos, so that one search could be dropped."""
+    """Pairs of topics that return largely the same videos, so that one search could be dropped.
+
+    ``overlap`` is the videos that both have found, as a share of those that either has. No
+    qualifying pair is missed.
+    """
     members = materialize(Inputs(spark, data_dir).distinct_pairs().toDF("set", "element"))
     pairs = similar_groups(members, min_overlap, min_shared)
     return pairs.toDF("query_a", "query_b", "shared_videos", "overlap")
 
 
 def topic_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each topic with the family that shared videos link it to, directly or through others."""
+    """Each topic with the family that shared videos link it to, directly or through others.
+
+    A family is named after its lowest topic. Families have no video in common, so each can be
+    searched or retired on its own.
+    """
     pairs = materialize(Inputs(spark, data_dir).distinct_pairs().toDF("node", "link"))
     topics = materialize(connected_components(pairs))
     families = (
@@ -59,7 +67,11 @@ def minimal_topic_cover(spark: SparkSession, data_dir: str) -> DataFrame:
 def channel_authority(
     spark: SparkSession, data_dir: str, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
-    """Each channel's PageRank in the network that joins topics to the channels found for them."""
+    """Each channel's PageRank in the network that joins topics to the channels found for them.
+
+    A link weighs as many as its videos. Unlike views, the score rewards being found across many
+    topics, and for those in which few other channels are.
+    """
     inputs = Inputs(spark, data_dir)
     edges = materialize(
         lookup(inputs.distinct_pairs(), inputs.latest_videos("channel_id"), ["video_id"])
@@ -72,7 +84,11 @@ def channel_authority(
 
 
 def match_topics_to_stored_videos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair listed topics with collected videos whose title and tags hold all the topic's words."""
+    """Pair listed topics with collected videos whose title and tags hold all the topic's words.
+
+    It gives a new topic its earlier videos without a search. Case and word order do not matter, and
+    ``already_paired`` marks what a search has found too.
+    """
     inputs = Inputs(spark, data_dir)
     topics = inputs.topics.select(
         F.col("query_text").alias("part"), F.array_distinct(words("query_text")).alias("elements")

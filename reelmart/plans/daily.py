@@ -14,7 +14,7 @@ from reelmart.functions.times import utc_day
 from reelmart.operators.joins import lookup, present_in, stack
 from reelmart.plans.details import Details
 from reelmart.plans.extraction import extract
-from reelmart.plans.mart import create_tables, load_mart
+from reelmart.plans.mart import create_tables, load_mart, topic_videos
 from reelmart.plans.selection import ANY_RUN, latest_start, of_big_channels, search_new_videos
 from reelmart.plans.staging import stage
 from reelmart.session import side_by_side
@@ -71,14 +71,6 @@ def catch_up(
     return [run.batch_id for run in runs]
 
 
-def topic_videos(mart: Mart) -> DataFrame:
-    """Each bridge pair with its topic, its video and, where there is one, the video's fact."""
-    videos = mart.videos.read().join(mart.video_facts.read(), "video_id", "left")
-    videos = lookup(videos, mart.languages.read(), ["lang_id"])
-    pairs = lookup(mart.bridge.read(), mart.topics.read(), ["query_id"])
-    return lookup(pairs, videos, ["video_id"])
-
-
 def incremental_batch_load(
     spark: SparkSession,
     data_dir: str,

@@ -46,7 +46,12 @@ def extract_to_staging(
     staging_dir: str | None = None,
     min_subscribers: int = MIN_SUBSCRIBERS,
 ) -> DataFrame:
-    """Run the extraction and show every staged pair with the video and channel staged for it."""
+    """Run the extraction and show every staged pair with the video and channel staged for it.
+
+    A hit is kept if it is on the first page of a listed topic's answer and its channel had at least
+    ``min_subscribers`` in the same run. Runs staged earlier stay, and repeating the job adds
+    nothing. Details are null where the service never gave a valid answer.
+    """
     staging = Staging(spark, staging_dir)
     extract(Inputs(spark, data_dir), staging, min_subscribers)
 
@@ -78,7 +83,11 @@ def hit_lists(inputs: Inputs, min_subscribers: int = MIN_SUBSCRIBERS) -> DataFra
 def search_hits_by_topic(
     spark: SparkSession, data_dir: str, min_subscribers: int = MIN_SUBSCRIBERS
 ) -> DataFrame:
-    """Per run and listed topic, the ids of its kept hits joined by commas, and their number."""
+    """Per run and listed topic, the ids of its kept hits joined by commas, and their number.
+
+    This is what each search contributed: the first page of the run's last answer, in order, without
+    small and unknown channels. A topic that kept nothing, or was not answered, has an empty list.
+    """
     return hit_lists(Inputs(spark, data_dir), min_subscribers).select(
         "batch_id",
         "query_text",

@@ -44,7 +44,11 @@ def ingest(inputs: Inputs, kind: ResponseKind, staging: Staging, table: Table) -
 def ingest_search_responses(
     spark: SparkSession, data_dir: str, staging_dir: str | None = None
 ) -> DataFrame:
-    """Stage every valid search hit with its rank, and show whether its topic is listed."""
+    """Stage every valid search hit with its rank, and show whether its topic is listed.
+
+    All positions are kept, so that other page sizes can be studied later. ``item_no`` counts
+    invalid items too, and a redelivered response is staged once.
+    """
     inputs, staging = Inputs(spark, data_dir), Staging(spark, staging_dir)
     hits = ingest(inputs, SEARCH, staging, staging.hits)
     marked = lookup(hits, inputs.topics.withColumn("listed", F.lit(True)), ["query_text"], "left")
@@ -55,7 +59,11 @@ def ingest_search_responses(
 def ingest_video_responses(
     spark: SparkSession, data_dir: str, staging_dir: str | None = None
 ) -> DataFrame:
-    """Stage every valid video item as a typed row."""
+    """Stage every valid video item as a typed row.
+
+    Descriptions are cut to the stored length, durations become seconds and an absent comment count
+    becomes 0. Staging keeps tags as a list; the result shows them counted and joined.
+    """
     staging = Staging(spark, staging_dir)
     videos = ingest(Inputs(spark, data_dir), VIDEO, staging, staging.videos)
     return videos.select(*ITEM_KEY, "batch_id", *VIDEO.columns, *flat_tags("tags")).drop("tags")
@@ -64,7 +72,10 @@ def ingest_video_responses(
 def ingest_channel_responses(
     spark: SparkSession, data_dir: str, staging_dir: str | None = None
 ) -> DataFrame:
-    """Stage every valid channel item as a typed row, whatever its number of subscribers."""
+    """Stage every valid channel item as a typed row, whatever its number of subscribers.
+
+    A channel that was fetched again gets another row, but a redelivered response does not.
+    """
     staging = Staging(spark, staging_dir)
     channels = ingest(Inputs(spark, data_dir), CHANNEL, staging, staging.channels)
     return channels.select(*ITEM_KEY, "batch_id", *CHANNEL.columns)
@@ -73,7 +84,11 @@ def ingest_channel_responses(
 def quarantine_rejects(
     spark: SparkSession, data_dir: str, staging_dir: str | None = None
 ) -> DataFrame:
-    """Store every body and item that cannot be staged, and list each with its bad fields."""
+    """Store every body and item that cannot be staged, and list each with its bad fields.
+
+    The stored rows also hold the reasons and the record as it was sent. An unreadable body has
+    ``item_no`` 0; a readable one without items is not a reject.
+    """
     inputs, staging = Inputs(spark, data_dir), Staging(spark, staging_dir)
     rejects = stack(rejected(inputs.checked_items(kind), kind) for kind in KINDS)
     quarantine_responses(staging, rejects)

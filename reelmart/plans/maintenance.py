@@ -37,7 +37,11 @@ def merge_repeated_days(mart: Mart) -> None:
 def repair_duplicate_dates(
     spark: SparkSession, data_dir: str, mart_dir: str | None = None
 ) -> DataFrame:
-    """Repair a prior mart whose days were loaded several times, and return its channel fact."""
+    """Repair a prior mart whose days were loaded several times, and return its channel fact.
+
+    Every repeat of a day has multiplied the facts joined to it. The lowest key of each day
+    survives, each channel keeps its earliest fact, and facts without a parent go to quarantine.
+    """
     mart = Mart(spark, mart_dir)
     create_tables(mart, Inputs(spark, data_dir), [mart.channels, mart.dates, mart.channel_facts])
     merge_repeated_days(mart)
@@ -60,7 +64,11 @@ def first_and_latest_rows(staged: DataFrame, key: str) -> DataFrame:
 def compact_staged_videos(
     spark: SparkSession, data_dir: str, staging_dir: str | None = None
 ) -> DataFrame:
-    """Shrink video staging to each video's first and latest row, and tell why each row stayed."""
+    """Shrink video staging to each video's first and latest row, and tell why each row stayed.
+
+    Staging otherwise grows with every sighting. Reports on first and latest rows are unaffected,
+    but the history in between is given up, so load the mart first.
+    """
     before, staging = Inputs(spark, data_dir).staged_videos, Staging(spark, staging_dir)
     staging.videos.replace(first_and_latest_rows(before, "video_id"))
 
@@ -105,7 +113,11 @@ def purge_unlisted(staged: Staged, topics: DataFrame, staging: Staging) -> DataF
 def purge_retired_topics(
     spark: SparkSession, data_dir: str, staging_dir: str | None = None
 ) -> DataFrame:
-    """Delete the pairs of topics that left the list, and videos and channels only they found."""
+    """Delete the pairs of topics that left the list, and videos and channels only they found.
+
+    Videos that never had a pair stay. Returns each topic, video and channel that lost rows, with
+    their number.
+    """
     inputs = Inputs(spark, data_dir)
     return purge_unlisted(inputs.staged, inputs.topics, Staging(spark, staging_dir))
 

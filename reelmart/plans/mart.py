@@ -151,13 +151,26 @@ def video_overview(mart: Mart) -> DataFrame:
     )
 
 
+def topic_videos(mart: Mart) -> DataFrame:
+    """Each bridge pair with its topic, its video and, where there is one, the video's fact."""
+    videos = mart.videos.read().join(mart.video_facts.read(), "video_id", "left")
+    videos = lookup(videos, mart.languages.read(), ["lang_id"])
+    pairs = lookup(mart.bridge.read(), mart.topics.read(), ["query_id"])
+    return lookup(pairs, videos, ["video_id"])
+
+
 def refresh_mart(
     spark: SparkSession,
     data_dir: str,
     mart_dir: str | None = None,
     load_date: date = DEFAULT_LOAD_DATE,
 ) -> DataFrame:
-    """Load all staged rows into a mart that starts as the prior tables, and list its videos."""
+    """Load all staged rows into a mart that starts as the prior tables, and list its videos.
+
+    Each video comes with its language, its number of topics and its first-seen channel, day and
+    counts, which are null if no staged row was fit for the fact. New facts are stamped with
+    ``load_date``. Running the job again on the same ``mart_dir`` changes nothing.
+    """
     return video_overview(loaded_mart(Inputs(spark, data_dir), mart_dir, load_date))
 
 

@@ -45,7 +45,11 @@ def plan_search_requests(
 
 
 def select_top_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per listed topic, the five most relevant completed videos published since the last run."""
+    """Per listed topic, the five most relevant completed videos published since the last run.
+
+    This is the first page that the next run's searches would get from the index. A video counts
+    with its best score; unscored ones come last, and ids break ties.
+    """
     inputs = Inputs(spark, data_dir)
     found = search_new_videos(inputs.search_candidates, inputs.topics, inputs.run_log)
     return found.select("query_text", "video_id", "hit_rank", "relevance")
@@ -71,7 +75,11 @@ def plan_retry_searches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plan_detail_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The videos and channels whose details each run needs, and whether they were answered."""
+    """The videos and channels whose details each run needs, and whether they were answered.
+
+    Every first-page hit of a listed topic needs both, but each id only once per run. Only a valid
+    item in the same run is an answer.
+    """
     inputs = Inputs(spark, data_dir)
     hits = delivered_once(listed_hits(inputs.items(SEARCH), inputs.topics))
     named = F.inline(F.array(*(F.struct(*_entity(kind)) for kind in DETAIL_KINDS)))

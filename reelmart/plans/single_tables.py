@@ -44,7 +44,11 @@ from reelmart.sources.warehouse import Mart, first_run
 
 
 def load_dim_channel(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
-    """Upsert the staged channels into the prior channel dimension."""
+    """Upsert the staged channels into the prior channel dimension.
+
+    Each channel takes the text of its latest row that fits, even if that is null. Channels that
+    were not staged keep theirs, and rows that do not fit go to quarantine.
+    """
     inputs, mart = Inputs(spark, data_dir), Mart(spark, mart_dir)
     mart.channels.create(inputs.prior_channels)
     with meanwhile(spark, partial(quarantine, mart, offer_channels(mart, inputs.staged_channels))):
@@ -53,7 +57,11 @@ def load_dim_channel(spark: SparkSession, data_dir: str, mart_dir: str | None =
 
 
 def load_dim_date(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
-    """Extend the prior date dimension from channels, then videos; ``origin`` tells from which."""
+    """Extend the prior date dimension from channels, then videos; ``origin`` tells from which.
+
+    The calendar is sparse: it gains each UTC day of publication once, and nothing in between. Prior
+    rows stay as they are, repeated days included.
+    """
     inputs, mart = Inputs(spark, data_dir), Mart(spark, mart_dir)
     mart.dates.create(inputs.prior_dates)
     load_dates(mart, channels=inputs.staged_channels, videos=inputs.staged_videos)
@@ -61,7 +69,11 @@ def load_dim_date(spark: SparkSession, data_dir: str, mart_dir: str | None = Non
 
 
 def load_dim_language(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
-    """Build the language dimension, in which the unknown language is one member."""
+    """Build the language dimension, in which the unknown language is one member.
+
+    That member gives every video a language key. Spellings are not merged, and over-long ones go to
+    quarantine.
+    """
     videos, mart = Inputs(spark, data_dir).staged_videos, Mart(spark, mart_dir)
     with meanwhile(spark, partial(quarantine, mart, offer_languages(mart, videos))):
         load_languages(mart, first_run(videos))
@@ -70,7 +82,10 @@ def load_dim_language(spark: SparkSession, data_dir: str, mart_dir: str | None =
 
 
 def load_dim_query(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
-    """Build the topic dimension from the staged pairs."""
+    """Build the topic dimension from the staged pairs.
+
+    Every exact spelling that has a pair becomes a member, whether or not it is still listed.
+    """
     pairs, mart = Inputs(spark, data_dir).staged_pairs, Mart(spark, mart_dir)
     load_topics(mart, first_run(pairs))
     load_topics(mart, pairs)
@@ -78,7 +93,11 @@ def load_dim_query(spark: SparkSession, data_dir: str, mart_dir: str | None = No
 
 
 def load_dim_video(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
-    """Build the insert-only video dimension; each video is shown with its language and tags."""
+    """Build the insert-only video dimension; each video is shown with its language and tags.
+
+    A video enters with its first row that keeps the rules. ``video_edit_log`` shows the later edits
+    that this ignores.
+    """
     videos, mart = Inputs(spark, data_dir).staged_videos, Mart(spark, mart_dir)
     with meanwhile(spark, partial(quarantine, mart, offer_videos(mart, videos))):
         load_videos(mart, first_run(videos))
@@ -97,7 +116,10 @@ def load_dim_video(spark: SparkSession, data_dir: str, mart_dir: str | None = No
 def load_video_query_bridge(
     spark: SparkSession, data_dir: str, mart_dir: str | None = None
 ) -> DataFrame:
-    """Build the bridge between the complete video and topic dimensions."""
+    """Build the bridge between the complete video and topic dimensions.
+
+    A pair is stored once and for good. One whose video is not in the dimension goes to quarantine.
+    """
     inputs, mart = Inputs(spark, data_dir), Mart(spark, mart_dir)
     pairs = inputs.staged_pairs
     side_by_side(
@@ -116,7 +138,11 @@ def load_fact_video_stat(
     mart_dir: str | None = None,
     load_date: date = DEFAULT_LOAD_DATE,
 ) -> DataFrame:
-    """Build the video fact: the first run on the eve of ``load_date``, the rest on that day."""
+    """Build the video fact: the first run on the eve of ``load_date``, the rest on that day.
+
+    A video gets one fact, from its first row that has a day, views, likes and both parents. Later
+    counts never replace it.
+    """
     inputs, mart = Inputs(spark, data_dir), Mart(spark, mart_dir)
     videos = inputs.staged_videos
     create_tables(mart, inputs, [mart.channels, mart.dates])
@@ -139,7 +165,11 @@ def load_fact_channel_stat(
     mart_dir: str | None = None,
     load_date: date = DEFAULT_LOAD_DATE,
 ) -> DataFrame:
-    """Add the first-seen counts of new channels to the prior channel fact."""
+    """Add the first-seen counts of new channels to the prior channel fact.
+
+    A channel that has any stored row is left alone. ``published_date`` is the day the channel was
+    opened, and null where an older fact's key names no day.
+    """
     inputs, mart = Inputs(spark, data_dir), Mart(spark, mart_dir)
     return _channel_fact(inputs, mart, load_channel_facts, load_date)
 
@@ -150,7 +180,11 @@ def replace_channel_stats(
     mart_dir: str | None = None,
     load_date: date = DEFAULT_LOAD_DATE,
 ) -> DataFrame:
-    """Replace every staged channel's rows in the prior channel fact by its latest counts."""
+    """Replace every staged channel's rows in the prior channel fact by its latest counts.
+
+    This is for marts that want current rather than first-seen counts. The old fact stays readable
+    until the new one is complete.
+    """
     inputs, mart = Inputs(spark, data_dir), Mart(spark, mart_dir)
     return _channel_fact(inputs, mart, refresh_channel_facts, load_date)
 

@@ -27,7 +27,11 @@ _COUNTED = {"query_text": "topic_count", "video_id": "video_count", "channel_id"
 def extraction_funnel(
     spark: SparkSession, data_dir: str, min_subscribers: int = MIN_SUBSCRIBERS
 ) -> DataFrame:
-    """Per run and topic, how many search results pass each successive step of the extraction."""
+    """Per run and topic, how many search results pass each successive step of the extraction.
+
+    From ``returned`` on, each count is part of the one before: on the first page, valid, channel
+    answered, channel big enough, video answered. The largest drop shows why a topic yields little.
+    """
     inputs = Inputs(spark, data_dir)
     searches, key = inputs.responses(SEARCH), ["batch_id", "query_text"]
     size = F.coalesce(F.array_size(body_items()), F.lit(0))
@@ -96,7 +100,11 @@ def selection_settings_sweep(
     page_sizes: Sequence[int] = (5, 10, 25, 50),
     thresholds: Sequence[int] = (0, 100, 1_000, 10_000, 100_000),
 ) -> DataFrame:
-    """How much a search without watermark keeps under each page size and subscriber threshold."""
+    """How much a search without watermark keeps under each page size and subscriber threshold.
+
+    It shows what changing either setting would gain or lose before any request is spent on it.
+    Every combination has a row, with zeros if it keeps nothing.
+    """
     inputs = Inputs(spark, data_dir)
     ranked = most_relevant(
         in_search_scope(inputs.search_candidates),

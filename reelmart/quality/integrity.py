@@ -19,7 +19,11 @@ from reelmart.sources.warehouse import Mart
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys that occur more than once in the mart, the run log or one staged run."""
+    """The keys that occur more than once in the mart, the run log or one staged run.
+
+    Parquet enforces no keys, and a repeated one multiplies every row joined to it. A finding names
+    its rule, the parts of the key that the rule has, and the number of ``copies``.
+    """
     inputs = Inputs(spark, data_dir)
 
     def repeats(rule_name: str, rows: DataFrame, **key: Column) -> DataFrame:
@@ -42,7 +46,11 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The references without a parent, in the stored mart and in staging before it is loaded."""
+    """The references without a parent, in the stored mart and in staging before it is loaded.
+
+    A missing date key is in ``missing_id`` and any other in ``missing_text``; ``child_rows`` says
+    how many rows depend on it.
+    """
     inputs = Inputs(spark, data_dir)
 
     def dangling(rule_name: str, children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
@@ -61,7 +69,10 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_column_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged values that break a null or length rule of the mart table they are bound for."""
+    """The staged values that break a null or length rule of the mart table they are bound for.
+
+    A load would quarantine these rows. Lengths are in code points, and empty text is not null.
+    """
     inputs = Inputs(spark, data_dir)
     video_rules = (
         *rules.VIDEO_RULES,

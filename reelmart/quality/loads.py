@@ -28,7 +28,11 @@ _PROFILED_NUMBERS = ("viewcount", "likecount", "commentcount", "video_duration")
 
 
 def preview_channel_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether a load would insert, update, leave equal or not touch each channel."""
+    """Whether a load would insert, update, leave equal or not touch each channel.
+
+    Nothing is written. For a channel that is both stored and staged, two flags tell which text
+    would change.
+    """
     inputs = Inputs(spark, data_dir)
     text = F.struct(*CHANNEL_TEXT)
     stored = inputs.prior_channels.select("channel_id", text.alias("stored"))
@@ -95,7 +99,11 @@ def pairs_ahead_of_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for each run's staged rows as new keys, keys known before, and repeats."""
+    """Account for each run's staged rows as new keys, keys known before, and repeats.
+
+    The three add up to ``staged_rows`` in every staging table, which shows how much of a run was
+    news. ``logged`` is false for a run that staged rows but never finished.
+    """
     inputs = Inputs(spark, data_dir)
     runs = stack(
         [
@@ -118,7 +126,11 @@ def batch_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_run_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per calendar day, whether the run happened and kept at least half the week's usual pairs."""
+    """Per calendar day, whether the run happened and kept at least half the week's usual pairs.
+
+    ``usual_pairs`` averages those of the seven days before that had a run. The ``verdict`` is
+    missed, low or ok; a low day often means that the service stopped answering midway.
+    """
     inputs = Inputs(spark, data_dir)
     run_date = utc_day("start_date").alias("run_date")
     runs = inputs.run_log.groupBy(run_date).agg(F.count("*").alias("run_count"))
@@ -146,7 +158,11 @@ def daily_run_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_staged_videos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per run and column of video staging: nulls, distinct values, and range of value or length."""
+    """Per run and column of video staging: nulls, distinct values, and range of value or length.
+
+    A jump from one run to the next points to a change in the service or the extraction. Counts are
+    exact.
+    """
 
     def cell(name: str, text: Column, number: Column) -> Column:
         return F.struct(

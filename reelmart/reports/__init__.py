@@ -16,6 +16,7 @@ from reelmart.reports.searches import (
     topic_search_yield,
     topic_spelling_variants,
 )
+from reelmart.reports.star import topic_year_summary
 from reelmart.reports.tags import suggest_topics_from_tags, tag_cooccurrence, tag_monthly_trends
 from reelmart.reports.topics import (
     duration_band_engagement,
@@ -44,4 +45,5 @@ __all__ = [
     "topic_performance",
     "topic_search_yield",
     "topic_spelling_variants",
+    "topic_year_summary",
 ]

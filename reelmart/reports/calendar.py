@@ -11,7 +11,11 @@ from reelmart.sources.inputs import Inputs
 
 
 def monthly_publication_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Videos, channels, views, likes and comments per publication month, as first seen."""
+    """Videos, channels, views, likes and comments per publication month, as first seen.
+
+    A video counts once, in the UTC month of its first staged row, and not at all if that has no
+    time. Unknown counts add nothing.
+    """
     videos = _dated_first_videos(Inputs(spark, data_dir), "channel_id", *VIDEO_COUNTS)
     return videos.groupBy("year_num", "month_num").agg(
         F.count("*").alias("video_count"),
@@ -41,7 +45,11 @@ def language_calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publishing_slot_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each of the week's 168 UTC hours, the videos published in it and their median views."""
+    """For each of the week's 168 UTC hours, the videos published in it and their median views.
+
+    It shows when channels publish and when that pays. Monday is weekday 1, views are as last seen,
+    and an empty hour has a null median.
+    """
     slot = ["weekday_num", "hour_num"]
     videos = (
         Inputs(spark, data_dir)

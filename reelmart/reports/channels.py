@@ -13,7 +13,11 @@ from reelmart.sources.inputs import Inputs
 
 
 def channel_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All channels ranked by their videos' views, with the cumulative share of all views."""
+    """All channels ranked by their videos' views, with the cumulative share of all views.
+
+    The share shows how few channels make up most of the audience. Equal totals share a rank and a
+    cumulative share.
+    """
     inputs = Inputs(spark, data_dir)
     channels = materialize(
         inputs.latest_videos("channel_id", "viewcount")
@@ -38,7 +42,11 @@ def channel_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def breakout_videos(
     spark: SparkSession, data_dir: str, factor: float = 10, min_videos: int = 5
 ) -> DataFrame:
-    """Videos with at least ``factor`` times the median views of a channel with enough videos."""
+    """Videos with at least ``factor`` times the median views of a channel with enough videos.
+
+    Measuring against the channel's own median finds the surprises of small channels as well as
+    large ones. A channel whose median is not positive has none.
+    """
     videos = Inputs(spark, data_dir).latest_videos("channel_id", "viewcount")
     usual = exact_median(videos, ["channel_id"], "viewcount").where(
         (F.col("value_count") >= min_videos) & (F.col("median") > 0)

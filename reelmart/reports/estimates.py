@@ -37,7 +37,11 @@ def approx_topic_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_view_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median, 90th and 99th percentile of latest views per audio language."""
+    """The median, 90th and 99th percentile of latest views per audio language.
+
+    They are benchmarks for single videos. Each is a count that occurs, within a ten-thousandth of
+    the exact rank.
+    """
     videos = Inputs(spark, data_dir).latest_videos(LANGUAGE, "viewcount").dropna(subset="viewcount")
     quantiles = F.percentile_approx("viewcount", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     return videos.groupBy(LANGUAGE).agg(

@@ -20,7 +20,11 @@ def tagged_videos(inputs: Inputs, *columns: str) -> DataFrame:
 
 
 def tag_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each publication month's videos carry a tag, against the month before."""
+    """How many of each publication month's videos carry a tag, against the month before.
+
+    ``month_share`` relates a tag to all tagged videos of the month, so that months of different
+    size can be compared.
+    """
     videos = (
         tagged_videos(Inputs(spark, data_dir), "published_at", "viewcount")
         .withColumn("month_start", F.trunc(utc_day("published_at"), "month"))
@@ -42,7 +46,10 @@ def tag_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tag_cooccurrence(spark: SparkSession, data_dir: str, min_videos: int = 5) -> DataFrame:
-    """Tags that enough videos carry together; ``lift`` is how much more often than by chance."""
+    """Tags that enough videos carry together; ``lift`` is how much more often than by chance.
+
+    A high lift marks synonyms and tags of one subject. Each pair appears once, the lower tag first.
+    """
     videos = materialize(tagged_videos(Inputs(spark, data_dir)).select("tags"))
     all_videos = videos.agg(F.count("*")).scalar()
     lift = F.col("both_count") / F.col("a_count") * all_videos / F.col("b_count")
@@ -51,7 +58,11 @@ def tag_cooccurrence(spark: SparkSession, data_dir: str, min_videos: int = 5) ->
 
 
 def suggest_topics_from_tags(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
-    """Per topic, the tags most typical of its videos that are not searched for yet."""
+    """Per topic, the tags most typical of its videos that are not searched for yet.
+
+    A tag's ``score`` is the topic's videos that carry it, at least two, times their share of all
+    videos that do. So it must be both common in the topic and rare elsewhere.
+    """
     inputs = Inputs(spark, data_dir)
     videos = tagged_videos(inputs)
     tag_text = F.explode("tags").alias("tag_text")

@@ -41,7 +41,10 @@ def topic_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_videos_per_topic(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """The most viewed videos ever found for each topic, with their titles and channels."""
+    """The most viewed videos ever found for each topic, with their titles and channels.
+
+    Views and titles are as last seen. Videos without a view count are left out, and ids break ties.
+    """
     inputs = Inputs(spark, data_dir)
     videos = inputs.latest_videos("video_title", "channel_id", "viewcount")
     hits = lookup(inputs.distinct_pairs(), videos.dropna(subset="viewcount"), ["video_id"])
@@ -58,7 +61,11 @@ def top_videos_per_topic(spark: SparkSession, data_dir: str, count: int = 10) ->
 
 
 def topic_channel_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The channel that wins most of each topic's results, and the sum of all squared shares."""
+    """The channel that wins most of each topic's results, and the sum of all squared shares.
+
+    A video counts once for every run that found it. A ``concentration`` near 1 means that the
+    search mostly follows a single channel.
+    """
     inputs = Inputs(spark, data_dir)
     pairs = inputs.staged_pairs.groupBy("query_text", "video_id").agg(
         F.count_distinct("batch_id").alias("runs")
@@ -79,7 +86,11 @@ def topic_channel_concentration(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def duration_band_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per topic, the likes and comments per view of its short, medium and long videos."""
+    """Per topic, the likes and comments per view of its short, medium and long videos.
+
+    Medium is from four to twenty minutes. Each rate divides the band's sums, so small videos cannot
+    distort it, and is null for an empty band.
+    """
     inputs = Inputs(spark, data_dir)
     videos = (
         inputs.latest_videos("video_duration", "viewcount", "likecount", "commentcount")

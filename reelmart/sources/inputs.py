@@ -30,7 +30,8 @@ class Inputs:
     """A folder of tables, each a file or directory named ``<table>.parquet`` or ``<table>.jsonl``.
 
     Where the folder holds staging or mart tables written by this library, those are read instead,
-    so every report also runs on the jobs' own output.
+    so every report also runs on the jobs' own output. The run log and the prior tables may be
+    missing, as they are before the first run, and are then empty.
     """
 
     def __init__(self, spark: SparkSession, folder: str, topics_file: str | None = None) -> None:
@@ -78,7 +79,7 @@ class Inputs:
 
     @cached_property
     def run_log(self) -> DataFrame:
-        return self._read("run_log", schemas.RUN_LOG, self._mart.run_log)
+        return self._read_if_any("run_log", schemas.RUN_LOG, self._mart.run_log)
 
     @cached_property
     def staged_videos(self) -> DataFrame:
@@ -98,16 +99,16 @@ class Inputs:
 
     @cached_property
     def prior_channels(self) -> DataFrame:
-        return self._read("prior_channels", schemas.DIM_CHANNEL, self._mart.channels)
+        return self._read_if_any("prior_channels", schemas.DIM_CHANNEL, self._mart.channels)
 
     @cached_property
     def prior_dates(self) -> DataFrame:
-        return self._read("prior_dates", schemas.DIM_DATE, self._mart.dates)
+        return self._read_if_any("prior_dates", schemas.DIM_DATE, self._mart.dates)
 
     @cached_property
     def prior_channel_facts(self) -> DataFrame:
         stored = self._mart.channel_facts
-        return self._read("prior_channel_stats", schemas.FACT_CHANNEL_STAT, stored)
+        return self._read_if_any("prior_channel_stats", schemas.FACT_CHANNEL_STAT, stored)
 
     def distinct_pairs(self) -> DataFrame:
         """Each topic and video that any run kept together, once."""
@@ -133,3 +134,9 @@ class Inputs:
         if stored and stored.exists():
             return stored.read()
         return self.spark.read.load(schema=schema, **self.location(name))
+
+    def _read_if_any(self, name: str, schema: str, stored: Table) -> DataFrame:
+        if not matching(self.spark, self.folder, "*"):
+            raise FileNotFoundError(f"there are no tables in {self.folder}")
+        given = matching(self.spark, self.folder, f"{name}.{{parquet,jsonl}}")
+        return self._read(name, schema, stored) if given else stored.read()

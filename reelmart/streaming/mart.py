@@ -6,9 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.plans.daily import topic_videos
 from reelmart.plans.details import Details
-from reelmart.plans.mart import create_tables, load_mart
+from reelmart.plans.mart import create_tables, load_mart, topic_videos
 from reelmart.plans.staging import quarantine_responses
 from reelmart.schemas import LANGUAGE
 from reelmart.session import materialize, meanwhile, side_by_side, spread
@@ -58,7 +57,11 @@ def incremental_stream_load(
     mart_dir: str | None = None,
     load_date: date = DEFAULT_LOAD_DATE,
 ) -> DataFrame:
-    """Stream the search responses into a mart that starts empty, and return its topics' videos."""
+    """Stream the search responses into a mart that starts empty, and return its topics' videos.
+
+    Given the same ``mart_dir`` again, it loads only the files that have landed since. ``viewcount``
+    is null where the video's channel was refused.
+    """
     mart = Mart(spark, mart_dir)
     stream_into_mart(Inputs(spark, data_dir), mart, load_date)
     return topic_videos(mart).select(

@@ -29,7 +29,11 @@ _MATCHES = """
 def stream_match_hits_to_details(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, max_seconds: int = 3600
 ) -> DataFrame:
-    """Match each first-page hit with its video's details fetched within ``max_seconds`` of it."""
+    """Match each first-page hit with its video's details fetched within ``max_seconds`` of it.
+
+    It tells how many views a video had when a search ranked it. Either side may arrive first, and
+    each match is stored once.
+    """
     inputs, folder = Inputs(spark, data_dir), output_dir or new_folder(spark, "stream")
     seen = Table(spark, folder, "matchable_items", _ITEMS)
     matches = Table(spark, folder, "hit_matches", _MATCHES)

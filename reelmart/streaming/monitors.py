@@ -44,7 +44,11 @@ _HEALTH = """
 def stream_new_video_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Announce, exactly once, each first-page video that its listed topic has never staged."""
+    """Announce, exactly once, each first-page video that its listed topic has never staged.
+
+    The stored alerts are also the record of what was announced. ``response_id`` names an answer
+    that had the hit.
+    """
     inputs, folder = Inputs(spark, data_dir), output_dir or new_folder(spark, "stream")
     alerts, pair = Table(spark, folder, "new_video_alerts", _ALERTS), ["query_text", "video_id"]
 
@@ -64,7 +68,11 @@ def stream_video_stats(
     output_dir: str | None = None,
     max_lateness: str | None = None,
 ) -> DataFrame:
-    """Keep each video's first-seen and current counts, in order of fetching, not of arrival."""
+    """Keep each video's first-seen and current counts, in order of fetching, not of arrival.
+
+    A late item can therefore still become a video's first. ``sightings`` counts a redelivered item
+    once.
+    """
     inputs, folder = Inputs(spark, data_dir), output_dir or new_folder(spark, "stream")
     items = valid_items(response_stream(inputs, VIDEO, folder), VIDEO)
     sightings = first_deliveries(

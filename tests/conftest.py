@@ -7,12 +7,6 @@ from reelmart.session import build_session
 from tests.awkward_data import awkward_tables
 from tests.tables import write_tables
 
-# Keep even tiny tables spread over many tasks, with nothing broadcast.
-CLUSTER_SETTINGS = {
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-}
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -47,9 +41,18 @@ def configure(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture(scope="session")
+def cluster_settings():
+    """Keep even tiny tables spread over many tasks, with nothing broadcast."""
+    return {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+
+
 @pytest.fixture
-def like_a_cluster(configure):
-    configure(CLUSTER_SETTINGS)
+def like_a_cluster(configure, cluster_settings):
+    configure(cluster_settings)
 
 
 @pytest.fixture(scope="session")

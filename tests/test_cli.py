@@ -52,6 +52,12 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert list(listed) == list(JOBS) and all(text.endswith(".") for text in listed.values())
 
 
+def test_a_job_is_described_with_its_parameters(capsys):
+    main(["describe", "top_videos_per_topic"])
+    text = capsys.readouterr().out
+    assert text.startswith("The most viewed videos") and text.endswith("count=10\n")
+
+
 def test_an_unknown_parameter_is_refused(spark, empty_dir):
     with pytest.raises(SystemExit, match="count"):
         main(["run", "top_videos_per_topic", "--input", empty_dir, "--set", "size=1"])

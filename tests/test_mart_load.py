@@ -7,14 +7,19 @@ import pytest
 
 from reelmart.plain_sql import statement
 from reelmart.plans import single_tables
-from reelmart.plans.daily import topic_videos
 from reelmart.plans.extraction import extract, extract_to_staging
 from reelmart.plans.maintenance import (
     compact_staged_videos,
     merge_repeated_days,
     purge_retired_topics,
 )
-from reelmart.plans.mart import load_mart, refresh_mart, retry_quarantined, video_overview
+from reelmart.plans.mart import (
+    load_mart,
+    refresh_mart,
+    retry_quarantined,
+    topic_videos,
+    video_overview,
+)
 from reelmart.plans.single_tables import load_dim_language, load_dim_query
 from reelmart.quality.integrity import mart_violations
 from reelmart.reports.calendar import monthly_publication_report
@@ -140,6 +145,14 @@ def test_reports_read_the_tables_that_the_jobs_wrote(spark, loaded):
     assert rows_of(report) == [(2024, 2, 3, 2, 3_000_000_110, 3, 0), (2024, 3, 1, 1, 10, 1, 0)]
 
 
+def test_a_first_load_needs_no_prior_tables_but_a_wrong_folder_is_refused(spark, loaded, tmp_path):
+    house = str(tmp_path / "house")
+    with pytest.raises(FileNotFoundError, match="house"):
+        refresh_mart(spark, house)
+    extract_to_staging(spark, loaded[0].folder, house)
+    assert rows_of(refresh_mart(spark, house, house)) == rows_of(video_overview(loaded[2]))
+
+
 def test_the_subscriber_threshold_is_a_setting(spark, loaded):
     staged = extract_to_staging(spark, loaded[0].folder, min_subscribers=5000)
     assert rows_of(staged.select("batch_id", "query_text", "video_id")) == [(1, "qa", "v2")]

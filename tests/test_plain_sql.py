@@ -6,7 +6,6 @@ import pytest
 
 from reelmart.catalog import JOBS
 from reelmart.plain_sql import has_statement
-from tests.conftest import CLUSTER_SETTINGS
 from tests.tables import assert_matches_statement, rows_of
 
 FIXED = [name for name in JOBS if has_statement(name)]
@@ -15,11 +14,11 @@ OPEN = [name for name in JOBS if name not in FIXED + WITH_TOTALS]
 
 
 @pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
-def comparisons(request, spark):
+def comparisons(request, spark, cluster_settings):
     """The selected jobs' comparisons, several at a time, as one alone leaves most cores idle."""
     folder, session = request.getfixturevalue(request.param), spark.newSession()
     if request.param == "awkward_dir":
-        for setting, value in CLUSTER_SETTINGS.items():
+        for setting, value in cluster_settings.items():
             session.conf.set(setting, value)
 
     def compare(name):
