@@ -1,4 +1,4 @@
-"""Joins and merges by key. None forces a broadcast: Spark picks one from the sizes it measures."""
+"""Joins and merges by key. Whether a table is broadcast, Spark decides from its measured size."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _TILE_ROWS = 2_000
+# A Bloom filter of at most 128 MB of bits, which errs on one row in a hundred at 100 million keys.
+_FILTER_BLOCKS = 2**21
+_WORDS_PER_BLOCK = 8
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -37,6 +40,20 @@ def absent_from(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFr
     return lookup(rows, table.select(*key), key, "left_anti")
 
 
+def possibly_in(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All rows whose key occurs in ``table``, and few others, without shuffling ``rows``.
+
+    This thins out a huge table ahead of an exact join with a much smaller one, which Spark does
+    not do for anti joins. The keys set bits in a Bloom filter of fixed size, which is broadcast.
+    """
+    block, draw = F.pmod(F.xxhash64(*key), _FILTER_BLOCKS), F.xxhash64(*key, F.lit(1))
+    places = [F.shiftright(draw, 6 * word).bitwiseAND(63) for word in range(_WORDS_PER_BLOCK)]
+    bits = [F.call_function("shiftleft", F.lit(1).cast("bigint"), at.cast("int")) for at in places]
+    blocks = table.groupBy(block.alias("_block")).agg(F.array(*map(F.bit_or, bits)).alias("_words"))
+    are_set = [F.col("_words")[word].bitwiseAND(bit) != 0 for word, bit in enumerate(bits)]
+    return rows.join(F.broadcast(blocks), [block == F.col("_block"), *are_set], "left_semi")
+
+
 def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """``stored`` with all rows of each changed key replaced, and new keys added."""
     kept = absent_from(stored, changes, key)

@@ -69,19 +69,19 @@ def offer_videos(mart: Mart, staged_videos: DataFrame) -> Offer:
 
 
 def offer_pairs(mart: Mart, staged_pairs: DataFrame) -> Offer:
-    return Offer(mart.bridge, staged_pairs, parents={"video_id": mart.videos.read()})
+    return Offer(mart.bridge, staged_pairs, parents=_parents(staged_pairs, video_id=mart.videos))
 
 
 def offer_video_facts(mart: Mart, staged_videos: DataFrame) -> Offer:
     measures = ("channel_id", "published_at", *VIDEO_COUNTS)
     rows = staged_videos.select(*STAGING_ORDER, "video_id", *measures)
-    parents = {"channel_id": mart.channels.read(), "video_id": mart.videos.read()}
+    parents = _parents(rows, channel_id=mart.channels, video_id=mart.videos)
     return Offer(mart.video_facts, rows, rules.VIDEO_FACT_RULES, parents)
 
 
 def offer_channel_facts(mart: Mart, staged_channels: DataFrame) -> Offer:
     rows = staged_channels.select(*STAGING_ORDER, "channel_id", "published_at", *CHANNEL_COUNTS)
-    parents = {"channel_id": mart.channels.read()}
+    parents = _parents(rows, channel_id=mart.channels)
     return Offer(mart.channel_facts, rows, rules.CHANNEL_FACT_RULES, parents)
 
 
@@ -97,3 +97,7 @@ def awaiting_parents(mart: Mart, target: Table, schema: str) -> DataFrame:
     only_parents = F.forall("reasons", lambda reason: reason.endswith(NO_PARENT))
     waiting = mart.rejects.read().where((F.col("target_table") == target.name) & only_parents)
     return waiting.select(F.inline(F.array(F.from_json("record", schema, _RECORD_FORMAT))))
+
+
+def _parents(rows: DataFrame, **dimensions: Table) -> Parents:
+    return {column: table.keys_for(rows, [column]) for column, table in dimensions.items()}

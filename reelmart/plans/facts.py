@@ -38,7 +38,7 @@ def load_channel_facts(mart: Mart, staged_channels: DataFrame, load_date: date)
     """Record the counts of each channel that has none yet, from its first admitted row."""
     first = offer_channel_facts(mart, staged_channels).one_per("channel_id", first_per_key)
     # Older loads may have stored one channel any number of times.
-    known = mart.channel_facts.read().select("channel_id").distinct()
+    known = mart.channel_facts.keys_for(staged_channels, ["channel_id"]).distinct()
     new = with_date_key(first.join(known, "channel_id", "left_anti"), mart.dates.read())
     mart.channel_facts.append(stamped(new, load_date))
 

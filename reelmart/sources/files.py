@@ -19,6 +19,12 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.isFile(path)
 
 
+def size_of(spark: SparkSession, location: str) -> int:
+    """The bytes in all files under an existing path."""
+    file_system, path = _resolved(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
 def _resolved(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

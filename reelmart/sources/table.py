@@ -5,18 +5,21 @@ import re
 import time
 from collections.abc import Sequence
 from functools import cached_property
+from posixpath import dirname
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from reelmart.operators.joins import possibly_in
 from reelmart.operators.picking import last_per_key
-from reelmart.sources.files import matching
+from reelmart.sources.files import matching, size_of
 
 _log = logging.getLogger(__name__)
 
 _FOLDERS = "version=*/load_no=*"
 _NUMBERS = re.compile(r"/version=(\d+)/load_no=(\d+)(?:/_SUCCESS)?$")
 _LOADS_PER_VERSION = 16
+_LARGE_TABLE_BYTES = 4 * 2**30
 
 
 class Table:
@@ -80,9 +83,19 @@ class Table:
 
         ``among`` narrows the stored rows to the partitions in which the keys could be.
         """
-        stored = self.read() if among is None else self.read().where(among)
+        stored = self.keys_for(rows, key) if among is None else self.read().where(among)
         return rows.join(stored.select(*key), list(key), "left_anti")
 
+    def keys_for(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The stored keys to join ``rows`` with: at least all that they have in common.
+
+        A large table leaves most others out while it is scanned, so that the shuffle of a load
+        grows with the load and not with the table.
+        """
+        keys, loads = self.read().select(*key), self._loads()
+        is_large = loads and size_of(self.spark, dirname(loads[0])) > _LARGE_TABLE_BYTES
+        return possibly_in(keys, rows, key) if is_large else keys
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which may be computed from this table, its whole content."""
         self._write(rows, self._next_version(), 1)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.expressions import total
-from reelmart.operators.joins import stack
+from reelmart.operators.joins import possibly_in, stack
 from reelmart.plans.selection import first_page, of_listed_topics
 from reelmart.schemas import VIDEO_COUNTS
 from reelmart.session import materialize, new_folder, side_by_side
@@ -54,8 +54,9 @@ def stream_new_video_alerts(
 
     def announce(arrival: DataFrame) -> None:
         hits = first_page(valid_items(arrival, SEARCH))
-        pairs = hits.groupBy(*pair).agg(F.min("response_id").alias("response_id"))
-        new = alerts.missing(pairs.join(inputs.distinct_pairs(), pair, "left_anti"), pair)
+        pairs = materialize(hits.groupBy(*pair).agg(F.min("response_id").alias("response_id")))
+        staged = possibly_in(inputs.staged_pairs, pairs, pair).select(*pair).distinct()
+        new = alerts.missing(pairs.join(staged, pair, "left_anti"), pair)
         alerts.append(of_listed_topics(new, inputs.topics))
 
     for_each_arrival(response_stream(inputs, SEARCH, folder), announce, folder, alerts.name)

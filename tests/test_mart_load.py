@@ -231,6 +231,15 @@ def test_a_load_that_failed_at_any_table_is_finished_by_running_it_again(
     assert contents(mart) == contents(unbroken)
 
 
+def test_large_tables_whose_keys_are_filtered_load_alike(spark, awkward_dir, unbroken, monkeypatch):
+    monkeypatch.setattr("reelmart.sources.table._LARGE_TABLE_BYTES", 0)
+    mart = Mart(spark)
+    for _ in range(2):
+        refresh_mart(spark, awkward_dir, mart.folder)
+        assert contents(mart) == contents(unbroken)
+    assert mart.videos.keys_for(mart.videos.read().limit(1), ["video_id"]).count() == 1
+
+
 def test_every_staged_row_that_a_dimension_refuses_is_in_quarantine(awkward_dir, unbroken):
     rejects = unbroken.rejects.read().where("target_table = 'dim_video'").select("record")
     refused = sorted((json.loads(record)["row_id"],) for (record,) in rows_of(rejects))

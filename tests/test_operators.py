@@ -13,7 +13,7 @@ from reelmart.operators.components import connected_components
 from reelmart.operators.constraints import MaxLength, NotNull, conforming, offending
 from reelmart.operators.cooccurrence import frequent_pairs
 from reelmart.operators.cover import irredundant_cover
-from reelmart.operators.joins import tiled_join
+from reelmart.operators.joins import possibly_in, tiled_join
 from reelmart.operators.keys import unseen_members, with_new_keys
 from reelmart.operators.median import exact_median
 from reelmart.operators.ordering import with_position, with_previous, with_running_totals
@@ -96,6 +96,13 @@ def test_a_tiled_join_equals_a_plain_one(spark):
     assert rows_of(tiled) == rows_of(left.join(right, "key"))
 
 
+def test_a_filter_keeps_every_wanted_row_and_few_others(spark, monkeypatch):
+    monkeypatch.setattr("reelmart.operators.joins._FILTER_BLOCKS", 32)
+    rows = spark.range(50_000).selectExpr("id", "nullif(string(id), '0') AS key")
+    kept = {n for n, _ in rows_of(possibly_in(rows, rows.where("id < 1500"), ["key"]))}
+    assert kept >= set(range(1500)) and len(kept) < 1500 + 0.02 * 50_000
+
+
 @pytest.mark.parametrize("lanes", [1, 3, 4096])
 def test_new_keys_are_unique_higher_and_independent_of_layout(spark, lanes):
     stored = spark.createDataFrame([(7, "0"), (2, "1")], "key long, member string")
