@@ -10,8 +10,8 @@ from reelmart.session import materialize
 from reelmart.sources.inputs import Inputs
 
 _DECLARED = r"\A([A-Za-z]{2})(-|\z)"
-# Scripts written without spaces, in which each character serves as a word.
-_UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}])"
+# Thai, Lao, Khmer, kana and Han are written without spaces, so each character serves as a word.
+_UNSPACED = r"([\u0E00-\u0EFF\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF])"
 # Additive smoothing: every class is credited this much use of each word of a nominal vocabulary.
 _SMOOTHING = 0.05
 _NOMINAL_VOCABULARY = 20_000

@@ -43,19 +43,11 @@ def create_tables(
 ) -> None:
     """Create the missing ones of ``tables``, by default the whole star schema.
 
-    With ``prior``, the channel side and the run log start as an older mart left them.
+    Those for which ``prior`` has the rows of an older mart start with these, keys included.
     """
-    seeds = {}
-    if prior:
-        seeds = {
-            mart.channels: lambda: prior.prior_channels,
-            mart.dates: lambda: prior.prior_dates,
-            mart.channel_facts: lambda: prior.prior_channel_facts,
-            mart.run_log: lambda: prior.run_log,
-        }
 
     def create(table: Table) -> None:
-        table.create(seeds[table]() if table in seeds else None)
+        table.create(prior.prior(table) if prior and prior.has_prior(table) else None)
 
     missing = [table for table in tables or mart.star if not table.exists()]
     side_by_side(mart.spark, *(partial(create, table) for table in missing))

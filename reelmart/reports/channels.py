@@ -24,10 +24,10 @@ def channel_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("channel_id")
         .agg(F.count("*").alias("video_count"), total("viewcount").alias("total_views"))
     )
-    ties = channels.groupBy("total_views").agg(
-        F.count("*").alias("channels"), F.sum("total_views").alias("views")
-    )
-    all_views = channels.agg(F.sum("total_views")).scalar()
+    # The views of all channels together may not fit into 64 bits, and only their shares are shown.
+    views = F.sum(F.col("total_views").cast("double")).alias("views")
+    ties = channels.groupBy("total_views").agg(F.count("*").alias("channels"), views)
+    all_views = channels.agg(views).scalar()
     places = with_running_totals(ties, [], [F.desc("total_views")], ["channels", "views"]).select(
         "total_views",
         (F.col("channels_before") + 1).alias("view_rank"),

@@ -5,6 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelmart import schemas
 from reelmart.operators.joins import lookup
@@ -18,6 +19,18 @@ from reelmart.sources.warehouse import Mart, Staged, Staging, in_batches
 
 # A damaged body is data, but a damaged line means a broken file, which must not pass as nulls.
 _JSON_LINES = {"format": "json", "mode": "FAILFAST", "timeZone": "UTC"}
+# The input from which each table of a new mart takes over the rows of an older one.
+_PRIOR_INPUTS = {
+    "dim_channel": "prior_channels",
+    "dim_date": "prior_dates",
+    "dim_language": "prior_languages",
+    "dim_query": "prior_queries",
+    "dim_video": "prior_videos",
+    "dim_video_query": "prior_video_queries",
+    "fact_video_stat": "prior_video_stats",
+    "fact_channel_stat": "prior_channel_stats",
+    "run_log": "run_log",
+}
 
 
 def read_topic_settings(spark: SparkSession, path: str) -> DataFrame:
@@ -79,7 +92,7 @@ class Inputs:
 
     @cached_property
     def run_log(self) -> DataFrame:
-        return self._read_if_any("run_log", schemas.RUN_LOG, self._mart.run_log)
+        return self.prior(self._mart.run_log)
 
     @cached_property
     def staged_videos(self) -> DataFrame:
@@ -99,16 +112,29 @@ class Inputs:
 
     @cached_property
     def prior_channels(self) -> DataFrame:
-        return self._read_if_any("prior_channels", schemas.DIM_CHANNEL, self._mart.channels)
+        return self.prior(self._mart.channels)
 
     @cached_property
     def prior_dates(self) -> DataFrame:
-        return self._read_if_any("prior_dates", schemas.DIM_DATE, self._mart.dates)
+        return self.prior(self._mart.dates)
 
     @cached_property
     def prior_channel_facts(self) -> DataFrame:
-        stored = self._mart.channel_facts
-        return self._read_if_any("prior_channel_stats", schemas.FACT_CHANNEL_STAT, stored)
+        return self.prior(self._mart.channel_facts)
+
+    def has_prior(self, table: Table) -> bool:
+        """Whether the folder holds earlier rows of a mart table. An empty folder is an error."""
+        if not matching(self.spark, self.folder, "*"):
+            raise FileNotFoundError(f"there are no tables in {self.folder}")
+        given = matching(self.spark, self.folder, f"{_PRIOR_INPUTS[table.name]}.{{parquet,jsonl}}")
+        return bool(given) or self._mart.table(table.name).exists()
+
+    def prior(self, table: Table) -> DataFrame:
+        """The earlier rows of a mart table that the folder holds, if any."""
+        stored = self._mart.table(table.name)
+        if not self.has_prior(table):
+            return stored.read()
+        return self._read(_PRIOR_INPUTS[table.name], stored.schema, stored)
 
     def distinct_pairs(self) -> DataFrame:
         """Each topic and video that any run kept together, once."""
@@ -130,13 +156,7 @@ class Inputs:
         """The rows of runs that finished, each with its run's ``start_date``."""
         return lookup(rows, self.run_log, ["batch_id"])
 
-    def _read(self, name: str, schema: str, stored: Table | None = None) -> DataFrame:
+    def _read(self, name: str, schema: str | StructType, stored: Table | None = None) -> DataFrame:
         if stored and stored.exists():
             return stored.read()
         return self.spark.read.load(schema=schema, **self.location(name))
-
-    def _read_if_any(self, name: str, schema: str, stored: Table) -> DataFrame:
-        if not matching(self.spark, self.folder, "*"):
-            raise FileNotFoundError(f"there are no tables in {self.folder}")
-        given = matching(self.spark, self.folder, f"{name}.{{parquet,jsonl}}")
-        return self._read(name, schema, stored) if given else stored.read()

@@ -53,6 +53,9 @@ class Layer:
     def tables(self) -> list[Table]:
         return [member for member in vars(self).values() if isinstance(member, Table)]
 
+    def table(self, name: str) -> Table:
+        return {table.name: table for table in self.tables}[name]
+
     def create_views(self) -> None:
         """Let the session's SQL read each table, as it is now, under its own name."""
         for table in self.tables:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmart import schemas
 from reelmart.functions.times import SECONDS_PER_HOUR
-from reelmart.operators.joins import present_in, stack
+from reelmart.operators.joins import stack
 from reelmart.operators.ordering import with_previous
 from reelmart.plans.admission import Offer, quarantine
 from reelmart.plans.staging import quarantine_responses
@@ -77,7 +77,7 @@ def stream_subscriber_crossings(
     """Follow which channels rise to or fall below the subscriber threshold.
 
     A late reading can fall between any two earlier ones, so all readings are stored. Crossings are
-    counted per hour, and an arrival recounts only the hours it touches, not a channel's history.
+    counted per hour, and an arrival recounts only the hours it spans, not a channel's history.
     """
     inputs, folder = Inputs(spark, data_dir), output_dir or new_folder(spark, "stream")
     history = Table(spark, folder, "subscriber_readings", _READINGS)
@@ -88,9 +88,7 @@ def stream_subscriber_crossings(
     def load(arrival: DataFrame) -> None:
         items = valid_items(spread(arrival), CHANNEL)
         readings = materialize(items.select("channel_id", hour, eligible, *ITEM_ORDER).distinct())
-        known = remember(history, readings, ITEM_KEY, "hour")
-        touched = readings.select(*_CHANNEL_HOUR).distinct()
-        crossings.upsert(_crossings_per_hour(present_in(known, touched, _CHANNEL_HOUR)))
+        crossings.upsert(_crossings_per_hour(remember(history, readings, ITEM_KEY, "hour")))
 
     for_each_arrival(response_stream(inputs, CHANNEL, folder), load, folder, crossings.name)
     return _crossings_per_channel(crossings.read())

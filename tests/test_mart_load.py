@@ -14,6 +14,7 @@ from reelmart.plans.maintenance import (
     purge_retired_topics,
 )
 from reelmart.plans.mart import (
+    create_tables,
     load_mart,
     refresh_mart,
     retry_quarantined,
@@ -153,6 +154,19 @@ def test_a_first_load_needs_no_prior_tables_but_a_wrong_folder_is_refused(spark,
     assert rows_of(refresh_mart(spark, house, house)) == rows_of(video_overview(loaded[2]))
 
 
+def test_a_mart_exported_after_one_run_is_continued_with_its_keys(spark, loaded, tmp_path):
+    _, staging, both_runs = loaded
+    old, new = Mart(spark), Mart(spark)
+    load_mart(old, staging.read([1]), FIRST_DAY)
+    exports = "channels dates languages queries videos video_queries video_stats channel_stats"
+    for table, name in zip(old.star, exports.split()):
+        table.read().write.parquet(f"{tmp_path}/prior_{name}.parquet")
+    create_tables(new, Inputs(spark, str(tmp_path)))
+    load_mart(new, staging.read([2]), SECOND_DAY)
+    for continued, unmoved in zip(new.star, both_runs.star):
+        assert rows_of(continued.read()) == rows_of(unmoved.read())
+
+
 def test_the_subscriber_threshold_is_a_setting(spark, loaded):
     staged = extract_to_staging(spark, loaded[0].folder, min_subscribers=5000)
     assert rows_of(staged.select("batch_id", "query_text", "video_id")) == [(1, "qa", "v2")]
