@@ -9,8 +9,9 @@ from reelmart.operators.joins import lookup, present_in
 from reelmart.operators.ordering import with_previous
 from reelmart.operators.picking import last_per_key, top_per_key
 from reelmart.plans.selection import latest_start
-from reelmart.schemas import STAGING_ORDER
+from reelmart.schemas import STAGING_ORDER, VIDEO_COUNTS
 from reelmart.sources.inputs import Inputs
+from reelmart.sources.warehouse import Mart, batch_ids, in_batches
 
 _EDITABLE = ("video_title", "video_description", "default_audio_language", "tags")
 
@@ -33,6 +34,22 @@ def video_edit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def load_fact_video_run(
+    spark: SparkSession, data_dir: str, mart_dir: str | None = None
+) -> DataFrame:
+    """Store each video's counts as every logged run last saw them.
+
+    This keeps the series of counts that compacting staging gives up. Only the runs that the fact
+    lacks are read, so a row staged late for a run that is already stored is not added.
+    """
+    inputs, fact = Inputs(spark, data_dir), Mart(spark, mart_dir).video_snapshots
+    new_runs = in_batches(sorted({*batch_ids(inputs.run_log)} - {*batch_ids(fact.read())}))
+    key, measures = ["video_id", "batch_id"], ["channel_id", *VIDEO_COUNTS]
+    sightings = last_per_key(inputs.staged_videos.where(new_runs), key, ["row_id"], measures)
+    fact.append(inputs.in_logged_runs(sightings).withColumnRenamed("start_date", "seen_at"))
+    return fact.read()
+
+
 def video_view_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The views a video gained, in all and per day, between successive logged runs that saw it.
 

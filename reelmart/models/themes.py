@@ -24,7 +24,8 @@ _SEED = 1
 def discover_video_themes(spark: SparkSession, data_dir: str, themes: int = 12) -> DataFrame:
     """Each video's ``share`` of every theme, with the theme's most telling words.
 
-    A video's shares add up to 1, and are all equal if it uses no word of the vocabulary.
+    A theme whose words no topic has is a gap in the topic list. A video's shares add up to 1, and
+    are all equal if it uses none of the subject words from which the themes are learned.
     """
     text = ("video_title", "video_description", "tags")
     videos = Inputs(spark, data_dir).latest_videos(*text)

@@ -15,6 +15,7 @@ from reelmart.quality.integrity import (
 from reelmart.quality.loads import (
     batch_load_audit,
     daily_run_health,
+    lost_staging_rows,
     pairs_ahead_of_details,
     preview_channel_upsert,
     preview_load_rejects,
@@ -30,6 +31,7 @@ __all__ = [
     "check_unique_keys",
     "daily_run_health",
     "extraction_funnel",
+    "lost_staging_rows",
     "pairs_ahead_of_details",
     "preview_channel_upsert",
     "preview_load_rejects",

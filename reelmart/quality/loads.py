@@ -125,6 +125,28 @@ def batch_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def lost_staging_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The videos and channels that one staging table has for a run and another lacks.
+
+    A run stages the videos of its pairs and the channels of its videos, so each side implies the
+    other. A row of another run satisfies ``check_foreign_keys`` and hides such a loss from it.
+    """
+    inputs = Inputs(spark, data_dir)
+    tables = dict(zip(("staged_videos", "staged_channels", "staged_queries"), inputs.staged))
+
+    def one_sided(entity: str, one: str, other: str) -> DataFrame:
+        key = ["batch_id", F.lit(entity).alias("entity"), F.col(f"{entity}_id").alias("entity_id")]
+        mentions = stack(
+            tables[name].select(*key, F.lit(name == one).alias("in_one")) for name in (one, other)
+        )
+        lacking = F.when(F.bool_and("in_one"), other).when(~F.bool_or("in_one"), one)
+        ids = mentions.groupBy("batch_id", "entity", "entity_id").agg(lacking.alias("missing_from"))
+        return ids.dropna(subset="missing_from")
+
+    videos = one_sided("video", "staged_queries", "staged_videos")
+    return videos.union(one_sided("channel", "staged_videos", "staged_channels"))
+
+
 def daily_run_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per calendar day, whether the run happened and kept at least half the week's usual pairs.
 

@@ -64,6 +64,9 @@ DIM_CHANNEL_VERSION = """
     channel_id string, version_no int, channel_title string, channel_description string,
     from_batch_id bigint, to_batch_id bigint"""
 FACT_CHANNEL_DAY = "channel_id string, snapshot_date date, subscriber_count bigint, days_stale int"
+FACT_VIDEO_RUN = """
+    video_id string, batch_id bigint, seen_at timestamp, channel_id string, viewcount bigint,
+    likecount bigint, commentcount bigint"""
 
 # Quarantine. record is the offending body, item or row as text.
 REJECTED_RESPONSES = """

@@ -104,6 +104,7 @@ class Mart(Layer):
         self.channel_facts = table("fact_channel_stat", schemas.FACT_CHANNEL_STAT)
         self.channel_versions = table("dim_channel_version", schemas.DIM_CHANNEL_VERSION)
         self.daily_subscribers = table("fact_channel_day", schemas.FACT_CHANNEL_DAY)
+        self.video_snapshots = table("fact_video_run", schemas.FACT_VIDEO_RUN, ["batch_id"])
         self.run_log = table("run_log", schemas.RUN_LOG)
         self.rejects = table("rejected_rows", schemas.REJECTED_ROWS)
 

@@ -5,6 +5,7 @@ from datetime import date
 
 import pytest
 
+from reelmart.history.videos import load_fact_video_run
 from reelmart.plain_sql import statement
 from reelmart.plans import single_tables
 from reelmart.plans.extraction import extract, extract_to_staging
@@ -219,6 +220,7 @@ def test_rows_whose_parent_comes_with_a_later_run_are_loaded_from_quarantine(spa
         single_tables.load_fact_video_stat,
         single_tables.load_fact_channel_stat,
         single_tables.replace_channel_stats,
+        load_fact_video_run,
     ],
 )
 def test_loading_a_single_table_again_changes_nothing(spark, awkward_dir, tmp_path, job):

@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelmart.operators.joins import lookup
+from reelmart.operators.ordering import with_position
+from reelmart.plans.dimensions import load_channels
 from reelmart.plans.requests import select_top_candidates
 from reelmart.reports.calendar import monthly_publication_report
 from reelmart.sources.inputs import Inputs
 from reelmart.sources.responses import VIDEO, raw_items, valid_items
-from reelmart.sources.warehouse import Staging
+from reelmart.sources.warehouse import Mart, Staging
 
 
 def final_plan(rows):
@@ -61,3 +63,17 @@ def test_loading_one_run_reads_only_its_partition(spark, sample_dir):
     staging.pairs.append(Inputs(spark, sample_dir).staged_pairs)
     plan = final_plan(staging.read([3]).pairs)
     assert re.search(r"PartitionFilters: \[[^\]]*batch_id\S* = 3", plan)
+
+
+def test_checking_for_channels_reads_only_the_keys_of_the_dimension(spark, sample_dir):
+    inputs, mart = Inputs(spark, sample_dir), Mart(spark)
+    mart.channels.create(inputs.prior_channels)
+    load_channels(mart, inputs.staged_channels)
+    plan = final_plan(mart.channels.keys_for(inputs.staged_videos, ["channel_id"]))
+    assert "ReadSchema: struct<channel_id:string>" in plan
+
+
+def test_a_hot_group_is_numbered_by_many_tasks(spark, like_a_cluster):
+    numbered = with_position(spark.range(60_000).selectExpr("id", "0 AS key"), ["key"], ["id"])
+    per_task = numbered.groupBy(F.spark_partition_id()).agg(F.count("position"), F.max("position"))
+    assert max(rows for _, rows, _ in per_task.collect()) < 30_000
