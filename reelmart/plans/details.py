@@ -80,7 +80,9 @@ class Details:
 
     @property
     def rejects(self) -> DataFrame:
-        return rejected(self.parsed_videos, VIDEO).union(rejected(self.parsed_channels, CHANNEL))
+        # A filter on the key reaches the scan of a stored table, where one on the faults would not.
+        videos = rejected(self.parsed_videos.dropna(subset="reject"), VIDEO)
+        return videos.union(rejected(self.parsed_channels.dropna(subset="reject"), CHANNEL))
 
     def kept_pairs(
         self, search_items: DataFrame, topics: DataFrame, min_subscribers: int

@@ -1,7 +1,7 @@
 """The daily run as a stream: each arrival of search responses is one load of the mart."""
 
 from datetime import date
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,31 +14,31 @@ from reelmart.session import materialize, meanwhile, side_by_side, spread
 from reelmart.settings import DEFAULT_LOAD_DATE, MIN_SUBSCRIBERS
 from reelmart.sources.arrivals import for_each_arrival, response_stream
 from reelmart.sources.inputs import Inputs
-from reelmart.sources.responses import SEARCH, accepted, checked_items, rejected
+from reelmart.sources.responses import DETAIL_KINDS, SEARCH, accepted, checked_items, rejected
 from reelmart.sources.warehouse import Mart, Staged, Staging
 
 
 def stream_into_mart(
     inputs: Inputs, mart: Mart, load_date: date, min_subscribers: int = MIN_SUBSCRIBERS
 ) -> None:
-    """Load each unread arrival of search responses, against all details landed when this starts.
+    """Load each unread arrival of search responses, against all details that have landed by then.
 
     The mart is the only state. Its loaders add nothing twice, so a replayed arrival is harmless.
     Details should land before the searches that name them: a video stays as it was first loaded.
     """
     spark, staging = inputs.spark, Staging(inputs.spark, mart.folder)
-    details, searches, _ = side_by_side(
-        spark,
-        partial(Details.across_runs, inputs, staging),
-        partial(response_stream, inputs, SEARCH, mart.folder),
-        partial(create_tables, mart),
+    searches, _ = side_by_side(
+        spark, partial(response_stream, inputs, SEARCH, mart.folder), partial(create_tables, mart)
     )
+    current_details = partial(Details.across_runs, inputs, staging)
+    if all(inputs.is_single_file(kind.table) for kind in DETAIL_KINDS):
+        current_details = cache(current_details)
 
     def as_staged(items: DataFrame) -> DataFrame:
         return materialize(items.withColumn("row_id", F.col("response_id")))
 
     def load(arrival: DataFrame) -> None:
-        hits = checked_items(spread(arrival), SEARCH)
+        hits, details = checked_items(spread(arrival), SEARCH), current_details()
         rejects = rejected(hits, SEARCH).union(details.rejects)
         with meanwhile(spark, partial(quarantine_responses, staging, rejects)):
             pairs = details.kept_pairs(accepted(hits), inputs.topics, min_subscribers)

@@ -7,16 +7,21 @@ import pytest
 
 from reelmart.catalog import JOBS
 from reelmart.plain_sql import statement
+from reelmart.plans.mart import load_mart
 from reelmart.sources.arrivals import ARRIVALS
 from reelmart.sources.responses import KINDS, SEARCH
 from reelmart.streaming.mart import incremental_stream_load
 from tests.awkward_data import awkward_tables
 from tests.tables import (
     assert_matches_statement,
+    channel_item,
     failing_write,
+    hit,
     land,
+    response,
     rows_of,
     run_sql,
+    video_item,
     write_tables,
 )
 
@@ -73,6 +78,26 @@ def test_an_arrival_that_was_stored_but_not_acknowledged_counts_once(
     assert len(list(tmp_path.glob("progress/*/commits/[0-9]*"))) == ARRIVALS
 
 
+def test_an_arrival_sees_the_details_that_landed_while_the_stream_ran(spark, tmp_path, monkeypatch):
+    def land_details(number):
+        video, channel = f"v{number}", f"c{number}"
+        land(tmp_path, "video_responses", [response(number, [video_item(video, channel)])])
+        land(tmp_path, "channel_responses", [response(number, [channel_item(channel)])])
+
+    def load_while_more_lands(*arguments):
+        land_details(1)
+        load_mart(*arguments)
+
+    for number in range(2):
+        search = response(number, [hit(f"v{number}", f"c{number}")], topic="tea")
+        land(tmp_path, "search_responses", [search])
+    os.utime(tmp_path / "search_responses.parquet" / "0.parquet", (1e9, 1e9))
+    land_details(0)
+    monkeypatch.setattr("reelmart.streaming.mart.load_mart", load_while_more_lands)
+    videos = incremental_stream_load(spark, write_tables(tmp_path, topics=[{"query_text": "tea"}]))
+    assert rows_of(videos.select("video_id", "viewcount")) == [("v0", 10), ("v1", 10)]
+
+
 def test_a_lateness_limit_that_the_deliveries_keep_changes_nothing(spark, awkward_dir):
     name = "stream_video_stats"
     assert_right_result(JOBS[name](spark, awkward_dir, max_lateness="4 days"), awkward_dir, name)
