@@ -11,7 +11,7 @@ from reelmart.operators.constraints import NO_PARENT, Parents, Rule, conforming,
 from reelmart.operators.joins import stack
 from reelmart.schemas import CHANNEL_COUNTS, CHANNEL_TEXT, LANGUAGE, STAGING_ORDER, VIDEO_COUNTS
 from reelmart.sources.table import Table
-from reelmart.sources.warehouse import Mart
+from reelmart.sources.warehouse import Mart, Staged
 
 _RECORD_FORMAT = {
     "ignoreNullFields": "false",
@@ -85,6 +85,24 @@ def offer_channel_facts(mart: Mart, staged_channels: DataFrame) -> Offer:
     return Offer(mart.channel_facts, rows, rules.CHANNEL_FACT_RULES, parents)
 
 
+def dimension_offers(mart: Mart, staged: Staged) -> list[Offer]:
+    """What staging offers the dimensions that can refuse a row."""
+    return [
+        offer_channels(mart, staged.channels),
+        offer_languages(mart, staged.videos),
+        offer_videos(mart, staged.videos),
+    ]
+
+
+def fact_offers(mart: Mart, staged: Staged) -> list[Offer]:
+    """What staging offers the bridge and the facts, given the dimensions as they are now."""
+    return [
+        offer_pairs(mart, staged.pairs),
+        offer_video_facts(mart, staged.videos),
+        offer_channel_facts(mart, staged.channels),
+    ]
+
+
 def quarantine(mart: Mart, *offers: Offer) -> None:
     """Store the refused rows that are not stored yet; equal ones as one with their ``copies``."""
     refused = stack(offer.refused() for offer in offers)

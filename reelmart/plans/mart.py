@@ -13,16 +13,7 @@ from pyspark.sql import functions as F
 
 from reelmart import schemas
 from reelmart.operators.joins import lookup
-from reelmart.plans.admission import (
-    awaiting_parents,
-    offer_channel_facts,
-    offer_channels,
-    offer_languages,
-    offer_pairs,
-    offer_video_facts,
-    offer_videos,
-    quarantine,
-)
+from reelmart.plans.admission import awaiting_parents, dimension_offers, fact_offers, quarantine
 from reelmart.plans.dimensions import load_channels, load_dates, load_topics, load_videos
 from reelmart.plans.facts import (
     load_bridge,
@@ -54,26 +45,14 @@ def create_tables(
 
 
 def load_dimensions(mart: Mart, staged: Staged) -> None:
-    """Load the five dimensions."""
+    """Load the five dimensions and quarantine the rows that they refuse."""
     side_by_side(
         mart.spark,
         partial(load_channels, mart, staged.channels),
         partial(load_videos, mart, staged.videos),
         partial(load_topics, mart, staged.pairs),
         partial(load_dates, mart, channels=staged.channels, videos=staged.videos),
-    )
-
-
-def quarantine_staged(mart: Mart, staged: Staged) -> None:
-    """Keep the staged rows that any table refuses, given the dimensions as they are now."""
-    quarantine(
-        mart,
-        offer_channels(mart, staged.channels),
-        offer_languages(mart, staged.videos),
-        offer_videos(mart, staged.videos),
-        offer_pairs(mart, staged.pairs),
-        offer_video_facts(mart, staged.videos),
-        offer_channel_facts(mart, staged.channels),
+        lambda: quarantine(mart, *dimension_offers(mart, staged)),
     )
 
 
@@ -88,7 +67,7 @@ def load_mart(
         partial(load_bridge, mart, staged.pairs),
         partial(load_video_facts, mart, staged.videos, load_date),
         partial(load_channel_counts, mart, staged.channels, load_date),
-        partial(quarantine_staged, mart, staged),
+        lambda: quarantine(mart, *fact_offers(mart, staged)),
     )
 
 

@@ -9,8 +9,8 @@ from reelmart.functions.expressions import differs, total
 from reelmart.functions.times import utc_day
 from reelmart.operators.constraints import conforming
 from reelmart.operators.joins import lookup, stack
+from reelmart.plans.admission import dimension_offers, fact_offers, quarantine
 from reelmart.plans.dimensions import channel_changes, load_channels, load_videos
-from reelmart.plans.mart import quarantine_staged
 from reelmart.rules import LANGUAGE_RULES, VIDEO_RULES
 from reelmart.schemas import CHANNEL_TEXT
 from reelmart.session import side_by_side
@@ -68,7 +68,7 @@ def preview_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
         partial(load_channels, mart, inputs.staged_channels),
         partial(load_videos, mart, inputs.staged_videos),
     )
-    quarantine_staged(mart, inputs.staged)
+    quarantine(mart, *dimension_offers(mart, inputs.staged), *fact_offers(mart, inputs.staged))
     reasons = mart.rejects.read().withColumn("reason", F.explode("reasons"))
     return reasons.groupBy("batch_id", "target_table", "reason").agg(
         F.sum("copies").alias("refused_rows")

@@ -43,6 +43,7 @@ class Table:
         self.path = f"{folder.rstrip('/')}/{name}"
         self._ddl = schema
         self._partition_by = list(partition_by)
+        self._last_read: tuple[list[str], DataFrame] | None = None
 
     @cached_property
     def schema(self) -> StructType:
@@ -57,11 +58,11 @@ class Table:
 
     def read_numbered(self) -> DataFrame:
         """The rows of the current version, each with the ``load_no`` of the write that added it."""
-        folders, numbered = self._loads(), f"{self._ddl}, load_no int"
-        if not folders:
-            return self.spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{numbered}>>)) LIMIT 0")
-        rows = self.spark.read.schema(numbered).option("basePath", self.path).parquet(*folders)
-        return rows.selectExpr(*self.schema.names, "load_no")
+        # Finished loads never change, so their files are listed only once for all readers.
+        folders, last_read = self._loads(), self._last_read
+        if last_read is None or last_read[0] != folders:
+            last_read = self._last_read = folders, self._scan(folders)
+        return last_read[1]
 
     def create(self, rows: DataFrame | None = None) -> None:
         """Start a missing table with ``rows``, or with a load 0 that holds only the schema."""
@@ -111,6 +112,13 @@ class Table:
         earlier = {version for version, _ in self._numbers(_FOLDERS) if version < current}
         return [f"{self.path}/version={version}" for version in sorted(earlier)]
 
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        numbered = f"{self._ddl}, load_no int"
+        if not folders:
+            return self.spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{numbered}>>)) LIMIT 0")
+        rows = self.spark.read.schema(numbered).option("basePath", self.path).parquet(*folders)
+        return rows.selectExpr(*self.schema.names, "load_no")
+
     def _write(self, rows: DataFrame, version: int, load_no: int) -> None:
         folder, started = self._folder(version, load_no), time.monotonic()
         typed = rows.selectExpr(*self.schema.names).to(self.schema)
