@@ -25,6 +25,13 @@ def size_of(spark: SparkSession, location: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
+def rename(spark: SparkSession, location: str, target: str) -> None:
+    """Give a file another, unused name on the same file system."""
+    (file_system, path), (_, new_path) = _resolved(spark, location), _resolved(spark, target)
+    if file_system.exists(new_path) or not file_system.rename(path, new_path):
+        raise OSError(f"cannot rename {location} to {target}")
+
+
 def _resolved(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
