@@ -6,7 +6,7 @@ Its underfull bins then trade pieces so that tokens flow from emptier to fuller
 raises the sum of squared fills, so the search ends, and each bin that it empties is saved.
 """
 
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right, insort
 from collections import defaultdict
 from collections.abc import Sequence
 from itertools import accumulate
@@ -117,10 +117,11 @@ def improve_by_swaps(
         done += [full.members for full in underfull if not full.gap]
         underfull = sorted((b for b in underfull if 0 < b.gap < capacity), key=lambda b: b.gap)
         wanted_before = [0, *accumulate((taker.wants for taker in underfull), or_)]
-        for rank in reversed(range(len(underfull))):
-            giver = underfull[rank]
-            for taker in underfull[:rank] if giver.offers & wanted_before[rank] else ():
-                while giver.offers & taker.wants and taker.gap <= giver.gap:
+        gaps = [b.gap for b in underfull]
+        for giver in reversed(underfull):
+            fuller = bisect_right(gaps, giver.gap)
+            for taker in underfull[:fuller] if giver.offers & wanted_before[fuller] else ():
+                while giver.offers & taker.wants and taker.gap <= giver.gap and taker is not giver:
                     taker.take_from(giver)
                     has_traded = True
     return done + [rest.members for rest in underfull]
