@@ -52,13 +52,15 @@ def repetition_rates(
     return sizes.select("source", "size", share.alias("share"), rate.alias("rate"))
 
 
-def replicate(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
+def replicate(
+    docs: DataFrame, rates: DataFrame, seed: int = 0, numbered: bool = True
+) -> DataFrame:
     """The documents, each repeated a Poisson number of times, in one global random order.
 
-    ``rates`` gives each ``source`` its mean ``rate`` once; sources that it lacks get no copies. The
-    result adds ``copy``, from 0, and the ``shuffle_key`` by which it is sorted, replacing columns
-    of these names. It depends on ``seed``, ``doc_id`` and ``text``, which may be null, but not on
-    the partitioning. Repeats of a row each get the same copies.
+    ``rates`` gives each ``source`` its mean ``rate`` once; sources that it lacks get no copies. If
+    ``numbered``, the result adds ``copy``, from 0, and the ``shuffle_key`` by which it is sorted,
+    replacing columns of these names. It depends on ``seed``, ``doc_id`` and ``text``, which may be
+    null, but not on the partitioning. Repeats of a row each get the same copies.
     """
     # Structs compare nulls as equal. Spark broadcasts the written table if it is small.
     source = F.struct("source").alias("source")
@@ -84,9 +86,11 @@ def replicate(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
 
     last = F.least(F.col("first") + _COPIES_PER_RUN, "count") - 1
     copies = runs.select("row", "draw", F.explode(F.sequence("first", last)).alias("copy"))
-    numbered = F.col("row").withField("copy", F.col("copy"))
-    keyed = numbered.withField("shuffle_key", F.xxhash64("draw", "copy"))
-    return copies.select(keyed.alias("row")).select("row.*").orderBy("shuffle_key")
+    keyed = copies.select("row", "copy", F.xxhash64("draw", "copy").alias("shuffle_key"))
+    row = F.col("row")
+    for name in ("copy", "shuffle_key") if numbered else ():
+        row = row.withField(name, F.col(name))
+    return keyed.orderBy("shuffle_key").select(row.alias("row")).select("row.*")
 
 
 def _listed_weight(weights: Mapping[str | None, float]) -> Column:
