@@ -35,7 +35,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw one shuffled epoch. The copies of a document keep its id."""
-    return mixing.replicate(docs, mixing.repetition_rates(docs)).select(*docs.columns)
+    return mixing.replicate(docs, mixing.repetition_rates(docs), numbered=False)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
