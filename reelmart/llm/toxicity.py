@@ -28,9 +28,11 @@ from reelmart.session import materialize
 THRESHOLD = 0.5
 
 _SLOT_BITS = 22
-_STEM_LETTERS = 4
+_STEM_LETTERS = 5
 _BATCH_ROWS = 128
-_LEAST_STEPS = 200
+_LEAST_STEPS = 150
+# Vectors start about this long, and those that end no longer have learned nothing.
+_FACTOR_NOISE = 0.04
 
 
 class Training(NamedTuple):
@@ -40,14 +42,14 @@ class Training(NamedTuple):
     from fewer if these hold over ``sample_terms`` terms. The penalties count per pass.
     """
 
-    sample_rows: int = 30_000
+    sample_rows: int = 20_000
     sample_terms: int = 2**24
     rank: int = 4
-    passes: int = 4
+    passes: int = 2
     weight_step: float = 1.0
     weight_penalty: float = 1.0
     factor_step: float = 0.1
-    factor_penalty: float = 1.0
+    factor_penalty: float = 5.0
     seed: int = 0
 
 
@@ -114,8 +116,8 @@ def hashed_terms(texts: pa.Array) -> pa.ListArray:
     stems = pc.utf8_slice_codeunits(terms.values, 0, _STEM_LETTERS)
     hashes = np.column_stack([hashed(terms.values, seed=0), hashed(stems, seed=1)])
     slots = (hashes.ravel() >> 64 - _SLOT_BITS).astype(np.int32)
-    sizes = 2 * np.bincount(terms.owners, minlength=len(parts))
-    used = flattened(pa.LargeListArray.from_arrays(offsets_of(sizes), slots).take(spellings.indices))
+    offsets = offsets_of(2 * np.bincount(terms.owners, minlength=len(parts)))
+    used = flattened(pa.LargeListArray.from_arrays(offsets, slots).take(spellings.indices))
 
     keys = np.sort(words.owners[used.owners] << _SLOT_BITS | used.values.to_numpy())
     keys = keys[np.diff(keys, prepend=-1) > 0]
@@ -138,12 +140,10 @@ def train_machine(
 ) -> FactorizationMachine:
     """Fit the logistic loss by proximal AdaGrad on small batches of texts, each a list of slots.
 
-    A lasso on the weights and a group lasso on the vectors set all but the telling terms to zero,
-    so that the thousands of harmless terms of a long text do not add up to a verdict. Terms that
-    lean to one class move faster and are penalised less.
+    A lasso on the weights and a ridge on the vectors silence all but the telling terms, so that the
+    thousands of harmless terms of a long text do not add up to a verdict. No weight is negative,
+    so padding an insult with harmless words does not excuse it.
     """
-    toxic, total = int(is_toxic.sum()), len(texts)
-    bias = np.log((toxic + 0.5) / (total - toxic + 1.5))
     uses = np.zeros((2, 2**_SLOT_BITS), np.int32)
     for terms, label in zip(texts, is_toxic):
         uses[int(label), terms] += 1
@@ -151,43 +151,69 @@ def train_machine(
     slots = np.flatnonzero(uses[0] + uses[1] > 1)
     row_of = np.full(2**_SLOT_BITS, -1, np.int32)
     row_of[slots] = np.arange(len(slots))
-    prior = logistic(bias)
-    leaning = np.abs(np.log((uses[1, slots] + 2 * prior) / (uses[0, slots] + 2 - 2 * prior)) - bias)
 
     random = np.random.default_rng(training.seed)
-    weights, factors = np.zeros(len(slots)), random.normal(0, 0.05, (training.rank, len(slots)))
-    bias_squares, (weight_squares, factor_squares) = 1.0, np.ones((2, len(slots)))
-    batches = -(-total // _BATCH_ROWS)
+    learner = _Learner(uses[:, slots], (is_toxic.sum() + 0.5) / (len(texts) + 2), training, random)
+    batches = -(-len(texts) // _BATCH_ROWS)
     for _ in range(max(training.passes, _LEAST_STEPS // batches) if len(slots) else 0):
-        for batch in np.array_split(random.permutation(total), batches):
+        for batch in np.array_split(random.permutation(len(texts)), batches):
             sizes = np.array([len(texts[at]) for at in batch])
             rows = row_of[np.concatenate([texts[at] for at in batch])]
-            rows, owners = rows[rows >= 0], np.repeat(np.arange(len(batch)), sizes)[rows >= 0]
-            damping, vectors = _damping(sizes), factors.take(rows, axis=1)
-            odds, sums = _log_odds(weights[rows], vectors, owners, damping)
-            errors = logistic(bias + odds) - is_toxic[batch]
-            bias_squares += errors.sum() ** 2
-            bias -= training.weight_step * errors.sum() / np.sqrt(bias_squares)
-
-            numbered = pc.dictionary_encode(pa.array(rows))
-            seen, places = numbered.dictionary.to_numpy(), numbered.indices.to_numpy().astype(int)
-            exposure = np.bincount(places) / uses[:, slots[seen]].sum(axis=0)
-            slopes = np.bincount(places, errors[owners])
-            weight_squares[seen] += slopes**2
-            steps = training.weight_step / np.sqrt(weight_squares[seen])
-            moved = weights[seen] - steps * slopes * leaning[seen] ** 2 / 4
-            weights[seen] = _shrunk(moved, np.abs(moved), steps * exposure * training.weight_penalty)
-
-            pulls = (errors * damping)[owners] * (sums.take(owners, axis=1) - vectors)
-            slopes = _sums(places, pulls, len(seen))
-            factor_squares[seen] += (slopes**2).sum(axis=0)
-            steps = training.factor_step / np.sqrt(factor_squares[seen])
-            moved = factors[:, seen] - steps * slopes
-            penalty = steps * exposure * training.factor_penalty
-            factors[:, seen] = moved / (1 + penalty)
-
-    matters = (weights != 0) | factors.any(axis=0)
-    return FactorizationMachine(float(bias), slots[matters], weights[matters], factors[:, matters])
+            owners = np.repeat(np.arange(len(batch)), sizes)
+            learner.step(rows[rows >= 0], owners[rows >= 0], _damping(sizes), is_toxic[batch])
+
+    factors = learner.factors * (np.linalg.norm(learner.factors, axis=0) > 2 * _FACTOR_NOISE)
+    matter = (learner.weights != 0) | factors.any(axis=0)
+    return FactorizationMachine(
+        float(learner.bias), slots[matter], learner.weights[matter], factors[:, matter]
+    )
+
+
+class _Learner:
+    """The parameters of a fit, each with the sum of its squared slopes so far."""
+
+    def __init__(
+        self, uses: np.ndarray, prior: float, training: Training, random: np.random.Generator
+    ) -> None:
+        clean, toxic = uses
+        self.bias = np.log(prior / (1 - prior))
+        self.weights = np.zeros(len(clean))
+        spread = _FACTOR_NOISE / np.sqrt(max(training.rank, 1))
+        self.factors = random.normal(0, spread, (training.rank, len(clean)))
+        self._training, self._uses = training, clean + toxic
+        # An adaptive lasso: the more a term leans to one class, the more its slope counts.
+        self._trust = (np.log((toxic + 2 * prior) / (clean + 2 - 2 * prior)) - self.bias) ** 2 / 4
+        self._bias_squares = 1.0
+        self._weight_squares, self._factor_squares = np.ones((2, len(clean)))
+
+    def step(
+        self, rows: np.ndarray, owners: np.ndarray, damping: np.ndarray, is_toxic: np.ndarray
+    ) -> None:
+        """Learn from a batch of texts, given each term's row and the number of its text."""
+        numbered = pc.dictionary_encode(pa.array(rows, pa.int64()))
+        seen, places = numbered.dictionary.to_numpy(), numbered.indices.to_numpy().astype(np.int64)
+        weights, factors = self.weights[seen], self.factors.take(seen, axis=1)
+        odds, sums = _log_odds(weights[places], factors.take(places, axis=1), owners, damping)
+        errors = logistic(self.bias + odds) - is_toxic
+        part_of_pass = np.bincount(places) / self._uses[seen]
+
+        self._bias_squares += errors.sum() ** 2
+        self.bias -= self._training.weight_step * errors.sum() / np.sqrt(self._bias_squares)
+
+        slopes = np.bincount(places, errors[owners])
+        self._weight_squares[seen] += slopes**2
+        steps = self._training.weight_step / np.sqrt(self._weight_squares[seen])
+        moved = weights - steps * slopes * self._trust[seen]
+        shrinkage = steps * part_of_pass * self._training.weight_penalty
+        self.weights[seen] = np.maximum(moved - shrinkage, 0)
+
+        pulls = (errors * damping)[owners]
+        slopes = _sums(places, pulls * sums.take(owners, axis=1), len(seen))
+        slopes = slopes - factors * np.bincount(places, pulls)
+        self._factor_squares[seen] += (slopes**2).sum(axis=0)
+        steps = self._training.factor_step / np.sqrt(self._factor_squares[seen])
+        shrinkage = steps * part_of_pass * self._training.factor_penalty
+        self.factors[:, seen] = (factors - steps * slopes) / (1 + shrinkage)
 
 
 def _damping(sizes: np.ndarray) -> np.ndarray:
@@ -207,7 +233,3 @@ def _log_odds(
 
 def _sums(groups: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
     return np.reshape([np.bincount(groups, row, count) for row in values], (len(values), count))
-
-
-def _shrunk(values: np.ndarray, norms: np.ndarray, amounts: np.ndarray) -> np.ndarray:
-    return values * np.maximum(norms - amounts, 0) / np.maximum(norms, 1e-300)
