@@ -127,8 +127,9 @@ def _matches(docs: DataFrame) -> DataFrame:
         )
         for kind in _SCANNED
     ]
-    lists = docs.select(identity().alias("doc"), F.posexplode(F.array(*per_kind)).alias("rank", "l"))
-    pieces = lists.select("doc", "rank", F.posexplode("l").alias("number", "piece"))
+    kinds = F.posexplode(F.array(*per_kind)).alias("rank", "pieces")
+    lists = docs.select(identity().alias("doc"), kinds)
+    pieces = lists.select("doc", "rank", F.posexplode("pieces").alias("number", "piece"))
     found, step = F.col("piece.found"), F.concat("piece.gap", "piece.found")
     passes = [(F.col("rank") == n) & found.rlike(kind.check) for n, kind in enumerate(_SCANNED)]
     measured = pieces.where(found.isNotNull()).select(
@@ -188,7 +189,8 @@ def _credentials(parts: DataFrame, reach: int) -> DataFrame:
     part = F.struct("rank", "start", "end", (F.col("role") == "secret").alias("is_secret"))
     reached = F.sequence(F.floor(F.col("end") / width), F.floor((F.col("end") + reach) / width))
     first = parts.select("doc", "scope", F.explode(reached).alias("bin"), part.alias("a"))
-    later = parts.select("doc", "scope", F.floor(F.col("start") / width).alias("bin"), part.alias("b"))
+    starting_bin = F.floor(F.col("start") / width).alias("bin")
+    later = parts.select("doc", "scope", starting_bin, part.alias("b"))
     a, b = F.col("a"), F.col("b")
     distance = b["start"] - a["end"]
     links = first.join(later, ["doc", "scope", "bin"]).where(

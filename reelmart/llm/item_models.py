@@ -47,8 +47,8 @@ def count_items(
             numbered = pc.dictionary_encode(items.values)
             trains = rows["is_training"].to_numpy(zero_copy_only=False)[items.owners]
             cells = 2 * numbered.indices.to_numpy() + trains
-            held, count = np.bincount(cells, minlength=2 * len(numbered.dictionary)).reshape(-1, 2).T
-            columns = {"item": numbered.dictionary, "uses": held + count, "count": count}
+            uses = np.bincount(cells, minlength=2 * len(numbered.dictionary)).reshape(-1, 2)
+            columns = {"item": numbered.dictionary, "uses": uses.sum(axis=1), "count": uses[:, 1]}
             tallies.append(pa.table(columns))
             if sum(table.nbytes for table in tallies) > _TALLY_BYTES:
                 yield from merged(tallies).to_batches()
@@ -56,7 +56,7 @@ def count_items(
         if tallies:
             yield from merged(tallies).to_batches()
 
-    texts = docs.select(whole_text().alias("text"), is_training.eqNullSafe(True).alias("is_training"))
+    texts = docs.select(whole_text(), is_training.eqNullSafe(True)).toDF("text", "is_training")
     partial = texts.mapInArrow(tally, f"item {item_type}, uses bigint, count bigint")
     sums = (F.sum(name).alias(name) for name in ("uses", "count"))
     return materialize(partial.groupBy("item").agg(*sums))

@@ -16,6 +16,7 @@ from reelmart.llm.tokenizing import token_pieces
 from reelmart.session import new_folder, spread
 
 _BASE_KINDS = ("assign", "access", "hex")
+_TOXICITY_TEST_FOLD = (0, 5)
 # Pages carry no time of capture. A fixed one keeps their archives reproducible.
 _CAPTURED_AT = datetime(2024, 1, 1, tzinfo=UTC)
 
@@ -64,14 +65,9 @@ def archive_pages(spark: SparkSession, folder: str, archive_dir: str | None = No
 
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each piece of each document lies in sequences of 1024 tokens."""
-    return packing_plan(_documents(spark, folder))
-
-
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """The packed pieces of ``docs``, each with a checksum in place of its ids."""
-    pieces = token_pieces(docs).withColumn("ids_crc32", F.crc32("ids"))
-    return packing.pack(pieces.drop("ids"))
+    """Where each piece of each document lies in sequences of 1024 tokens, and its checksum."""
+    pieces = token_pieces(_documents(spark, folder))
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,16 +83,21 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity. A fifth of the labels is held out, so that it can be checked."""
-    docs, held_out = _documents(spark, folder), in_fold(0, 5)
-    machine = toxicity.fit_toxicity(docs, read_table(spark, folder, "labels").where(~held_out))
+    docs = _documents(spark, folder)
+    machine = toxicity.fit_toxicity(docs, toxicity_labels(spark, folder))
     return toxicity.with_toxicity(docs, machine).select(
         "doc_id",
-        held_out.alias("held_out"),
+        in_fold(*_TOXICITY_TEST_FOLD).alias("held_out"),
         F.col("toxicity").alias("score"),
         (F.col("toxicity") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
     )
 
 
+def toxicity_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels that toxicity is learned from: all but the held-out fifth."""
+    return read_table(spark, folder, "labels").where(~in_fold(*_TOXICITY_TEST_FOLD))
+
+
 def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's statistics, and whether the rules and the learned trees keep it."""
     docs = _documents(spark, folder)

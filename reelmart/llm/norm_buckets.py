@@ -32,10 +32,10 @@ def top_products(
     count: int,
     choices: Counter | None = None,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query rows, vector rows and scores of each query's ``count`` best products, ties to earlier rows.
+    """The query rows, vector rows and scores of each query's ``count`` best products.
 
-    Scores below a query's floor are of no interest. ``choices`` counts how often a query was kept
-    from a bucket, or met it with length or coordinate pruning.
+    Ties go to the earlier row, and scores below a query's floor are of no interest. ``choices``
+    counts how often a query was kept from a bucket, or met it with length or coordinate pruning.
     """
     choices = Counter() if choices is None else choices
     best_scores = np.full((len(queries), count), NO_SCORE)
@@ -73,7 +73,7 @@ class _Bucket:
     def search(
         self, queries: np.ndarray, needed: np.ndarray, count: int
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Query rows, bucket rows and scores that include each query's best at or above its need."""
+        """Query rows, bucket rows and scores of each query's best that reach what it needs."""
         lengths = np.maximum(np.linalg.norm(queries, axis=1), 1)
         long_enough = np.searchsorted(-self._lengths, -(needed / lengths), side="right")
         cosines = needed / (lengths * max(self._lengths[0], 1))

@@ -16,13 +16,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from reelmart.llm.tokenizing import SEQUENCE_TOKENS
 from reelmart.session import materialize
 
 SHARD_PIECES = 2**15
-_SEQUENCES_PER_SHARD = 2**32
+# A sequence's id is its shard's number, then so many bits for its own.
+_SHARD_SHIFT = 32
 
 
 def pack(
@@ -32,33 +32,33 @@ def pack(
 
     Every row is placed, repeated ones each on their own; a length that is null or not between 1
     and ``capacity`` raises ValueError. Other columns pass through, except that the two new ones
-    replace any of their names. A task packs about ``shard_pieces`` rows at a time.
+    replace any of their names. A task packs the lengths of about ``shard_pieces`` rows at a time.
     """
     # Numbers tell equal rows apart, and writing them down fixes them against retried tasks.
     rows = pieces.drop("sequence_id", "offset").select(
         F.monotonically_increasing_id().alias("number"), "length", F.struct("*").alias("row")
     )
-    stored = materialize(rows)
-    total, fitting = stored.agg(F.count("*"), F.count_if(F.col("length").between(1, capacity))).first()
+    stored, fits = materialize(rows), F.col("length").between(1, capacity)
+    total, fitting = stored.agg(F.count("*"), F.count_if(fits)).first()
     if fitting < total:
         raise ValueError(f"{total - fitting} pieces have no length between 1 and {capacity}")
 
-    def place(key: tuple[pa.Scalar], shard: pa.Table) -> pa.Table:
-        order = np.argsort(shard["number"].to_numpy())
-        lengths = shard["length"].to_numpy()[order].tolist()
+    def place(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by("number")
+        lengths, first_id = shard["length"].to_pylist(), shard["shard"][0].as_py() << _SHARD_SHIFT
         bins = improve_by_swaps(best_fit_decreasing(lengths, capacity), lengths, capacity)
         sequence_ids, offsets = np.empty((2, len(lengths)), np.int64)
-        for sequence_id, members in enumerate(bins, key[0].as_py() * _SEQUENCES_PER_SHARD):
+        for sequence_id, members in enumerate(bins, first_id):
             offset = 0
             for member in members:
-                sequence_ids[order[member]], offsets[order[member]] = sequence_id, offset
+                sequence_ids[member], offsets[member] = sequence_id, offset
                 offset += lengths[member]
-        return pa.table({"row": shard["row"], "sequence_id": sequence_ids, "offset": offsets})
+        return pa.table({"number": shard["number"], "sequence_id": sequence_ids, "offset": offsets})
 
-    shards = max(1, -(-total // shard_pieces))
-    dealt = stored.withColumn("shard", F.pmod(F.xxhash64("number"), shards)).groupBy("shard")
-    schema = StructType([stored.schema["row"]]).add("sequence_id", "long").add("offset", "long")
-    return dealt.applyInArrow(place, schema).select("row.*", "sequence_id", "offset")
+    shard = F.pmod(F.xxhash64("number"), max(1, -(-total // shard_pieces))).alias("shard")
+    shards = stored.select("number", "length", shard).groupBy("shard")
+    places = shards.applyInArrow(place, "number bigint, sequence_id bigint, offset bigint")
+    return stored.join(places, "number").select("row.*", "sequence_id", "offset")
 
 
 def join_sequences(packed: DataFrame) -> DataFrame:

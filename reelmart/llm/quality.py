@@ -38,7 +38,7 @@ _STATISTICS = (
 
 
 class Feature(NamedTuple):
-    """A statistic, divided by another unless ``per`` is None, and the way quality must follow it."""
+    """A statistic or a ratio of two, and the direction in which quality must follow it."""
 
     statistic: str
     per: str | None = None
@@ -80,11 +80,12 @@ def fit_quality(
     """
     sample = labelled_sample(docs, labels, "quality", sample_rows)
     counted = per_text(lambda texts: _as_struct(statistics_of(texts)), _struct_type())
-    rows = sample.select("draw", "label", counted.alias("counts")).select("draw", "label", "counts.*")
+    rows = sample.withColumn("counts", counted).select("draw", "label", "counts.*")
     table = rows.toArrow().sort_by("draw")
     matrix = _matrix({name: table[name].to_numpy() for name in _STATISTICS}, features)
     directions = [feature.direction for feature in features]
-    return QualityModel(features, fit_forest(matrix, table["label"].to_numpy(), directions, boosting))
+    forest = fit_forest(matrix, table["label"].to_numpy(), directions, boosting)
+    return QualityModel(features, forest)
 
 
 def with_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:

@@ -20,8 +20,10 @@ from reelmart.operators.picking import top_per_key
 from reelmart.session import materialize, side_by_side
 
 SCALE = 64
-BLOCK_ROWS = 2**13
 
+# A block has at most so many components, 32 MB of them, and is not worth a task below so many rows.
+_BLOCK_COMPONENTS = 2**22
+_LEAST_BLOCK_ROWS = 1024
 # Lengths stay below 2 ** 31, so that products fit 64 bits. That allows about 2,150 bands.
 _LONGEST = 2.0**31
 _BAND_RATIO = 1.01
@@ -40,18 +42,20 @@ def quantized(embeddings: DataFrame, scale: float = SCALE) -> DataFrame:
 
 
 def top_inner_products(
-    queries: DataFrame, candidates: DataFrame, count: int, block_rows: int = BLOCK_ROWS
+    queries: DataFrame, candidates: DataFrame, count: int, block_rows: int | None = None
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: each query's ``count`` best candidates, or all there are.
 
     Both tables come from ``quantized``. A query never finds the candidate of its own id, and ties
     go to the smaller ``vec_id``. Vectors of fewer dimensions are padded with zeros. An id that
     stands several times counts once, with its least vector. Other columns are ignored. A task holds
-    about ``block_rows`` queries and as many candidates.
+    about ``block_rows`` queries and as many candidates: by default as many as keep all cores busy
+    and fit its memory, because each doubling halves the shuffle.
     """
     asking, offered = side_by_side(
         queries.sparkSession, lambda: _measured(queries), lambda: _measured(candidates)
     )
+    block_rows = block_rows or _fitting_block_rows(offered)
     sharded, shard_lengths = _sharded_by_length(offered, block_rows)
     everywhere = asking.withColumns({"floor": F.lit(int(NO_SCORE)), "shard": F.lit(0)})
     from_longest = materialize(_search(everywhere, sharded, count, block_rows))
@@ -76,6 +80,12 @@ def _measured(vectors: DataFrame) -> DataFrame:
     return materialize(once.withColumn("length", _length("vector")))
 
 
+def _fitting_block_rows(vectors: DataFrame) -> int:
+    rows, dimensions = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
+    per_core = math.ceil(rows / vectors.sparkSession.sparkContext.defaultParallelism)
+    return min(max(per_core, _LEAST_BLOCK_ROWS), math.ceil(_BLOCK_COMPONENTS / (dimensions or 1)))
+
+
 def _sharded_by_length(vectors: DataFrame, block_rows: int) -> tuple[DataFrame, Column]:
     """The vectors with their ``shard``, and per band of lengths its ``top`` and ``last_shard``.
 

@@ -70,7 +70,8 @@ def fingerprints_of(texts: pa.Array, shingle_words: int = SHINGLE_WORDS) -> pa.A
     widths = np.minimum(lengths, shingle_words)
     counts = np.where(lengths > 0, lengths - widths + 1, 0)
     starts, sizes = ranges(offsets_of(lengths)[:-1], counts), np.repeat(widths, counts)
-    runs = pa.LargeListArray.from_arrays(offsets_of(sizes), words.values.take(ranges(starts, sizes)))
+    repeated = words.values.take(ranges(starts, sizes))
+    runs = pa.LargeListArray.from_arrays(offsets_of(sizes), repeated)
     hashes = hashed(pc.binary_join(runs, pa.scalar(" ", texts.type)), _HASH_SEED).astype("<u8")
 
     # Counting the values of each byte takes eight passes instead of sixty-four.
@@ -128,7 +129,7 @@ def linked_fingerprints(
 
 
 def _members(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
-    """Each row's ``doc``, ``fingerprint`` and ``component``, named after one of its fingerprints."""
+    """Each row's ``doc``, ``fingerprint`` and ``component``, which a fingerprint names."""
     fingerprint = per_text(partial(fingerprints_of, shingle_words=shingle_words), "bigint")
     signed = materialize(docs.select(identity().alias("doc"), fingerprint.alias("fingerprint")))
     linked = linked_fingerprints(signed.select("fingerprint").distinct(), radius)
@@ -137,7 +138,7 @@ def _members(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
 
 
 def _local_components(cells: np.ndarray, fingerprints: np.ndarray, radius: int) -> pa.RecordBatch:
-    """``node, link``: each fingerprint that is close to one of its cell, with the least it reaches."""
+    """Each ``node`` that is close to one of its cell, with the least it reaches as ``link``."""
     is_paired = cells[1:] == cells[:-1]
     has_company = np.append(is_paired, False) | np.insert(is_paired, 0, False)
     cells, bits = cells[has_company], fingerprints[has_company].view(np.uint64)

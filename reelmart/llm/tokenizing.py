@@ -111,7 +111,7 @@ def _is_long_established(character: str) -> bool:
 
 
 def _merge_ranks(definition: dict) -> dict[bytes, int]:
-    """The id of each token's bytes; empty unless this is plain byte-level BPE, ids in merge order."""
+    """The id of each token's bytes, if this is plain byte-level BPE with ids in merge order."""
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     if not (
         splitter.get("type") == "ByteLevel"
@@ -140,8 +140,8 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -
     numbers = ranges(np.zeros_like(counts), counts)
     ends = sizes[owners] - (counts[owners] - 1 - numbers) * capacity
     lengths = np.minimum(ends, capacity)
-    buffers = (4 * offsets_of(lengths), ids.astype("<u4", copy=False))
-    packed = pa.Array.from_buffers(pa.large_binary(), len(ends), [None, *map(pa.py_buffer, buffers)])
+    buffers = map(pa.py_buffer, (4 * offsets_of(lengths), ids.astype("<u4", copy=False)))
+    packed = pa.Array.from_buffers(pa.large_binary(), len(ends), [None, *buffers])
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(owners),

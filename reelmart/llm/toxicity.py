@@ -54,7 +54,7 @@ class Training(NamedTuple):
 
 
 class FactorizationMachine(NamedTuple):
-    """The ``bias``, the sorted ``slots`` that matter, and each one's ``weights`` and ``factors``."""
+    """The ``bias``, the sorted ``slots`` that matter, and their ``weights`` and ``factors``."""
 
     bias: float
     slots: np.ndarray

@@ -23,7 +23,7 @@ from reelmart.operators.joins import lookup
 from reelmart.session import materialize
 from reelmart.sources.files import matching, rename
 
-ARCHIVE_BYTES = 2**24
+ARCHIVE_BYTES = 2**26
 MOST_RECORD_BYTES = 2**28
 
 _SUFFIX = ".warc.zst"
