@@ -12,14 +12,15 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.llm import credentials, jobs, mixing, simhash, toxicity
+from reelmart.llm import credentials, jobs, mixing, packing, simhash, toxicity
 from reelmart.llm.documents import read_table
+from reelmart.llm.tokenizing import token_pieces
 from reelmart.session import build_session, materialize, spread
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a machine learned from the folder's ``labels`` finds toxic."""
-    machine = toxicity.fit_toxicity(docs, read_table(spark, sf_dir, "labels"))
+    machine = toxicity.fit_toxicity(docs, jobs.toxicity_labels(spark, sf_dir))
     return toxicity.drop_toxic(spread(docs), machine)
 
 
@@ -39,8 +40,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every copy in a sequence."""
-    return jobs.packing_plan(docs)
+    """Place every piece of every copy in a sequence, with its token ids and their checksum."""
+    return packing.pack(token_pieces(docs).withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [
@@ -63,6 +64,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Prepare documents for training.")
     parser.add_argument("input", help="a folder with documents.parquet and labels.parquet")
-    parser.add_argument("output", help="a new folder for the packed pieces")
+    parser.add_argument("output", help="a new folder for the sequences of token ids")
     arguments = parser.parse_args()
-    run(build_session(), arguments.input).write.parquet(arguments.output)
+    packing.join_sequences(run(build_session(), arguments.input)).write.parquet(arguments.output)
