@@ -6,7 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_TILE_ROWS = 2_000
+_TILE_ROWS = 1_000
+_TILE = ("_left_strip", "_right_strip")
 # A Bloom filter of at most 128 MB of bits, which errs on one row in a hundred at 100 million keys.
 _FILTER_BLOCKS = 2**21
 _WORDS_PER_BLOCK = 8
@@ -63,19 +64,30 @@ def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFra
 def tiled_join(
     left: DataFrame, right: DataFrame, key: Sequence[str], tile_rows: int = _TILE_ROWS
 ) -> DataFrame:
-    """An inner join for keys that are common on both sides.
+    """An inner join of distinct rows, for keys that are common on either side or on both.
 
-    Such a key has small inputs and a large output, which adaptive execution cannot foresee. Its
-    right rows are salted into tiles of about ``tile_rows``, and its left rows visit every tile.
+    Such a key has small inputs and a large output, which adaptive execution cannot foresee. Both
+    its sides are cut into strips of about ``tile_rows``, and every two strips meet in a tile. Tiles
+    are dealt to a fixed number of tasks, or their tiny inputs would be merged into one task again.
     """
-    tiles = right.groupBy(*key).agg(F.ceil(F.count("*") / tile_rows).alias("_tiles"))
-    visitors = lookup(left, tiles, key).withColumn(
-        "_tile", F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1))
-    )
-    residents = lookup(right, tiles, key).withColumn(
-        "_tile", F.pmod(F.xxhash64(*right.columns), F.col("_tiles"))
-    )
-    return visitors.drop("_tiles").join(residents.drop("_tiles"), [*key, "_tile"]).drop("_tile")
+    sides = left.select(*key, F.lit(0).alias("_side")).union(right.select(*key, F.lit(1)))
+    counts = [F.ceil(F.count_if(F.col("_side") == side) / tile_rows) for side in (0, 1)]
+    strips = sides.groupBy(*key).agg(F.array(*counts).alias("_strips"))
+    hot = strips.where(F.array_max("_strips") > 1)
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def tiled(rows: DataFrame, side: int) -> DataFrame:
+        own, other = (F.coalesce(F.col("_strips")[at], F.lit(1)) for at in (side, 1 - side))
+        every_other = F.explode(F.when(other > 0, F.sequence(F.lit(0), other - 1)))
+        return (
+            lookup(rows, hot, key, "left")
+            .withColumn(_TILE[side], F.pmod(F.xxhash64(*rows.columns), own))
+            .withColumn(_TILE[1 - side], every_other)
+            .drop("_strips")
+            .repartition(tasks, *key, *_TILE)
+        )
+
+    return tiled(left, 0).join(tiled(right, 1), [*key, *_TILE]).drop(*_TILE)
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
