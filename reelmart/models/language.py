@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.expressions import total
 from reelmart.functions.text import words
+from reelmart.operators.joins import lookup
 from reelmart.schemas import LANGUAGE
 from reelmart.session import materialize
 from reelmart.sources.inputs import Inputs
@@ -15,8 +16,6 @@ _UNSPACED = r"([\u0E00-\u0EFF\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF])"
 # Additive smoothing: every class is credited this much use of each word of a nominal vocabulary.
 _SMOOTHING = 0.05
 _NOMINAL_VOCABULARY = 20_000
-# The most counts that the model holds, 64 MB of them, however many words and classes there are.
-_MODEL_COUNTS = 2**23
 
 
 def predict_missing_language(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,9 +34,8 @@ def predict_missing_language(spark: SparkSession, data_dir: str) -> DataFrame:
 def leave_one_out_bayes(documents: DataFrame) -> DataFrame:
     """Naive Bayes over rows ``id, label, words``, each classified by all other labelled rows.
 
-    The model is a table of counts per label and hashed word. Hashing bounds its size, so it is
-    broadcast and the words of a row are never shuffled. A row leaves the model by subtracting its
-    own counts. Labels must be few.
+    The model is a table of counts per label and word, of any size. A row leaves the model by
+    subtracting its own counts. Labels must be few.
     Returns ``id, label, prediction``; the prediction is null if no other row has a label.
     """
     labelled = documents.dropna(subset="label")
@@ -46,10 +44,8 @@ def leave_one_out_bayes(documents: DataFrame) -> DataFrame:
     if not classes:
         return documents.select("id", "label", F.col("label").alias("prediction"))
 
-    slots = _MODEL_COUNTS // max(len(classes), 8)
-    hashed = F.array_distinct(F.transform("words", lambda word: F.pmod(F.xxhash64(word), slots)))
     occurrences = documents.select(
-        "id", "label", F.size("words").alias("size"), F.explode_outer(hashed).alias("word")
+        "id", "label", F.size("words").alias("size"), F.explode_outer("words").alias("word")
     )
     uses = F.array(*(F.count_if(F.col("label") == label) for label, _, _ in classes))
     learned_from = occurrences.dropna(subset="label").groupBy("word")
@@ -64,7 +60,7 @@ def leave_one_out_bayes(documents: DataFrame) -> DataFrame:
         score = F.round(F.ln(rows - own) + evidence - known_words * per_word, 9)
         candidates.append(F.when(rows > own, F.struct(score, F.lit(label).alias("label"))))
     return (
-        occurrences.join(F.broadcast(model), "word", "left")
+        lookup(occurrences, model, ["word"], "left")
         .groupBy("id", "label", "size")
         .agg(F.array_max(F.array(*candidates))["label"].alias("prediction"))
         .drop("size")

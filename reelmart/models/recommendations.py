@@ -6,6 +6,8 @@ order is thus the same for every channel, and the exact best suggestions come fr
 each field's ranking instead of from all channels times all topics.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,6 @@ from reelmart.session import materialize
 from reelmart.sources.inputs import Inputs
 from reelmart.sources.warehouse import batch_ids, in_batches
 
-_VOTING_PASSES = 3
 _POSITIONS_PER_ROW = 10_000
 
 
@@ -74,14 +75,35 @@ def topic_fields(links: DataFrame) -> DataFrame:
     """Each topic's ``field``, by label propagation between topics and channels.
 
     A channel's vote weighs as much as the channel is focused, so one that is found for everything
-    merges nothing.
+    merges nothing. Voting goes on for as long as it raises the modularity of the split.
     """
     fields = links.select("query_text", F.col("query_text").alias("field")).distinct()
-    for _ in range(_VOTING_PASSES):
+    best = -math.inf
+    while True:
         channels = commonest(lookup(links, fields, ["query_text"]), "channel_id", "field")
-        votes = lookup(links, channels, ["channel_id"])
-        fields = commonest(votes, "query_text", "field", "vote_share").drop("vote_share")
-    return fields
+        votes = lookup(links, materialize(channels), ["channel_id"])
+        winners = commonest(votes, "query_text", "field", "vote_share")
+        elected = materialize(winners.drop("vote_share"))
+        quality = _modularity(votes, elected)
+        if quality <= best:
+            return fields
+        fields, best = elected, quality
+
+
+def _modularity(votes: DataFrame, fields: DataFrame) -> float:
+    """The share of links whose channel and topic are in one field, less what chance would give."""
+    ends = lookup(votes, fields.withColumnRenamed("field", "topic_field"), ["query_text"]).select(
+        (F.col("field") == F.col("topic_field")).alias("is_inside"),
+        F.posexplode(F.array("field", "topic_field")).alias("side", "field"),
+    )
+    per_field = ends.groupBy("field").agg(
+        (F.count_if("is_inside") / 2).alias("inside"),
+        F.count_if(F.col("side") == 0).cast("double").alias("of_channels"),
+        F.count_if(F.col("side") == 1).alias("of_topics"),
+    )
+    links = F.sum("of_channels")
+    by_chance = F.sum(F.col("of_channels") * F.col("of_topics")) / links
+    return per_field.agg(F.round((F.sum("inside") - by_chance) / links, 9)).first()[0] or 0.0
 
 
 def _positions(rows: DataFrame) -> DataFrame:

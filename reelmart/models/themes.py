@@ -1,86 +1,113 @@
-"""The themes that run through collected videos, by latent Dirichlet allocation."""
+"""The themes that run through collected videos, by probabilistic latent semantic analysis.
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+Each video is a mix of themes and each theme a distribution over words (Hofmann, 1999). Both are
+tables in Spark, so every word and every video takes part, however many there are. A pass splits
+each use of a word among the themes and adds the parts up again by video and by word.
+"""
+
+import math
+from functools import reduce
+from operator import add
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.text import words
+from reelmart.operators.joins import lookup
+from reelmart.operators.picking import top_per_key
 from reelmart.session import materialize, spread
 from reelmart.sources.inputs import Inputs
 
-# The model is one weight per theme and vocabulary word, so this bounds what tasks are sent.
-_VOCABULARY_SIZE = 100_000
-_LEAST_TAG_SHARE = 0.1
-_ITERATIONS = 20
-_VIDEOS_PER_ITERATION = 2_000
-# Softer than the default priors, under which short texts lock into the themes they start with.
-_CONCENTRATION = 0.3
+# Every theme is credited this much of each video and of each word, so that none is ruled out.
+_VIDEO_PRIOR = 0.1
+_WORD_PRIOR = 0.01
+# The fit has converged once a pass gains less log likelihood than this per weighted word.
+_TOLERANCE = 0.005
 _LABEL_WORDS = 8
-_SEED = 1
 
 
 def discover_video_themes(spark: SparkSession, data_dir: str, themes: int = 12) -> DataFrame:
     """Each video's ``share`` of every theme, with the theme's most telling words.
 
-    A theme whose words no topic has is a gap in the topic list. A video's shares add up to 1, and
-    are all equal if it uses none of the subject words from which the themes are learned.
+    Titles, descriptions and tags count alike, and words that most videos use count for little. A
+    theme whose words no topic has is a gap in the topic list. A video's shares add up to 1, and are
+    all equal if it has no word in common with another video.
     """
     text = ("video_title", "video_description", "tags")
     videos = Inputs(spark, data_dir).latest_videos(*text)
     # A word counts once per video, or a name repeated in title, text and tags would be a theme.
-    used, tagged = F.array_distinct(words(*text)).alias("words"), words("tags").alias("tag_words")
-    documents = materialize(videos.select("video_id", used, tagged))
-    vocabulary = subject_words(documents, _LEAST_TAG_SHARE) or subject_words(documents, 0.0)
-    even_mix = F.array_repeat(F.lit(1 / themes), themes)
-    if not vocabulary:
-        return _shares(documents.withColumn("mix", even_mix), [""] * themes)
-
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    counted = counter.transform(spread(documents.drop("tag_words")))
-    # Online learning visits a part of the videos per iteration, and in all at least their number.
-    part = min(1.0, max(1 / _ITERATIONS, _VIDEOS_PER_ITERATION / documents.count()))
-    model = LDA(
-        k=themes,
-        maxIter=_ITERATIONS,
-        subsamplingRate=part,
-        learningOffset=1.0,
-        docConcentration=[_CONCENTRATION],
-        topicConcentration=_CONCENTRATION,
-        seed=_SEED,
-    ).fit(counted)
-
-    # A telling word is both frequent in a theme and largely confined to it.
-    weights = model.topicsMatrix().toArray().T
-    labels = [
-        ", ".join(vocabulary[index] for index in (-telling).argsort()[:_LABEL_WORDS])
-        for telling in weights * weights / weights.sum(axis=0)
-    ]
-    mixed = model.transform(counted).withColumn("mix", vector_to_array(F.col("topicDistribution")))
-    mix = F.when(F.array_max("mix") > 0, F.col("mix")).otherwise(even_mix)
-    return _shares(mixed.withColumn("mix", mix), labels)
-
-
-def subject_words(documents: DataFrame, least_tag_share: float) -> list[str]:
-    """The most used words that name a subject: enough of the videos using one also tag with it.
-
-    That rules out the filler words of every language without a list of them.
-    """
-    uses = documents.select("tag_words", F.explode("words").alias("word"))
-    counts = uses.groupBy("word").agg(
-        F.count("*").alias("videos"),
-        F.count_if(F.array_contains("tag_words", F.col("word"))).alias("tagged"),
-    )
-    subjects = counts.where(F.col("tagged") >= least_tag_share * F.col("videos"))
-    return [row.word for row in subjects.orderBy(F.desc("videos"), "word").take(_VOCABULARY_SIZE)]
+    used = F.array_distinct(words(*text)).alias("words")
+    documents = materialize(videos.select("video_id", used))
+    parts = [f"theme_{number}" for number in range(1, themes + 1)]
+    fitted = _fit(documents, parts)
+
+    mixes = documents.select("video_id").join(fitted, "video_id", "left")
+    shares = mixes.select("video_id", F.posexplode(F.array(*_mix(parts))).alias("index", "share"))
+    label = F.get(F.lit(_labels(fitted, parts)), "index").alias("theme_words")
+    return shares.select("video_id", (F.col("index") + 1).alias("theme_no"), "share", label)
+
+
+def _fit(documents: DataFrame, parts: list[str]) -> DataFrame:
+    """The weight that each theme has in every ``video_id``, in every ``word`` and in all."""
+    uses = documents.select("video_id", F.explode("words").alias("word"))
+    # Inverse document frequency, discounted by a video's own use, which links it to nothing.
+    users = F.count("*")
+    weight = F.ln((documents.count() + 1) / users) * (users - 1) / users
+    weights = materialize(uses.groupBy("word").agg(weight.alias("weight")))
+    uses = materialize(spread(lookup(uses, weights, ["word"])))
+
+    def added_up(rows: DataFrame, odds: list[Column]) -> tuple[DataFrame, Row | None]:
+        scored = rows.select(*uses.columns, *(odd.alias(part) for odd, part in zip(odds, parts)))
+        split = scored.withColumn("chance", reduce(add, map(F.col, parts)))
+        sums = split.groupingSets([["video_id"], ["word"], []], "video_id", "word").agg(
+            *(F.expr(f"sum(weight * {part} / chance) AS {part}") for part in parts),
+            F.expr("try_divide(sum(weight * ln(chance)), sum(weight)) AS likelihood"),
+        )
+        stored = materialize(sums)
+        return stored, stored.where("video_id IS NULL AND word IS NULL").first()
+
+    seeds = _seeds(documents, weights, parts)
+    seeded = [F.array_contains("words", seed).cast("int") for seed in seeds]
+    starts = documents.select("video_id", *(has.alias(part) for has, part in zip(seeded, parts)))
+    fitted, totals = added_up(uses.join(starts, "video_id"), _mix(parts))
+    smoothing, likelihood = _WORD_PRIOR * weights.count(), -math.inf
+    while totals and totals.likelihood is not None:
+        mixes = fitted.select("video_id", F.array(*_mix(parts)).alias("mix"))
+        rates = [(F.col(part) + _WORD_PRIOR) / (totals[part] + smoothing) for part in parts]
+        of_words = fitted.dropna(subset="word").select("word", F.array(*rates).alias("rates"))
+        odds = [F.expr(f"mix[{index}] * rates[{index}]") for index in range(len(parts))]
+        fitted, totals = added_up(lookup(uses.join(mixes, "video_id"), of_words, ["word"]), odds)
+        if totals.likelihood < likelihood + _TOLERANCE:
+            break
+        likelihood = totals.likelihood
+    return fitted
+
+
+def _mix(parts: list[str]) -> list[Column]:
+    """A video's share of each theme, given the weight that each has in it."""
+    credited = [f"(coalesce({part}, 0) + {_VIDEO_PRIOR}d)" for part in parts]
+    return [F.expr(f"{own} / ({' + '.join(credited)})") for own in credited]
+
+
+def _seeds(documents: DataFrame, weights: DataFrame, parts: list[str]) -> list[str]:
+    """A word to start each theme from: the weightiest in the videos that have no earlier one."""
+    seeds: list[str] = []
+    for _ in parts:
+        uses = documents.select(F.explode("words").alias("word")).groupBy("word").count()
+        pull = F.struct(F.round(F.col("count") * F.col("weight") ** 2, 6), "word")
+        seeds.append(uses.join(weights, "word").agg(F.max(pull)["word"]).first()[0] or "")
+        documents = documents.where(~F.array_contains("words", seeds[-1]))
+    return seeds
 
 
-def _shares(videos: DataFrame, labels: list[str]) -> DataFrame:
-    shares = videos.select("video_id", F.posexplode("mix").alias("index", "share"))
-    return shares.select(
-        "video_id",
-        (F.col("index") + 1).alias("theme_no"),
-        "share",
-        F.get(F.lit(labels), "index").alias("theme_words"),
+def _labels(fitted: DataFrame, parts: list[str]) -> list[str]:
+    """Each theme's most telling words, which are both heavy in it and largely confined to it."""
+    in_all = reduce(add, map(F.col, parts)).alias("in_all")
+    cells = fitted.dropna(subset="word").select(
+        "word", in_all, F.posexplode(F.array(*parts)).alias("index", "in_theme")
     )
+    telling = F.round(F.col("in_theme") ** 2 / F.col("in_all"), 6)
+    order = [telling.desc(), "word"]
+    best = top_per_key(cells.where("in_all > 0"), ["index"], order, _LABEL_WORDS, "rank")
+    found = sorted(best.select("index", "rank", "word").collect())
+    return [", ".join(word for at, _, word in found if at == index) for index in range(len(parts))]

@@ -1,20 +1,20 @@
 """Communities by modularity: the Louvain method (Blondel et al., 2008) with simultaneous moves."""
 
-from pyspark.sql import DataFrame
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.joins import lookup, stack
 from reelmart.session import materialize
 
-_SWEEPS_PER_LEVEL = 4
-_LEAST_IMPROVEMENT = 0.01
-
 
 def communities(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the undirected edges ``a, b, weight`` a ``community``.
 
-    Nodes move to the neighbouring community that raises modularity most. Each community then
-    becomes one node of a smaller graph, for as long as that still improves the split.
+    Nodes move to the neighbouring community that raises modularity most, until a sweep over all of
+    them no longer improves the split. Each community then becomes one node of a smaller graph, and
+    so on until nothing improves there either.
     """
     reverse = edges.select(F.col("b").alias("a"), F.col("a").alias("b"), "weight")
     graph = materialize(stack([edges.select("a", "b", "weight"), reverse]))
@@ -23,43 +23,55 @@ def communities(edges: DataFrame) -> DataFrame:
     if not total_weight:
         return members
 
-    quality, improvement = _modularity(graph, total_weight), 1.0
-    while improvement >= _LEAST_IMPROVEMENT:
-        moved = _move_nodes(graph, total_weight)
-        merged = _renamed(_renamed(graph, "a", moved), "b", moved)
-        graph = materialize(merged.groupBy("a", "b").agg(F.sum("weight").alias("weight")))
-        improvement = _modularity(graph, total_weight) - quality
-        if improvement > 0:
-            members, quality = _renamed(members, "community", moved), quality + improvement
-    return members
-
-
-def _move_nodes(graph: DataFrame, total_weight: float) -> DataFrame:
-    """Start each node ``a`` alone, and return it with the ``home`` that it ends up in."""
-    degrees = graph.groupBy("a").agg(F.sum("weight").alias("degree"))
-    nodes = degrees.withColumn("home", F.col("a"))
-    for sweep in range(_SWEEPS_PER_LEVEL):
+    quality = _modularity(graph, total_weight)
+    while True:
+        moved, improved = _move_nodes(graph, total_weight, quality)
+        if improved == quality:
+            return members
+        merged = _between_homes(graph, moved).groupBy("a", "b").agg(F.sum("weight").alias("weight"))
+        graph, quality = materialize(merged), improved
+        members = _renamed(members, "community", moved)
+
+
+def _move_nodes(graph: DataFrame, total_weight: float, quality: float) -> tuple[DataFrame, float]:
+    """Each node ``a``, started alone, with the ``home`` that it ends up in; and the modularity."""
+    nodes = graph.groupBy("a").agg(F.sum("weight").alias("degree")).withColumn("home", F.col("a"))
+    for sweep in count():
         # Half the nodes move at a time, or two neighbours would forever trade places.
-        has_turn = (F.xxhash64("a", F.lit(sweep // 2)) < 0) == (sweep % 2 == 0)
-        neighbours = _renamed(graph.where(has_turn & (F.col("a") != F.col("b"))), "b", nodes)
-        staying = nodes.select("a", F.col("home").alias("b"), F.lit(0).alias("weight"))
-        options = stack([neighbours, staying]).groupBy("a", "b").agg(F.sum("weight").alias("ties"))
-        volumes = nodes.groupBy(F.col("home").alias("b")).agg(F.sum("degree").alias("volume"))
-
-        at_home = F.col("b") == F.col("home")
-        others = F.col("volume") - F.when(at_home, F.col("degree")).otherwise(0)
-        gain = F.col("ties") - F.col("degree") * (others / total_weight)
-        # Of two lone nodes that would join each other, only the lighter one may move.
-        may_join = F.struct(F.col("volume"), F.col("b")) >= F.struct(
-            F.col("degree").alias("volume"), F.col("home").alias("b")
-        )
-        nodes = materialize(
-            lookup(lookup(options, volumes, ["b"]), nodes, ["a"])
-            .where(may_join)
-            .groupBy("a", "degree")
-            .agg(F.max_by("b", F.struct(gain, at_home, "b")).alias("home"))
-        )
-    return nodes
+        goes_first = F.xxhash64("a", F.lit(sweep)) < 0
+        moved = _move_some(graph, nodes, goes_first, total_weight)
+        moved = _move_some(graph, moved, ~goes_first, total_weight)
+        improved = _modularity(_between_homes(graph, moved), total_weight)
+        if improved <= quality:
+            return nodes, quality
+        nodes, quality = moved, improved
+
+
+def _move_some(
+    graph: DataFrame, nodes: DataFrame, has_turn: Column, total_weight: float
+) -> DataFrame:
+    neighbours = _renamed(graph.where(has_turn & (F.col("a") != F.col("b"))), "b", nodes)
+    staying = nodes.select("a", F.col("home").alias("b"), F.lit(0).alias("weight"))
+    options = stack([neighbours, staying]).groupBy("a", "b").agg(F.sum("weight").alias("ties"))
+    volumes = nodes.groupBy(F.col("home").alias("b")).agg(F.sum("degree").alias("volume"))
+
+    at_home = F.col("b") == F.col("home")
+    others = F.col("volume") - F.when(at_home, F.col("degree")).otherwise(0)
+    gain = F.col("ties") - F.col("degree") * (others / total_weight)
+    # Of two lone nodes that would join each other, only the lighter one may move.
+    may_join = F.struct(F.col("volume"), F.col("b")) >= F.struct(
+        F.col("degree").alias("volume"), F.col("home").alias("b")
+    )
+    return materialize(
+        lookup(lookup(options, volumes, ["b"]), nodes, ["a"])
+        .where(may_join)
+        .groupBy("a", "degree")
+        .agg(F.max_by("b", F.struct(gain, at_home, "b")).alias("home"))
+    )
+
+
+def _between_homes(graph: DataFrame, nodes: DataFrame) -> DataFrame:
+    return _renamed(_renamed(graph, "a", nodes), "b", nodes)
 
 
 def _renamed(rows: DataFrame, column: str, nodes: DataFrame) -> DataFrame:
@@ -72,4 +84,6 @@ def _modularity(graph: DataFrame, total_weight: float) -> float:
     """The modularity of the split in which each node of ``graph`` is one community."""
     inside = F.sum(F.when(F.col("a") == F.col("b"), F.col("weight")).otherwise(0)) / total_weight
     by_chance = (F.sum("weight") / total_weight) ** 2
-    return graph.groupBy("a").agg((inside - by_chance).alias("part")).agg(F.sum("part")).first()[0]
+    parts = graph.groupBy("a").agg((inside - by_chance).alias("part"))
+    # Rounding hides the order in which the parts happened to be added.
+    return parts.agg(F.round(F.sum("part"), 9)).first()[0]

@@ -171,3 +171,17 @@ def test_themes_are_the_planted_subjects(spark, three_subjects):
     assert all(sum(share for share, _ in mix) == pytest.approx(1) for mix in mixes.values())
     assert len({share for share, _ in mixes.pop("blank")}) == 1
     assert all(max(mix)[1].count(video.split()[0]) >= 6 for video, mix in mixes.items())
+
+
+def test_themes_are_also_found_where_only_titles_show_them(spark, tmp_path):
+    draw, videos = random.Random(4), []
+    for number in range(180):
+        subject = SUBJECTS[number % 3]
+        named = [f"{subject}{n}" for n in draw.sample(range(8), 4)]
+        title, tags = ([], named) if subject == "tea" else (named, None)
+        text = {"video_title": " ".join(["the best", *title]), "tags": tags}
+        videos.append({"video_id": f"{subject} {number}", "row_id": number, "batch_id": 1, **text})
+    shares = discover_video_themes(spark, write_tables(tmp_path, staged_videos=videos), themes=3)
+    leading = rows_of(shares.where("share > 0.8").select("video_id", "theme_words"))
+    assert len(leading) == 180
+    assert all(label.count(video.split()[0]) == 8 for video, label in leading)
