@@ -3,6 +3,7 @@
 Bodies are parsed where they are read, so only the much smaller typed rows are ever shuffled.
 """
 
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
@@ -25,6 +26,8 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damaged",
 }
+# A key that no body can hold, because it is drawn after the body was written.
+_MARK = f"mark_{uuid.uuid4().hex}"
 
 
 @dataclass(frozen=True)
@@ -128,15 +131,15 @@ def body_items(item_type: str = "string") -> Column:
     """The items of ``body``, by default as JSON text: empty if it has none, null if unreadable.
 
     A body is readable if it is exactly one JSON object whose ``items`` is absent, null or an
-    array. Spark stops reading after the first JSON value, so the body is set inside an envelope
-    whose end is reached only if nothing else follows it.
+    array. Spark stops reading after the first JSON value, so the body is set inside an envelope in
+    which a mark must come right after it.
     """
-    envelope = F.concat(F.lit('{"bodies":['), "body", F.lit('],"complete":true}'))
-    schema = f"bodies array<struct<items: array<{item_type}>>>, complete boolean, damaged string"
+    envelope = F.concat(F.lit(f'{{"{_MARK}":['), "body", F.lit(f',{{"{_MARK}":true}}]}}'))
+    schema = f"{_MARK} array<struct<items: array<{item_type}>, {_MARK}: boolean>>, damaged string"
 
     def items(parsed: Column) -> Column:
-        body = F.when(F.size(parsed["bodies"]) == 1, F.get(parsed["bodies"], 0))
-        readable = parsed["complete"] & parsed["damaged"].isNull() & body.isNotNull()
+        body, following = F.get(parsed[_MARK], 0), F.get(parsed[_MARK], 1)
+        readable = following[_MARK] & parsed["damaged"].isNull() & body.isNotNull()
         return F.when(readable, F.coalesce(body["items"], F.array()))
 
     return F.transform(F.array(F.from_json(envelope, schema, _STRICT_JSON)), items)[0]
@@ -156,9 +159,15 @@ def raw_items(responses: DataFrame, kind: ResponseKind) -> DataFrame:
     An unreadable body gives one row with ``item_no`` 0. A body that does not fit the schema as a
     whole is parsed again item by item, so an item of the wrong shape cannot spoil its neighbours.
     """
-    one_by_one = F.transform(
-        body_items(), lambda text: F.from_json(text, kind.item_schema, _STRICT_JSON)
-    )
+
+    def alone(text: Column, index: Column) -> Column:
+        # As text, a string that holds JSON looks like an object, but only an object has members.
+        names = sorted({field.path.partition(".")[0] for field in kind.fields})
+        paths = (F.format_string(f"$.items[%d].{name}", index) for name in names)
+        members = F.coalesce(*(F.call_function("get_json_object", "body", path) for path in paths))
+        return F.when(members.isNotNull(), F.from_json(text, kind.item_schema, _STRICT_JSON))
+
+    one_by_one = F.transform(body_items(), alone)
     parsed = responses.withColumn(
         "items", once(F.coalesce(body_items(f"struct<{kind.item_schema}>"), one_by_one))
     )

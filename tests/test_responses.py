@@ -26,6 +26,7 @@ def test_only_one_strict_json_object_is_readable(spark):
         *(None, "", "null", "5", '"text"', "[{}]", "{}{}", "{},{}", "{}}", "{} and more"),
         *('{"items": [{}', '{"items": {}}', '{"items": ""}', '{"items": [],}'),
         *("{'items': []}", '{"a": NaN}', '{"a": 01}'),
+        *('{"items": []}],"x":[1', '{}]}', '{},{}]}', '{"a": "', '{"a": [1'),
     ]
     bodies = spark.createDataFrame(list(enumerate(readable + unreadable)), "n int, body string")
     items = [found for _, found in rows_of(bodies.select("n", body_items()))]
@@ -34,12 +35,13 @@ def test_only_one_strict_json_object_is_readable(spark):
 
 def test_misshapen_items_leave_their_neighbours_valid(spark, tmp_path):
     items = [5, hit("v1", "c1"), {"id": "flat", "snippet": [1]}, None, [], hit("v2", "c2")]
+    items.append(json.dumps(hit("v3", "c3")))
     folder = write_tables(tmp_path, search_responses=[response(1, items, topic="tea")])
     checked = checked_items(Inputs(spark, folder).responses(SEARCH), SEARCH)
 
     assert rows_of(accepted(checked).select("item_no", "video_id")) == [(2, "v1"), (6, "v2")]
     assert rows_of(rejected(checked, SEARCH).select("item_no", "bad_fields")) == [
-        (item_no, ["id.videoId", "snippet.channelId"]) for item_no in (1, 3, 4, 5)
+        (item_no, ["id.videoId", "snippet.channelId"]) for item_no in (1, 3, 4, 5, 7)
     ]
 
 
