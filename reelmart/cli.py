@@ -11,12 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.catalog import JOBS
 from reelmart.plans.daily import catch_up, run_daily
+from reelmart.plans.erasure import erase
+from reelmart.plans.export import export_reporting_table
 from reelmart.plans.extraction import extract
-from reelmart.plans.mart import create_tables, load_mart, retry_quarantined
+from reelmart.plans.mart import create_tables, load_mart
+from reelmart.plans.retry import retry_quarantined
+from reelmart.plans.rollback import roll_back
 from reelmart.quality.integrity import mart_violations
 from reelmart.session import build_session
 from reelmart.settings import MIN_SUBSCRIBERS
 from reelmart.sources.inputs import Inputs
+from reelmart.sources.older_mart import OlderMart
 from reelmart.sources.warehouse import Mart, Staging
 from reelmart.streaming.mart import stream_into_mart
 
@@ -44,7 +49,7 @@ def _daily_run(args: Namespace) -> None:
     """Search what is new, stage it, load the mart and log the run."""
     mart = _mart(args, with_run_log=True)
     staging = Staging(_spark(), args.staging)
-    run_daily(_inputs(args), staging, mart, args.started_at, args.min_subscribers)
+    run_daily(_inputs(args), staging, mart, args.started_at, args.min_subscribers, args.batch_id)
 
 
 def _catch_up(args: Namespace) -> None:
@@ -61,7 +66,27 @@ def _stream(args: Namespace) -> None:
 
 def _retry_quarantined(args: Namespace) -> None:
     """Load the quarantined pairs and facts whose video or channel has since arrived."""
-    retry_quarantined(Mart(_spark(), args.mart), args.load_date)
+    retry_quarantined(_existing_mart(args), args.load_date)
+
+
+def _roll_back(args: Namespace) -> None:
+    """Take one run out of staging and the mart."""
+    mart, staging = _existing_mart(args), Staging(_spark(), args.staging)
+    roll_back(staging, mart, args.run, args.load_date, _prior(args))
+
+
+def _erase(args: Namespace) -> None:
+    """Erase the input's takedown channels, and print the old folders that must then be deleted."""
+    mart, staging = _existing_mart(args), Staging(_spark(), args.staging)
+    erase(Inputs(_spark(), args.input).takedown_channels, staging, mart)
+    for table in (*staging.tables, *mart.tables):
+        for folder in table.superseded():
+            print(folder)
+
+
+def _export(args: Namespace) -> None:
+    """Publish the mart as one flat table of videos."""
+    export_reporting_table(_spark(), _existing_mart(args).folder, args.export)
 
 
 def _compact(args: Namespace) -> None:
@@ -74,7 +99,7 @@ def _compact(args: Namespace) -> None:
 
 def _check_mart(args: Namespace) -> int:
     """Check the mart's keys and references; exit with 1 if any is violated."""
-    broken = mart_violations(Mart(_spark(), args.mart)).where("violations > 0").collect()
+    broken = mart_violations(_existing_mart(args)).where("violations > 0").collect()
     for table_name, rule_name, violations in broken:
         print(f"{table_name}: {rule_name}: {violations} violations")
     return 1 if broken else 0
@@ -125,10 +150,18 @@ def _inputs(args: Namespace) -> Inputs:
 def _mart(args: Namespace, with_run_log: bool = False) -> Mart:
     mart = Mart(_spark(), args.mart)
     tables = [*mart.star, mart.run_log] if with_run_log else mart.star
-    create_tables(mart, Inputs(_spark(), args.prior) if args.prior else None, tables)
+    create_tables(mart, _prior(args), tables)
     return mart
 
 
+def _existing_mart(args: Namespace) -> Mart:
+    return Mart(_spark(), args.mart).existing()
+
+
+def _prior(args: Namespace) -> Inputs | None:
+    return OlderMart(_spark(), args.prior) if args.prior else None
+
+
 def _instant(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
@@ -142,6 +175,7 @@ def _assigned(job: Callable, assignment: str) -> tuple[str, Any]:
     """Read ``name=value`` as the type that the job declares for that parameter."""
     readers = {
         int: int,
+        int | None: int,
         float: float,
         date: date.fromisoformat,
         datetime: _instant,
@@ -159,6 +193,9 @@ def _parser() -> ArgumentParser:
     options = {
         "job": dict(choices=JOBS, metavar="JOB", help='a name from "list"'),
         "statement": dict(help="a Spark SQL query"),
+        "run": dict(type=int, metavar="ID", help="the batch_id of the run"),
+        "--export": dict(required=True, help="folder of the flat table"),
+        "--batch-id": dict(type=int, metavar="ID", help="default: one above every known run"),
         "--folder": dict(required=True, help="folder of staging, of the mart or of both"),
         "--input": dict(required=True, help="folder of input tables"),
         "--staging": dict(required=True, help="folder of the staging tables"),
@@ -181,10 +218,13 @@ def _parser() -> ArgumentParser:
             _load_mart,
             ["--staging", *mart, "--batches", "--load-date", "--refresh-channel-counts"],
         ),
-        "daily-run": (_daily_run, [*selection, "--staging", *mart, "--started-at"]),
+        "daily-run": (_daily_run, [*selection, "--staging", *mart, "--started-at", "--batch-id"]),
         "catch-up": (_catch_up, [*selection, "--staging", *mart]),
         "stream": (_stream, [*selection, *mart, "--load-date"]),
         "retry-quarantined": (_retry_quarantined, ["--mart", "--load-date"]),
+        "roll-back": (_roll_back, ["run", "--staging", *mart, "--load-date"]),
+        "erase": (_erase, ["--input", "--staging", "--mart"]),
+        "export": (_export, ["--mart", "--export"]),
         "compact": (_compact, ["--folder"]),
         "check-mart": (_check_mart, ["--mart"]),
         "sql": (_sql, ["statement", "--folder", "--output"]),

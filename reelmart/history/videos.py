@@ -40,13 +40,16 @@ def load_fact_video_run(
     """Store each video's counts as every logged run last saw them.
 
     This keeps the series of counts that compacting staging gives up. Only the runs that the fact
-    lacks are read, so a row staged late for a run that is already stored is not added.
+    lacks are read, and the rows inserted since it was last loaded, which may be of any run.
     """
     inputs, fact = Inputs(spark, data_dir), Mart(spark, mart_dir).video_snapshots
-    new_runs = in_batches(sorted({*batch_ids(inputs.run_log)} - {*batch_ids(fact.read())}))
-    key, measures = ["video_id", "batch_id"], ["channel_id", *VIDEO_COUNTS]
-    sightings = last_per_key(inputs.staged_videos.where(new_runs), key, ["row_id"], measures)
-    fact.append(inputs.in_logged_runs(sightings).withColumnRenamed("start_date", "seen_at"))
+    last_rows = dict(fact.read_numbered().groupBy("batch_id").agg(F.max("row_id")).collect())
+    is_new = in_batches([run for run in batch_ids(inputs.run_log) if run not in last_rows])
+    if last_rows:
+        is_new |= F.col("row_id") > max(last_rows.values())
+    key, measures = ["video_id", "batch_id"], ["row_id", "channel_id", *VIDEO_COUNTS]
+    sightings = last_per_key(inputs.staged_videos.where(is_new), key, ["row_id"], measures)
+    fact.upsert(inputs.in_logged_runs(sightings).withColumnRenamed("start_date", "seen_at"))
     return fact.read()
 
 

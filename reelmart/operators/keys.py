@@ -19,8 +19,10 @@ def unseen_members(rows: DataFrame, stored: DataFrame, member: str) -> DataFrame
     return lookup_null_safe(distinct, stored.select(member), member, "left_anti")
 
 
-def with_new_keys(members: DataFrame, key: str, taken: DataFrame, lanes: int = _LANES) -> DataFrame:
-    """Give each distinct row a unique ``key`` above all that occur in ``taken``.
+def with_new_keys(
+    members: DataFrame, key: str, taken: DataFrame | None = None, lanes: int = _LANES
+) -> DataFrame:
+    """Give each distinct row a unique positive ``key``, above all that occur in ``taken``.
 
     Members are hashed into lanes that count up in parallel and interleave their numbers. Keys
     therefore depend on the members alone, not on row order or partitioning, and a retried task
@@ -29,4 +31,5 @@ def with_new_keys(members: DataFrame, key: str, taken: DataFrame, lanes: int = _
     laned = members.withColumn("lane", F.pmod(F.xxhash64(*members.columns), F.lit(lanes)))
     turn = F.row_number().over(Window.partitionBy("lane").orderBy(*members.columns)).cast("bigint")
     numbered = laned.withColumn("step", (turn - 1) * lanes + F.col("lane") + 1)
-    return numbered.select((highest(taken, key) + F.col("step")).alias(key), *members.columns)
+    start = F.lit(0) if taken is None else highest(taken, key)
+    return numbered.select((start + F.col("step")).alias(key), *members.columns)

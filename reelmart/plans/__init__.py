@@ -1,6 +1,8 @@
 """The batch jobs: extraction into staging, the mart load, the daily run and maintenance."""
 
 from reelmart.plans.daily import catch_up_missed_runs, incremental_batch_load
+from reelmart.plans.erasure import erase_channels
+from reelmart.plans.export import export_reporting_table
 from reelmart.plans.extraction import extract_to_staging, search_hits_by_topic
 from reelmart.plans.ingest import (
     ingest_channel_responses,
@@ -22,6 +24,8 @@ from reelmart.plans.requests import (
     plan_search_requests,
     select_top_candidates,
 )
+from reelmart.plans.retry import retry_quarantined_rows
+from reelmart.plans.rollback import roll_back_run
 from reelmart.plans.single_tables import (
     load_dim_channel,
     load_dim_date,
@@ -37,6 +41,8 @@ from reelmart.plans.single_tables import (
 __all__ = [
     "catch_up_missed_runs",
     "compact_staged_videos",
+    "erase_channels",
+    "export_reporting_table",
     "extract_to_staging",
     "incremental_batch_load",
     "ingest_channel_responses",
@@ -61,6 +67,8 @@ __all__ = [
     "repair_duplicate_dates",
     "replace_channel_stats",
     "resume_stopped_load",
+    "retry_quarantined_rows",
+    "roll_back_run",
     "search_hits_by_topic",
     "select_top_candidates",
 ]

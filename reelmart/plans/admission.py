@@ -10,9 +10,12 @@ from reelmart import rules
 from reelmart.operators.constraints import NO_PARENT, Parents, Rule, conforming, offending
 from reelmart.operators.joins import stack
 from reelmart.schemas import CHANNEL_COUNTS, CHANNEL_TEXT, LANGUAGE, STAGING_ORDER, VIDEO_COUNTS
+from reelmart.session import materialize, side_by_side
 from reelmart.sources.table import Table
 from reelmart.sources.warehouse import Mart, Staged
 
+REJECT_KEY = ("target_table", "record")
+
 _RECORD_FORMAT = {
     "ignoreNullFields": "false",
     "timeZone": "UTC",
@@ -44,13 +47,39 @@ class Offer:
 
     def refused(self) -> DataFrame:
         """The refused rows, each as a JSON record with its reasons."""
-        batch_id = F.col("batch_id") if "batch_id" in self.rows.columns else F.lit(None)
-        return offending(self.rows, self.rules, self.parents).select(
-            F.lit(self.target.name).alias("target_table"),
-            batch_id.cast("bigint").alias("batch_id"),
-            "reasons",
-            F.to_json(F.struct(*self.rows.columns), _RECORD_FORMAT).alias("record"),
-        )
+        return as_rejects(self.target, offending(self.rows, self.rules, self.parents))
+
+
+def as_rejects(target: Table, rows: DataFrame) -> DataFrame:
+    """Rows with their ``reasons`` in the shape of the quarantine."""
+    batch_id = F.col("batch_id") if "batch_id" in rows.columns else F.lit(None)
+    record = F.struct(*(name for name in rows.columns if name != "reasons"))
+    return rows.select(
+        F.lit(target.name).alias("target_table"),
+        batch_id.cast("bigint").alias("batch_id"),
+        "reasons",
+        F.to_json(record, _RECORD_FORMAT).alias("record"),
+    )
+
+
+def resolve_parents(mart: Mart, staged: Staged) -> Parents:
+    """Of the videos and channels that staged rows name, those the dimensions have once loaded.
+
+    Each dimension is scanned once for a whole load. The result is no larger than the load, and is
+    the same whether it is computed before, while or after the dimensions take the rows.
+    """
+
+    def resolve(offer: Offer, key: str, children: DataFrame) -> DataFrame:
+        named = offer.rows.select(key).union(children.select(key)).distinct()
+        stored = offer.target.keys_for(named, [key]).join(named, key, "left_semi")
+        return materialize(stored.union(offer.admitted().select(key)).distinct())
+
+    channels, videos = side_by_side(
+        mart.spark,
+        lambda: resolve(offer_channels(mart, staged.channels), "channel_id", staged.videos),
+        lambda: resolve(offer_videos(mart, staged.videos), "video_id", staged.pairs),
+    )
+    return {"channel_id": channels, "video_id": videos}
 
 
 def offer_channels(mart: Mart, staged_channels: DataFrame) -> Offer:
@@ -68,20 +97,25 @@ def offer_videos(mart: Mart, staged_videos: DataFrame) -> Offer:
     return Offer(mart.videos, rows, rules.VIDEO_RULES + rules.LANGUAGE_RULES)
 
 
-def offer_pairs(mart: Mart, staged_pairs: DataFrame) -> Offer:
-    return Offer(mart.bridge, staged_pairs, parents=_parents(staged_pairs, video_id=mart.videos))
+def offer_pairs(mart: Mart, staged_pairs: DataFrame, resolved: Parents | None = None) -> Offer:
+    rows = staged_pairs.select("query_text", "video_id", "batch_id")
+    return Offer(mart.bridge, rows, parents=_parents(rows, resolved, video_id=mart.videos))
 
 
-def offer_video_facts(mart: Mart, staged_videos: DataFrame) -> Offer:
+def offer_video_facts(
+    mart: Mart, staged_videos: DataFrame, resolved: Parents | None = None
+) -> Offer:
     measures = ("channel_id", "published_at", *VIDEO_COUNTS)
     rows = staged_videos.select(*STAGING_ORDER, "video_id", *measures)
-    parents = _parents(rows, channel_id=mart.channels, video_id=mart.videos)
+    parents = _parents(rows, resolved, channel_id=mart.channels, video_id=mart.videos)
     return Offer(mart.video_facts, rows, rules.VIDEO_FACT_RULES, parents)
 
 
-def offer_channel_facts(mart: Mart, staged_channels: DataFrame) -> Offer:
+def offer_channel_facts(
+    mart: Mart, staged_channels: DataFrame, resolved: Parents | None = None
+) -> Offer:
     rows = staged_channels.select(*STAGING_ORDER, "channel_id", "published_at", *CHANNEL_COUNTS)
-    parents = _parents(rows, channel_id=mart.channels)
+    parents = _parents(rows, resolved, channel_id=mart.channels)
     return Offer(mart.channel_facts, rows, rules.CHANNEL_FACT_RULES, parents)
 
 
@@ -94,28 +128,38 @@ def dimension_offers(mart: Mart, staged: Staged) -> list[Offer]:
     ]
 
 
-def fact_offers(mart: Mart, staged: Staged) -> list[Offer]:
-    """What staging offers the bridge and the facts, given the dimensions as they are now."""
+def fact_offers(mart: Mart, staged: Staged, resolved: Parents | None = None) -> list[Offer]:
+    """What staging offers the bridge and the facts, by default given the dimensions as they are."""
     return [
-        offer_pairs(mart, staged.pairs),
-        offer_video_facts(mart, staged.videos),
-        offer_channel_facts(mart, staged.channels),
+        offer_pairs(mart, staged.pairs, resolved),
+        offer_video_facts(mart, staged.videos, resolved),
+        offer_channel_facts(mart, staged.channels, resolved),
     ]
 
 
 def quarantine(mart: Mart, *offers: Offer) -> None:
-    """Store the refused rows that are not stored yet; equal ones as one with their ``copies``."""
-    refused = stack(offer.refused() for offer in offers)
-    records = refused.groupBy(*refused.columns).agg(F.count("*").alias("copies"))
-    mart.rejects.append(mart.rejects.missing(records, ["target_table", "record"]))
+    """Store the refused rows that are not stored yet."""
+    store_rejects(mart, stack(offer.refused() for offer in offers))
+
+
+def store_rejects(mart: Mart, rejects: DataFrame) -> None:
+    """Add the rejects that the quarantine lacks; equal ones as one with their ``copies``."""
+    records = rejects.groupBy(*rejects.columns).agg(F.count("*").alias("copies"))
+    mart.rejects.append(mart.rejects.missing(records, REJECT_KEY))
 
 
 def awaiting_parents(mart: Mart, target: Table, schema: str) -> DataFrame:
-    """The quarantined rows that ``target`` refused only for a missing parent, typed again."""
+    """The quarantined rows that ``target`` refused only for a missing parent, typed again.
+
+    Each keeps the key under which it is stored.
+    """
     only_parents = F.forall("reasons", lambda reason: reason.endswith(NO_PARENT))
     waiting = mart.rejects.read().where((F.col("target_table") == target.name) & only_parents)
-    return waiting.select(F.inline(F.array(F.from_json("record", schema, _RECORD_FORMAT))))
+    typed = F.inline(F.array(F.from_json("record", schema, _RECORD_FORMAT)))
+    return waiting.select(*REJECT_KEY, typed)
 
 
-def _parents(rows: DataFrame, **dimensions: Table) -> Parents:
+def _parents(rows: DataFrame, resolved: Parents | None, **dimensions: Table) -> Parents:
+    if resolved:
+        return {column: resolved[column] for column in dimensions}
     return {column: table.keys_for(rows, [column]) for column, table in dimensions.items()}

@@ -12,17 +12,18 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.times import utc_day
 from reelmart.operators.joins import lookup, present_in, stack
-from reelmart.plans.details import Details
+from reelmart.plans.details import latest_details
 from reelmart.plans.extraction import extract
 from reelmart.plans.mart import create_tables, load_mart, topic_videos
-from reelmart.plans.selection import ANY_RUN, latest_start, of_big_channels, search_new_videos
+from reelmart.plans.retry import retry_quarantined
+from reelmart.plans.selection import latest_start, search_new_videos
 from reelmart.plans.staging import stage
-from reelmart.session import side_by_side
+from reelmart.session import materialize, side_by_side
 from reelmart.settings import DEFAULT_RUN_START, MIN_SUBSCRIBERS
 from reelmart.sources.inputs import Inputs
-from reelmart.sources.responses import CHANNEL, SEARCH, VIDEO
+from reelmart.sources.responses import KINDS, SEARCH
 from reelmart.sources.table import Table
-from reelmart.sources.warehouse import Mart, Staged, Staging
+from reelmart.sources.warehouse import Mart, Staged, Staging, batch_ids
 
 
 def run_daily(
@@ -31,26 +32,40 @@ def run_daily(
     mart: Mart,
     started_at: datetime,
     min_subscribers: int = MIN_SUBSCRIBERS,
+    batch_id: int | None = None,
 ) -> None:
     """Search what is new since the last logged run, stage it, load it and log the run.
 
-    ``started_at`` identifies the run: one that is already logged is not run again.
+    Rows that earlier loads refused for want of a parent follow if this run has brought it.
+    ``started_at`` identifies the run: one that is already logged is not run again. Without a
+    ``batch_id`` it takes one above every run that is logged, staged or landed.
     """
     if started_at.tzinfo is None:
         raise ValueError("started_at needs a time zone")
     if _batch_started_at(mart.run_log, started_at) is not None:
         return
+
+    def search() -> DataFrame:
+        found = search_new_videos(inputs.search_candidates, inputs.topics, mart.run_log.read())
+        return materialize(found.select("query_text", "video_id"))
+
     batch_id, details, found = side_by_side(
         inputs.spark,
-        partial(_claim_batch, inputs, staging, mart, started_at),
-        partial(Details.across_runs, inputs, staging),
-        partial(search_new_videos, inputs.search_candidates, inputs.topics, mart.run_log.read()),
+        partial(_claim_batch, inputs, staging, mart, started_at, batch_id),
+        partial(latest_details, inputs, staging),
+        search,
     )
-    eligible = of_big_channels(details.videos, details.channels, ANY_RUN, min_subscribers)
-    kept = details.for_pairs(present_in(found, eligible, ["video_id"]))
+    offered = details.for_pairs(found)
+    channels = offered.channels.where(F.col("subscriber_count") >= min_subscribers)
+    videos = present_in(offered.videos, channels, ["channel_id"])
+    kept = (videos, channels, present_in(found, videos, ["video_id"]))
     batch = Staged(*(rows.withColumn("batch_id", F.lit(batch_id)) for rows in kept))
-    stage(staging, batch, details.rejects, [batch_id])
-    load_mart(mart, staging.read([batch_id]), started_at.astimezone(timezone.utc).date())
+    stage(staging, batch, [batch_id])
+
+    day, has_refused_before = started_at.astimezone(timezone.utc).date(), mart.rejects.exists()
+    load_mart(mart, staging.read([batch_id]), day)
+    if has_refused_before:
+        retry_quarantined(mart, day)
     _log_run(mart.run_log, batch_id, F.lit(started_at))
 
 
@@ -59,15 +74,19 @@ def catch_up(
 ) -> list[int]:
     """Stage, load and log each landed run that the log lacks, oldest first; return their ids.
 
-    A missed run counts as started, and is dated, when its first search was answered.
+    A missed run counts as started, and is dated, when its first search was answered. Searches that
+    landed under the id of a daily run are loaded too, because that run has not read them.
     """
     landed = inputs.responses(SEARCH).groupBy("batch_id").agg(F.min("fetched_at").alias("start"))
-    missed = mart.run_log.missing(landed, ["batch_id"])
+    caught_up = staging.started_runs.missing(mart.run_log.read(), ["batch_id"])
+    missed = landed.join(caught_up, "batch_id", "left_anti")
     runs = sorted(missed.select("batch_id", F.unix_micros("start"), utc_day("start")).collect())
+    logged = batch_ids(mart.run_log.read())
     for batch_id, start_micros, day in runs:
         extract(inputs, staging, min_subscribers, [batch_id])
         load_mart(mart, staging.read([batch_id]), day)
-        _log_run(mart.run_log, batch_id, F.timestamp_micros(F.lit(start_micros)))
+        if batch_id not in logged:
+            _log_run(mart.run_log, batch_id, F.timestamp_micros(F.lit(start_micros)))
     return [run.batch_id for run in runs]
 
 
@@ -76,14 +95,17 @@ def incremental_batch_load(
     data_dir: str,
     mart_dir: str | None = None,
     started_at: datetime = DEFAULT_RUN_START,
+    topics_file: str | None = None,
+    batch_id: int | None = None,
 ) -> DataFrame:
     """One daily run into a mart that starts as the prior tables and run log.
 
     Returns the mart's topic and video pairs, and the watermark that the next run will use.
+    ``topics_file`` names a JSON file whose ``queries`` replace the table of topics.
     """
-    inputs, mart = Inputs(spark, data_dir), Mart(spark, mart_dir)
+    inputs, mart = Inputs(spark, data_dir, topics_file), Mart(spark, mart_dir)
     create_tables(mart, inputs, [*mart.star, mart.run_log])
-    run_daily(inputs, Staging(spark, mart.folder), mart, started_at)
+    run_daily(inputs, Staging(spark, mart.folder), mart, started_at, batch_id=batch_id)
     watermark = latest_start(mart.run_log.read()).scalar().alias("next_watermark")
     return topic_videos(mart).select(
         "query_text", "video_id", "video_title", "channel_id", "viewcount", watermark
@@ -91,13 +113,14 @@ def incremental_batch_load(
 
 
 def catch_up_missed_runs(
-    spark: SparkSession, data_dir: str, mart_dir: str | None = None
+    spark: SparkSession, data_dir: str, mart_dir: str | None = None, topics_file: str | None = None
 ) -> DataFrame:
     """Load the landed runs that were never logged into a mart that starts empty.
 
     Returns every video fact with the run that supplied it, and its video's and channel's details.
+    ``topics_file`` names a JSON file whose ``queries`` replace the table of topics.
     """
-    inputs, mart = Inputs(spark, data_dir), Mart(spark, mart_dir)
+    inputs, mart = Inputs(spark, data_dir, topics_file), Mart(spark, mart_dir)
     side_by_side(spark, partial(create_tables, mart), partial(mart.run_log.create, inputs.run_log))
     catch_up(inputs, Staging(spark, mart.folder), mart)
 
@@ -120,21 +143,29 @@ def _batch_started_at(runs: Table, started_at: datetime) -> int | None:
     return run.batch_id if run else None
 
 
-def _claim_batch(inputs: Inputs, staging: Staging, mart: Mart, started_at: datetime) -> int:
-    """The run's id: the one an earlier attempt claimed, else one above every run known so far."""
-    batch_id = _batch_started_at(staging.started_runs, started_at)
-    if batch_id is None:
-        known = [
-            mart.run_log.read(),
-            staging.started_runs.read(),
-            staging.pairs.read(),
-            inputs.responses(VIDEO),
-            inputs.responses(CHANNEL),
-        ]
-        highest = stack(rows.select("batch_id") for rows in known).agg(F.max("batch_id")).first()[0]
-        batch_id = (highest or 0) + 1
-        _log_run(staging.started_runs, batch_id, F.lit(started_at))
-    return batch_id
+def _claim_batch(
+    inputs: Inputs, staging: Staging, mart: Mart, started_at: datetime, wanted: int | None
+) -> int:
+    """The run's id: the one an earlier attempt claimed, else the wanted or the next free one."""
+    claimed = _batch_started_at(staging.started_runs, started_at)
+    if claimed is not None:
+        return claimed
+    taken = batch_ids(mart.run_log.read().union(staging.started_runs.read()))
+    if wanted in taken:
+        raise ValueError(f"another run has the id {wanted}")
+    if wanted is None:
+        wanted = _highest_batch(inputs, staging, max(taken, default=0)) + 1
+    _log_run(staging.started_runs, wanted, F.lit(started_at))
+    return wanted
+
+
+def _highest_batch(inputs: Inputs, staging: Staging, at_least: int) -> int:
+    """The highest staged or landed run. The bound lets the scans skip the files of earlier ones."""
+    known = [staging.pairs.read(), *(inputs.responses(k) for k in KINDS if inputs.has(k.table))]
+    folders = (inputs, Inputs(inputs.spark, staging.folder))
+    known += [folder.staged_pairs for folder in folders if folder.has(staging.pairs.name)]
+    later = stack(rows.select("batch_id") for rows in known).where(F.col("batch_id") > at_least)
+    return later.agg(F.max("batch_id")).first()[0] or at_least
 
 
 def _log_run(runs: Table, batch_id: int, start: Column) -> None:

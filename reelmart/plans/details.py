@@ -1,21 +1,22 @@
 """The answers about videos and channels, in which a run looks up its hits."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import Self
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.operators.joins import stack
 from reelmart.plans.selection import ANY_RUN, SAME_RUN, listed_hits, of_big_channels
+from reelmart.plans.staging import quarantine_responses
 from reelmart.session import materialize, side_by_side, spread
 from reelmart.sources.arrivals import for_each_arrival, response_stream
 from reelmart.sources.inputs import Inputs
 from reelmart.sources.responses import (
-    CHANNEL,
+    DETAIL_KINDS,
     ITEM_KEY,
-    VIDEO,
     ResponseKind,
     accepted,
     checked_items,
@@ -25,89 +26,89 @@ from reelmart.sources.responses import (
 from reelmart.sources.table import KeyedTable
 from reelmart.sources.warehouse import Staged, Staging
 
+# From distinct ids to their latest valid items.
+Fetch = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Details:
-    """The latest valid item of each video and channel, and the rejects among their responses."""
+    """The latest valid items, fetched by id so that the work follows the run, not the history."""
 
-    parsed_videos: DataFrame
-    parsed_channels: DataFrame
+    fetch_videos: Fetch
+    fetch_channels: Fetch
     within: Sequence[str]
 
-    @classmethod
-    def per_run(cls, inputs: Inputs, batches: Sequence[int] | None = None) -> Self:
-        """What each of the given runs, or each landed run, was answered."""
-
-        def parse(kind: ResponseKind) -> DataFrame:
-            return materialize(_parsed(inputs.responses(kind, batches), kind, SAME_RUN))
-
-        parsed = side_by_side(inputs.spark, partial(parse, VIDEO), partial(parse, CHANNEL))
-        return cls(*parsed, SAME_RUN)
+    def videos_of(self, rows: DataFrame) -> DataFrame:
+        return self.fetch_videos(rows.select("video_id", *self.within).distinct())
 
-    @classmethod
-    def across_runs(cls, inputs: Inputs, staging: Staging) -> Self:
-        """The latest answers of all that have ever landed.
-
-        Staging keeps them, so of a landing directory only the new files are parsed. A single file
-        may have been replaced, and is parsed whole.
-        """
-
-        def parse(kind: ResponseKind, kept: KeyedTable) -> DataFrame:
-            if inputs.is_single_file(kind.table):
-                return materialize(_parsed(inputs.responses(kind), kind, ANY_RUN))
-            for_each_arrival(
-                response_stream(inputs, kind, staging.folder, arrivals=1),
-                lambda arrival: kept.upsert(_parsed(arrival, kind, ANY_RUN)),
-                staging.folder,
-                kept.name,
-            )
-            return kept.read()
-
-        parsed = side_by_side(
-            inputs.spark,
-            partial(parse, VIDEO, staging.parsed_videos),
-            partial(parse, CHANNEL, staging.parsed_channels),
-        )
-        return cls(*parsed, ANY_RUN)
-
-    @property
-    def videos(self) -> DataFrame:
-        return accepted(self.parsed_videos)
-
-    @property
-    def channels(self) -> DataFrame:
-        return accepted(self.parsed_channels)
-
-    @property
-    def rejects(self) -> DataFrame:
-        # A filter on the key reaches the scan of a stored table, where one on the faults would not.
-        videos = rejected(self.parsed_videos.dropna(subset="reject"), VIDEO)
-        return videos.union(rejected(self.parsed_channels.dropna(subset="reject"), CHANNEL))
+    def channels_of(self, rows: DataFrame) -> DataFrame:
+        return self.fetch_channels(rows.select("channel_id", *self.within).distinct())
 
     def kept_pairs(
         self, search_items: DataFrame, topics: DataFrame, min_subscribers: int
     ) -> DataFrame:
         """Per run, the distinct topics and videos of first-page hits from big enough channels."""
-        hits = listed_hits(search_items, topics)
-        kept = of_big_channels(hits, self.channels, self.within, min_subscribers)
+        hits, channels = listed_hits(search_items, topics), self.channels_of(search_items)
+        kept = of_big_channels(hits, channels, self.within, min_subscribers)
         return kept.select("batch_id", "query_text", "video_id").distinct()
 
     def for_pairs(self, pairs: DataFrame) -> Staged:
-        """Kept pairs with their videos' details and those of the videos' own channels.
+        """Pairs, read several times, with their videos' details and those of the videos' channels.
 
         An id that was never answered has no details; its pair stays.
         """
-        pairs = materialize(pairs)
-        videos = self._named_by(pairs, self.videos, "video_id")
-        return Staged(videos, self._named_by(videos, self.channels, "channel_id"), pairs)
+        videos = self.videos_of(pairs)
+        return Staged(videos, self.channels_of(videos), pairs)
+
 
-    def _named_by(self, rows: DataFrame, details: DataFrame, id_column: str) -> DataFrame:
-        key = [id_column, *self.within]
-        return details.join(rows.select(*key).distinct(), key, "left_semi")
+def details_per_run(
+    inputs: Inputs, batches: Sequence[int] | None = None
+) -> tuple[Details, DataFrame]:
+    """What each of the given runs, or each landed run, was answered, and the rejects among that."""
+
+    def parse(kind: ResponseKind) -> DataFrame:
+        return _parsed(inputs.responses(kind, batches), kind, SAME_RUN)
+
+    parsed = side_by_side(inputs.spark, *(partial(parse, kind) for kind in DETAIL_KINDS))
+    return Details(*map(_fetch_from, parsed), SAME_RUN), stack(map(rejected, parsed, DETAIL_KINDS))
+
+
+def latest_details(inputs: Inputs, staging: Staging) -> Details:
+    """The latest answers of all that have ever landed. Rejects are quarantined as they are parsed.
+
+    Staging keeps the answers, so of a landing directory only the new files are parsed. A single
+    file may have been replaced, and is parsed whole.
+    """
+    one_writer = Lock()
+
+    def parse(responses: DataFrame, kind: ResponseKind) -> DataFrame:
+        parsed = _parsed(responses, kind, ANY_RUN)
+        with one_writer:
+            quarantine_responses(staging, rejected(parsed, kind))
+        return parsed
+
+    def bring_up_to_date(kind: ResponseKind, kept: KeyedTable) -> Fetch:
+        if inputs.is_single_file(kind.table):
+            return _fetch_from(parse(inputs.responses(kind), kind))
+        for_each_arrival(
+            response_stream(inputs, kind, staging.folder, arrivals=1),
+            lambda arrival: kept.upsert(accepted(parse(arrival, kind))),
+            staging.folder,
+            kept.name,
+        )
+        return kept.read_for
+
+    stores = zip(DETAIL_KINDS, (staging.parsed_videos, staging.parsed_channels))
+    fetches = side_by_side(inputs.spark, *(partial(bring_up_to_date, *store) for store in stores))
+    return Details(*fetches, ANY_RUN)
 
 
 def _parsed(responses: DataFrame, kind: ResponseKind, within: Sequence[str]) -> DataFrame:
     # Each reject is a group of its own, so the pass that drops superseded items keeps it.
     reject = F.when(F.col("faults") != "", F.struct(*ITEM_KEY))
     checked = checked_items(spread(responses), kind).withColumn("reject", reject)
-    return latest_items(checked, [kind.id_column, *within, "reject"])
+    return materialize(latest_items(checked, [kind.id_column, *within, "reject"]).drop("reject"))
+
+
+def _fetch_from(parsed: DataFrame) -> Fetch:
+    return lambda ids: accepted(parsed).join(ids, ids.columns, "left_semi")

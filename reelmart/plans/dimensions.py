@@ -1,6 +1,6 @@
 """Loaders of the five dimensions, and the lookups of their keys. Each loader can be repeated."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,20 +16,18 @@ from reelmart.schemas import CHANNEL_TEXT, LANGUAGE, STAGING_ORDER
 from reelmart.sources.warehouse import Mart
 
 
-def channel_changes(staged_channels: DataFrame) -> DataFrame:
+def channel_changes(staged_channels: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Each channel's latest title and description among the rows that fit the dimension."""
     fitting = conforming(staged_channels, CHANNEL_RULES)
-    return last_per_key(fitting, ["channel_id"], STAGING_ORDER, CHANNEL_TEXT)
+    return last_per_key(fitting, ["channel_id"], STAGING_ORDER, [*CHANNEL_TEXT, *also])
 
 
 def load_channels(mart: Mart, staged_channels: DataFrame) -> None:
-    """Overwrite known channels, even with nulls, insert new ones and keep the rest."""
-    mart.channels.upsert(channel_changes(staged_channels))
+    """Insert new channels, and overwrite, even with nulls, the text of earlier staged rows."""
+    mart.channels.upsert(channel_changes(staged_channels, also=STAGING_ORDER))
 
 
-def new_dates(
-    sources: Mapping[str, DataFrame], dates: DataFrame, channel_facts: DataFrame
-) -> DataFrame:
+def new_dates(sources: Mapping[str, DataFrame], dates: DataFrame, *facts: DataFrame) -> DataFrame:
     """The members that a date dimension lacks for the UTC days of the sources' ``published_at``.
 
     A day's ``origin`` is the first source that has it, and keys follow the order of the sources.
@@ -41,7 +39,7 @@ def new_dates(
     )
     days = offered.dropna().groupBy("full_date").agg(F.min("turn").alias("turn"))
     unseen = days.join(dates, "full_date", "left_anti").select("turn", "full_date")
-    taken = dates.select("date_id").union(channel_facts.select("date_id"))
+    taken = stack(table.select("date_id") for table in (dates, *facts))
     # The calendar bounds the distinct days, so one lane numbers them, in order and without gaps.
     new = with_new_keys(unseen, "date_id", taken, lanes=1)
     origin = F.get(F.lit(list(sources)), "turn")
@@ -50,7 +48,8 @@ def new_dates(
 
 def load_dates(mart: Mart, **sources: DataFrame) -> None:
     """Add the unseen days of any tables with ``published_at``, each passed under its name."""
-    mart.dates.append(new_dates(sources, mart.dates.read(), mart.channel_facts.read()))
+    inherited = mart.video_facts.read().where(F.isnull("batch_id"))
+    mart.dates.append(new_dates(sources, mart.dates.read(), mart.channel_facts.read(), inherited))
 
 
 def load_languages(mart: Mart, staged_videos: DataFrame) -> None:

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import lookup
+from reelmart.operators.joins import lookup, present_in
 from reelmart.operators.picking import last_per_key
-from reelmart.plans.details import Details
+from reelmart.plans.details import details_per_run
 from reelmart.plans.selection import (
     SAME_RUN,
     channel_sizes,
@@ -15,8 +15,8 @@ from reelmart.plans.selection import (
     first_page,
     of_big_channels,
 )
-from reelmart.plans.staging import stage
-from reelmart.session import materialize, side_by_side
+from reelmart.plans.staging import quarantine_responses, stage
+from reelmart.session import materialize, meanwhile, side_by_side
 from reelmart.settings import MIN_SUBSCRIBERS
 from reelmart.sources.inputs import Inputs
 from reelmart.sources.responses import SEARCH, accepted, rejected, valid_items
@@ -30,14 +30,16 @@ def extract(
     batches: Sequence[int] | None = None,
 ) -> None:
     """Stage the given runs, or all landed ones, each from its own responses alone."""
-    searches, details = side_by_side(
+    searches, (details, detail_rejects) = side_by_side(
         inputs.spark,
         lambda: materialize(inputs.checked_items(SEARCH, batches)),
-        lambda: Details.per_run(inputs, batches),
+        lambda: details_per_run(inputs, batches),
     )
-    kept = details.for_pairs(details.kept_pairs(accepted(searches), inputs.topics, min_subscribers))
-    rejects = rejected(searches, SEARCH).union(details.rejects)
-    stage(staging, kept, rejects, batch_ids(kept.pairs) if batches is None else batches)
+    rejects = rejected(searches, SEARCH).union(detail_rejects)
+    with meanwhile(inputs.spark, lambda: quarantine_responses(staging, rejects, batches)):
+        pairs = details.kept_pairs(accepted(searches), inputs.topics, min_subscribers)
+        kept = details.for_pairs(materialize(pairs))
+        stage(staging, kept, batch_ids(kept.pairs) if batches is None else batches)
 
 
 def extract_to_staging(
@@ -45,15 +47,17 @@ def extract_to_staging(
     data_dir: str,
     staging_dir: str | None = None,
     min_subscribers: int = MIN_SUBSCRIBERS,
+    topics_file: str | None = None,
 ) -> DataFrame:
     """Run the extraction and show every staged pair with the video and channel staged for it.
 
     A hit is kept if it is on the first page of a listed topic's answer and its channel had at least
     ``min_subscribers`` in the same run. Runs staged earlier stay, and repeating the job adds
-    nothing. Details are null where the service never gave a valid answer.
+    nothing. Details are null where the service never gave a valid answer. ``topics_file`` names a
+    JSON file whose ``queries`` replace the table of topics.
     """
     staging = Staging(spark, staging_dir)
-    extract(Inputs(spark, data_dir), staging, min_subscribers)
+    extract(Inputs(spark, data_dir, topics_file), staging, min_subscribers)
 
     staged = staging.read()
     video_key, video_columns = ["batch_id", "video_id"], ["video_title", "viewcount", "channel_id"]
@@ -70,10 +74,11 @@ def hit_lists(inputs: Inputs, min_subscribers: int = MIN_SUBSCRIBERS) -> DataFra
     A topic without kept hits has an empty list. No list is longer than a page.
     """
     key = ["batch_id", "query_text"]
-    answers = last_per_key(inputs.responses(SEARCH), key, ["fetched_at", "response_id"])
+    searches, answer = inputs.responses(SEARCH), ["response_id"]
+    last_answers = last_per_key(searches, key, ["fetched_at", *answer], answer)
     channels = channel_sizes(inputs, SAME_RUN)
-    hits = first_page(valid_items(answers, SEARCH))
-    in_order = F.sort_array(F.collect_list(F.struct("item_no", "video_id")))["video_id"]
+    hits = present_in(first_page(valid_items(searches, SEARCH)), last_answers, answer)
+    in_order = F.sort_array(F.collect_set(F.struct("item_no", "video_id")))["video_id"]
     lists = of_big_channels(hits, channels, SAME_RUN, min_subscribers).groupBy(*key)
     return due_searches(inputs).join(lists.agg(in_order.alias("video_ids")), key, "left").select(
         *key, F.coalesce("video_ids", F.array()).alias("video_ids")

@@ -1,6 +1,7 @@
 """Loaders of the bridge and the two facts.
 
-Each expects the dimensions to have been loaded from the same rows, and can be repeated.
+Each expects the dimensions to have been loaded from the same rows, and can be repeated. One that is
+given no ``parents`` looks them up in the dimensions itself.
 """
 
 from datetime import date
@@ -8,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.operators.constraints import Parents
 from reelmart.operators.joins import upsert
 from reelmart.operators.picking import first_per_key, last_per_key
 from reelmart.plans.admission import offer_channel_facts, offer_pairs, offer_video_facts
@@ -20,31 +22,39 @@ def stamped(facts: DataFrame, load_date: date) -> DataFrame:
     return facts.withColumn("created_at", F.lit(load_date))
 
 
-def load_bridge(mart: Mart, staged_pairs: DataFrame) -> None:
-    """Add the unseen pairs of a video and a topic. None is ever removed."""
-    pairs = offer_pairs(mart, staged_pairs.select("query_text", "video_id").distinct()).admitted()
-    keyed = with_topic_key(pairs, mart.topics.read())
+def load_bridge(mart: Mart, staged_pairs: DataFrame, parents: Parents | None = None) -> None:
+    """Add the unseen pairs of a video and a topic, each with its first run. None is removed."""
+    # A row that names no run is older than all runs.
+    first_run = F.when(F.every(F.isnotnull("batch_id")), F.min("batch_id")).alias("batch_id")
+    pairs = staged_pairs.groupBy("query_text", "video_id").agg(first_run)
+    keyed = with_topic_key(offer_pairs(mart, pairs, parents).admitted(), mart.topics.read())
     mart.bridge.append(mart.bridge.missing(keyed, ["video_id", "query_id"]))
 
 
-def load_video_facts(mart: Mart, staged_videos: DataFrame, load_date: date) -> None:
+def load_video_facts(
+    mart: Mart, staged_videos: DataFrame, load_date: date, parents: Parents | None = None
+) -> None:
     """Record the counts of each video that has none yet, from its first admitted row."""
-    first = offer_video_facts(mart, staged_videos).one_per("video_id", first_per_key)
+    first = offer_video_facts(mart, staged_videos, parents).one_per("video_id", first_per_key)
     new = with_date_key(mart.video_facts.missing(first, ["video_id"]), mart.dates.read())
     mart.video_facts.append(stamped(new, load_date))
 
 
-def load_channel_facts(mart: Mart, staged_channels: DataFrame, load_date: date) -> None:
+def load_channel_facts(
+    mart: Mart, staged_channels: DataFrame, load_date: date, parents: Parents | None = None
+) -> None:
     """Record the counts of each channel that has none yet, from its first admitted row."""
-    first = offer_channel_facts(mart, staged_channels).one_per("channel_id", first_per_key)
+    first = offer_channel_facts(mart, staged_channels, parents).one_per("channel_id", first_per_key)
     # Older loads may have stored one channel any number of times.
     known = mart.channel_facts.keys_for(staged_channels, ["channel_id"]).distinct()
     new = with_date_key(first.join(known, "channel_id", "left_anti"), mart.dates.read())
     mart.channel_facts.append(stamped(new, load_date))
 
 
-def refresh_channel_facts(mart: Mart, staged_channels: DataFrame, load_date: date) -> None:
+def refresh_channel_facts(
+    mart: Mart, staged_channels: DataFrame, load_date: date, parents: Parents | None = None
+) -> None:
     """Replace, in one change, each staged channel's stored rows by its latest admitted counts."""
-    latest = offer_channel_facts(mart, staged_channels).one_per("channel_id", last_per_key)
+    latest = offer_channel_facts(mart, staged_channels, parents).one_per("channel_id", last_per_key)
     changes = stamped(with_date_key(latest, mart.dates.read()), load_date)
     mart.channel_facts.replace(upsert(mart.channel_facts.read(), changes, ["channel_id"]))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.text import flat_tags
 from reelmart.operators.joins import lookup, stack
-from reelmart.plans.staging import quarantine_responses, stage_items
+from reelmart.plans.staging import continue_given, quarantine_responses, stage_items
 from reelmart.session import materialize, side_by_side
 from reelmart.sources.inputs import Inputs
 from reelmart.sources.responses import (
@@ -31,6 +31,7 @@ def ingest(inputs: Inputs, kind: ResponseKind, staging: Staging, table: Table) -
 
     Row ids follow the order of fetching, so the latest staged row is also the latest answer.
     """
+    continue_given(staging)
     checked = materialize(inputs.checked_items(kind))
     items = delivered_once(accepted(checked))
     side_by_side(

@@ -11,9 +11,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart import schemas
 from reelmart.operators.joins import lookup
-from reelmart.plans.admission import awaiting_parents, dimension_offers, fact_offers, quarantine
+from reelmart.plans.admission import dimension_offers, fact_offers, quarantine, resolve_parents
 from reelmart.plans.dimensions import load_channels, load_dates, load_topics, load_videos
 from reelmart.plans.facts import (
     load_bridge,
@@ -61,30 +60,15 @@ def load_mart(
 ) -> None:
     """Load staged rows into all eight tables and quarantine the rows that any of them refuses."""
     load_channel_counts = refresh_channel_facts if refresh_channel_counts else load_channel_facts
-    load_dimensions(mart, staged)
-    side_by_side(
-        mart.spark,
-        partial(load_bridge, mart, staged.pairs),
-        partial(load_video_facts, mart, staged.videos, load_date),
-        partial(load_channel_counts, mart, staged.channels, load_date),
-        lambda: quarantine(mart, *fact_offers(mart, staged)),
+    parents, _ = side_by_side(
+        mart.spark, partial(resolve_parents, mart, staged), partial(load_dimensions, mart, staged)
     )
-
-
-def retry_quarantined(mart: Mart, load_date: date) -> None:
-    """Load the pairs and facts whose missing video or channel a later run has brought.
-
-    A load sees only its own run, so it does not come back to them. Reading them from quarantine
-    spares a reload of all staging. They stay in quarantine as a record of the first refusal.
-    """
-    pairs = awaiting_parents(mart, mart.bridge, schemas.STAGED_PAIRS)
-    videos = awaiting_parents(mart, mart.video_facts, schemas.STAGED_VIDEOS)
-    channels = awaiting_parents(mart, mart.channel_facts, schemas.STAGED_CHANNELS)
     side_by_side(
         mart.spark,
-        partial(load_bridge, mart, pairs),
-        partial(load_video_facts, mart, videos, load_date),
-        partial(load_channel_facts, mart, channels, load_date),
+        partial(load_bridge, mart, staged.pairs, parents),
+        partial(load_video_facts, mart, staged.videos, load_date, parents),
+        partial(load_channel_counts, mart, staged.channels, load_date, parents),
+        lambda: quarantine(mart, *fact_offers(mart, staged, parents)),
     )
 
 
@@ -126,7 +110,7 @@ def topic_videos(mart: Mart) -> DataFrame:
     """Each bridge pair with its topic, its video and, where there is one, the video's fact."""
     videos = mart.videos.read().join(mart.video_facts.read(), "video_id", "left")
     videos = lookup(videos, mart.languages.read(), ["lang_id"])
-    pairs = lookup(mart.bridge.read(), mart.topics.read(), ["query_id"])
+    pairs = lookup(mart.bridge.read().drop("batch_id"), mart.topics.read(), ["query_id"])
     return lookup(pairs, videos, ["video_id"])
 
 

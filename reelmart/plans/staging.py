@@ -8,14 +8,33 @@ from pyspark.sql import functions as F
 
 from reelmart.operators.keys import highest
 from reelmart.session import side_by_side
+from reelmart.sources.inputs import Inputs
 from reelmart.sources.responses import ITEM_KEY, delivered_once
 from reelmart.sources.table import Table
 from reelmart.sources.warehouse import Staged, Staging, in_batches
 
 
-def quarantine_responses(staging: Staging, rejects: DataFrame) -> None:
-    """Keep the unreadable bodies and invalid items that are not in quarantine yet."""
-    staging.rejects.append(staging.rejects.missing(delivered_once(rejects), ["source", *ITEM_KEY]))
+def continue_given(staging: Staging) -> None:
+    """Start the staging tables with the rows that another tool left in their folder, if any.
+
+    Readers prefer a stored table to a given one, so starting empty would hide those rows.
+    """
+    given = Inputs(staging.spark, staging.folder)
+    new = [table for table in staging.staged_tables if given.has(table.name) and not table.exists()]
+    if new:
+        earlier = dict(zip(staging.staged_tables, given.staged))
+        side_by_side(staging.spark, *(partial(table.create, earlier[table]) for table in new))
+
+
+def quarantine_responses(
+    staging: Staging, rejects: DataFrame, batches: Sequence[int] | None = None
+) -> None:
+    """Keep the unreadable bodies and invalid items that are not in quarantine yet.
+
+    Where their ``batches`` are known, the rejects of other runs are not read.
+    """
+    among, key = None if batches is None else in_batches(batches), ["source", *ITEM_KEY]
+    staging.rejects.append(staging.rejects.missing(delivered_once(rejects), key, among))
 
 
 def stage_items(
@@ -30,13 +49,13 @@ def stage_items(
     table.append(fresh.withColumn("row_id", row_id))
 
 
-def stage(staging: Staging, rows: Staged, rejects: DataFrame, batches: Sequence[int]) -> None:
-    """Store what the given runs kept and what they rejected, beside what earlier runs staged."""
+def stage(staging: Staging, rows: Staged, batches: Sequence[int]) -> None:
+    """Store what the given runs kept, beside what earlier runs staged."""
+    continue_given(staging)
     pairs = staging.pairs.missing(rows.pairs, staging.pairs.schema.names, in_batches(batches))
     side_by_side(
         staging.spark,
         partial(stage_items, staging.videos, rows.videos, batches),
         partial(stage_items, staging.channels, rows.channels, batches),
         partial(staging.pairs.append, pairs),
-        partial(quarantine_responses, staging, rejects),
     )

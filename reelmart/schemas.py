@@ -26,12 +26,13 @@ STAGED_PAIRS = "query_text string, video_id string, batch_id bigint"
 STAGED_HITS = """
     row_id bigint, batch_id bigint, query_text string, video_id string, channel_id string,
     response_id bigint, item_no int"""
-# What is kept of parsed details: each id's latest valid item, and every reject under its own key.
-_CHECK = """
-    batch_id bigint, fetched_at timestamp, response_id bigint, item_no int, faults string,
-    record string, reject struct<response_id: bigint, item_no: int>"""
-PARSED_VIDEOS = f"{_VIDEO}, {_CHECK}"
-PARSED_CHANNELS = f"{_CHANNEL}, {_CHECK}"
+# What is kept of parsed details: each id's latest valid item.
+_FETCH = "batch_id bigint, fetched_at timestamp, response_id bigint, item_no int"
+PARSED_VIDEOS = f"{_VIDEO}, {_FETCH}"
+PARSED_CHANNELS = f"{_CHANNEL}, {_FETCH}"
+# A streamed hit that cannot be loaded in full yet, and the answer that it awaits.
+PENDING_HITS = """
+    batch_id bigint, query_text string, video_id string, channel_id string, awaits string"""
 # A key's first and latest row. A row inserted late still belongs where its run puts it.
 STAGING_ORDER = ("batch_id", "row_id")
 
@@ -51,7 +52,8 @@ DIM_QUERY = "query_id bigint, query_text string"
 DIM_VIDEO = """
     video_id string, video_title string, video_description string, lang_id bigint,
     video_duration bigint, tags array<string>"""
-DIM_VIDEO_QUERY = "video_id string, query_id bigint"
+# batch_id names the run that supplied a row; it is null where an older mart did.
+DIM_VIDEO_QUERY = "video_id string, query_id bigint, batch_id bigint"
 FACT_VIDEO_STAT = """
     video_id string, channel_id string, date_id bigint, viewcount bigint, likecount bigint,
     commentcount bigint, created_at date, batch_id bigint"""
@@ -59,6 +61,21 @@ FACT_CHANNEL_STAT = """
     channel_id string, date_id bigint, subscriber_count bigint, video_count bigint,
     created_at date"""
 
+# The video side of an older mart without its keys, and the pairs and facts that it refused.
+STORED_VIDEOS = """
+    video_id string, video_title string, video_description string, default_audio_language string,
+    video_duration bigint, tags array<string>, query_texts array<string>"""
+QUARANTINED_ROWS = """
+    row_id bigint, video_id string, query_text string, channel_id string, published_at timestamp,
+    viewcount bigint, likecount bigint, commentcount bigint"""
+
+# The flat table for reporting tools: one row per video.
+REPORTING_VIDEOS = """
+    video_id string, video_title string, video_duration bigint, default_audio_language string,
+    published_date date, channel_id string, channel_title string, subscriber_count bigint,
+    viewcount bigint, likecount bigint, commentcount bigint, topic_count bigint,
+    topics_text string"""
+
 # History kept beside the star schema. A version is valid from its first run up to the next one's.
 DIM_CHANNEL_VERSION = """
     channel_id string, version_no int, channel_title string, channel_description string,
@@ -74,3 +91,7 @@ REJECTED_RESPONSES = """
     reasons array<string>, record string"""
 REJECTED_ROWS = """
     target_table string, batch_id bigint, reasons array<string>, record string, copies bigint"""
+
+# The channels to erase, and what each table lost of a channel or video when it was first erased.
+TAKEDOWN_CHANNELS = "channel_id string"
+ERASURE_LOG = "table_name string, id_column string, entity_id string, rows_deleted bigint"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from reelmart.sources.files import matching
+from reelmart.sources.files import file_count, matching
 from reelmart.sources.inputs import Inputs
 from reelmart.sources.responses import ResponseKind
 from reelmart.sources.table import KeyedTable, Table
@@ -28,26 +28,19 @@ def response_stream(
     A landing directory is read in place, and files added to it are the next arrivals. A single
     file cannot arrive in parts, so it is first cut, in its own order, into ``folder``.
     """
-    landed, location = inputs.responses(kind), inputs.location(kind.table)
-    files = landed.inputFiles()
+    location = inputs.location(kind.table)
     if inputs.is_single_file(kind.table):
-        parts = _cut_once(landed, f"{folder}/arrivals/{kind.table}", arrivals)
-        files = matching(inputs.spark, parts, "*.parquet")
+        parts = _cut_once(inputs.responses(kind), f"{folder}/arrivals/{kind.table}", arrivals)
         location = {"path": parts, "format": "parquet"}
-    files_per_arrival = min(math.ceil(len(files) / arrivals) or 1, _MOST_FILES_PER_ARRIVAL)
+    files = file_count(inputs.spark, location["path"])
+    files_per_arrival = min(math.ceil(files / arrivals) or 1, _MOST_FILES_PER_ARRIVAL)
     return inputs.spark.readStream.load(
         schema=kind.schema, maxFilesPerTrigger=files_per_arrival, maxFileAge=_ANY_AGE, **location
     )
 
 
-def first_deliveries(stream: DataFrame, key: Sequence[str], max_lateness: str | None) -> DataFrame:
-    """The stream without redeliveries.
-
-    By default no row is too late, so every key is remembered. Where deliveries are known to lag
-    by at most ``max_lateness``, such as ``"48 hours"``, older keys are forgotten.
-    """
-    if max_lateness:
-        stream = stream.withWatermark("fetched_at", max_lateness)
+def first_deliveries(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stream without redeliveries. No row is too late, so every key is remembered."""
     # A stream drops duplicates only after its shuffle, so a flood of copies is first thinned out
     # in many tasks. The salt decides where a copy is dropped, never which rows remain.
     salted = stream.withColumn("salt", F.spark_partition_id() % _SALTS)
@@ -56,13 +49,14 @@ def first_deliveries(stream: DataFrame, key: Sequence[str], max_lateness: str |
 
 
 def remember(seen: Table, rows: DataFrame, key: Sequence[str], period: str) -> DataFrame:
-    """Store the distinct ``rows`` that ``seen`` lacks, and return all it holds of their time span.
+    """Store the distinct ``rows`` that ``seen`` lacks, and return all it holds of their periods.
 
-    A redelivery has the same integer ``period`` as its original, so older files are not read.
+    A redelivery has the same integer ``period`` as its original, so the files of other periods are
+    not read. The calendar bounds their number.
     """
-    in_span = F.col(period).between(*rows.agg(F.min(period), F.max(period)).first())
-    seen.append(seen.missing(rows, key, in_span))
-    return seen.read().where(in_span)
+    in_periods = F.col(period).isin(rows.agg(F.collect_set(period)).first()[0])
+    seen.append(seen.missing(rows, key, in_periods))
+    return seen.read().where(in_periods)
 
 
 def drain(writer: DataStreamWriter, folder: str, job: str) -> None:
@@ -73,9 +67,19 @@ def drain(writer: DataStreamWriter, folder: str, job: str) -> None:
 
 def for_each_arrival(
     stream: DataFrame, load: Callable[[DataFrame], None], folder: str, job: str
-) -> None:
-    """Hand each unread arrival to ``load``, which after a failure gets the same arrival again."""
-    drain(stream.writeStream.foreachBatch(lambda arrival, _: load(arrival)), folder, job)
+) -> list[int]:
+    """Hand each unread arrival to ``load``, and return their numbers.
+
+    After a failure, ``load`` gets the same arrival again.
+    """
+    numbers = []
+
+    def take(arrival: DataFrame, number: int) -> None:
+        load(arrival)
+        numbers.append(number)
+
+    drain(stream.writeStream.foreachBatch(take), folder, job)
+    return numbers
 
 
 def keep_current(totals: DataFrame, table: KeyedTable, folder: str) -> None:

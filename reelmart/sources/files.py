@@ -25,6 +25,13 @@ def size_of(spark: SparkSession, location: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
+def file_count(spark: SparkSession, folder: str) -> int:
+    """The number of files under an existing folder, apart from the mark of a finished write."""
+    file_system, path = _resolved(spark, folder)
+    marks = len(matching(spark, folder, "_SUCCESS"))
+    return file_system.getContentSummary(path).getFileCount() - marks
+
+
 def rename(spark: SparkSession, location: str, target: str) -> None:
     """Give a file another, unused name on the same file system."""
     (file_system, path), (_, new_path) = _resolved(spark, location), _resolved(spark, target)

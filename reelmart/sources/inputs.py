@@ -60,6 +60,10 @@ class Inputs:
             return {"path": f"{self.folder}/{name}.jsonl", **_JSON_LINES}
         return {"path": f"{self.folder}/{name}.parquet", "format": "parquet"}
 
+    def has(self, name: str) -> bool:
+        """Whether the folder holds a table that another tool wrote."""
+        return bool(matching(self.spark, self.folder, f"{name}.{{parquet,jsonl}}"))
+
     def is_single_file(self, name: str) -> bool:
         """Whether a table is one file rather than a directory in which more can land."""
         return is_file(self.spark, self.location(name)["path"])
@@ -90,6 +94,11 @@ class Inputs:
     def search_candidates(self) -> DataFrame:
         return self._read("search_candidates", schemas.SEARCH_CANDIDATES)
 
+    @cached_property
+    def takedown_channels(self) -> DataFrame:
+        """The channels to erase, each once. Ids match exactly, case and spacing included."""
+        return self._read("takedown_channels", schemas.TAKEDOWN_CHANNELS).dropna().distinct()
+
     @cached_property
     def run_log(self) -> DataFrame:
         return self.prior(self._mart.run_log)
@@ -126,8 +135,7 @@ class Inputs:
         """Whether the folder holds earlier rows of a mart table. An empty folder is an error."""
         if not matching(self.spark, self.folder, "*"):
             raise FileNotFoundError(f"there are no tables in {self.folder}")
-        given = matching(self.spark, self.folder, f"{_PRIOR_INPUTS[table.name]}.{{parquet,jsonl}}")
-        return bool(given) or self._mart.table(table.name).exists()
+        return self.has(_PRIOR_INPUTS[table.name]) or self._mart.table(table.name).exists()
 
     def prior(self, table: Table) -> DataFrame:
         """The earlier rows of a mart table that the folder holds, if any."""

@@ -3,7 +3,7 @@
 import logging
 import re
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 from posixpath import dirname
 
@@ -41,7 +41,7 @@ class Table:
         self.spark = spark
         self.name = name
         self.path = f"{folder.rstrip('/')}/{name}"
-        self._ddl = schema
+        self._ddl = self._stored_ddl = schema
         self._partition_by = list(partition_by)
         self._last_read: tuple[list[str], DataFrame] | None = None
 
@@ -54,7 +54,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows; none if the table was never written."""
-        return self.read_numbered().drop("load_no")
+        return self._current_rows().selectExpr(*self.schema.names)
 
     def read_numbered(self) -> DataFrame:
         """The rows of the current version, each with the ``load_no`` of the write that added it."""
@@ -101,10 +101,15 @@ class Table:
         """Make ``rows``, which may be computed from this table, its whole content."""
         self._write(rows, self._next_version(), 1)
 
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows of an existing table by what ``change`` makes of them."""
+        if self.exists():
+            self.replace(change(self._current_rows()))
+
     def compact(self) -> None:
         """Rewrite the small files of many loads as one load of evenly sized files."""
         if len(self._loads()) > 1:
-            self.replace(self.read().hint("rebalance", *self._partition_by))
+            self.rewrite(lambda rows: rows.hint("rebalance", *self._partition_by))
 
     def superseded(self) -> list[str]:
         """The folders of earlier versions, which only jobs that are still running can need."""
@@ -112,16 +117,25 @@ class Table:
         earlier = {version for version, _ in self._numbers(_FOLDERS) if version < current}
         return [f"{self.path}/version={version}" for version in sorted(earlier)]
 
+    @cached_property
+    def _stored_schema(self) -> StructType:
+        return StructType.fromDDL(self._stored_ddl)
+
+    def _current_rows(self) -> DataFrame:
+        return self.read_numbered().drop("load_no")
+
     def _scan(self, folders: Sequence[str]) -> DataFrame:
-        numbered = f"{self._ddl}, load_no int"
+        numbered = f"{self._stored_ddl}, load_no int"
         if not folders:
             return self.spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{numbered}>>)) LIMIT 0")
         rows = self.spark.read.schema(numbered).option("basePath", self.path).parquet(*folders)
-        return rows.selectExpr(*self.schema.names, "load_no")
+        return rows.selectExpr(*self._stored_schema.names, "load_no")
 
     def _write(self, rows: DataFrame, version: int, load_no: int) -> None:
         folder, started = self._folder(version, load_no), time.monotonic()
-        typed = rows.selectExpr(*self.schema.names).to(self.schema)
+        given = {*self.schema.names, *rows.columns}
+        names = [name for name in self._stored_schema.names if name in given]
+        typed = rows.selectExpr(*names).to(self._stored_schema)
         writer = typed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(folder, partitionBy=self._partition_by or None)
         _log.info("wrote %s in %.1f s", folder, time.monotonic() - started)
@@ -149,6 +163,8 @@ class KeyedTable(Table):
 
     Changes are appended, and reading keeps each key's highest row in ``order``, by default the one
     written last. Superseded rows are dropped once in many loads instead of with every one.
+    ``hidden`` declares columns that serve only the order: readers do not see them, and rows that
+    lack them come first.
     """
 
     def __init__(
@@ -159,20 +175,26 @@ class KeyedTable(Table):
         schema: str,
         key: Sequence[str],
         order: Sequence[str] = ("load_no",),
+        hidden: str | None = None,
     ) -> None:
         super().__init__(spark, folder, name, schema)
+        self._stored_ddl = f"{schema}, {hidden}" if hidden else schema
         self._key = key
         self._order = order
 
-    def read(self) -> DataFrame:
-        """Each key's current row."""
-        rows = self.read_numbered()
-        if len(self._loads()) > 1:
-            rows = last_per_key(rows, self._key, self._order)
-        return rows.selectExpr(*self.schema.names)
+    def read_for(self, ids: DataFrame) -> DataFrame:
+        """The current rows of the ``ids``, which have key columns. No other key is merged."""
+        wanted = self.read_numbered().join(ids, ids.columns, "left_semi")
+        return self._merged(wanted).selectExpr(*self.schema.names)
 
     def upsert(self, changes: DataFrame) -> None:
         """Overwrite or insert the given rows, of which each key may have only one."""
         self.append(changes)
         if len(self._loads()) >= _LOADS_PER_VERSION:
             self.compact()
+
+    def _current_rows(self) -> DataFrame:
+        return self._merged(self.read_numbered()).drop("load_no")
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return last_per_key(rows, self._key, self._order) if len(self._loads()) > 1 else rows

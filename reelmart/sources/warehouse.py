@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from functools import partial
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,15 +75,18 @@ class Staging(Layer):
         self.rejects = by_run("rejected_responses", schemas.REJECTED_RESPONSES)
         self.started_runs = Table(spark, self.folder, "started_runs", schemas.RUN_LOG)
         latest = partial(KeyedTable, spark, self.folder, order=ITEM_ORDER)
-        self.parsed_videos = latest("parsed_videos", schemas.PARSED_VIDEOS, ["video_id", "reject"])
-        self.parsed_channels = latest(
-            "parsed_channels", schemas.PARSED_CHANNELS, ["channel_id", "reject"]
-        )
+        self.parsed_videos = latest("parsed_videos", schemas.PARSED_VIDEOS, ["video_id"])
+        self.parsed_channels = latest("parsed_channels", schemas.PARSED_CHANNELS, ["channel_id"])
+        self.pending_hits = Table(spark, self.folder, "pending_hits", schemas.PENDING_HITS)
+
+    @property
+    def staged_tables(self) -> tuple[Table, Table, Table]:
+        """The three tables that the mart is loaded from, in the order of ``Staged``."""
+        return self.videos, self.channels, self.pairs
 
     def read(self, batches: Sequence[int] | None = None) -> Staged:
         """The staged rows of the given runs, or of all runs."""
-        staged = Staged(self.videos.read(), self.channels.read(), self.pairs.read())
-        return staged.of_batches(batches)
+        return Staged(*(table.read() for table in self.staged_tables)).of_batches(batches)
 
 
 class Mart(Layer):
@@ -92,8 +95,14 @@ class Mart(Layer):
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         super().__init__(spark, folder, "mart")
         table = partial(Table, spark, self.folder)
-        self.channels = KeyedTable(
-            spark, self.folder, "dim_channel", schemas.DIM_CHANNEL, ["channel_id"]
+        keyed = partial(KeyedTable, spark, self.folder)
+        # The latest staged text wins, in whichever order the runs are loaded.
+        self.channels = keyed(
+            "dim_channel",
+            schemas.DIM_CHANNEL,
+            key=["channel_id"],
+            order=[*schemas.STAGING_ORDER, "load_no"],
+            hidden="batch_id bigint, row_id bigint",
         )
         self.dates = table("dim_date", schemas.DIM_DATE)
         self.languages = table("dim_language", schemas.DIM_LANGUAGE)
@@ -104,12 +113,25 @@ class Mart(Layer):
         self.channel_facts = table("fact_channel_stat", schemas.FACT_CHANNEL_STAT)
         self.channel_versions = table("dim_channel_version", schemas.DIM_CHANNEL_VERSION)
         self.daily_subscribers = table("fact_channel_day", schemas.FACT_CHANNEL_DAY)
-        self.video_snapshots = table("fact_video_run", schemas.FACT_VIDEO_RUN, ["batch_id"])
+        self.video_snapshots = keyed(
+            "fact_video_run",
+            schemas.FACT_VIDEO_RUN,
+            key=["video_id", "batch_id"],
+            order=["row_id"],
+            hidden="row_id bigint",
+        )
         self.run_log = table("run_log", schemas.RUN_LOG)
         self.rejects = table("rejected_rows", schemas.REJECTED_ROWS)
+        self.erasures = table("erasure_log", schemas.ERASURE_LOG)
 
     @property
     def star(self) -> tuple[Table, ...]:
         """The five dimensions, the bridge and the two facts."""
         dimensions = (self.channels, self.dates, self.languages, self.topics, self.videos)
         return (*dimensions, self.bridge, self.video_facts, self.channel_facts)
+
+    def existing(self) -> Self:
+        """This mart. A folder without any table of the star schema is an error."""
+        if not any(table.exists() for table in self.star):
+            raise FileNotFoundError(f"there is no mart in {self.folder}")
+        return self

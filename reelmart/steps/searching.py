@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.text import flat_tags
 from reelmart.functions.times import request_time
 from reelmart.operators.joins import stack
-from reelmart.plans.details import Details
+from reelmart.plans.details import details_per_run
 from reelmart.plans.extraction import extract, hit_lists
 from reelmart.plans.selection import (
     SAME_RUN,
@@ -21,7 +21,7 @@ from reelmart.plans.selection import (
     published_since,
     read_watermark,
 )
-from reelmart.session import side_by_side
+from reelmart.session import materialize, side_by_side
 from reelmart.settings import MIN_SUBSCRIBERS
 from reelmart.sources.inputs import Inputs
 from reelmart.sources.responses import CHANNEL, ITEM_KEY, SEARCH, VIDEO, delivered_once
@@ -103,7 +103,7 @@ def lookup_channel_details(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_staging(spark: SparkSession, data_dir: str, staging_dir: str | None = None) -> DataFrame:
     """Append the landed runs to the runs staged before, and count each table's rows per run."""
     inputs, staging = Inputs(spark, data_dir), Staging(spark, staging_dir)
-    tables = (staging.videos, staging.channels, staging.pairs)
+    tables = staging.staged_tables
     earlier_runs = zip(tables, inputs.staged)
     side_by_side(spark, *(partial(table.create, rows) for table, rows in earlier_runs))
     extract(inputs, staging)
@@ -113,6 +113,6 @@ def append_staging(spark: SparkSession, data_dir: str, staging_dir: str | None =
 
 def _kept(spark: SparkSession, data_dir: str) -> Staged:
     inputs = Inputs(spark, data_dir)
-    details = Details.per_run(inputs)
+    details, _ = details_per_run(inputs)
     pairs = details.kept_pairs(inputs.items(SEARCH), inputs.topics, MIN_SUBSCRIBERS)
-    return details.for_pairs(pairs)
+    return details.for_pairs(materialize(pairs))

@@ -6,8 +6,10 @@ from functools import cache, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.plans.details import Details
+from reelmart.operators.joins import lookup
+from reelmart.plans.details import Details, latest_details
 from reelmart.plans.mart import create_tables, load_mart, topic_videos
+from reelmart.plans.selection import listed_hits
 from reelmart.plans.staging import quarantine_responses
 from reelmart.schemas import LANGUAGE
 from reelmart.session import materialize, meanwhile, side_by_side, spread
@@ -17,38 +19,52 @@ from reelmart.sources.inputs import Inputs
 from reelmart.sources.responses import DETAIL_KINDS, SEARCH, accepted, checked_items, rejected
 from reelmart.sources.warehouse import Mart, Staged, Staging
 
+_PAIR = ("batch_id", "query_text", "video_id")
+_HIT = (*_PAIR, "channel_id")
+
 
 def stream_into_mart(
     inputs: Inputs, mart: Mart, load_date: date, min_subscribers: int = MIN_SUBSCRIBERS
 ) -> None:
     """Load each unread arrival of search responses, against all details that have landed by then.
 
-    The mart is the only state. Its loaders add nothing twice, so a replayed arrival is harmless.
-    Details should land before the searches that name them: a video stays as it was first loaded.
+    A hit whose channel, video or video's channel has not been answered is kept as pending. It is
+    judged again with every arrival, and by a call that finds no new searches. The loaders add
+    nothing twice, so a replayed arrival is harmless; a video stays as it was first loaded.
     """
     spark, staging = inputs.spark, Staging(inputs.spark, mart.folder)
-    searches, _ = side_by_side(
-        spark, partial(response_stream, inputs, SEARCH, mart.folder), partial(create_tables, mart)
-    )
-    current_details = partial(Details.across_runs, inputs, staging)
+    pending = staging.pending_hits
+    current_details = partial(latest_details, inputs, staging)
+    # Only in a directory can more answers land while the stream runs.
     if all(inputs.is_single_file(kind.table) for kind in DETAIL_KINDS):
         current_details = cache(current_details)
+    searches, details_at_start, _ = side_by_side(
+        spark,
+        partial(response_stream, inputs, SEARCH, mart.folder),
+        current_details,
+        partial(create_tables, mart),
+    )
 
-    def as_staged(items: DataFrame) -> DataFrame:
-        return materialize(items.withColumn("row_id", F.col("response_id")))
+    def load(judged: DataFrame, details: Details) -> None:
+        kept = details.for_pairs(judged.where("is_kept").select(*_PAIR))
+        videos, channels = side_by_side(
+            spark, partial(_as_staged, kept.videos), partial(_as_staged, kept.channels)
+        )
+        load_mart(mart, Staged(videos, channels, kept.pairs), load_date)
+        pending.replace(judged.dropna(subset="awaits"))
 
-    def load(arrival: DataFrame) -> None:
-        hits, details = checked_items(spread(arrival), SEARCH), current_details()
-        rejects = rejected(hits, SEARCH).union(details.rejects)
-        with meanwhile(spark, partial(quarantine_responses, staging, rejects)):
-            pairs = details.kept_pairs(accepted(hits), inputs.topics, min_subscribers)
-            kept = details.for_pairs(pairs)
-            videos, channels = side_by_side(
-                spark, partial(as_staged, kept.videos), partial(as_staged, kept.channels)
-            )
-            load_mart(mart, Staged(videos, channels, kept.pairs), load_date)
+    def load_arrival(arrival: DataFrame) -> None:
+        items, details = checked_items(spread(arrival), SEARCH), current_details()
+        with meanwhile(spark, partial(quarantine_responses, staging, rejected(items, SEARCH))):
+            new_hits = listed_hits(accepted(items), inputs.topics).select(*_HIT)
+            hits = new_hits.union(pending.read().select(*_HIT)).distinct()
+            load(_judged(hits, details, min_subscribers), details)
 
-    for_each_arrival(searches, load, mart.folder, "mart")
+    if not for_each_arrival(searches, load_arrival, mart.folder, "mart"):
+        waiting = pending.read().withColumnRenamed("awaits", "awaited")
+        judged = _judged(waiting, details_at_start, min_subscribers)
+        if not judged.where("awaits IS DISTINCT FROM awaited").isEmpty():
+            load(judged, details_at_start)
 
 
 def incremental_stream_load(
@@ -56,14 +72,38 @@ def incremental_stream_load(
     data_dir: str,
     mart_dir: str | None = None,
     load_date: date = DEFAULT_LOAD_DATE,
+    topics_file: str | None = None,
 ) -> DataFrame:
     """Stream the search responses into a mart that starts empty, and return its topics' videos.
 
-    Given the same ``mart_dir`` again, it loads only the files that have landed since. ``viewcount``
-    is null where the video's channel was refused.
+    Given the same ``mart_dir`` again, it loads only what has landed since, be it searches or the
+    details that earlier hits lacked. ``viewcount`` is null where the video's channel was refused.
+    ``topics_file`` names a JSON file whose ``queries`` replace the table of topics.
     """
     mart = Mart(spark, mart_dir)
-    stream_into_mart(Inputs(spark, data_dir), mart, load_date)
+    stream_into_mart(Inputs(spark, data_dir, topics_file), mart, load_date)
     return topic_videos(mart).select(
         "query_text", "video_id", "video_title", LANGUAGE, "video_duration", "viewcount"
     )
+
+
+def _judged(hits: DataFrame, details: Details, min_subscribers: int) -> DataFrame:
+    """The hits with whether each ``is_kept``, and the first answer that it still ``awaits``."""
+    videos = details.videos_of(hits).select("video_id", F.col("channel_id").alias("owner_id"))
+    channels = details.channels_of(hits.select("channel_id").union(videos.select("owner_id")))
+    sizes = channels.select("channel_id", "subscriber_count")
+    known = lookup(lookup(hits, sizes, ["channel_id"], "left"), videos, ["video_id"], "left")
+    known = lookup(known, sizes.toDF("owner_id", "owner_size"), ["owner_id"], "left")
+    is_kept = F.col("subscriber_count") >= min_subscribers
+    awaits = (
+        F.when(F.isnull("subscriber_count"), "channel")
+        .when(is_kept & F.isnull("owner_id"), "video")
+        .when(is_kept & F.isnull("owner_size"), "channel of the video")
+    )
+    verdicts = (is_kept.alias("is_kept"), awaits.alias("awaits"))
+    return materialize(known.select(*hits.columns, *verdicts))
+
+
+def _as_staged(items: DataFrame) -> DataFrame:
+    """Items as staged rows, numbered so that a later answer overwrites an earlier one."""
+    return materialize(items.withColumn("row_id", F.unix_micros("fetched_at")))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.expressions import total
-from reelmart.operators.joins import stack
+from reelmart.operators.joins import present_in, stack
 from reelmart.plans.selection import first_page, of_listed_topics
 from reelmart.schemas import VIDEO_COUNTS
 from reelmart.session import materialize, new_folder, side_by_side
@@ -54,19 +54,17 @@ def stream_new_video_alerts(
 
     def announce(arrival: DataFrame) -> None:
         hits = first_page(valid_items(arrival, SEARCH))
-        pairs = hits.groupBy(*pair).agg(F.min("response_id").alias("response_id"))
-        new = alerts.missing(pairs.join(inputs.distinct_pairs(), pair, "left_anti"), pair)
-        alerts.append(of_listed_topics(new, inputs.topics))
+        found = hits.groupBy(*pair).agg(F.min("response_id").alias("response_id"))
+        pairs = materialize(of_listed_topics(found, inputs.topics))
+        staged = present_in(inputs.staged_pairs.select(*pair), pairs, pair).distinct()
+        alerts.append(alerts.missing(pairs.join(staged, pair, "left_anti"), pair))
 
     for_each_arrival(response_stream(inputs, SEARCH, folder), announce, folder, alerts.name)
     return alerts.read()
 
 
 def stream_video_stats(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    max_lateness: str | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep each video's first-seen and current counts, in order of fetching, not of arrival.
 
@@ -75,9 +73,7 @@ def stream_video_stats(
     """
     inputs, folder = Inputs(spark, data_dir), output_dir or new_folder(spark, "stream")
     items = valid_items(response_stream(inputs, VIDEO, folder), VIDEO)
-    sightings = first_deliveries(
-        items.select("video_id", *ITEM_ORDER, *VIDEO_COUNTS), ITEM_KEY, max_lateness
-    )
+    sightings = first_deliveries(items.select("video_id", *ITEM_ORDER, *VIDEO_COUNTS), ITEM_KEY)
     sighting = F.struct(*ITEM_ORDER, *VIDEO_COUNTS)
     first, last = F.min(sighting), F.max(sighting)
     stats = sightings.groupBy("video_id").agg(
@@ -97,7 +93,7 @@ def stream_response_health(
 ) -> DataFrame:
     """Count the failed and empty answers of all three response streams per quarter of an hour.
 
-    Each response is noted once, and an arrival recounts the windows that it spans, however late.
+    Each response is noted once, and an arrival recounts the windows that it touches, however late.
     """
     inputs, folder = Inputs(spark, data_dir), output_dir or new_folder(spark, "stream")
     noted = Table(spark, folder, "response_sizes", _SIZES)

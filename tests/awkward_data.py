@@ -117,6 +117,13 @@ def awkward_tables(seed):
             for n, day in enumerate(days)
         ],
         "prior_channel_stats": [draw.channel_fact() for _ in range(20)] * 2,
+        "stored_videos": [draw.stored_video(video) for video in [*VIDEOS[1:40:2], "shelved"]],
+        "stored_video_stats": [draw.video_fact() for _ in range(40)] * 2,
+        "quarantined_rows": [
+            {**draw.staged_video(n, None), "query_text": draw.choice([None, None, "tea", "unseen"])}
+            for n in range(60)
+        ],
+        "takedown_channels": [{"channel_id": c} for c in ("c2", "c2", "C3", "c4 ", "only", None)],
     }
 
 
@@ -189,6 +196,24 @@ class _Draw(random.Random):
             "created_at": self.choice([None, date(2023, 1, 1), date(2023, 1, 2)]),
         }
 
+    def stored_video(self, video_id):
+        topic_lists = [None, [], [None], ["tea", "tea", None], self.sample(TOPICS, 4)]
+        return self.staged_video(None, None) | {
+            "video_id": video_id,
+            "video_title": "stored",
+            "video_duration": 1,
+            "query_texts": self.choice(topic_lists),
+        }
+
+    def video_fact(self):
+        return self.channel_fact() | {
+            "video_id": self.choice([*VIDEOS[1:30:3], "shelved", "lost"]),
+            "date_id": self.choice([43, *range(1, 41, 3)]),
+            "viewcount": self.choice([1, 2]),
+            "likecount": self.choice([1, 2]),
+            "commentcount": self.choice([None, 1]),
+        }
+
     def video_item(self):
         item = video_item(
             self.video(),

@@ -30,6 +30,10 @@ INPUT_SCHEMAS = {
     "prior_channels": schemas.DIM_CHANNEL,
     "prior_dates": schemas.PRIOR_DATES,
     "prior_channel_stats": schemas.FACT_CHANNEL_STAT,
+    "stored_videos": schemas.STORED_VIDEOS,
+    "stored_video_stats": schemas.FACT_VIDEO_STAT,
+    "quarantined_rows": schemas.QUARANTINED_ROWS,
+    "takedown_channels": schemas.TAKEDOWN_CHANNELS,
 }
 _ARROW_TYPES = {
     "string": pa.string(),

@@ -61,3 +61,9 @@ def test_a_job_is_described_with_its_parameters(capsys):
 def test_an_unknown_parameter_is_refused(spark, empty_dir):
     with pytest.raises(SystemExit, match="count"):
         main(["run", "top_videos_per_topic", "--input", empty_dir, "--set", "size=1"])
+
+
+@pytest.mark.parametrize("command", ["check-mart", "retry-quarantined"])
+def test_a_folder_without_a_mart_is_refused(spark, tmp_path, command):
+    with pytest.raises(FileNotFoundError, match="no mart"):
+        main([command, "--mart", str(tmp_path / "mistyped")])

@@ -1,7 +1,9 @@
+import json
 from datetime import datetime
 
 import pytest
 
+from reelmart.catalog import JOBS
 from reelmart.plans.daily import catch_up, catch_up_missed_runs, incremental_batch_load, run_daily
 from reelmart.plans.selection import read_watermark
 from reelmart.sources.inputs import Inputs
@@ -11,6 +13,7 @@ from tests.tables import (
     channel_item,
     contents,
     failing_write,
+    hit,
     land,
     response,
     rows_of,
@@ -105,3 +108,74 @@ def test_catching_up_goes_on_with_the_run_that_failed(spark, awkward_dir):
     result = catch_up_missed_runs(spark, awkward_dir, mart.folder)
     assert_matches_statement(result, awkward_dir, "catch_up_missed_runs")
     assert contents(mart) == finished
+
+
+def land_run(folder, batch_id, video_id, title="c", with_details=True):
+    search = response(batch_id, [hit(video_id, "c")], batch_id, topic="tea")
+    land(folder, "search_responses", [search])
+    if with_details:
+        land_details(folder, batch_id, video_id, title)
+    return write_tables(folder, topics=[{"query_text": "tea"}])
+
+
+def land_details(folder, batch_id, video_id, title="c"):
+    land(folder, "video_responses", [response(batch_id, [video_item(video_id, "c")], batch_id)])
+    channel = channel_item("c", title=title)
+    land(folder, "channel_responses", [response(batch_id, [channel], batch_id)])
+
+
+def test_a_daily_run_hides_no_landed_run(spark, tmp_path):
+    land_details(tmp_path, 1, "v1")
+    folder = land_run(tmp_path, 2, "v2", with_details=False)
+    staging, mart = Staging(spark), Mart(spark)
+    run_daily(Inputs(spark, folder), staging, mart, utc("2024-03-02"))
+    land_details(tmp_path, 2, "v2")
+    land_run(tmp_path, 3, "v3")
+    assert catch_up(Inputs(spark, folder), staging, mart) == [2, 3]
+    assert rows_of(mart.videos.read().select("video_id")) == [("v2",), ("v3",)]
+    assert rows_of(mart.run_log.read().selectExpr("batch_id")) == [(2,), (3,)]
+    with pytest.raises(ValueError, match="another run"):
+        run_daily(Inputs(spark, folder), staging, mart, utc("2024-03-03"), batch_id=2)
+
+
+def test_catching_up_an_earlier_run_leaves_the_later_title(spark, tmp_path):
+    staging, mart = Staging(spark), Mart(spark)
+    for batch_id, title in ((2, "new"), (1, "old")):
+        catch_up(Inputs(spark, land_run(tmp_path, batch_id, "v", title)), staging, mart)
+        mart.channels.rewrite(lambda rows: rows)
+    assert rows_of(mart.channels.read()) == [("c", "new", "")]
+
+
+def test_a_daily_run_loads_the_pairs_that_waited_for_its_video(spark, tmp_path):
+    land(tmp_path, "video_responses", [])
+    folder = write_tables(
+        tmp_path,
+        topics=[{"query_text": "tea"}, {"query_text": "green"}],
+        search_responses=[response(1, [hit("v", "c")], topic="green")],
+        channel_responses=[response(1, [channel_item("c")])],
+        search_candidates=[candidate("v", "2024-03-02")],
+    )
+    staging, mart = Staging(spark), Mart(spark)
+    catch_up(Inputs(spark, folder), staging, mart)
+    land(tmp_path, "video_responses", [response(1, [video_item("v", "c")])])
+    run_daily(Inputs(spark, folder), staging, mart, utc("2024-03-03"))
+    assert rows_of(mart.bridge.read().select("video_id", "batch_id")) == [("v", 1), ("v", 2)]
+    assert mart.rejects.read().isEmpty()
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "extract_to_staging",
+        "incremental_batch_load",
+        "catch_up_missed_runs",
+        "incremental_stream_load",
+    ],
+)
+def test_the_topics_may_come_from_a_settings_file(spark, tmp_path, name):
+    write_file(tmp_path / "topics.parquet", "topics", [])
+    land(tmp_path, "search_candidates", [candidate("v", "2024-03-02")])
+    settings = tmp_path / "settings.json"
+    settings.write_text(json.dumps({"queries": ["tea"]}))
+    result = JOBS[name](spark, land_run(tmp_path, 1, "v"), topics_file=str(settings))
+    assert rows_of(result.select("video_id")) == [("v",)]

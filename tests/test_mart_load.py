@@ -18,14 +18,15 @@ from reelmart.plans.mart import (
     create_tables,
     load_mart,
     refresh_mart,
-    retry_quarantined,
     topic_videos,
     video_overview,
 )
+from reelmart.plans.retry import retry_quarantined
 from reelmart.plans.single_tables import load_dim_language, load_dim_query
 from reelmart.quality.integrity import mart_violations
 from reelmart.reports.calendar import monthly_publication_report
 from reelmart.sources.inputs import Inputs
+from reelmart.sources.table import Table
 from reelmart.sources.warehouse import Mart, Staging
 from reelmart.steps.loading import lookup_language_key, lookup_query_key, persist_mart
 from tests.awkward_data import awkward_tables
@@ -35,6 +36,7 @@ from tests.tables import (
     contents,
     failing_write,
     hit,
+    land,
     response,
     rows_of,
     run_sql,
@@ -206,6 +208,11 @@ def test_rows_whose_parent_comes_with_a_later_run_are_loaded_from_quarantine(spa
         assert rows_of(topic_videos(mart).select("query_text", "video_id")) == [("tea", "v")]
         assert rows_of(mart.video_facts.read()) == [("v", "c", 1, 7, 1, None, SECOND_DAY, 1)]
         assert rows_of(mart.channel_facts.read()) == [("c", 1, None, 4, SECOND_DAY)]
+        left = mart.rejects.read().where("target_table IN ('dim_video_query', 'fact_video_stat')")
+        assert rows_of(left.selectExpr("json_tuple(record, 'video_id', 'row_id')")) == [
+            ("never", None),
+            ("v", "1"),
+        ]
 
 
 @pytest.mark.parametrize(
@@ -316,3 +323,50 @@ def test_staging_can_be_purged_and_compacted_in_place(spark, awkward_dir, tmp_pa
     assert compacted.staged_videos.count() < purged.staged_videos.count()
     for pick in (Inputs.first_videos, Inputs.latest_videos):
         assert rows_of(pick(compacted, *columns)) == rows_of(pick(purged, *columns))
+
+
+def test_extracting_beside_given_staging_keeps_its_runs(spark, awkward_dir, tmp_path):
+    folder = write_tables(tmp_path, **awkward_tables(seed=1))
+    extract_to_staging(spark, folder, folder)
+    alone = Staging(spark)
+    extract(Inputs(spark, awkward_dir), alone)
+    for given, new, both in zip(
+        Inputs(spark, awkward_dir).staged, alone.read(), Inputs(spark, folder).staged
+    ):
+        given, new, both = (rows.drop("row_id") for rows in (given, new, both))
+        assert rows_of(both) == rows_of(given.union(new.subtract(given)))
+    videos = Inputs(spark, folder).staged_videos
+    assert videos.count() == videos.select("row_id").distinct().count()
+
+
+def test_rows_staged_late_and_runs_logged_late_reach_the_fact_of_runs(spark, tmp_path):
+    def stage(*rows):
+        names = ("row_id", "batch_id", "video_id", "viewcount")
+        land(tmp_path / "in", "staged_videos", [dict(zip(names, row)) for row in rows])
+
+    def log(batch_id):
+        land(tmp_path / "in", "run_log", [{"batch_id": batch_id, "start_date": utc("2024-03-01")}])
+
+    def load():
+        fact = load_fact_video_run(spark, write_tables(tmp_path / "in"), str(tmp_path / "mart"))
+        return rows_of(fact.select("video_id", "batch_id", "viewcount"))
+
+    stage((1, 2, "a", 20), (2, 1, "a", 10))
+    log(1)
+    assert load() == [("a", 1, 10)]
+    stage((3, 1, "b", 5), (4, 1, "a", 11))
+    log(2)
+    assert load() == [("a", 1, 11), ("a", 2, 20), ("b", 1, 5)]
+
+
+def test_a_load_looks_its_parents_up_once(spark, loaded, monkeypatch):
+    scanned, keys_for = [], Table.keys_for
+
+    def noted(table, *arguments):
+        scanned.append(table.name)
+        return keys_for(table, *arguments)
+
+    monkeypatch.setattr(Table, "keys_for", noted)
+    load_mart(Mart(spark), loaded[1].read([1]), FIRST_DAY)
+    # The video dimension also checks which of its own rows are new.
+    assert (scanned.count("dim_channel"), scanned.count("dim_video")) == (1, 2)

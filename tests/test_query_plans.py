@@ -5,14 +5,18 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import lookup
+from reelmart.operators.joins import lookup, tiled_join
 from reelmart.operators.ordering import with_position
+from reelmart.operators.similarity import similar_rows
+from reelmart.plans.details import latest_details
 from reelmart.plans.dimensions import load_channels
+from reelmart.plans.extraction import search_hits_by_topic
 from reelmart.plans.requests import select_top_candidates
 from reelmart.reports.calendar import monthly_publication_report
 from reelmart.sources.inputs import Inputs
 from reelmart.sources.responses import VIDEO, raw_items, valid_items
 from reelmart.sources.warehouse import Mart, Staging
+from tests.tables import land, response, video_item, write_tables
 
 
 def final_plan(rows):
@@ -77,3 +81,37 @@ def test_a_hot_group_is_numbered_by_many_tasks(spark, like_a_cluster):
     numbered = with_position(spark.range(60_000).selectExpr("id", "0 AS key"), ["key"], ["id"])
     per_task = numbered.groupBy(F.spark_partition_id()).agg(F.count("position"), F.max("position"))
     assert max(rows for _, rows, _ in per_task.collect()) < 30_000
+
+
+def rows_per_task(rows):
+    return [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+@pytest.mark.parametrize("sizes", [(30_000, 2_000), (2_000, 30_000)])
+def test_a_key_that_is_hot_on_both_sides_is_joined_by_many_tasks(spark, sizes):
+    left, right = (spark.range(n).selectExpr("id DIV 99999 AS key", f"id AS of_{n}") for n in sizes)
+    made = rows_per_task(tiled_join(left, right, ["key"]))
+    assert sum(made) == 60_000_000 and max(made) < sum(made) / 3
+
+
+def test_equal_sets_are_paired_by_many_tasks(spark):
+    rows = spark.range(8_000).selectExpr("id", "array('a', 'b', 'c') AS elements")
+    made = rows_per_task(similar_rows(rows, 0.75))
+    assert sum(made) == 31_996_000 and max(made) < sum(made) / 3
+
+
+def test_stored_details_are_narrowed_to_a_runs_ids_before_they_are_merged(spark, tmp_path):
+    staging = Staging(spark)
+    for number in range(2):
+        items = [video_item(video_id, "c", str(number)) for video_id in "ab"]
+        land(tmp_path, "video_responses", [response(number, items)])
+        details = latest_details(Inputs(spark, write_tables(tmp_path)), staging)
+    videos = details.videos_of(spark.range(1).selectExpr("chr(97 + id) AS video_id"))
+    plan = final_plan(videos)
+    assert re.search("partial_max.*LeftSemi.*Scan parquet", plan, re.DOTALL), plan
+    assert videos.select("video_id", "viewcount").collect() == [("a", 1)]
+
+
+def test_search_bodies_are_parsed_before_any_shuffle(spark, sample_dir):
+    plan = final_plan(search_hits_by_topic(spark, sample_dir))
+    assert not re.search(r"Aggregate.*\bbody#", plan)

@@ -10,6 +10,7 @@ from reelmart.plain_sql import statement
 from reelmart.plans.mart import load_mart
 from reelmart.sources.arrivals import ARRIVALS
 from reelmart.sources.responses import KINDS, SEARCH
+from reelmart.sources.warehouse import Staging
 from reelmart.streaming.mart import incremental_stream_load
 from tests.awkward_data import awkward_tables
 from tests.tables import (
@@ -22,6 +23,7 @@ from tests.tables import (
     rows_of,
     run_sql,
     video_item,
+    write_file,
     write_tables,
 )
 
@@ -50,7 +52,7 @@ def assert_right_result(result, folder, name):
 def test_a_stream_goes_on_after_a_stop_and_a_failed_arrival(spark, tmp_path, name):
     tables, job = awkward_tables(seed=2), JOBS[name]
     landing, output = tmp_path / "landing", str(tmp_path / "output")
-    # The mart keeps a video as first loaded, so its stream needs the details to have landed.
+    # The mart keeps a video as first loaded, so its stream must not see edited details here.
     streamed = [kind.table for kind in ([SEARCH] if job is incremental_stream_load else KINDS)]
     for table in streamed:
         land(landing, table, tables[table][::2])
@@ -98,9 +100,42 @@ def test_an_arrival_sees_the_details_that_landed_while_the_stream_ran(spark, tmp
     assert rows_of(videos.select("video_id", "viewcount")) == [("v0", 10), ("v1", 10)]
 
 
-def test_a_lateness_limit_that_the_deliveries_keep_changes_nothing(spark, awkward_dir):
-    name = "stream_video_stats"
-    assert_right_result(JOBS[name](spark, awkward_dir, max_lateness="4 days"), awkward_dir, name)
+@pytest.mark.parametrize("as_one_file", [False, True])
+def test_a_hit_is_loaded_when_its_answers_land_after_it(spark, tmp_path, as_one_file):
+    landing, mart = tmp_path / "landing", str(tmp_path / "mart")
+    answers = {"video_responses": [], "channel_responses": []}
+
+    def answer(table, item):
+        answers[table].append(response(len(answers[table]), [item]))
+        if as_one_file:
+            write_file(landing / f"{table}.parquet", table, answers[table])
+        else:
+            land(landing, table, answers[table][-1:])
+
+    def loaded():
+        result = incremental_stream_load(spark, folder, mart)
+        assert_matches_statement(result, folder, "incremental_stream_load")
+        return rows_of(result.select("video_id", "viewcount"))
+
+    search = response(1, [hit("v0", "c0"), hit("v1", "c1"), hit("v2", "c0")], topic="tea")
+    answer("video_responses", video_item("v0", "c0"))
+    answer("video_responses", video_item("v1", "c1"))
+    answer("channel_responses", channel_item("c0"))
+    folder = write_tables(landing, topics=[{"query_text": "tea"}], search_responses=[search])
+    assert loaded() == [("v0", 10)]
+    answer("channel_responses", channel_item("c1"))
+    answer("video_responses", video_item("v2", "c2"))
+    assert loaded() == [("v0", 10), ("v1", 10), ("v2", None)]
+    answer("channel_responses", channel_item("c2", "5"))
+    assert loaded() == [("v0", 10), ("v1", 10), ("v2", 10)]
+    assert Staging(spark, mart).pending_hits.read().isEmpty()
+
+
+def test_an_item_that_is_years_late_becomes_its_videos_first(spark, tmp_path):
+    for number, at in enumerate(["2024-03-01", "2020-01-01"]):
+        land(tmp_path, "video_responses", [response(number, [video_item("v", "c", at[:4])], at=at)])
+        stats = JOBS["stream_video_stats"](spark, str(tmp_path), str(tmp_path / "stats"))
+    assert rows_of(stats.select("first_viewcount", "viewcount", "sightings")) == [(2020, 2024, 2)]
 
 
 def test_a_file_that_lands_with_an_old_date_is_still_read(spark, tmp_path):
