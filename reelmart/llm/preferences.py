@@ -9,7 +9,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.operators.joins import absent_from, lookup, present_in, stack
+from reelmart.operators.ordering import with_position
+from reelmart.session import materialize
+
+PART_TURNS = 1024
+
 _SIDES = ("chosen", "rejected")
+_TURN = ("turn", "role", "text")
 
 
 class ChatTemplate(NamedTuple):
@@ -21,23 +28,6 @@ class ChatTemplate(NamedTuple):
     missing_role: str = "unknown"
 
 
-def pair_conversations(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``conv_id, chosen, rejected`` from two tables of turns ``conv_id, turn, role, text``.
-
-    Each side is an array in the order of turn, role and text, nulls first; it is empty if its table
-    lacks the conversation. Repeated rows count once and are merged before the shuffle, so a group
-    is never larger than the example it becomes. Turns without a ``conv_id`` belong to no
-    conversation and are left out. Other columns are ignored.
-    """
-    message = F.struct("turn", "role", "text")
-    first, second = (
-        turns.where(F.col("conv_id").isNotNull()).select("conv_id", message.alias(side))
-        for side, turns in zip(_SIDES, (chosen, rejected))
-    )
-    both = first.unionByName(second, allowMissingColumns=True)
-    return both.groupBy("conv_id").agg(*(F.sort_array(F.collect_set(s)).alias(s) for s in _SIDES))
-
-
 def format_preferences(pairs: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """One training example per row of ``conv_id, chosen, rejected``, without a shuffle.
 
@@ -55,22 +45,76 @@ def format_preferences(pairs: DataFrame, template: ChatTemplate = ChatTemplate()
     A marker inside a role or text gets a space after its first character, so that it cannot forge
     a turn. Other columns are ignored.
     """
-    sides = pairs.select("conv_id", *(_cleaned(side, template).alias(side) for side in _SIDES))
-    agree = F.zip_with(*_SIDES, lambda one, other: one.eqNullSafe(other))
+    cleaned = (F.transform(side, lambda turn: _cleaned(turn, template)) for side in _SIDES)
+    sides = (F.coalesce(turns, F.array()).alias(side) for side, turns in zip(_SIDES, cleaned))
+    return _examples(pairs.select("conv_id", *sides), F.lit(True), template)
+
+
+def format_turn_tables(
+    chosen: DataFrame,
+    rejected: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    part_turns: int = PART_TURNS,
+) -> DataFrame:
+    """The examples of ``format_preferences``, from two tables of ``conv_id, turn, role, text``.
+
+    Turns go by number, role and text, nulls first, and repeated rows count once. A side that lacks
+    a conversation has no turns, and turns without a ``conv_id`` belong to none and are left out.
+
+    No task gathers more than ``part_turns`` turns of a side. A longer conversation comes in several
+    rows, numbered by ``part`` from 0, whose prompts and completions are to be joined in that order.
+    The part in which its sides fork has the status; the others are ``continued``.
+    """
+    turns = stack(
+        table.where(F.isnotnull("conv_id")).select("conv_id", F.lit(side).alias("side"), *_TURN)
+        for side, table in zip(_SIDES, (chosen, rejected))
+    )
+    message = _cleaned(F.struct("role", "text"), template)
+    sizes = turns.groupBy("conv_id").count()
+    long_ids = materialize(sizes.where(F.col("count") > part_turns).select("conv_id"))
+    dealt = turns.withColumns({"part": F.lit(0), "fork_part": F.lit(0)})
+    if not long_ids.isEmpty():
+        of_long = _in_parts(present_in(turns, long_ids, ["conv_id"]), message, part_turns)
+        dealt = stack([absent_from(dealt, long_ids, ["conv_id"]), of_long])
+
+    def in_order(side: str) -> Column:
+        gathered = F.sort_array(F.collect_set(F.when(F.col("side") == side, F.struct(*_TURN))))
+        return F.transform(gathered, lambda turn: _cleaned(turn, template)).alias(side)
+
+    parts = dealt.groupBy("conv_id", "part", "fork_part").agg(*map(in_order, _SIDES))
+    is_past_fork = (F.col("part") > F.col("fork_part")).eqNullSafe(True)
+    status = F.when(F.col("part") != F.col("fork_part"), "continued").otherwise(F.col("status"))
+    return _examples(parts, ~is_past_fork, template).withColumn("status", status).drop("fork_part")
+
+
+def _in_parts(turns: DataFrame, message: Column, part_turns: int) -> DataFrame:
+    """Distinct turns with their ``part``, and the ``fork_part`` in which the sides first differ."""
+    numbered = with_position(materialize(turns.distinct()), ["conv_id", "side"], _TURN)
+    part = F.floor((F.col("position") - 1) / part_turns).cast("int")
+    numbered = materialize(numbered.withColumn("part", part))
+    agrees = (F.count("*") == len(_SIDES)) & (F.min(message) == F.max(message))
+    places = numbered.groupBy("conv_id", "part", "position").agg(agrees.alias("agrees"))
+    forks = places.where("NOT agrees").groupBy("conv_id").agg(F.min("part").alias("fork_part"))
+    return lookup(numbered.drop("position"), forks, ["conv_id"], "left")
+
+
+def _examples(pairs: DataFrame, may_agree: Column, template: ChatTemplate) -> DataFrame:
+    """Split and render each row's cleaned sides. Unless they ``may_agree``, it has no prompt."""
+    key = [name for name in pairs.columns if name not in _SIDES]
+    agree = F.zip_with(*_SIDES, lambda one, other: may_agree & one.eqNullSafe(other))
     shared = (F.array_position(F.array_append(agree, False), False) - 1).cast("int")
-    split = sides.withColumn("prompt_turns", shared).select(
-        "conv_id",
+    split = pairs.withColumn("prompt_turns", shared).select(
+        *key,
         "prompt_turns",
         F.slice("chosen", 1, F.col("prompt_turns")).alias("prompt"),
         *(F.slice(side, F.col("prompt_turns") + 1, F.size(side)).alias(side) for side in _SIDES),
     )
 
-    answers = [F.get(side, 0)["role"] == template.trained_role for side in _SIDES]
-    cue = F.when(answers[0] & answers[1], _header(F.lit(template.trained_role), template))
-    cued = split.withColumn("cue", F.coalesce(cue, F.lit("")))
+    first, second = (F.get(side, 0)["role"] == template.trained_role for side in _SIDES)
+    cue = F.when(may_agree & first & second, _header(F.lit(template.trained_role), template))
     skipped = F.length("cue")
-    rendered = cued.select(
-        "conv_id",
+    rendered = split.withColumn("cue", F.coalesce(cue, F.lit(""))).select(
+        *key,
         "prompt_turns",
         F.concat(_rendered("prompt", template), "cue").alias("prompt"),
         *(F.substr(_rendered(side, template), skipped + 1).alias(side) for side in _SIDES),
@@ -84,18 +128,14 @@ def format_preferences(pairs: DataFrame, template: ChatTemplate = ChatTemplate()
     return rendered.withColumn("status", status)
 
 
-def _cleaned(side: str, template: ChatTemplate) -> Column:
-    def defused(value: Column, default: str) -> Column:
-        value = F.coalesce(value, F.lit(default))
+def _cleaned(turn: Column, template: ChatTemplate) -> Column:
+    def defused(name: str, default: str) -> Column:
+        value = F.coalesce(turn[name], F.lit(default))
         for marker in (template.opening, template.closing):
             value = F.replace(value, F.lit(marker), F.lit(f"{marker[:1]} {marker[1:]}"))
-        return value
-
-    def clean(turn: Column) -> Column:
-        role, text = defused(turn["role"], template.missing_role), defused(turn["text"], "")
-        return F.struct(role.alias("role"), text.alias("text"))
+        return value.alias(name)
 
-    return F.coalesce(F.transform(side, clean), F.array())
+    return F.struct(defused("role", template.missing_role), defused("text", ""))
 
 
 def _header(role: Column, template: ChatTemplate) -> Column:

@@ -2,7 +2,7 @@
 
 import random
 
-from reelmart.llm.preferences import ChatTemplate, format_preferences, pair_conversations
+from reelmart.llm.preferences import ChatTemplate, format_preferences, format_turn_tables
 from tests.llm.corpus import with_clashes
 
 SIDE = "array<struct<role: string, text: string>>"
@@ -64,15 +64,33 @@ def test_another_template(spark):
     assert (row.prompt, row.rejected, row.chosen_mask) == ("", "<s>assistant\n5</s>\n", [(27, 37)])
 
 
+def turn_table(spark, *rows):
+    schema = "conv_id bigint, turn bigint, role string, text string"
+    return with_clashes(spark.createDataFrame(list(rows), schema).coalesce(2))
+
+
 def test_turns_are_paired_in_order_and_repeats_count_once(spark):
-    def turns(*rows):
-        schema = "conv_id bigint, turn bigint, role string, text string"
-        return with_clashes(spark.createDataFrame(list(rows), schema))
-
-    chosen = turns((1, 1, *GOOD), (1, 0, *ASK), (1, 0, *ASK), (None, 0, *ASK), (2, None, *ASK))
-    rejected = turns((1, 1, *BAD), (1, 1, *GOOD), (1, None, *ASK))
-    assert sorted(pair_conversations(chosen, rejected).collect()) == [
-        (1, [(0, *ASK), (1, *GOOD)], [(None, *ASK), (1, *GOOD), (1, *BAD)]),
-        (2, [(None, *ASK)], []),
+    chosen = [(1, 1, *GOOD), (1, 0, *ASK), (1, 0, *ASK), (None, 0, *ASK), (2, None, None, None)]
+    rejected = [(1, 1, *BAD), (1, 1, *GOOD), (1, None, *ASK)]
+    examples = format_turn_tables(turn_table(spark, *chosen), turn_table(spark, *rejected))
+    assert sorted(examples.select("conv_id", "part", "prompt", "chosen", "rejected").collect()) == [
+        (1, 0, render([ASK, GOOD]), "", render([BAD])),
+        (2, 0, "", render([("unknown", "")]), ""),
     ]
-    assert pair_conversations(turns(), turns()).collect() == []
+    assert format_turn_tables(turn_table(spark), turn_table(spark)).collect() == []
+
+
+def test_a_conversation_too_long_for_one_row_comes_whole_in_parts(spark):
+    turns = [(("user", "assistant")[n % 2], f"turn {n}") for n in range(2500)]
+    sides = [turns, [*turns[:1051], BAD, *turns[1052:2000]]]
+    tables = (
+        turn_table(spark, (2, 0, *ASK), *((1, n, *turn) for n, turn in enumerate(side)))
+        for side in sides
+    )
+    *parts, short = sorted(format_turn_tables(*tables, part_turns=100).collect())
+    assert [part.status for part in parts] == ["continued"] * 10 + ["ok"] + ["continued"] * 14
+    assert sum(part.prompt_turns for part in parts) == 1051 and short.status == "identical"
+    for name, side in zip(("chosen", "rejected"), sides):
+        assert "".join(part[field] for field in ("prompt", name) for part in parts) == render(side)
+        masked = [part[name][slice(*span)] for part in parts for span in part[f"{name}_mask"]]
+        assert masked == [f"{text}<|im_end|>" for _, text in side[1051::2]]
