@@ -22,7 +22,7 @@ from reelmart.session import build_session
 from reelmart.settings import MIN_SUBSCRIBERS
 from reelmart.sources.inputs import Inputs
 from reelmart.sources.older_mart import OlderMart
-from reelmart.sources.warehouse import Mart, Staging
+from reelmart.sources.warehouse import LAYERS, Mart, Staging
 from reelmart.streaming.mart import stream_into_mart
 
 
@@ -91,7 +91,7 @@ def _export(args: Namespace) -> None:
 
 def _compact(args: Namespace) -> None:
     """Merge each table's loads, and print the folders that this leaves unneeded."""
-    for table in (*Staging(_spark(), args.folder).tables, *Mart(_spark(), args.folder).tables):
+    for table in (table for layer in LAYERS for table in layer(_spark(), args.folder).tables):
         table.compact()
         for folder in table.superseded():
             print(folder)
@@ -112,8 +112,8 @@ def _run(args: Namespace) -> None:
 
 
 def _sql(args: Namespace) -> None:
-    """Query the staging and mart tables of a folder by name, and show or write the result."""
-    for layer in (Staging, Mart):
+    """Query the stored tables of a folder by name, and show or write the result."""
+    for layer in LAYERS:
         layer(_spark(), args.folder).create_views()
     _deliver(_spark().sql(args.statement), args)
 
@@ -196,7 +196,7 @@ def _parser() -> ArgumentParser:
         "run": dict(type=int, metavar="ID", help="the batch_id of the run"),
         "--export": dict(required=True, help="folder of the flat table"),
         "--batch-id": dict(type=int, metavar="ID", help="default: one above every known run"),
-        "--folder": dict(required=True, help="folder of staging, of the mart or of both"),
+        "--folder": dict(required=True, help="folder of staging, the mart, streams or all"),
         "--input": dict(required=True, help="folder of input tables"),
         "--staging": dict(required=True, help="folder of the staging tables"),
         "--mart": dict(required=True, help="folder of the mart; may be the staging folder"),

@@ -27,9 +27,9 @@ STAGED_HITS = """
     row_id bigint, batch_id bigint, query_text string, video_id string, channel_id string,
     response_id bigint, item_no int"""
 # What is kept of parsed details: each id's latest valid item.
-_FETCH = "batch_id bigint, fetched_at timestamp, response_id bigint, item_no int"
-PARSED_VIDEOS = f"{_VIDEO}, {_FETCH}"
-PARSED_CHANNELS = f"{_CHANNEL}, {_FETCH}"
+_ITEM = "fetched_at timestamp, response_id bigint, item_no int"
+PARSED_VIDEOS = f"{_VIDEO}, batch_id bigint, {_ITEM}"
+PARSED_CHANNELS = f"{_CHANNEL}, batch_id bigint, {_ITEM}"
 # A streamed hit that cannot be loaded in full yet, and the answer that it awaits.
 PENDING_HITS = """
     batch_id bigint, query_text string, video_id string, channel_id string, awaits string"""
@@ -95,3 +95,24 @@ REJECTED_ROWS = """
 # The channels to erase, and what each table lost of a channel or video when it was first erased.
 TAKEDOWN_CHANNELS = "channel_id string"
 ERASURE_LOG = "table_name string, id_column string, entity_id string, rows_deleted bigint"
+
+# What the streams keep. arrival_no tells which arrival brought an item or completed a match.
+NEW_VIDEO_ALERTS = "query_text string, video_id string, response_id bigint"
+VIDEO_STATS = """
+    video_id string, first_seen_at timestamp, first_viewcount bigint, last_seen_at timestamp,
+    viewcount bigint, likecount bigint, commentcount bigint, sightings bigint"""
+RESPONSE_SIZES = "source string, response_id bigint, window_no bigint, items int"
+RESPONSE_HEALTH = """
+    source string, window_start timestamp, responses bigint, unreadable_bodies bigint,
+    empty_bodies bigint, item_count bigint"""
+DIM_CHANNEL_CURRENT = f"{DIM_CHANNEL}, {_ITEM}"
+SUBSCRIBER_READINGS = f"channel_id string, hour bigint, eligible boolean, {_ITEM}"
+SUBSCRIBER_CROSSINGS = """
+    channel_id string, hour bigint, readings bigint, rises bigint, falls bigint, eligible boolean,
+    last_crossed_at timestamp, first_at timestamp, first_eligible boolean"""
+MATCHABLE_ITEMS = """
+    is_hit boolean, response_id bigint, item_no int, fetched_micros bigint, video_id string,
+    query_text string, viewcount bigint, arrival_no int"""
+HIT_MATCHES = """
+    search_response_id bigint, hit_no int, video_response_id bigint, item_no int,
+    query_text string, video_id string, viewcount bigint, arrival_no int"""

@@ -135,3 +135,27 @@ class Mart(Layer):
         if not any(table.exists() for table in self.star):
             raise FileNotFoundError(f"there is no mart in {self.folder}")
         return self
+
+
+class Streams(Layer):
+    """The results of the streams that watch the responses, and what they remember to get them."""
+
+    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
+        super().__init__(spark, folder, "stream")
+        table, keyed = partial(Table, spark, self.folder), partial(KeyedTable, spark, self.folder)
+        self.alerts = table("new_video_alerts", schemas.NEW_VIDEO_ALERTS)
+        self.video_stats = keyed("video_stats", schemas.VIDEO_STATS, ["video_id"])
+        self.response_sizes = table("response_sizes", schemas.RESPONSE_SIZES)
+        self.health = keyed("response_health", schemas.RESPONSE_HEALTH, ["source", "window_start"])
+        self.channels = keyed(
+            "dim_channel_current", schemas.DIM_CHANNEL_CURRENT, ["channel_id"], ITEM_ORDER
+        )
+        self.readings = table("subscriber_readings", schemas.SUBSCRIBER_READINGS)
+        self.crossings = keyed(
+            "subscriber_crossings", schemas.SUBSCRIBER_CROSSINGS, ["channel_id", "hour"]
+        )
+        self.matchable_items = table("matchable_items", schemas.MATCHABLE_ITEMS)
+        self.matches = table("hit_matches", schemas.HIT_MATCHES)
+
+
+LAYERS = (Staging, Mart, Streams)

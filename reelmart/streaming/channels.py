@@ -5,7 +5,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelmart import schemas
 from reelmart.functions.times import SECONDS_PER_HOUR
 from reelmart.operators.joins import stack
 from reelmart.operators.ordering import with_previous
@@ -13,7 +12,7 @@ from reelmart.plans.admission import Offer, quarantine
 from reelmart.plans.staging import quarantine_responses
 from reelmart.rules import CHANNEL_RULES
 from reelmart.schemas import CHANNEL_TEXT
-from reelmart.session import materialize, new_folder, side_by_side, spread
+from reelmart.session import materialize, side_by_side, spread
 from reelmart.settings import MIN_SUBSCRIBERS
 from reelmart.sources.arrivals import for_each_arrival, remember, response_stream
 from reelmart.sources.inputs import Inputs
@@ -27,16 +26,9 @@ from reelmart.sources.responses import (
     rejected,
     valid_items,
 )
-from reelmart.sources.table import KeyedTable, Table
-from reelmart.sources.warehouse import Mart, Staging
+from reelmart.sources.warehouse import Mart, Staging, Streams
 
-_FETCH = "fetched_at timestamp, response_id bigint, item_no int"
-_CURRENT_CHANNELS = f"{schemas.DIM_CHANNEL}, {_FETCH}"
 _CHANNEL_HOUR = ("channel_id", "hour")
-_READINGS = f"channel_id string, hour bigint, eligible boolean, {_FETCH}"
-_CROSSINGS = """
-    channel_id string, hour bigint, readings bigint, rises bigint, falls bigint, eligible boolean,
-    last_crossed_at timestamp, first_at timestamp, first_eligible boolean"""
 
 
 def stream_channel_upsert(
@@ -46,9 +38,8 @@ def stream_channel_upsert(
 
     Each row remembers when its text was fetched, so a late answer never overwrites a newer one.
     """
-    inputs, folder = Inputs(spark, data_dir), output_dir or new_folder(spark, "stream")
-    key = ["channel_id"]
-    dimension = KeyedTable(spark, folder, "dim_channel_current", _CURRENT_CHANNELS, key, ITEM_ORDER)
+    inputs, kept = Inputs(spark, data_dir), Streams(spark, output_dir)
+    folder, dimension, key = kept.folder, kept.channels, ["channel_id"]
     if not dimension.exists():
         dimension.create(stack([inputs.prior_channels, dimension.read()]))
 
@@ -79,9 +70,8 @@ def stream_subscriber_crossings(
     A late reading can fall between any two earlier ones, so all readings are stored. Crossings are
     counted per hour, and an arrival recounts only the hours it touches, not a channel's history.
     """
-    inputs, folder = Inputs(spark, data_dir), output_dir or new_folder(spark, "stream")
-    history = Table(spark, folder, "subscriber_readings", _READINGS)
-    crossings = KeyedTable(spark, folder, "subscriber_crossings", _CROSSINGS, _CHANNEL_HOUR)
+    inputs, kept = Inputs(spark, data_dir), Streams(spark, output_dir)
+    folder, history, crossings = kept.folder, kept.readings, kept.crossings
     hour = F.floor(F.unix_seconds("fetched_at") / SECONDS_PER_HOUR).alias("hour")
     eligible = (F.col("subscriber_count") >= min_subscribers).alias("eligible")
 

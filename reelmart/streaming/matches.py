@@ -12,18 +12,11 @@ from pyspark.sql import functions as F
 from reelmart.functions.times import MICROS_PER_SECOND
 from reelmart.operators.joins import stack, tiled_join
 from reelmart.plans.selection import first_page
-from reelmart.session import materialize, new_folder, side_by_side
-from reelmart.sources.arrivals import for_each_arrival, response_stream
+from reelmart.session import materialize, side_by_side
+from reelmart.sources.arrivals import drain, response_stream
 from reelmart.sources.inputs import Inputs
 from reelmart.sources.responses import ITEM_KEY, SEARCH, VIDEO, valid_items
-from reelmart.sources.table import Table
-
-_ITEMS = """
-    is_hit boolean, response_id bigint, item_no int, fetched_micros bigint, video_id string,
-    query_text string, viewcount bigint"""
-_MATCHES = """
-    search_response_id bigint, hit_no int, video_response_id bigint, item_no int,
-    query_text string, video_id string, viewcount bigint, items_load_no int"""
+from reelmart.sources.warehouse import Streams
 
 
 def stream_match_hits_to_details(
@@ -34,22 +27,21 @@ def stream_match_hits_to_details(
     It tells how many views a video had when a search ranked it. Either side may arrive first, and
     each match is stored once.
     """
-    inputs, folder = Inputs(spark, data_dir), output_dir or new_folder(spark, "stream")
-    seen = Table(spark, folder, "matchable_items", _ITEMS)
-    matches = Table(spark, folder, "hit_matches", _MATCHES)
+    inputs, kept = Inputs(spark, data_dir), Streams(spark, output_dir)
+    folder, seen, matches = kept.folder, kept.matchable_items, kept.matches
     reach = max_seconds * MICROS_PER_SECOND
 
-    def load(arrival: DataFrame) -> None:
+    def load(arrival: DataFrame, number: int) -> None:
         items = materialize(arrival.distinct())
         earliest, latest = items.agg(F.min("fetched_micros"), F.max("fetched_micros")).first()
         if earliest is None:
             return
         in_reach = F.col("fetched_micros").between(earliest - reach, latest + reach)
-        seen.append(seen.missing(items, ["is_hit", *ITEM_KEY], in_reach))
-        # Each match names the load of items that completed it. After a failure between the two
-        # writes, that tells which stored items still await matching.
-        matched_up_to = matches.read().agg(F.max("items_load_no")).first()[0] or 0
-        matches.append(_new_matches(seen.read_numbered().where(in_reach), matched_up_to, reach))
+        new_items = seen.missing(items, ["is_hit", *ITEM_KEY], in_reach)
+        seen.append(new_items.withColumn("arrival_no", F.lit(number)))
+        # An arrival that is replayed after a failure may have stored its matches already.
+        if matches.read().where(F.col("arrival_no") == number).isEmpty():
+            matches.append(_new_matches(seen.read().where(in_reach), number, reach))
 
     searches, videos = side_by_side(
         spark, *(partial(response_stream, inputs, kind, folder) for kind in (SEARCH, VIDEO))
@@ -57,12 +49,13 @@ def stream_match_hits_to_details(
     hits = first_page(valid_items(searches, SEARCH)).withColumn("is_hit", F.lit(True))
     details = valid_items(videos, VIDEO).withColumn("is_hit", F.lit(False))
     both = stack([hits, details]).withColumn("fetched_micros", F.unix_micros("fetched_at"))
-    for_each_arrival(both.select(*seen.schema.names), load, folder, matches.name)
-    return matches.read().drop("items_load_no")
+    matchable = both.select([name for name in seen.schema.names if name in both.columns])
+    drain(matchable.writeStream.foreachBatch(load), folder, matches.name)
+    return matches.read().drop("arrival_no")
 
 
-def _new_matches(items: DataFrame, matched_up_to: int, reach: int) -> DataFrame:
-    """The matches with at least one side from a load after ``matched_up_to``."""
+def _new_matches(items: DataFrame, arrival_no: int, reach: int) -> DataFrame:
+    """The matches with at least one side from the given arrival."""
 
     def slot(micros: Column) -> Column:
         return F.floor(micros / (2 * reach + 1))
@@ -72,7 +65,7 @@ def _new_matches(items: DataFrame, matched_up_to: int, reach: int) -> DataFrame:
     hits = items.where("is_hit").select(
         F.col("response_id").alias("search_response_id"),
         F.col("item_no").alias("hit_no"),
-        F.col("load_no").alias("hit_load_no"),
+        F.col("arrival_no").alias("hit_arrival_no"),
         micros.alias("hit_micros"),
         F.explode(F.sequence(slot(micros - reach), slot(micros + reach))).alias("slot"),
         "query_text",
@@ -84,10 +77,11 @@ def _new_matches(items: DataFrame, matched_up_to: int, reach: int) -> DataFrame:
         .withColumn("slot", slot(micros))
         .drop("query_text")
     )
-    hit_is_new, detail_is_new = (F.col(name) > matched_up_to for name in ("hit_load_no", "load_no"))
+    hit_is_new = F.col("hit_arrival_no") == arrival_no
+    detail_is_new = F.col("arrival_no") == arrival_no
     key = ["video_id", "slot"]
     pairs = tiled_join(hits.where(hit_is_new), details, key).unionByName(
         tiled_join(hits.where(~hit_is_new), details.where(detail_is_new), key)
     )
     near = pairs.where(F.abs(micros - F.col("hit_micros")) <= reach)
-    return near.withColumn("items_load_no", F.greatest("hit_load_no", "load_no"))
+    return near.withColumn("arrival_no", F.lit(arrival_no))

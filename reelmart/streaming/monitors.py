@@ -9,7 +9,7 @@ from reelmart.functions.expressions import total
 from reelmart.operators.joins import present_in, stack
 from reelmart.plans.selection import first_page, of_listed_topics
 from reelmart.schemas import VIDEO_COUNTS
-from reelmart.session import materialize, new_folder, side_by_side
+from reelmart.session import materialize, side_by_side
 from reelmart.sources.arrivals import (
     first_deliveries,
     for_each_arrival,
@@ -28,17 +28,9 @@ from reelmart.sources.responses import (
     body_items,
     valid_items,
 )
-from reelmart.sources.table import KeyedTable, Table
+from reelmart.sources.warehouse import Streams
 
-_ALERTS = "query_text string, video_id string, response_id bigint"
-_VIDEO_STATS = """
-    video_id string, first_seen_at timestamp, first_viewcount bigint, last_seen_at timestamp,
-    viewcount bigint, likecount bigint, commentcount bigint, sightings bigint"""
 _WINDOW_SECONDS = 900
-_SIZES = "source string, response_id bigint, window_no bigint, items int"
-_HEALTH = """
-    source string, window_start timestamp, responses bigint, unreadable_bodies bigint,
-    empty_bodies bigint, item_count bigint"""
 
 
 def stream_new_video_alerts(
@@ -49,8 +41,8 @@ def stream_new_video_alerts(
     The stored alerts are also the record of what was announced. ``response_id`` names an answer
     that had the hit.
     """
-    inputs, folder = Inputs(spark, data_dir), output_dir or new_folder(spark, "stream")
-    alerts, pair = Table(spark, folder, "new_video_alerts", _ALERTS), ["query_text", "video_id"]
+    inputs, kept = Inputs(spark, data_dir), Streams(spark, output_dir)
+    folder, alerts, pair = kept.folder, kept.alerts, ["query_text", "video_id"]
 
     def announce(arrival: DataFrame) -> None:
         hits = first_page(valid_items(arrival, SEARCH))
@@ -71,8 +63,8 @@ def stream_video_stats(
     A late item can therefore still become a video's first. ``sightings`` counts a redelivered item
     once.
     """
-    inputs, folder = Inputs(spark, data_dir), output_dir or new_folder(spark, "stream")
-    items = valid_items(response_stream(inputs, VIDEO, folder), VIDEO)
+    inputs, kept = Inputs(spark, data_dir), Streams(spark, output_dir)
+    items = valid_items(response_stream(inputs, VIDEO, kept.folder), VIDEO)
     sightings = first_deliveries(items.select("video_id", *ITEM_ORDER, *VIDEO_COUNTS), ITEM_KEY)
     sighting = F.struct(*ITEM_ORDER, *VIDEO_COUNTS)
     first, last = F.min(sighting), F.max(sighting)
@@ -83,9 +75,8 @@ def stream_video_stats(
         *(last[name].alias(name) for name in VIDEO_COUNTS),
         F.count("*").alias("sightings"),
     )
-    table = KeyedTable(spark, folder, "video_stats", _VIDEO_STATS, ["video_id"])
-    keep_current(stats, table, folder)
-    return table.read()
+    keep_current(stats, kept.video_stats, kept.folder)
+    return kept.video_stats.read()
 
 
 def stream_response_health(
@@ -95,9 +86,8 @@ def stream_response_health(
 
     Each response is noted once, and an arrival recounts the windows that it touches, however late.
     """
-    inputs, folder = Inputs(spark, data_dir), output_dir or new_folder(spark, "stream")
-    noted = Table(spark, folder, "response_sizes", _SIZES)
-    health = KeyedTable(spark, folder, "response_health", _HEALTH, ["source", "window_start"])
+    inputs, kept = Inputs(spark, data_dir), Streams(spark, output_dir)
+    folder, noted, health = kept.folder, kept.response_sizes, kept.health
 
     def sizes(kind: ResponseKind) -> DataFrame:
         return response_stream(inputs, kind, folder).select(

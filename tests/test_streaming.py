@@ -6,6 +6,7 @@ import os
 import pytest
 
 from reelmart.catalog import JOBS
+from reelmart.cli import main
 from reelmart.plain_sql import statement
 from reelmart.plans.mart import load_mart
 from reelmart.sources.arrivals import ARRIVALS
@@ -157,3 +158,13 @@ def test_responses_may_land_as_json_lines(spark, awkward_dir, tmp_path, name, fi
     (tmp_path / file).parent.mkdir(exist_ok=True)
     (tmp_path / file).write_text("\n".join(lines))
     assert_right_result(JOBS[name](spark, str(tmp_path)), awkward_dir, name)
+
+
+def test_a_stream_goes_on_after_its_tables_were_compacted(spark, tmp_path, capsys):
+    landing, output, name = tmp_path / "in", str(tmp_path / "out"), "stream_match_hits_to_details"
+    for number in range(3):
+        land(landing, "search_responses", [response(number, [hit("v", "c")], topic="tea")])
+        land(landing, "video_responses", [response(number, [video_item("v", "c")])])
+        assert JOBS[name](spark, str(landing), output).count() == (number + 1) ** 2
+        main(["compact", "--folder", output])
+    assert f"{output}/matchable_items/version=1" in capsys.readouterr().out.splitlines()
