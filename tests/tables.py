@@ -109,10 +109,9 @@ def response(response_id, items, batch_id=1, at="2024-03-01 12:00:00", topic=Non
 def run_sql(folder, sql):
     """The result of a DuckDB statement over the input tables of a folder."""
     with duckdb.connect() as database:
-        for name in INPUT_SCHEMAS:
-            path = Path(folder) / f"{name}.parquet"
+        for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            database.read_parquet(str(files)).create_view(name)
+            database.read_parquet(str(files)).create_view(path.stem)
         return database.sql(sql).to_arrow_table()
 
 
