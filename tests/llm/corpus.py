@@ -3,13 +3,9 @@
 import random
 import re
 import string
-from pathlib import Path
 
-import duckdb
 from pyspark.sql import functions as F
 
-from reelmart.plain_sql import statement
-
 _SYLLABLES = ["ba", "ko", "ri", "mu", "té", "sha", "lo", "ne", "vi", "üm", "da", "po"]
 _LOWER_A_TO_Z = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 # Names that the operators use for their own columns, and one that needs quoting.
@@ -48,11 +44,3 @@ def with_clashes(table):
 
 def words(text, lower=False):
     return re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(_LOWER_A_TO_Z if lower else {}))
-
-
-def plain_result(folder, name):
-    """What the named DuckDB statement returns on the corpus tables of a folder."""
-    with duckdb.connect() as database:
-        for table in ("documents", "embeddings"):
-            database.read_parquet(str(Path(folder) / f"{table}.parquet")).create_view(table)
-        return database.sql(statement(name)).to_arrow_table()

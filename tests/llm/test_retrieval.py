@@ -6,8 +6,8 @@ import pytest
 from reelmart.llm.jobs import search_embeddings
 from reelmart.llm.norm_buckets import NO_SCORE, top_products
 from reelmart.llm.retrieval import quantized, top_inner_products
-from tests.llm.corpus import plain_result, with_clashes
-from tests.tables import assert_same_table, rows_of
+from tests.llm.corpus import with_clashes
+from tests.tables import assert_matches_statement, rows_of
 
 
 def vectors_of(seed, rows, dimensions, spread):
@@ -66,5 +66,5 @@ def test_odd_vectors(spark):
 
 
 def test_the_sample_matches_the_plain_statement(spark, sample_dir):
-    expected = plain_result(sample_dir, "highest_inner_products")
-    assert_same_table(search_embeddings(spark, sample_dir), expected)
+    found = search_embeddings(spark, sample_dir)
+    assert_matches_statement(found, sample_dir, "highest_inner_products")
