@@ -78,10 +78,8 @@ def _roll_back(args: Namespace) -> None:
 def _erase(args: Namespace) -> None:
     """Erase the input's takedown channels, and print the old folders that must then be deleted."""
     mart, staging = _existing_mart(args), Staging(_spark(), args.staging)
-    erase(Inputs(_spark(), args.input).takedown_channels, staging, mart)
-    for table in (*staging.tables, *mart.tables):
-        for folder in table.superseded():
-            print(folder)
+    for folder in erase(Inputs(_spark(), args.input).takedown_channels, staging, mart):
+        print(folder)
 
 
 def _export(args: Namespace) -> None:

@@ -13,7 +13,7 @@ from reelmart.session import side_by_side
 from reelmart.sources.inputs import Inputs
 from reelmart.sources.older_mart import OlderMart
 from reelmart.sources.table import Table
-from reelmart.sources.warehouse import Mart, Staging
+from reelmart.sources.warehouse import Mart, Staging, Streams
 
 # Where a quarantined row or item names its video and its channel.
 _PATHS_IN_RECORD = {
@@ -35,13 +35,13 @@ def erase(
     staging: Staging,
     mart: Mart,
     given: Mapping[Table, DataFrame] | None = None,
-) -> None:
+) -> list[str]:
     """Rewrite every table without the distinct ``channels`` and the videos that ever named one.
 
-    Quarantines and histories are cleaned too; days, languages and topics stay. A table that does
-    not exist yet is written from its ``given`` rows, and so never holds an erased one. The library
-    deletes no files: the versions that an existing table lists as ``superseded`` must be removed by
-    whoever runs the job.
+    Quarantines, histories and streams' tables beside the mart are cleaned too; days, languages and
+    topics stay. A table that does not exist yet is written from its ``given`` rows, and so never
+    holds an erased one. The library deletes no files, so this returns the folders of the other
+    tables' earlier versions, which the caller must remove.
 
     What is to go is first entered in the mart's erasure log. That keeps the link from a channel to
     its videos when the rows that showed it are gone, so a stopped erasure can be run again.
@@ -78,7 +78,9 @@ def erase(
         elif {"record", *doomed} & {*table.schema.names}:
             table.rewrite(cleaned)
 
-    side_by_side(mart.spark, *(partial(clean, table) for table in (*staging.tables, *mart.tables)))
+    tables = (*staging.tables, *mart.tables, *Streams(mart.spark, mart.folder).tables)
+    side_by_side(mart.spark, *(partial(clean, table) for table in tables))
+    return [folder for table in tables for folder in table.superseded()]
 
 
 def erase_channels(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
