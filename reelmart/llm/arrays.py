@@ -8,10 +8,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-_PORTION_BYTES = 2**21
+_PORTION_BYTES = 2**20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Items(NamedTuple):
@@ -22,7 +23,7 @@ class Items(NamedTuple):
 
 
 def portions(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive ranges of whole texts, each of about two megabytes plus at most one text."""
+    """Consecutive ranges of whole texts, each of about a megabyte plus at most one text."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy())
     cuts = np.flatnonzero(np.diff(ends // _PORTION_BYTES)) + 1
     return (slice(start, stop) for start, stop in pairwise([0, *cuts, len(texts)]))
@@ -33,8 +34,20 @@ def whole_text() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
-def per_text(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
+def bound_batches(spark: SparkSession) -> None:
+    """Have a session hand rows to Python a few portions at a time, unless it sets its own limit.
+
+    A batch is held several times over outside the JVM's heap, where Spark does not account for it.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(4 * _PORTION_BYTES))
+
+
+def per_text(
+    spark: SparkSession, compute: Callable[[pa.Array], pa.Array], result_type: str
+) -> Column:
     """A column that ``compute`` derives from ``text``, a portion of texts at a time."""
+    bound_batches(spark)
 
     @F.arrow_udf(result_type)
     def of_text(texts: pa.Array) -> pa.Array:

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.llm.arrays import Items, offsets_of, per_text, portions, whole_text
+from reelmart.llm.arrays import Items, bound_batches, offsets_of, per_text, portions, whole_text
 from reelmart.session import materialize
 
 MOST_COMMON_ITEMS = 2**22
@@ -56,6 +56,7 @@ def count_items(
         if tallies:
             yield from merged(tallies).to_batches()
 
+    bound_batches(docs.sparkSession)
     texts = docs.select(whole_text(), is_training.eqNullSafe(True)).toDF("text", "is_training")
     partial = texts.mapInArrow(tally, f"item {item_type}, uses bigint, count bigint")
     sums = (F.sum(name).alias(name) for name in ("uses", "count"))
@@ -120,4 +121,5 @@ def _common_sums(model: ItemModel, most_common: int) -> Column:
         return pa.record_batch(fields).to_struct_array()
 
     rare_type = f"array<{model.table.schema['item'].dataType.simpleString()}>"
-    return per_text(add_up, f"items bigint, known bigint, log10p double, rare {rare_type}")
+    sums_type = f"items bigint, known bigint, log10p double, rare {rare_type}"
+    return per_text(common.sparkSession, add_up, sums_type)

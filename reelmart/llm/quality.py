@@ -78,8 +78,8 @@ def fit_quality(
     The fit sees the statistics of at most ``sample_rows`` labelled documents, drawn by a hash of
     their ids. Null labels are ignored; without any label the model accepts everything.
     """
-    sample = labelled_sample(docs, labels, "quality", sample_rows)
-    counted = per_text(lambda texts: _as_struct(statistics_of(texts)), _struct_type())
+    spark, sample = docs.sparkSession, labelled_sample(docs, labels, "quality", sample_rows)
+    counted = per_text(spark, lambda texts: _as_struct(statistics_of(texts)), _struct_type())
     rows = sample.withColumn("counts", counted).select("draw", "label", "counts.*")
     table = rows.toArrow().sort_by("draw")
     matrix = _matrix({name: table[name].to_numpy() for name in _STATISTICS}, features)
@@ -106,7 +106,7 @@ def with_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -
         return _as_struct(counts | {"score": score, "base_failed": failed, "kept": kept})
 
     verdict_type = _struct_type("score double", "base_failed boolean", "kept boolean")
-    return docs.withColumn("quality", per_text(judge, verdict_type))
+    return docs.withColumn("quality", per_text(docs.sparkSession, judge, verdict_type))
 
 
 def statistics_of(texts: pa.Array) -> dict[str, np.ndarray]:

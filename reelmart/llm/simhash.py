@@ -130,7 +130,8 @@ def linked_fingerprints(
 
 def _members(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
     """Each row's ``doc``, ``fingerprint`` and ``component``, which a fingerprint names."""
-    fingerprint = per_text(partial(fingerprints_of, shingle_words=shingle_words), "bigint")
+    sign = partial(fingerprints_of, shingle_words=shingle_words)
+    fingerprint = per_text(docs.sparkSession, sign, "bigint")
     signed = materialize(docs.select(identity().alias("doc"), fingerprint.alias("fingerprint")))
     linked = linked_fingerprints(signed.select("fingerprint").distinct(), radius)
     members = lookup(signed, linked, ["fingerprint"], "left")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tiktoken import Encoding
 from tokenizers import Tokenizer
 
-from reelmart.llm.arrays import offsets_of, portions, ranges, whole_text
+from reelmart.llm.arrays import bound_batches, offsets_of, portions, ranges, whole_text
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
@@ -58,6 +58,7 @@ def token_pieces(
                 sizes = np.array([len(of_text) + 1 for of_text in encoded])
                 yield _cut(batch["doc_id"][portion], ids, sizes, capacity)
 
+    bound_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     return texts.mapInArrow(tokenize, _PIECES)
 

@@ -70,7 +70,7 @@ def fit_toxicity(
     Null labels are ignored. Without any label every text gets the score 0.25.
     """
     sample = labelled_sample(docs, labels, "toxic", training.sample_rows)
-    terms = per_text(hashed_terms, "array<int>").alias("terms")
+    terms = per_text(docs.sparkSession, hashed_terms, "array<int>").alias("terms")
     stored = materialize(sample.select("draw", "label", terms))
     sizes = stored.select("draw", F.size("terms").alias("size")).toArrow().sort_by("draw")
     beyond = sizes["draw"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) > training.sample_terms]
@@ -93,7 +93,7 @@ def with_toxicity(docs: DataFrame, machine: FactorizationMachine) -> DataFrame:
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(toxicity_of(hashed_terms(texts), FactorizationMachine(*shared.value)))
 
-    return docs.withColumn("toxicity", per_text(score, "double"))
+    return docs.withColumn("toxicity", per_text(docs.sparkSession, score, "double"))
 
 
 def drop_toxic(

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from reelmart.llm.arrays import bound_batches
 from reelmart.llm.zstd_frames import archives_of, frames_of, padding_header
 from reelmart.operators.joins import lookup
 from reelmart.session import materialize
@@ -71,12 +72,12 @@ def write_archives(
     date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def compress(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        few_rows = (batch[at : at + 256] for batch in batches for at in range(0, len(batch), 256))
-        records = (_record(date, **page) for rows in few_rows for page in rows.to_pylist())
+        records = (_record(date, **page) for batch in batches for page in batch.to_pylist())
         for archive in archives_of(records, archive_bytes):
             # Spark's text writer copies bytes as they are but adds a line break, which this hides.
             yield pa.record_batch({"archive": [archive + padding_header(1)]})
 
+    bound_batches(pages.sparkSession)
     archives = _with_originals(pages, min_revisit_bytes).mapInArrow(compress, "archive binary")
     writer = archives.select(F.col("archive").cast("string")).write.option("maxRecordsPerFile", 1)
     writer.text(folder, compression="none", lineSep="\n")
