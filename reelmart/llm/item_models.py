@@ -20,7 +20,7 @@ from reelmart.session import materialize
 MOST_COMMON_ITEMS = 2**22
 
 _LONGEST_COMMON_ITEM = 32
-_TALLY_BYTES = 2**25
+_TALLY_BYTES = 2**24
 
 
 class ItemModel(NamedTuple):
