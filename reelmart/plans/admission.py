@@ -70,9 +70,11 @@ def resolve_parents(mart: Mart, staged: Staged) -> Parents:
     """
 
     def resolve(offer: Offer, key: str, children: DataFrame) -> DataFrame:
-        named = offer.rows.select(key).union(children.select(key)).distinct()
-        stored = offer.target.keys_for(named, [key]).join(named, key, "left_semi")
-        return materialize(stored.union(offer.admitted().select(key)).distinct())
+        named = offer.rows.select(key).union(children.select(key))
+        present = offer.target.keys_for(named, [key]).union(offer.admitted().select(key))
+        marked = named.withColumn("side", F.lit(0)).union(present.withColumn("side", F.lit(1)))
+        on_both_sides = (F.min("side") < F.max("side")).alias("is_resolved")
+        return materialize(marked.groupBy(key).agg(on_both_sides).where("is_resolved").select(key))
 
     channels, videos = side_by_side(
         mart.spark,

@@ -18,7 +18,7 @@ from reelmart.plans.mart import create_tables, load_mart, topic_videos
 from reelmart.plans.retry import retry_quarantined
 from reelmart.plans.selection import latest_start, search_new_videos
 from reelmart.plans.staging import stage
-from reelmart.session import materialize, side_by_side
+from reelmart.session import materialize, meanwhile, side_by_side
 from reelmart.settings import DEFAULT_RUN_START, MIN_SUBSCRIBERS
 from reelmart.sources.inputs import Inputs
 from reelmart.sources.responses import KINDS, SEARCH
@@ -60,7 +60,8 @@ def run_daily(
     videos = present_in(offered.videos, channels, ["channel_id"])
     kept = (videos, channels, present_in(found, videos, ["video_id"]))
     batch = Staged(*(rows.withColumn("batch_id", F.lit(batch_id)) for rows in kept))
-    stage(staging, batch, [batch_id])
+    with meanwhile(inputs.spark, partial(details.quarantine, staging)):
+        stage(staging, batch, [batch_id])
 
     day, has_refused_before = started_at.astimezone(timezone.utc).date(), mart.rejects.exists()
     load_mart(mart, staging.read([batch_id]), day)

@@ -32,11 +32,15 @@ Fetch = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class Details:
-    """The latest valid items, fetched by id so that the work follows the run, not the history."""
+    """The latest valid items, fetched by id so that the work follows the run, not the history.
+
+    ``rejects`` are the bodies and items that parsing refused and that await quarantine.
+    """
 
     fetch_videos: Fetch
     fetch_channels: Fetch
     within: Sequence[str]
+    rejects: Sequence[DataFrame]
 
     def videos_of(self, rows: DataFrame) -> DataFrame:
         return self.fetch_videos(rows.select("video_id", *self.within).distinct())
@@ -44,14 +48,6 @@ class Details:
     def channels_of(self, rows: DataFrame) -> DataFrame:
         return self.fetch_channels(rows.select("channel_id", *self.within).distinct())
 
-    def kept_pairs(
-        self, search_items: DataFrame, topics: DataFrame, min_subscribers: int
-    ) -> DataFrame:
-        """Per run, the distinct topics and videos of first-page hits from big enough channels."""
-        hits, channels = listed_hits(search_items, topics), self.channels_of(search_items)
-        kept = of_big_channels(hits, channels, self.within, min_subscribers)
-        return kept.select("batch_id", "query_text", "video_id").distinct()
-
     def for_pairs(self, pairs: DataFrame) -> Staged:
         """Pairs, read several times, with their videos' details and those of the videos' channels.
 
@@ -60,47 +56,64 @@ class Details:
         videos = self.videos_of(pairs)
         return Staged(videos, self.channels_of(videos), pairs)
 
+    def quarantine(self, staging: Staging) -> None:
+        if self.rejects:
+            quarantine_responses(staging, stack(self.rejects))
+
+
+@dataclass(frozen=True)
+class RunDetails(Details):
+    """What each run was answered. All ``channels`` are the runs' own, so none is left out."""
+
+    channels: DataFrame
+
+    def kept_pairs(
+        self, search_items: DataFrame, topics: DataFrame, min_subscribers: int
+    ) -> DataFrame:
+        """Per run, the distinct topics and videos of first-page hits from big enough channels."""
+        hits = listed_hits(search_items, topics)
+        kept = of_big_channels(hits, self.channels, self.within, min_subscribers)
+        return materialize(kept.select("batch_id", "query_text", "video_id").distinct())
+
 
-def details_per_run(
-    inputs: Inputs, batches: Sequence[int] | None = None
-) -> tuple[Details, DataFrame]:
-    """What each of the given runs, or each landed run, was answered, and the rejects among that."""
+def details_per_run(inputs: Inputs, batches: Sequence[int] | None = None) -> RunDetails:
+    """The answers of each of the given runs, or of each landed run."""
 
     def parse(kind: ResponseKind) -> DataFrame:
         return _parsed(inputs.responses(kind, batches), kind, SAME_RUN)
 
-    parsed = side_by_side(inputs.spark, *(partial(parse, kind) for kind in DETAIL_KINDS))
-    return Details(*map(_fetch_from, parsed), SAME_RUN), stack(map(rejected, parsed, DETAIL_KINDS))
+    videos, channels = side_by_side(inputs.spark, *(partial(parse, kind) for kind in DETAIL_KINDS))
+    fetches = _fetch_from(videos), _fetch_from(channels)
+    rejects = list(map(rejected, (videos, channels), DETAIL_KINDS))
+    return RunDetails(*fetches, SAME_RUN, rejects, accepted(channels))
 
 
 def latest_details(inputs: Inputs, staging: Staging) -> Details:
-    """The latest answers of all that have ever landed. Rejects are quarantined as they are parsed.
+    """The latest answers of all that have ever landed.
 
-    Staging keeps the answers, so of a landing directory only the new files are parsed. A single
-    file may have been replaced, and is parsed whole.
+    Staging keeps them, so of a landing directory only the new files are parsed, and their rejects
+    quarantined at once. A single file may have been replaced, and is parsed whole.
     """
-    one_writer = Lock()
+    rejects, one_writer = [], Lock()
 
-    def parse(responses: DataFrame, kind: ResponseKind) -> DataFrame:
-        parsed = _parsed(responses, kind, ANY_RUN)
+    def take(kind: ResponseKind, kept: KeyedTable, arrival: DataFrame) -> None:
+        parsed = _parsed(arrival, kind, ANY_RUN)
         with one_writer:
-            quarantine_responses(staging, rejected(parsed, kind))
-        return parsed
+            quarantine_responses(staging, rejected(parsed, kind), batch_ids(parsed))
+        kept.upsert(accepted(parsed))
 
     def bring_up_to_date(kind: ResponseKind, kept: KeyedTable) -> Fetch:
         if inputs.is_single_file(kind.table):
-            return _fetch_from(parse(inputs.responses(kind), kind))
-        for_each_arrival(
-            response_stream(inputs, kind, staging.folder, arrivals=1),
-            lambda arrival: kept.upsert(accepted(parse(arrival, kind))),
-            staging.folder,
-            kept.name,
-        )
+            parsed = _parsed(inputs.responses(kind), kind, ANY_RUN)
+            rejects.append(rejected(parsed, kind))
+            return _fetch_from(parsed)
+        arrivals = response_stream(inputs, kind, staging.folder, arrivals=1)
+        for_each_arrival(arrivals, partial(take, kind, kept), staging.folder, kept.name)
         return kept.read_for
 
     stores = zip(DETAIL_KINDS, (staging.parsed_videos, staging.parsed_channels))
     fetches = side_by_side(inputs.spark, *(partial(bring_up_to_date, *store) for store in stores))
-    return Details(*fetches, ANY_RUN)
+    return Details(*fetches, ANY_RUN, rejects)
 
 
 def _parsed(responses: DataFrame, kind: ResponseKind, within: Sequence[str]) -> DataFrame:

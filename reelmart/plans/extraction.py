@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import lookup, present_in
+from reelmart.operators.joins import lookup, present_in, stack
 from reelmart.operators.picking import last_per_key
 from reelmart.plans.details import details_per_run
 from reelmart.plans.selection import (
@@ -30,15 +30,15 @@ def extract(
     batches: Sequence[int] | None = None,
 ) -> None:
     """Stage the given runs, or all landed ones, each from its own responses alone."""
-    searches, (details, detail_rejects) = side_by_side(
+    searches, details = side_by_side(
         inputs.spark,
         lambda: materialize(inputs.checked_items(SEARCH, batches)),
         lambda: details_per_run(inputs, batches),
     )
-    rejects = rejected(searches, SEARCH).union(detail_rejects)
+    rejects = stack([rejected(searches, SEARCH), *details.rejects])
     with meanwhile(inputs.spark, lambda: quarantine_responses(staging, rejects, batches)):
         pairs = details.kept_pairs(accepted(searches), inputs.topics, min_subscribers)
-        kept = details.for_pairs(materialize(pairs))
+        kept = details.for_pairs(pairs)
         stage(staging, kept, batch_ids(kept.pairs) if batches is None else batches)
 
 

@@ -21,7 +21,7 @@ from reelmart.plans.selection import (
     published_since,
     read_watermark,
 )
-from reelmart.session import materialize, side_by_side
+from reelmart.session import side_by_side
 from reelmart.settings import MIN_SUBSCRIBERS
 from reelmart.sources.inputs import Inputs
 from reelmart.sources.responses import CHANNEL, ITEM_KEY, SEARCH, VIDEO, delivered_once
@@ -113,6 +113,6 @@ def append_staging(spark: SparkSession, data_dir: str, staging_dir: str | None =
 
 def _kept(spark: SparkSession, data_dir: str) -> Staged:
     inputs = Inputs(spark, data_dir)
-    details, _ = details_per_run(inputs)
+    details = details_per_run(inputs)
     pairs = details.kept_pairs(inputs.items(SEARCH), inputs.topics, MIN_SUBSCRIBERS)
-    return details.for_pairs(materialize(pairs))
+    return details.for_pairs(pairs)

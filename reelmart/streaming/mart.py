@@ -34,7 +34,12 @@ def stream_into_mart(
     """
     spark, staging = inputs.spark, Staging(inputs.spark, mart.folder)
     pending = staging.pending_hits
-    current_details = partial(latest_details, inputs, staging)
+
+    def current_details() -> Details:
+        details = latest_details(inputs, staging)
+        details.quarantine(staging)
+        return details
+
     # Only in a directory can more answers land while the stream runs.
     if all(inputs.is_single_file(kind.table) for kind in DETAIL_KINDS):
         current_details = cache(current_details)
