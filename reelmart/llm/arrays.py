@@ -30,8 +30,8 @@ def portions(texts: pa.Array) -> Iterator[slice]:
 
 
 def whole_text() -> Column:
-    """The ``text`` column, in which null counts as empty."""
-    return F.coalesce("text", F.lit(""))
+    """The ``text`` column, in which null counts as empty and bytes that are no UTF-8 as U+FFFD."""
+    return F.make_valid_utf8(F.coalesce("text", F.lit("")))
 
 
 def bound_batches(spark: SparkSession) -> None:

@@ -1,9 +1,10 @@
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reelmart.llm.arrays import bytes_of, portions, whole_groups, words_of
+from reelmart.llm.arrays import bytes_of, per_text, portions, whole_groups, words_of
 from reelmart.llm.documents import labelled_sample
 from tests.llm.corpus import documents, words
 
@@ -34,6 +35,13 @@ def test_no_group_is_cut_between_batches(keys, size):
     assert sum(len(set(part)) for part in parts) == len(set(keys))
 
 
+def test_python_sees_neither_nulls_nor_broken_characters(spark):
+    # The stray byte is made up for the test.
+    texts = spark.sql("SELECT explode(array(string(X'41FF42'), NULL)) AS text")
+    lowered = texts.select(per_text(spark, pc.utf8_lower, "string"))
+    assert lowered.collect() == [("a\ufffdb",), ("",)]
+
+
 def test_a_labelled_sample_is_bounded_and_does_not_depend_on_partitions(spark):
     docs = documents(spark, [(number % 50, f"text {number % 50}") for number in range(100)])
     labels = spark.createDataFrame(
