@@ -54,9 +54,9 @@ def drop_near_duplicates(
     """
     precedence = F.struct(F.isnull("doc.doc_id"), "doc")
     classes = _members(docs, shingle_words, radius).groupBy("component")
-    staying = classes.agg(F.min(precedence)["doc"].alias("doc"))
-    rows = docs.select(identity().alias("doc"), F.struct("*").alias("row"))
-    # The join reuses the shuffle that merges repeated rows, so texts move once.
+    # On a flat key the join reuses the shuffle that merges repeated rows, so texts move once.
+    staying = classes.agg(F.min(precedence)["doc"].cast("string").alias("doc"))
+    rows = docs.select(identity().cast("string").alias("doc"), F.struct("*").alias("row"))
     return rows.dropDuplicates(["doc"]).join(staying, "doc").select("row.*")
 
 

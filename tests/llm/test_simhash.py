@@ -91,3 +91,10 @@ def test_chains_and_crowded_buckets_lose_no_link(spark, like_a_cluster):
 def test_an_empty_table_has_no_classes(spark):
     assert near_duplicate_classes(documents(spark, [])).collect() == []
     assert drop_near_duplicates(documents(spark, [])).collect() == []
+
+
+def test_texts_are_shuffled_once(spark, like_a_cluster):
+    kept = drop_near_duplicates(documents(spark, [(n, prose(n)) for n in range(9)]))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    # One shuffle of the texts, and one of the keys that stay.
+    assert plan.count("Exchange hashpartitioning(doc") == 2, plan
