@@ -11,7 +11,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from reelmart.llm.arrays import Items, flattened, per_text, words_of
 from reelmart.llm.boosting import Boosting, Forest, fit_forest
