@@ -2,8 +2,6 @@
 
 import json
 
-import pytest
-
 from reelmart.cli import main
 from reelmart.plans.erasure import erase_channels
 from reelmart.plans.export import export_reporting_table
