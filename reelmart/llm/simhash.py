@@ -27,6 +27,8 @@ RADIUS = 4
 
 _HASH_SEED = 42
 _TILE_ROWS = 1024
+_LINKS_PER_TASK = 2**19
+_MEMBERSHIPS = "node bigint, link bigint"
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
 
 
@@ -124,7 +126,11 @@ def linked_fingerprints(
             yield _local_components(rows["cell"].to_numpy(), rows["fingerprint"].to_numpy(), radius)
 
     in_order = cells.repartition("cell").sortWithinPartitions("cell")
-    memberships = materialize(in_order.mapInArrow(connect, "node bigint, link bigint").distinct())
+    links = materialize(in_order.mapInArrow(connect, _MEMBERSHIPS).distinct())
+    # What a bounded share of the links connects is merged in memory, which saves whole passes.
+    shares = max(1, -(-links.count() // _LINKS_PER_TASK))
+    dealt_links = links.groupBy(F.pmod(F.xxhash64("node"), shares))
+    memberships = materialize(dealt_links.applyInArrow(_contracted, _MEMBERSHIPS).distinct())
     return connected_components(memberships).withColumnRenamed("node", "fingerprint")
 
 
@@ -157,6 +163,15 @@ def _local_components(cells: np.ndarray, fingerprints: np.ndarray, radius: int)
     return pa.record_batch({"node": nodes[is_linked], "link": nodes[roots[is_linked]]})
 
 
+def _contracted(links: pa.Table) -> pa.Table:
+    """Both ends of all links as ``node``, each with the least that it reaches as ``link``."""
+    ends = np.concatenate([links["node"].to_numpy(), links["link"].to_numpy()])
+    nodes, places = np.unique(ends, return_inverse=True)
+    roots = np.arange(len(nodes))
+    _unite(roots, *np.split(places, 2))
+    return pa.table({"node": nodes, "link": nodes[roots]})
+
+
 def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
     """Merge the sets of the paired elements. Before and after, all point straight at their root."""
     while (is_apart := roots[left] != roots[right]).any():

@@ -76,7 +76,8 @@ def test_one_row_of_each_class_stays(spark, expected):
     assert Counter(row[:2] for row in kept.collect()) == Counter(firsts)
 
 
-def test_chains_and_crowded_buckets_lose_no_link(spark, like_a_cluster):
+def test_chains_and_crowded_buckets_lose_no_link(spark, like_a_cluster, monkeypatch):
+    monkeypatch.setattr("reelmart.llm.simhash._LINKS_PER_TASK", 50)
     draw, prints = random.Random(4), [0]
     for _ in range(150):
         flipped = draw.sample(range(63), draw.randint(3, 5))
