@@ -24,7 +24,7 @@ from reelmart.sources.responses import (
     rejected,
 )
 from reelmart.sources.table import KeyedTable
-from reelmart.sources.warehouse import Staged, Staging
+from reelmart.sources.warehouse import Staged, Staging, batch_ids
 
 # From distinct ids to their latest valid items.
 Fetch = Callable[[DataFrame], DataFrame]
