@@ -105,22 +105,21 @@ def drop_toxic(
 
 
 def hashed_terms(texts: pa.Array) -> pa.ListArray:
-    """Per text, the distinct slots of its lower-case words and of their first letters.
+    """Per text, the distinct slots of its lower-case words and of the longer words' first letters.
 
-    These stems carry what is known about a word over to its rarer inflections.
+    These stems carry what is known about a word over to its rarer inflections. A stem that several
+    different words of a text share also takes the slot beside its own, so that the machine can tell
+    a family of insults from one word that happens to begin like them.
     """
-    words = words_of(texts)
-    spellings = pc.dictionary_encode(words.values)
-    parts = pc.split_pattern_regex(pc.utf8_lower(spellings.dictionary), r"[^\pL\pM\pN]+")
-    terms = non_empty(flattened(parts))
-    stems = pc.utf8_slice_codeunits(terms.values, 0, _STEM_LETTERS)
-    hashes = np.column_stack([hashed(terms.values, seed=0), hashed(stems, seed=1)])
-    slots = (hashes.ravel() >> 64 - _SLOT_BITS).astype(np.int32)
-    offsets = offsets_of(2 * np.bincount(terms.owners, minlength=len(parts)))
-    used = flattened(pa.LargeListArray.from_arrays(offsets, slots).take(spellings.indices))
-
-    keys = np.sort(words.owners[used.owners] << _SLOT_BITS | used.values.to_numpy())
-    keys = keys[np.diff(keys, prepend=-1) > 0]
+    vocabulary, owners, numbers = _distinct_words(texts)
+    stems = pc.utf8_slice_codeunits(vocabulary, 0, _STEM_LETTERS)
+    hashes = np.column_stack([hashed(vocabulary, seed=0), hashed(stems, seed=1)])
+    slots = (hashes >> 64 - _SLOT_BITS).astype(np.int64)
+    is_term = pc.utf8_length(vocabulary).to_numpy()[:, None] > [0, _STEM_LETTERS]
+
+    keys = np.sort((owners[:, None] << _SLOT_BITS | slots[numbers])[is_term[numbers]])
+    is_shared = np.diff(keys, prepend=-1) == 0
+    keys = _distinct(keys ^ is_shared)
     offsets = np.searchsorted(keys, np.arange(len(texts) + 1) << _SLOT_BITS).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, (keys % 2**_SLOT_BITS).astype(np.int32))
 
@@ -216,6 +215,25 @@ class _Learner:
         self.factors[:, seen] = (factors - steps * slopes) / (1 + shrinkage)
 
 
+def _distinct_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The lower-case runs of letters and digits, and which text has which of them, as numbers."""
+    words = words_of(texts)
+    spellings = pc.dictionary_encode(words.values)
+    parts = pc.split_pattern_regex(pc.utf8_lower(spellings.dictionary), r"[^\pL\pM\pN]+")
+    runs = non_empty(flattened(parts))
+    numbered = pc.dictionary_encode(runs.values)
+    offsets = offsets_of(np.bincount(runs.owners, minlength=len(parts)))
+    of_spelling = pa.LargeListArray.from_arrays(offsets, numbered.indices)
+    used = flattened(of_spelling.take(spellings.indices))
+    uses = _distinct(words.owners[used.owners] << 32 | used.values.to_numpy())
+    return numbered.dictionary, uses >> 32, uses & 2**32 - 1
+
+
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    keys = np.sort(keys)
+    return keys[np.diff(keys, prepend=-1) > 0]
+
+
 def _damping(sizes: np.ndarray) -> np.ndarray:
     """What a pair counts for in texts of so many terms, whose pairs grow with the square."""
     return 1 / np.sqrt(np.maximum(sizes, 1))

@@ -48,7 +48,7 @@ def test_pairs_learn_what_weights_cannot():
 
 
 def test_the_fast_sum_equals_the_sum_over_all_pairs():
-    terms = hashed_terms(pa.array(["one two three, TWO", "four"]))
+    terms = hashed_terms(pa.array(["one two threefold, TWO threescore", "four"]))
     slots, draw = terms[0].values.to_numpy(), np.random.default_rng(0)
     weights, factors = draw.normal(size=len(slots)), draw.normal(size=(3, len(slots)))
     pairs = sum(a @ b for a, b in combinations(factors.T, 2)) / np.sqrt(len(slots))
@@ -74,6 +74,21 @@ def test_an_unseen_inflection_inherits_the_weight_of_its_stem():
     assert scores[0] > 0.95 and scores[1] > 0.4 and scores[2] < 0.01
 
 
+def test_several_words_of_a_stem_tell_more_than_one():
+    def text(n):
+        endings = {0: (f"a{n}", f"b{n}"), 1: (f"a{n}", f"A{n}")}.get(n % 4, ())
+        return " ".join([prose(n), *(f"grumw{ending}" for ending in endings)])
+
+    terms, is_toxic = hashed_terms(pa.array(map(text, range(600)))), np.arange(600) % 4 == 0
+    lists = [slots.values.to_numpy() for slots in terms[:400]]
+    machine = train_machine(lists, is_toxic[:400], Training())
+    assert ((toxicity_of(terms[400:], machine) >= 0.5) == is_toxic[400:]).all()
+
+
+def test_texts_without_words_have_no_terms():
+    assert hashed_terms(pa.array(["", " \n", "?!"])).to_pylist() == [[], [], []]
+
+
 def test_the_terms_of_the_sample_are_bounded(spark):
     known = labels(spark, [(n, int(n % 5 == 0)) for n, _ in ROWS])
     assert len(fit_toxicity(documents(spark, ROWS), known, Training(sample_terms=10)).slots) == 0
