@@ -44,8 +44,9 @@ def stage_items(
     fresh = table.missing(items, ["batch_id", *ITEM_KEY], in_batches(batches))
     if order:
         fresh = fresh.orderBy(*order)
-    # Rows are numbered by the task that writes them, so a retried task reuses its own range.
-    row_id = highest(table.read(), "row_id") + 1 + F.monotonically_increasing_id()
+    # Ids grow from load to load, so the newest load holds the highest. Rows are numbered by the
+    # task that writes them, so a retried task reuses its own range.
+    row_id = highest(table.read_newest(), "row_id") + 1 + F.monotonically_increasing_id()
     table.append(fresh.withColumn("row_id", row_id))
 
 

@@ -64,6 +64,13 @@ class Table:
             last_read = self._last_read = folders, self._scan(folders)
         return last_read[1]
 
+    def read_newest(self) -> DataFrame:
+        """The rows of the last write that added any."""
+        for folder in reversed(self._loads()[1:]):
+            if not (rows := self._scan([folder])).isEmpty():
+                return rows.selectExpr(*self.schema.names)
+        return self.read()
+
     def create(self, rows: DataFrame | None = None) -> None:
         """Start a missing table with ``rows``, or with a load 0 that holds only the schema."""
         if not self.exists():

@@ -3,6 +3,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from reelmart.plans.staging import stage_items
 from reelmart.session import materialize, shared_folder, side_by_side
 from reelmart.sources.table import KeyedTable, Table
 from tests.tables import rows_of
@@ -41,6 +42,33 @@ def test_appends_are_numbered(spark, table):
     assert rows_of(table.read_numbered()) == [(0, 1), (1, 2), (2, 2)]
 
 
+def test_the_newest_rows_are_read_without_the_earlier_loads(spark, table):
+    assert ids(table.read_newest()) == []
+    table.append(spark.range(2))
+    table.append(spark.range(0))
+    assert ids(table.read_newest()) == [0, 1]
+    table.append(spark.range(2, 4))
+    table.append(spark.range(0))
+    assert ids(table.read_newest()) == [2, 3]
+    assert all("load_no=3" in file for file in table.read_newest().inputFiles())
+
+
+def test_row_ids_keep_growing_past_empty_loads_and_compaction(spark, tmp_path):
+    schema = "row_id bigint, batch_id bigint, response_id bigint, item_no int"
+    staged = Table(spark, str(tmp_path), "items", schema, ["batch_id"])
+
+    def stage(run):
+        items = spark.range(3).selectExpr(f"{run} AS batch_id", "id AS response_id", "0 AS item_no")
+        stage_items(staged, items, [run])
+
+    for run in (2, 1, 1, 4):
+        stage(run)
+    staged.compact()
+    stage(3)
+    rows = rows_of(staged.read().select("row_id", "batch_id"))
+    assert [run for _, run in sorted(dict(rows).items())] == [2] * 3 + [1] * 3 + [4] * 3 + [3] * 3
+
+
 def test_a_table_can_be_replaced_from_itself_while_readers_keep_their_view(spark, table):
     table.append(spark.range(2))
     before = table.read()
