@@ -22,18 +22,23 @@ PLACEHOLDER = "[REDACTED]"
 
 
 class Kind(NamedTuple):
-    """A pattern, matched leftmost and without overlap. Matches that fail ``check`` are dropped."""
+    """A pattern, matched leftmost and without overlap. Matches that fail ``check`` are dropped.
+
+    A bare kind matches a run of at least 20 base64 characters. Any other match has ":" or "=".
+    """
 
     name: str
     role: str
     pattern: str
     check: str = ""
     is_strong: bool = False
+    is_bare: bool = False
 
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
 _VALUE = "[A-Za-z0-9+/_.=-]"
 _UNQUOTED = r"""[^\s"'<>;,]"""
+_START_OF_LONG_RUN = "[^A-Za-z0-9+/][A-Za-z0-9+/]{20}"
 KINDS = (
     Kind(
         "assign",
@@ -42,11 +47,17 @@ KINDS = (
         check=f"^[A-Za-z_]+{_IS}{_VALUE}{{6}}",
         is_strong=True,
     ),
-    Kind("access", "identifier", "AKIA[A-Z0-9]{16,}", is_strong=True),
-    Kind("hex", "secret", "[0-9a-f]{24,}", is_strong=True),
+    Kind("access", "identifier", "AKIA[A-Z0-9]{16,}", is_strong=True, is_bare=True),
+    Kind("hex", "secret", "[0-9a-f]{24,}", is_strong=True, is_bare=True),
     Kind("userinfo", "secret", r"(?<=://)[^\s:/@]{1,128}:[^\s/@]{1,256}(?=@)", is_strong=True),
     Kind("phrase", "secret", rf"(?i:pass(?:word|wd|phrase|code)?|pwd|_key){_IS}{_UNQUOTED}{{3,}}"),
-    Kind("base64", "secret", "[A-Za-z0-9+/]{32,}={0,2}", check="^(?=.*[a-z])(?=.*[A-Z]).*[0-9]"),
+    Kind(
+        "base64",
+        "secret",
+        "[A-Za-z0-9+/]{32,}={0,2}",
+        check="^(?=.*[a-z])(?=.*[A-Z]).*[0-9]",
+        is_bare=True,
+    ),
     Kind(
         "login",
         "identifier",
@@ -107,9 +118,18 @@ def redact_secrets(
 
 
 def _is_suspect() -> Column:
-    """Whether a text could have a span to report, which takes a strong match or a secret."""
+    """Whether a text could have a span to report, which takes a strong match or a secret.
+
+    The patterns run only on texts with the separator or long run that they need, which is much
+    cheaper to look for.
+    """
+    text = F.col("text")
     telling = [kind for kind in KINDS if kind.is_strong or kind.role == "secret"]
-    return reduce(or_, (F.col("text").rlike(kind.pattern) for kind in telling)).eqNullSafe(True)
+    has_named = reduce(or_, (text.rlike(kind.pattern) for kind in telling if not kind.is_bare))
+    has_bare = reduce(or_, (text.rlike(kind.pattern) for kind in telling if kind.is_bare))
+    has_separator = text.contains(":") | text.contains("=")
+    has_long_run = F.concat(F.lit(" "), text).rlike(_START_OF_LONG_RUN)
+    return ((has_separator & has_named) | (has_long_run & has_bare)).eqNullSafe(True)
 
 
 def _reported_spans(docs: DataFrame, reach: int) -> DataFrame:

@@ -106,3 +106,17 @@ def test_redaction_replaces_exactly_the_spans_and_leaves_none(spark, noisy_rows,
 def test_an_empty_table_has_no_secrets(spark):
     assert find_secrets(documents(spark, [])).collect() == []
     assert redact_secrets(documents(spark, [])).collect() == []
+
+
+def test_the_shortest_match_of_each_strong_kind_is_found_anywhere(spark):
+    shortest = {
+        "assign": "token=madeup",
+        "access": "AKIA" + "X" * 16,
+        "hex": "f" * 24,
+        "userinfo": "://a:b@",
+    }
+    frames = ("{}", "{} end", "\U0001f600{}", "line\n{}", "Z{}")
+    cases = [(kind, frame.format(match)) for kind, match in shortest.items() for frame in frames]
+    docs = documents(spark, [(n, text) for n, (_, text) in enumerate(cases)])
+    found = sorted(find_secrets(docs).select("doc_id", "secrets.kind").collect())
+    assert [row.kind for row in found] == [[kind] for kind, _ in cases]
