@@ -8,6 +8,7 @@ a paragraph or a section of a settings file. Everything is built from SQL functi
 
 from functools import reduce
 from operator import or_
+from string import ascii_letters, digits
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -38,7 +39,9 @@ class Kind(NamedTuple):
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
 _VALUE = "[A-Za-z0-9+/_.=-]"
 _UNQUOTED = r"""[^\s"'<>;,]"""
-_START_OF_LONG_RUN = "[^A-Za-z0-9+/][A-Za-z0-9+/]{20}"
+# Java looks listed characters up in one table, which is several times as fast as testing ranges.
+_BASE64 = f"{ascii_letters}{digits}+/"
+_START_OF_LONG_RUN = f"[^{_BASE64}][{_BASE64}]{{20,}}"
 KINDS = (
     Kind(
         "assign",
