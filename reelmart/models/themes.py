@@ -3,19 +3,23 @@
 Each video is a mix of themes and each theme a distribution over words (Hofmann, 1999). Both are
 tables in Spark, so every word and every video takes part, however many there are. A pass splits
 each use of a word among the themes and adds the parts up again by video and by word.
+
+Uses far outnumber videos and words, so a pass avoids moving them: a video travels as one row, and
+the commonest words come to it by a broadcast of bounded size. All other words are joined.
 """
 
 import math
-from functools import reduce
+from functools import partial, reduce
 from operator import add
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.text import words
-from reelmart.operators.joins import lookup
+from reelmart.operators.joins import lookup, shuffled, stack
+from reelmart.operators.ordering import with_position
 from reelmart.operators.picking import top_per_key
-from reelmart.session import materialize, spread
+from reelmart.session import materialize
 from reelmart.sources.inputs import Inputs
 
 # Every theme is credited this much of each video and of each word, so that none is ruled out.
@@ -24,6 +28,8 @@ _WORD_PRIOR = 0.01
 # The fit has converged once a pass gains less log likelihood than this per weighted word.
 _TOLERANCE = 0.005
 _LABEL_WORDS = 8
+# A pass broadcasts at most this many rates of a word in a theme, which are 16 MB.
+_BROADCAST_RATES = 2**21
 
 
 def discover_video_themes(spark: SparkSession, data_dir: str, themes: int = 12) -> DataFrame:
@@ -41,46 +47,70 @@ def discover_video_themes(spark: SparkSession, data_dir: str, themes: int = 12)
     parts = [f"theme_{number}" for number in range(1, themes + 1)]
     fitted = _fit(documents, parts)
 
-    mixes = documents.select("video_id").join(fitted, "video_id", "left")
+    mixes = documents.select("video_id").join(shuffled(fitted), "video_id", "left")
     shares = mixes.select("video_id", F.posexplode(F.array(*_mix(parts))).alias("index", "share"))
     label = F.get(F.lit(_labels(fitted, parts)), "index").alias("theme_words")
     return shares.select("video_id", (F.col("index") + 1).alias("theme_no"), "share", label)
 
 
 def _fit(documents: DataFrame, parts: list[str]) -> DataFrame:
-    """The weight that each theme has in every ``video_id``, in every ``word`` and in all."""
+    """The weight that each theme has in every ``video_id`` and in every ``word``."""
     uses = documents.select("video_id", F.explode("words").alias("word"))
     # Inverse document frequency, discounted by a video's own use, which links it to nothing.
     users = F.count("*")
     weight = F.ln((documents.count() + 1) / users) * (users - 1) / users
-    weights = materialize(uses.groupBy("word").agg(weight.alias("weight")))
-    uses = materialize(spread(lookup(uses, weights, ["word"])))
-
-    def added_up(rows: DataFrame, odds: list[Column]) -> tuple[DataFrame, Row | None]:
-        scored = rows.select(*uses.columns, *(odd.alias(part) for odd, part in zip(odds, parts)))
-        split = scored.withColumn("chance", reduce(add, map(F.col, parts)))
-        sums = split.groupingSets([["video_id"], ["word"], []], "video_id", "word").agg(
-            *(F.expr(f"sum(weight * {part} / chance) AS {part}") for part in parts),
-            F.expr("try_divide(sum(weight * ln(chance)), sum(weight)) AS likelihood"),
-        )
-        stored = materialize(sums)
-        return stored, stored.where("video_id IS NULL AND word IS NULL").first()
+    weights = materialize(uses.groupBy("word").agg(weight.alias("weight"), users.alias("users")))
+    # A word without weight adds nothing to any sum.
+    ranked = with_position(weights.where("weight > 0"), [], [F.desc("users"), "word"])
+    word_no = F.col("position").cast("int").alias("word_no")
+    vocabulary = materialize(ranked.select("word", word_no, "weight"))
+    numbered = lookup(uses, shuffled(vocabulary), ["word"]).groupBy("video_id")
+    bags = materialize(numbered.agg(F.sort_array(F.collect_list("word_no")).alias("word_nos")))
+    one_pass = partial(_pass, bags, vocabulary.count(), parts)
 
     seeds = _seeds(documents, weights, parts)
     seeded = [F.array_contains("words", seed).cast("int") for seed in seeds]
     starts = documents.select("video_id", *(has.alias(part) for has, part in zip(seeded, parts)))
-    fitted, totals = added_up(uses.join(starts, "video_id"), _mix(parts))
+    fitted, totals = one_pass(starts, vocabulary.withColumn("rates", F.lit([1.0] * len(parts))))
     smoothing, likelihood = _WORD_PRIOR * weights.count(), -math.inf
-    while totals and totals.likelihood is not None:
-        mixes = fitted.select("video_id", F.array(*_mix(parts)).alias("mix"))
+    while totals.likelihood is not None:
         rates = [(F.col(part) + _WORD_PRIOR) / (totals[part] + smoothing) for part in parts]
-        of_words = fitted.dropna(subset="word").select("word", F.array(*rates).alias("rates"))
-        odds = [F.expr(f"mix[{index}] * rates[{index}]") for index in range(len(parts))]
-        fitted, totals = added_up(lookup(uses.join(mixes, "video_id"), of_words, ["word"]), odds)
+        fitted, totals = one_pass(fitted, fitted.withColumn("rates", F.array(*rates)))
         if totals.likelihood < likelihood + _TOLERANCE:
             break
         likelihood = totals.likelihood
-    return fitted
+    of_words = fitted.join(shuffled(vocabulary), "word_no").select("word", *parts)
+    return stack([fitted.dropna(subset="video_id").select("video_id", *parts), of_words])
+
+
+def _pass(
+    bags: DataFrame, word_count: int, parts: list[str], of_videos: DataFrame, of_words: DataFrame
+) -> tuple[DataFrame, Row]:
+    """Each theme's new weight by ``video_id`` and by ``word_no``; its total, and the likelihood."""
+    mixes = of_videos.select("video_id", F.array(*_mix(parts)).alias("mix"))
+    uses = bags.join(shuffled(mixes), "video_id").select(
+        "video_id", "mix", F.explode("word_nos").alias("word_no")
+    )
+    rates = of_words.select("word_no", "weight", "rates")
+    common_words = _BROADCAST_RATES // len(parts)
+    is_common = F.col("word_no") <= common_words
+    rated = uses.join(F.broadcast(rates.where(is_common)), "word_no")
+    if word_count > common_words:
+        rated = stack([rated, lookup(uses.where(~is_common), shuffled(rates), ["word_no"])])
+
+    odds = {part: F.expr(f"mix[{index}] * rates[{index}]") for index, part in enumerate(parts)}
+    split = rated.withColumns(odds).withColumn("chance", reduce(add, map(F.col, parts)))
+    sums = [F.expr(f"sum(weight * {part} / chance) AS {part}") for part in parts]
+    likelihood = F.expr("sum(weight * ln(chance)) AS likelihood")
+    # Grouped on their own, the videos are added up where the join has left them.
+    by_video = split.groupBy("video_id").agg(*sums)
+    by_word = split.groupBy("word_no", "weight").agg(*sums, likelihood)
+    fitted = materialize(stack([by_video, by_word]))
+    totals = fitted.dropna(subset="word_no").agg(
+        *(F.sum(part).alias(part) for part in parts),
+        F.expr(f"try_divide(sum(likelihood), sum({' + '.join(parts)})) AS likelihood"),
+    )
+    return fitted, totals.first()
 
 
 def _mix(parts: list[str]) -> list[Column]:
@@ -95,7 +125,8 @@ def _seeds(documents: DataFrame, weights: DataFrame, parts: list[str]) -> list[s
     for _ in parts:
         uses = documents.select(F.explode("words").alias("word")).groupBy("word").count()
         pull = F.struct(F.round(F.col("count") * F.col("weight") ** 2, 6), "word")
-        seeds.append(uses.join(weights, "word").agg(F.max(pull)["word"]).first()[0] or "")
+        weighted = uses.join(shuffled(weights), "word")
+        seeds.append(weighted.agg(F.max(pull)["word"]).first()[0] or "")
         documents = documents.where(~F.array_contains("words", seeds[-1]))
     return seeds
 

@@ -1,6 +1,7 @@
 """Models and other open results, by held-out accuracy, planted structure or their laws."""
 
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -14,6 +15,7 @@ from reelmart.models.themes import discover_video_themes
 from reelmart.networks.tags import tag_communities
 from reelmart.networks.topics import minimal_topic_cover
 from reelmart.plain_sql import statement
+from tests.plans import plans_of_writes
 from tests.tables import rows_of, run_sql, write_tables
 
 SUBJECTS = ("tea", "ski", "jazz")
@@ -185,3 +187,20 @@ def test_themes_are_also_found_where_only_titles_show_them(spark, tmp_path):
     leading = rows_of(shares.where("share > 0.8").select("video_id", "theme_words"))
     assert len(leading) == 180
     assert all(label.count(video.split()[0]) == 8 for video, label in leading)
+
+
+def test_only_rare_words_are_shuffled_in_a_pass_and_the_themes_are_the_same(
+    spark, three_subjects, configure, monkeypatch
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    def fit():
+        with plans_of_writes() as plans:
+            shares = rows_of(discover_video_themes(spark, three_subjects, themes=3))
+        passes = "\n".join(plan for plan in plans if "chance#" in plan)
+        return shares, set(re.findall(r"(\w+)Join .*\bword", passes))
+
+    shares, joins = fit()
+    assert joins == {"BroadcastHash"}
+    monkeypatch.setattr("reelmart.models.themes._BROADCAST_RATES", 3 * 20)
+    assert fit() == ([pytest.approx(row) for row in shares], {"BroadcastHash", "SortMerge"})
