@@ -8,10 +8,10 @@ each field's ranking instead of from all channels times all topics.
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import lookup, stack
+from reelmart.operators.joins import lookup, shuffled, stack
 from reelmart.operators.ordering import with_position
 from reelmart.operators.picking import commonest, top_per_key
 from reelmart.session import materialize
@@ -32,7 +32,7 @@ def recommend_topics_to_channels(
     runs = batch_ids(inputs.staged_pairs)
     training = inputs.staged_pairs.where(in_batches(runs[: max(len(runs) - held_out_runs, 0)]))
     pairs = training.select("query_text", "video_id").distinct()
-    links = lookup(pairs, inputs.latest_videos("channel_id"), ["video_id"])
+    links = lookup(pairs, shuffled(inputs.latest_videos("channel_id")), ["video_id"])
     return suggest_topics(materialize(links.select("channel_id", "query_text").distinct()), count)
 
 
@@ -42,7 +42,7 @@ def suggest_topics(links: DataFrame, count: int) -> DataFrame:
     Where a channel's own fields run out, the topics with the most channels fill its list.
     """
     topics = links.groupBy("query_text").agg(F.count("*").alias("channels"))
-    own_fields = materialize(topics.join(topic_fields(links), "query_text"))
+    own_fields = materialize(topics.join(shuffled(topic_fields(links)), "query_text"))
     whole_list = topics.withColumns({"field": F.lit(""), "fallback": F.lit(True)})
     members = stack([own_fields.withColumn("fallback", F.lit(False)), whole_list])
     field = ["fallback", "field"]
@@ -50,21 +50,22 @@ def suggest_topics(links: DataFrame, count: int) -> DataFrame:
     sizes = members.groupBy(*field).agg(F.sum("channels").alias("field_links"))
 
     interests = (
-        lookup(links, members, ["query_text"])
+        lookup(links, shuffled(members), ["query_text"])
         .groupBy("channel_id", *field)
         .agg(F.count("*").alias("known"))
     )
+    sized = lookup(interests, shuffled(sizes), field)
     # A channel's known topics can take up only that many places at the head of a ranking.
-    heads = _positions(lookup(interests, sizes, field).withColumn("last", F.col("known") + count))
+    heads = _positions(sized.withColumn("last", F.col("known") + count))
     score = F.col("known") * (F.col("channels") / F.col("field_links"))
     candidates = (
-        lookup(heads, rankings, [*field, "position"])
+        lookup(heads, shuffled(rankings), [*field, "position"])
         .groupBy("channel_id", "query_text")
         .agg(
             F.max(F.when(~F.col("fallback"), score)).alias("score"),
             F.max("channels").alias("channels"),
         )
-        .join(links, ["channel_id", "query_text"], "left_anti")
+        .join(shuffled(links), ["channel_id", "query_text"], "left_anti")
     )
     order = [F.col("score").desc_nulls_last(), F.desc("channels"), "query_text"]
     best = top_per_key(candidates, ["channel_id"], order, count, "suggestion_rank")
@@ -80,8 +81,12 @@ def topic_fields(links: DataFrame) -> DataFrame:
     fields = links.select("query_text", F.col("query_text").alias("field")).distinct()
     best = -math.inf
     while True:
-        channels = commonest(lookup(links, fields, ["query_text"]), "channel_id", "field")
-        votes = lookup(links, materialize(channels), ["channel_id"])
+        channels = commonest(lookup(links, shuffled(fields), ["query_text"]), "channel_id", "field")
+        votes = materialize(
+            lookup(links, shuffled(channels), ["channel_id"])
+            .groupBy("query_text", "field")
+            .agg(F.sum("vote_share").alias("vote_share"), F.count("*").alias("links"))
+        )
         winners = commonest(votes, "query_text", "field", "vote_share")
         elected = materialize(winners.drop("vote_share"))
         quality = _modularity(votes, elected)
@@ -92,14 +97,20 @@ def topic_fields(links: DataFrame) -> DataFrame:
 
 def _modularity(votes: DataFrame, fields: DataFrame) -> float:
     """The share of links whose channel and topic are in one field, less what chance would give."""
-    ends = lookup(votes, fields.withColumnRenamed("field", "topic_field"), ["query_text"]).select(
+    of_topics = shuffled(fields.withColumnRenamed("field", "topic_field"))
+    ends = lookup(votes, of_topics, ["query_text"]).select(
+        "links",
         (F.col("field") == F.col("topic_field")).alias("is_inside"),
         F.posexplode(F.array("field", "topic_field")).alias("side", "field"),
     )
+
+    def links_if(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("links")).otherwise(0))
+
     per_field = ends.groupBy("field").agg(
-        (F.count_if("is_inside") / 2).alias("inside"),
-        F.count_if(F.col("side") == 0).cast("double").alias("of_channels"),
-        F.count_if(F.col("side") == 1).alias("of_topics"),
+        (links_if(F.col("is_inside")) / 2).alias("inside"),
+        links_if(F.col("side") == 0).cast("double").alias("of_channels"),
+        links_if(F.col("side") == 1).alias("of_topics"),
     )
     links = F.sum("of_channels")
     by_chance = F.sum(F.col("of_channels") * F.col("of_topics")) / links

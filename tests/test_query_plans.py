@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from reelmart.models.recommendations import recommend_topics_to_channels
 from reelmart.operators.joins import lookup, tiled_join
 from reelmart.operators.ordering import with_position
 from reelmart.operators.similarity import similar_rows
@@ -13,9 +14,11 @@ from reelmart.plans.dimensions import load_channels
 from reelmart.plans.extraction import search_hits_by_topic
 from reelmart.plans.requests import select_top_candidates
 from reelmart.reports.calendar import monthly_publication_report
+from reelmart.session import materialize
 from reelmart.sources.inputs import Inputs
 from reelmart.sources.responses import VIDEO, raw_items, valid_items
 from reelmart.sources.warehouse import Mart, Staging
+from tests.plans import broadcast_keys, plans_of_writes
 from tests.tables import land, response, video_item, write_tables
 
 
@@ -115,3 +118,10 @@ def test_stored_details_are_narrowed_to_a_runs_ids_before_they_are_merged(spark,
 def test_search_bodies_are_parsed_before_any_shuffle(spark, sample_dir):
     plan = final_plan(search_hits_by_topic(spark, sample_dir))
     assert not re.search(r"Aggregate.*\bbody#", plan)
+
+
+def test_suggesting_topics_broadcasts_no_links_channels_or_topics(spark, awkward_dir):
+    with plans_of_writes() as plans:
+        assert not materialize(recommend_topics_to_channels(spark, awkward_dir)).isEmpty()
+    # Ranking attaches one correction per slice, however many rows there are.
+    assert broadcast_keys(plans) <= {"_part"}
