@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelmart import rules
 from reelmart.operators.constraints import NO_PARENT, Parents, Rule, conforming, offending
-from reelmart.operators.joins import stack
+from reelmart.operators.joins import shuffled, stack
 from reelmart.schemas import CHANNEL_COUNTS, CHANNEL_TEXT, LANGUAGE, STAGING_ORDER, VIDEO_COUNTS
 from reelmart.session import materialize, side_by_side
 from reelmart.sources.table import Table
@@ -147,6 +147,8 @@ def quarantine(mart: Mart, *offers: Offer) -> None:
 def store_rejects(mart: Mart, rejects: DataFrame) -> None:
     """Add the rejects that the quarantine lacks; equal ones as one with their ``copies``."""
     records = rejects.groupBy(*rejects.columns).agg(F.count("*").alias("copies"))
+    if mart.rejects.is_large():
+        records = materialize(records)
     mart.rejects.append(mart.rejects.missing(records, REJECT_KEY))
 
 
@@ -163,5 +165,5 @@ def awaiting_parents(mart: Mart, target: Table, schema: str) -> DataFrame:
 
 def _parents(rows: DataFrame, resolved: Parents | None, **dimensions: Table) -> Parents:
     if resolved:
-        return {column: resolved[column] for column in dimensions}
-    return {column: table.keys_for(rows, [column]) for column, table in dimensions.items()}
+        return {column: shuffled(resolved[column]) for column in dimensions}
+    return {key: shuffled(table.keys_for(rows, [key])) for key, table in dimensions.items()}

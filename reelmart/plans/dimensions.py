@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.times import calendar_parts, utc_day
 from reelmart.operators.constraints import conforming
-from reelmart.operators.joins import lookup, lookup_null_safe, stack
+from reelmart.operators.joins import lookup, lookup_null_safe, shuffled, stack
 from reelmart.operators.keys import unseen_members, with_new_keys
 from reelmart.operators.picking import first_per_key, last_per_key
 from reelmart.plans.admission import offer_languages, offer_videos
@@ -62,15 +62,15 @@ def load_languages(mart: Mart, staged_videos: DataFrame) -> None:
 def load_topics(mart: Mart, staged_pairs: DataFrame) -> None:
     """Add the unseen topics. A topic that never had a kept hit is not a member."""
     stored = mart.topics.read()
-    unseen = unseen_members(staged_pairs, stored, "query_text")
+    unseen = unseen_members(staged_pairs, shuffled(stored), "query_text")
     mart.topics.append(with_new_keys(unseen, "query_id", stored))
 
 
 def load_videos(mart: Mart, staged_videos: DataFrame) -> None:
     """Add unseen videos as first staged, after their languages. Later edits are ignored."""
     load_languages(mart, staged_videos)
-    first = offer_videos(mart, staged_videos).one_per("video_id", first_per_key)
-    new = mart.videos.missing(first, ["video_id"])
+    unseen = mart.videos.missing(staged_videos, ["video_id"])
+    new = offer_videos(mart, unseen).one_per("video_id", first_per_key)
     mart.videos.append(with_language_key(new, mart.languages.read()))
 
 
@@ -81,7 +81,7 @@ def with_language_key(rows: DataFrame, languages: DataFrame) -> DataFrame:
 
 def with_topic_key(rows: DataFrame, topics: DataFrame) -> DataFrame:
     """Add the ``query_id`` of each row's exact topic text."""
-    return lookup(rows, topics, ["query_text"])
+    return lookup(rows, shuffled(topics), ["query_text"])
 
 
 def day_keys(dates: DataFrame) -> DataFrame:

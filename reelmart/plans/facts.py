@@ -4,13 +4,14 @@ Each expects the dimensions to have been loaded from the same rows, and can be r
 given no ``parents`` looks them up in the dimensions itself.
 """
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.constraints import Parents
-from reelmart.operators.joins import upsert
+from reelmart.operators.joins import absent_from, shuffled, upsert
 from reelmart.operators.picking import first_per_key, last_per_key
 from reelmart.plans.admission import offer_channel_facts, offer_pairs, offer_video_facts
 from reelmart.plans.dimensions import with_date_key, with_topic_key
@@ -28,15 +29,17 @@ def load_bridge(mart: Mart, staged_pairs: DataFrame, parents: Parents | None = N
     first_run = F.when(F.every(F.isnotnull("batch_id")), F.min("batch_id")).alias("batch_id")
     pairs = staged_pairs.groupBy("query_text", "video_id").agg(first_run)
     keyed = with_topic_key(offer_pairs(mart, pairs, parents).admitted(), mart.topics.read())
-    mart.bridge.append(mart.bridge.missing(keyed, ["video_id", "query_id"]))
+    key = ["video_id", "query_id"]
+    mart.bridge.append(absent_from(keyed, shuffled(mart.bridge.keys_for(staged_pairs, key)), key))
 
 
 def load_video_facts(
     mart: Mart, staged_videos: DataFrame, load_date: date, parents: Parents | None = None
 ) -> None:
     """Record the counts of each video that has none yet, from its first admitted row."""
-    first = offer_video_facts(mart, staged_videos, parents).one_per("video_id", first_per_key)
-    new = with_date_key(mart.video_facts.missing(first, ["video_id"]), mart.dates.read())
+    offer = offer_video_facts(mart, staged_videos, parents)
+    unseen = replace(offer, rows=mart.video_facts.missing(offer.rows, ["video_id"]))
+    new = with_date_key(unseen.one_per("video_id", first_per_key), mart.dates.read())
     mart.video_facts.append(stamped(new, load_date))
 
 
@@ -44,10 +47,11 @@ def load_channel_facts(
     mart: Mart, staged_channels: DataFrame, load_date: date, parents: Parents | None = None
 ) -> None:
     """Record the counts of each channel that has none yet, from its first admitted row."""
-    first = offer_channel_facts(mart, staged_channels, parents).one_per("channel_id", first_per_key)
+    offer = offer_channel_facts(mart, staged_channels, parents)
     # Older loads may have stored one channel any number of times.
     known = mart.channel_facts.keys_for(staged_channels, ["channel_id"]).distinct()
-    new = with_date_key(first.join(known, "channel_id", "left_anti"), mart.dates.read())
+    unseen = replace(offer, rows=absent_from(offer.rows, shuffled(known), ["channel_id"]))
+    new = with_date_key(unseen.one_per("channel_id", first_per_key), mart.dates.read())
     mart.channel_facts.append(stamped(new, load_date))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelmart import schemas
 from reelmart.operators.constraints import NO_PARENT, conforming
-from reelmart.operators.joins import absent_from, lookup, stack
+from reelmart.operators.joins import absent_from, lookup, shuffled, stack
 from reelmart.operators.keys import highest
 from reelmart.plans.admission import (
     REJECT_KEY,
@@ -54,7 +54,7 @@ def retry_quarantined(mart: Mart, load_date: date) -> None:
         partial(load_video_facts, mart, ready.videos, load_date),
         partial(load_channel_facts, mart, ready.channels, load_date),
     )
-    mart.rejects.rewrite(lambda rows: absent_from(rows, released, REJECT_KEY))
+    mart.rejects.rewrite(lambda rows: absent_from(rows, shuffled(released), REJECT_KEY))
 
 
 def take_over_quarantine(mart: Mart, older: OlderMart) -> None:
@@ -100,7 +100,7 @@ def retry_quarantined_rows(
         .withColumns({"entity": F.lit(name), "retried": F.col("load_no") > loaded[name]})
         for name, table in targets.items()
     )
-    return stack([lookup(pairs, mart.topics.read(), ["query_id"]), facts]).select(
+    return stack([lookup(pairs, shuffled(mart.topics.read()), ["query_id"]), facts]).select(
         "entity", "video_id", "query_text", "batch_id", "channel_id", "viewcount", "retried"
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart import schemas
-from reelmart.operators.joins import lookup, lookup_null_safe
+from reelmart.operators.joins import lookup, lookup_null_safe, shuffled
 from reelmart.operators.keys import with_new_keys
 from reelmart.schemas import LANGUAGE
 from reelmart.sources.inputs import Inputs
@@ -46,6 +46,6 @@ class OlderMart(Inputs):
             mart.languages.name: languages,
             mart.topics.name: topics,
             mart.videos.name: lookup_null_safe(videos, languages, LANGUAGE),
-            mart.bridge.name: lookup(pairs, topics, ["query_text"]),
+            mart.bridge.name: lookup(pairs, shuffled(topics), ["query_text"]),
             mart.video_facts.name: self._read("stored_video_stats", schemas.FACT_VIDEO_STAT),
         }

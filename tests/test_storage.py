@@ -142,3 +142,15 @@ def test_a_failing_step_is_reported_after_the_others_have_ended(spark, table):
     with pytest.raises(ZeroDivisionError):
         side_by_side(spark, lambda: 1 / 0, lambda: table.append(spark.range(1)))
     assert ids(table.read()) == [0]
+
+
+def test_a_small_load_meets_few_of_the_keys_of_a_table_of_some_megabytes(spark, tmp_path):
+    def videos(start, end):
+        return spark.range(start, end).selectExpr("md5(string(id)) AS video_id", "id AS query_id")
+
+    pairs = Table(spark, str(tmp_path), "pairs", "video_id string, query_id bigint")
+    pairs.create(videos(0, 200_000))
+    load, key = videos(199_900, 200_050), ["video_id", "query_id"]
+    assert 100 <= pairs.keys_for(load, key).count() < 200
+    assert 100 <= pairs.keys_for(load.select("video_id"), key).count() < 200
+    assert rows_of(pairs.missing(load, key)) == rows_of(videos(200_000, 200_050))
