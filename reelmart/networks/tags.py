@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmart.operators.communities import communities
 from reelmart.operators.cooccurrence import frequent_pairs
-from reelmart.operators.joins import absent_from, lookup, stack
+from reelmart.operators.joins import absent_from, lookup, shuffled, stack
 from reelmart.operators.picking import commonest
 from reelmart.operators.similarity import similar_rows
 from reelmart.reports.tags import tagged_videos
@@ -37,18 +37,19 @@ def tag_communities(spark: SparkSession, data_dir: str, min_videos: int = 2) ->
     tied = materialize(communities(ties).withColumnRenamed("node", "tag_text"))
 
     uses = videos.select("video_id", F.explode("tags").alias("tag_text"))
-    video_areas = commonest(lookup(uses, tied, ["tag_text"]), "video_id", "community")
-    loose = lookup(absent_from(uses, tied, ["tag_text"]), video_areas, ["video_id"])
+    video_areas = commonest(lookup(uses, shuffled(tied), ["tag_text"]), "video_id", "community")
+    untied = absent_from(uses, shuffled(tied), ["tag_text"])
+    loose = commonest(lookup(untied, shuffled(video_areas), ["video_id"]), "tag_text", "community")
     tags = materialize(
         uses.groupBy("tag_text")
         .agg(F.count("*").alias("video_count"))
-        .join(stack([tied, commonest(loose, "tag_text", "community")]), "tag_text", "left")
+        .join(shuffled(stack([tied, loose])), "tag_text", "left")
         .withColumn("community", F.coalesce("community", "tag_text"))
     )
     areas = tags.groupBy("community").agg(
         F.min_by("tag_text", F.struct(-F.col("video_count"), "tag_text")).alias("community_name"),
         F.count("*").alias("community_tags"),
     )
-    return lookup(tags, areas, ["community"]).select(
+    return lookup(tags, shuffled(areas), ["community"]).select(
         "tag_text", "video_count", "community_name", "community_tags"
     )

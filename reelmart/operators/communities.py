@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import lookup, stack
+from reelmart.operators.joins import lookup, shuffled, stack
 from reelmart.session import materialize
 
 
@@ -23,7 +23,7 @@ def communities(edges: DataFrame) -> DataFrame:
     if not total_weight:
         return members
 
-    quality = _modularity(graph, total_weight)
+    quality = _modularity(graph, _alone(graph), total_weight)
     while True:
         moved, improved = _move_nodes(graph, total_weight, quality)
         if improved == quality:
@@ -33,15 +33,23 @@ def communities(edges: DataFrame) -> DataFrame:
         members = _renamed(members, "community", moved)
 
 
+def _alone(graph: DataFrame) -> DataFrame:
+    """Each node ``a`` with its ``degree``, as its own ``home``."""
+    return graph.groupBy("a").agg(F.sum("weight").alias("degree")).withColumn("home", F.col("a"))
+
+
 def _move_nodes(graph: DataFrame, total_weight: float, quality: float) -> tuple[DataFrame, float]:
     """Each node ``a``, started alone, with the ``home`` that it ends up in; and the modularity."""
-    nodes = graph.groupBy("a").agg(F.sum("weight").alias("degree")).withColumn("home", F.col("a"))
+    nodes = _alone(graph)
+    # Both directions of an edge count alike towards modularity, so only one is looked up.
+    directions = F.when(F.col("a") == F.col("b"), 1).otherwise(2)
+    one_way = graph.where("a <= b").withColumn("weight", F.col("weight") * directions)
     for sweep in count():
         # Half the nodes move at a time, or two neighbours would forever trade places.
         goes_first = F.xxhash64("a", F.lit(sweep)) < 0
         moved = _move_some(graph, nodes, goes_first, total_weight)
         moved = _move_some(graph, moved, ~goes_first, total_weight)
-        improved = _modularity(_between_homes(graph, moved), total_weight)
+        improved = _modularity(_between_homes(one_way, moved), moved, total_weight)
         if improved <= quality:
             return nodes, quality
         nodes, quality = moved, improved
@@ -63,7 +71,7 @@ def _move_some(
         F.col("degree").alias("volume"), F.col("home").alias("b")
     )
     return materialize(
-        lookup(lookup(options, volumes, ["b"]), nodes, ["a"])
+        lookup(lookup(options, shuffled(volumes), ["b"]), shuffled(nodes), ["a"])
         .where(may_join)
         .groupBy("a", "degree")
         .agg(F.max_by("b", F.struct(gain, at_home, "b")).alias("home"))
@@ -76,14 +84,13 @@ def _between_homes(graph: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def _renamed(rows: DataFrame, column: str, nodes: DataFrame) -> DataFrame:
     """Replace the node in ``column`` by its home."""
-    homes = nodes.select(F.col("a").alias(column), "home")
+    homes = shuffled(nodes.select(F.col("a").alias(column), "home"))
     return lookup(rows, homes, [column]).withColumn(column, F.col("home")).select(*rows.columns)
 
 
-def _modularity(graph: DataFrame, total_weight: float) -> float:
-    """The modularity of the split in which each node of ``graph`` is one community."""
-    inside = F.sum(F.when(F.col("a") == F.col("b"), F.col("weight")).otherwise(0)) / total_weight
-    by_chance = (F.sum("weight") / total_weight) ** 2
-    parts = graph.groupBy("a").agg((inside - by_chance).alias("part"))
+def _modularity(between_homes: DataFrame, nodes: DataFrame, total_weight: float) -> float:
+    """The share of the weight that stays inside a home, less what chance would give."""
+    inside = between_homes.where("a = b").agg((F.sum("weight") / total_weight).alias("part"))
+    by_chance = nodes.groupBy("home").agg((-((F.sum("degree") / total_weight) ** 2)).alias("part"))
     # Rounding hides the order in which the parts happened to be added.
-    return parts.agg(F.round(F.sum("part"), 9)).first()[0]
+    return stack([inside, by_chance]).agg(F.round(F.sum("part"), 9)).first()[0]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.expressions import digest
-from reelmart.operators.joins import lookup
+from reelmart.operators.joins import lookup, shuffled
 
 _BLOCK = 64
 
@@ -26,7 +26,7 @@ def frequent_pairs(rows: DataFrame, column: str, min_rows: int) -> DataFrame:
     )
     # A rebuilt set is never longer than the row it came from.
     pruned = (
-        lookup(members, frequent, ["element"])
+        lookup(members, shuffled(frequent), ["element"])
         .groupBy("set_id", "copies")
         .agg(F.sort_array(F.collect_list(F.struct("element", "rows"))).alias("elements"))
     )

@@ -18,6 +18,7 @@ from reelmart.operators.keys import unseen_members, with_new_keys
 from reelmart.operators.median import exact_median
 from reelmart.operators.ordering import with_position, with_previous, with_running_totals
 from reelmart.operators.similarity import containing_rows, similar_groups, similar_rows
+from tests.plans import broadcast_keys, plans_of_writes
 from tests.tables import rows_of
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -209,3 +210,13 @@ def test_communities_are_found_despite_a_hub(spark):
     labels = rows_of(communities(spark.createDataFrame(edges, "a int, b int, weight long")))
     found = grouped((community, node) for node, community in labels if node != 99)
     assert sorted(found.values()) == cliques
+
+
+def test_finding_communities_broadcasts_neither_nodes_nor_edges(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    sets = spark.range(4).selectExpr("sequence(id % 2 * 2, id % 2 * 2 + 1) AS elements")
+    edges = frequent_pairs(sets, "elements", 2).withColumnRenamed("both_count", "weight")
+    with plans_of_writes() as plans:
+        found = grouped((community, node) for node, community in rows_of(communities(edges)))
+    assert sorted(found.values()) == [[0, 1], [2, 3]]
+    assert plans and not broadcast_keys(plans)
