@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.times import utc_day
-from reelmart.operators.joins import lookup, present_in, stack
+from reelmart.operators.joins import lookup, present_in, shuffled, stack
 from reelmart.plans.details import latest_details
 from reelmart.plans.extraction import extract
 from reelmart.plans.mart import create_tables, load_mart, topic_videos
@@ -126,9 +126,9 @@ def catch_up_missed_runs(
     catch_up(inputs, Staging(spark, mart.folder), mart)
 
     sizes = mart.channel_facts.read().select("channel_id", "subscriber_count")
-    channels = mart.channels.read().join(sizes, "channel_id", "left")
-    facts = mart.video_facts.read().join(mart.videos.read(), "video_id")
-    return lookup(facts, channels, ["channel_id"]).select(
+    channels = mart.channels.read().join(shuffled(sizes), "channel_id", "left")
+    facts = mart.video_facts.read().join(shuffled(mart.videos.read()), "video_id")
+    return lookup(facts, shuffled(channels), ["channel_id"]).select(
         "video_id",
         "batch_id",
         "channel_id",

@@ -8,7 +8,7 @@ from threading import Lock
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import stack
+from reelmart.operators.joins import shuffled, stack
 from reelmart.plans.selection import ANY_RUN, SAME_RUN, listed_hits, of_big_channels
 from reelmart.plans.staging import quarantine_responses
 from reelmart.session import materialize, side_by_side, spread
@@ -124,4 +124,4 @@ def _parsed(responses: DataFrame, kind: ResponseKind, within: Sequence[str]) ->
 
 
 def _fetch_from(parsed: DataFrame) -> Fetch:
-    return lambda ids: accepted(parsed).join(ids, ids.columns, "left_semi")
+    return lambda ids: accepted(parsed).join(shuffled(ids), ids.columns, "left_semi")

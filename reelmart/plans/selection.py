@@ -9,7 +9,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import present_in
+from reelmart.operators.joins import present_in, shuffled
 from reelmart.operators.picking import top_per_key
 from reelmart.settings import PAGE_SIZE, SEARCH_EVENT_TYPE, SEARCH_KIND
 from reelmart.sources.inputs import Inputs
@@ -68,7 +68,7 @@ def search_new_videos(candidates: DataFrame, topics: DataFrame, run_log: DataFra
 
 def of_listed_topics(rows: DataFrame, topics: DataFrame) -> DataFrame:
     """The rows whose topic is on the list."""
-    return present_in(rows, topics, ["query_text"])
+    return present_in(rows, shuffled(topics), ["query_text"])
 
 
 def due_searches(inputs: Inputs) -> DataFrame:
@@ -93,7 +93,7 @@ def of_big_channels(
 ) -> DataFrame:
     """The rows whose channel's latest item shows enough subscribers. Unknown channels fail."""
     big = channels.where(F.col("subscriber_count") >= min_subscribers)
-    return present_in(rows, big, [*within, "channel_id"])
+    return present_in(rows, shuffled(big), [*within, "channel_id"])
 
 
 def channel_sizes(inputs: Inputs, within: Sequence[str]) -> DataFrame:

@@ -6,8 +6,10 @@ import pytest
 from reelmart.catalog import JOBS
 from reelmart.plans.daily import catch_up, catch_up_missed_runs, incremental_batch_load, run_daily
 from reelmart.plans.selection import read_watermark
+from reelmart.session import materialize
 from reelmart.sources.inputs import Inputs
 from reelmart.sources.warehouse import Mart, Staging
+from tests.plans import broadcast_keys, plans_of_writes
 from tests.tables import (
     assert_matches_statement,
     channel_item,
@@ -179,3 +181,12 @@ def test_the_topics_may_come_from_a_settings_file(spark, tmp_path, name):
     settings.write_text(json.dumps({"queries": ["tea"]}))
     result = JOBS[name](spark, land_run(tmp_path, 1, "v"), topics_file=str(settings))
     assert rows_of(result.select("video_id")) == [("v",)]
+
+
+def test_catching_up_broadcasts_no_videos_channels_or_topics(spark, tmp_path):
+    land_run(tmp_path, 1, "a")
+    folder = write_tables(tmp_path, topics=[{"query_text": "tea"}])
+    with plans_of_writes() as plans:
+        facts = materialize(catch_up_missed_runs(spark, folder))
+    assert rows_of(facts.select("video_id", "batch_id")) == [("a", 1)]
+    assert not broadcast_keys(plans) & {"video_id", "channel_id", "query_text", "record"}
