@@ -69,7 +69,7 @@ def load_topics(mart: Mart, staged_pairs: DataFrame) -> None:
 def load_videos(mart: Mart, staged_videos: DataFrame) -> None:
     """Add unseen videos as first staged, after their languages. Later edits are ignored."""
     load_languages(mart, staged_videos)
-    unseen = mart.videos.missing(staged_videos, ["video_id"])
+    unseen = mart.videos.missing_wide(staged_videos, "video_id")
     new = offer_videos(mart, unseen).one_per("video_id", first_per_key)
     mart.videos.append(with_language_key(new, mart.languages.read()))
 

@@ -154,3 +154,19 @@ def test_a_small_load_meets_few_of_the_keys_of_a_table_of_some_megabytes(spark,
     assert 100 <= pairs.keys_for(load, key).count() < 200
     assert 100 <= pairs.keys_for(load.select("video_id"), key).count() < 200
     assert rows_of(pairs.missing(load, key)) == rows_of(videos(200_000, 200_050))
+
+
+def test_wide_rows_that_are_stored_already_are_not_shuffled(spark, tmp_path, capsys):
+    def videos(start, end):
+        ids = spark.range(start, end).selectExpr("md5(string(nullif(id, 200001))) AS video_id")
+        return ids.selectExpr("video_id", "repeat(video_id, 30) AS text")
+
+    stored = Table(spark, str(tmp_path), "videos", "video_id string")
+    stored.create(videos(0, 200_000))
+    new = videos(200_000, 200_020).union(videos(200_000, 200_003))
+    missing = stored.missing_wide(videos(195_000, 200_000).union(new), "video_id")
+    assert sorted(missing.collect(), key=str) == sorted(new.collect(), key=str)
+    missing.explain("formatted")
+    plan = capsys.readouterr().out.splitlines()
+    shuffles = [line for line in plan if "ShuffleQueryStage" in line and "sizeInBytes" in line]
+    assert shuffles and not any("MiB" in line for line in shuffles)
