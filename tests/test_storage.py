@@ -170,3 +170,12 @@ def test_wide_rows_that_are_stored_already_are_not_shuffled(spark, tmp_path, cap
     plan = capsys.readouterr().out.splitlines()
     shuffles = [line for line in plan if "ShuffleQueryStage" in line and "sizeInBytes" in line]
     assert shuffles and not any("MiB" in line for line in shuffles)
+
+
+def test_stored_keys_are_found_by_a_narrower_type(spark, tmp_path, monkeypatch):
+    runs = Table(spark, str(tmp_path), "runs", "batch_id bigint")
+    runs.create(spark.range(50).toDF("batch_id"))
+    offered = spark.range(51).selectExpr("int(id) AS batch_id")
+    assert rows_of(runs.missing(offered, ["batch_id"])) == [(50,)]
+    monkeypatch.setattr("reelmart.sources.table._LARGE_TABLE_BYTES", 0)
+    assert rows_of(runs.missing(offered, ["batch_id"])) == [(50,)]
