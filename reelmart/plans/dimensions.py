@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.times import calendar_parts, utc_day
 from reelmart.operators.constraints import conforming
-from reelmart.operators.joins import lookup, lookup_null_safe, shuffled, stack
+from reelmart.operators.joins import lookup, lookup_day, lookup_null_safe, shuffled, stack
 from reelmart.operators.keys import unseen_members, with_new_keys
 from reelmart.operators.picking import first_per_key, last_per_key
 from reelmart.plans.admission import offer_languages, offer_videos
@@ -38,7 +38,7 @@ def new_dates(sources: Mapping[str, DataFrame], dates: DataFrame, *facts: DataFr
         for turn, rows in enumerate(sources.values())
     )
     days = offered.dropna().groupBy("full_date").agg(F.min("turn").alias("turn"))
-    unseen = days.join(dates, "full_date", "left_anti").select("turn", "full_date")
+    unseen = lookup_day(days, dates, "full_date", "left_anti").select("turn", "full_date")
     taken = stack(table.select("date_id") for table in (dates, *facts))
     # The calendar bounds the distinct days, so one lane numbers them, in order and without gaps.
     new = with_new_keys(unseen, "date_id", taken, lanes=1)
@@ -92,4 +92,4 @@ def day_keys(dates: DataFrame) -> DataFrame:
 def with_date_key(rows: DataFrame, dates: DataFrame, how: str = "inner") -> DataFrame:
     """Add the UTC day of ``published_at`` as ``full_date``, and its ``date_id``."""
     dated = rows.withColumn("full_date", utc_day("published_at"))
-    return lookup(dated, day_keys(dates), ["full_date"], how)
+    return lookup_day(dated, day_keys(dates), "full_date", how)

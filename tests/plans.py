@@ -24,3 +24,18 @@ def broadcast_keys(plans):
     """The columns on which any of the plans joins a broadcast table."""
     joins = re.findall(r"BroadcastHashJoin .*", "\n".join(plans))
     return set(re.findall(r"(\w+)#\d+", " ".join(joins)))
+
+
+def broadcast_sizes(rows):
+    """Compute ``rows`` and list the bytes in memory of each table that was broadcast for them."""
+
+    def sizes(node):
+        if node.nodeName() == "BroadcastExchange":
+            yield node.metrics().apply("dataSize").value()
+        if node.nodeName().endswith("QueryStage"):
+            yield from sizes(node.plan())
+        for at in range(node.children().size()):
+            yield from sizes(node.children().apply(at))
+
+    rows.collect()
+    return list(sizes(rows._jdf.queryExecution().executedPlan().executedPlan()))

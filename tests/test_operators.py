@@ -13,7 +13,7 @@ from reelmart.operators.components import connected_components
 from reelmart.operators.constraints import MaxLength, NotNull, conforming, offending
 from reelmart.operators.cooccurrence import frequent_pairs
 from reelmart.operators.cover import irredundant_cover
-from reelmart.operators.joins import possibly_in, tiled_join
+from reelmart.operators.joins import lookup_day, lookup_null_safe, possibly_in, tiled_join
 from reelmart.operators.keys import unseen_members, with_new_keys
 from reelmart.operators.median import exact_median
 from reelmart.operators.ordering import with_position, with_previous, with_running_totals
@@ -97,6 +97,23 @@ def test_a_tiled_join_equals_a_plain_one(spark):
     assert rows_of(tiled) == rows_of(left.join(right, "key"))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_texts_with_the_same_hash_are_told_apart(spark, monkeypatch, how):
+    monkeypatch.setattr(F, "xxhash64", lambda text: F.zeroifnull(F.length(text)))
+    texts = [None, None, "", "en", "en", "EN", "de", "en "]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id long, key string")
+    table = spark.createDataFrame(list(enumerate([None, "en", "en", "fr"])), "no long, key string")
+    plain = rows.join(table, rows.key.eqNullSafe(table.key), how).drop(table.key)
+    assert rows_of(lookup_null_safe(rows, table, "key", how)) == rows_of(plain)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_by_day_equals_a_plain_join(spark, how):
+    day = "date_from_unix_date(nullif(id DIV 2 - 3, 1)) AS day"
+    rows, table = spark.range(20).selectExpr(day, "id"), spark.range(12).selectExpr(day, "id AS no")
+    assert rows_of(lookup_day(rows, table, "day", how)) == rows_of(rows.join(table, "day", how))
+
+
 def test_a_filter_keeps_every_wanted_row_and_few_others(spark, monkeypatch):
     monkeypatch.setattr("reelmart.operators.joins._FILTER_BLOCKS", 32)
     rows = spark.range(50_000).selectExpr("id", "nullif(string(id), '0') AS key")

@@ -7,18 +7,20 @@ from pyspark.sql import functions as F
 
 from reelmart.models.recommendations import recommend_topics_to_channels
 from reelmart.operators.joins import lookup, tiled_join
+from reelmart.operators.keys import unseen_members
 from reelmart.operators.ordering import with_position
 from reelmart.operators.similarity import similar_rows
 from reelmart.plans.details import latest_details
-from reelmart.plans.dimensions import load_channels
+from reelmart.plans.dimensions import load_channels, new_dates, with_date_key, with_language_key
 from reelmart.plans.extraction import search_hits_by_topic
 from reelmart.plans.requests import select_top_candidates
 from reelmart.reports.calendar import monthly_publication_report
+from reelmart.schemas import LANGUAGE
 from reelmart.session import materialize
 from reelmart.sources.inputs import Inputs
 from reelmart.sources.responses import VIDEO, raw_items, valid_items
 from reelmart.sources.warehouse import Mart, Staging
-from tests.plans import broadcast_keys, plans_of_writes
+from tests.plans import broadcast_keys, broadcast_sizes, plans_of_writes
 from tests.tables import land, response, video_item, write_tables
 
 
@@ -125,3 +127,38 @@ def test_suggesting_topics_broadcasts_no_links_channels_or_topics(spark, awkward
         assert not materialize(recommend_topics_to_channels(spark, awkward_dir)).isEmpty()
     # Ranking attaches one correction per slice, however many rows there are.
     assert broadcast_keys(plans) <= {"_part"}
+
+
+def stored_days(spark, count):
+    days = spark.range(count).selectExpr("id AS date_id", "date_from_unix_date(id) AS full_date")
+    return materialize(days)
+
+
+@pytest.mark.parametrize("step", ["new days", "day keys", "new languages", "language keys"])
+def test_a_broadcast_of_a_few_days_or_languages_takes_little_memory(spark, step):
+    language = f"nullif(string(id), '0') AS {LANGUAGE}"
+    videos = spark.range(5000).selectExpr("timestamp_seconds(id * 86400) AS published_at", language)
+    languages = materialize(spark.range(3).selectExpr("id AS lang_id", language))
+    joined = {
+        "new days": lambda: new_dates({"videos": videos}, stored_days(spark, 3)),
+        "day keys": lambda: with_date_key(videos, stored_days(spark, 3)),
+        "new languages": lambda: unseen_members(videos, languages, LANGUAGE),
+        "language keys": lambda: with_language_key(videos, languages),
+    }
+    assert 0 < sum(broadcast_sizes(joined[step]())) <= 2**20 + 2**10
+
+
+def test_a_hot_day_is_split_where_the_days_are_not_broadcast(spark, configure):
+    configure(
+        {
+            "spark.sql.shuffle.partitions": "32",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        }
+    )
+    videos = spark.range(90_000, numPartitions=8).selectExpr(
+        "timestamp_seconds(if(id % 3 = 0, 0, id * 900)) AS published_at", "md5(string(id)) AS text"
+    )
+    dated = with_date_key(videos, stored_days(spark, 9))
+    assert "skew=true" in final_plan(dated.groupBy("date_id").agg(F.max("text")))
