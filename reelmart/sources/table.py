Measure a table's size from its finished loads only

Symptom: retry_quarantined_rows could fail in getContentSummary while a load was asking how large a dimension is.
Evidence: The size covered the whole version folder, including the temporary files that another thread's write was moving. The failure itself was not reproduced.
Fix: Add up the finished loads only, which never change, and stop once the threshold is passed.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 4479 -> 4543 s, shuffle 6.78 -> 6.47 GB, spill 0.00 -> 0.00 GB, read 27.95 -> 17.81 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 140 -> 107 MB; at 6 GB of input CPU 12777 -> 11249 s, shuffle 41.56 -> 39.04 GB, spill 0.00 -> 0.00 GB, read 166.11 -> 104.08 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 4796 -> 3962 s, shuffle 6.50 -> 6.19 GB, spill 0.00 -> 0.00 GB, read 27.07 -> 17.08 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 140 -> 107 MB.

@@ -5,7 +5,7 @@ import re
 import time
 from collections.abc import Callable, Sequence
 from functools import cached_property
-from posixpath import dirname
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -55,8 +55,9 @@ class Table:
 
     def is_large(self) -> bool:
         """Whether the table has too many keys to shuffle them all with every load."""
-        loads = self._loads()
-        return bool(loads) and size_of(self.spark, dirname(loads[0])) > _LARGE_TABLE_BYTES
+        # Only finished loads are measured: the files of a running write move while they are listed.
+        sizes = (size_of(self.spark, load) for load in self._loads())
+        return any(total > _LARGE_TABLE_BYTES for total in accumulate(sizes))
 
     def read(self) -> DataFrame:
         """The current rows; none if the table was never written."""

@@ -179,3 +179,12 @@ def test_stored_keys_are_found_by_a_narrower_type(spark, tmp_path, monkeypatch):
     assert rows_of(runs.missing(offered, ["batch_id"])) == [(50,)]
     monkeypatch.setattr("reelmart.sources.table._LARGE_TABLE_BYTES", 0)
     assert rows_of(runs.missing(offered, ["batch_id"])) == [(50,)]
+
+
+def test_the_files_of_a_running_write_are_left_out_of_a_tables_size(spark, tmp_path):
+    runs = Table(spark, str(tmp_path), "runs", "id bigint")
+    runs.create(spark.range(3))
+    running = tmp_path / "runs" / "version=1" / "load_no=2" / "_temporary"
+    running.mkdir(parents=True)
+    (running / "part-00000").write_bytes(bytes(3 * 2**20))
+    assert not runs.is_large()
