Stop rereading staging and stored tables in run-by-run loads

Symptom: retry_quarantined_rows searched all staging for the current run in every step of every load, and each load scanned the stored videos, video facts and quarantine twice.
Evidence: In Spark's event log at ten times sf0.1, 827 scans of staging made up 129 of the 181 million rows read, and those three stored tables 33 million.
Fix: Read a run out of staging once. Let the parent lookup also tell which videos are new, write the quarantine once per load, and ask the facts only for date keys above the dimension's.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 4479 -> 4543 s, shuffle 6.78 -> 6.47 GB, spill 0.00 -> 0.00 GB, read 27.95 -> 17.81 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 140 -> 107 MB; at 6 GB of input CPU 12777 -> 11249 s, shuffle 41.56 -> 39.04 GB, spill 0.00 -> 0.00 GB, read 166.11 -> 104.08 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 4796 -> 3962 s, shuffle 6.50 -> 6.19 GB, spill 0.00 -> 0.00 GB, read 27.07 -> 17.08 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 140 -> 107 MB.

@@ -2,6 +2,8 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +46,11 @@ Rule = NotNull | MaxLength
 Parents = Mapping[str, DataFrame]
 
 
+def all_hold(rules: Sequence[Rule]) -> Column:
+    """Whether a row keeps every one of the rules."""
+    return reduce(and_, (rule.holds() for rule in rules), F.lit(True))
+
+
 def conforming(rows: DataFrame, rules: Sequence[Rule], parents: Parents | None = None) -> DataFrame:
     """The rows that keep all rules and whose references all exist.
 

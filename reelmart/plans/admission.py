@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart import rules
-from reelmart.operators.constraints import NO_PARENT, Parents, Rule, conforming, offending
+from reelmart.operators.constraints import NO_PARENT, Parents, Rule, all_hold, conforming, offending
 from reelmart.operators.joins import shuffled, stack
 from reelmart.schemas import CHANNEL_COUNTS, CHANNEL_TEXT, LANGUAGE, STAGING_ORDER, VIDEO_COUNTS
 from reelmart.session import materialize, side_by_side
@@ -65,16 +65,19 @@ def as_rejects(target: Table, rows: DataFrame) -> DataFrame:
 def resolve_parents(mart: Mart, staged: Staged) -> Parents:
     """Of the videos and channels that staged rows name, those the dimensions have once loaded.
 
-    Each dimension is scanned once for a whole load. The result is no larger than the load, and is
-    the same whether it is computed before, while or after the dimensions take the rows.
+    Each dimension is scanned once for a whole load, and the result is no larger than the load. A
+    parent ``is_new`` if its dimension has yet to take it.
     """
 
     def resolve(offer: Offer, key: str, children: DataFrame) -> DataFrame:
-        named = offer.rows.select(key).union(children.select(key))
-        present = offer.target.keys_for(named, [key]).union(offer.admitted().select(key))
-        marked = named.withColumn("side", F.lit(0)).union(present.withColumn("side", F.lit(1)))
-        on_both_sides = (F.min("side") < F.max("side")).alias("is_resolved")
-        return materialize(marked.groupBy(key).agg(on_both_sides).where("is_resolved").select(key))
+        offered = offer.rows.select(key, all_hold(offer.rules).alias("is_admitted"))
+        named = stack([offered, children.select(key)]).withColumn("is_named", F.lit(True))
+        # As in a join, a null id matches no stored one.
+        stored = offer.target.keys_for(named, [key]).dropna().withColumn("is_stored", F.lit(True))
+        marks = [F.bool_or(mark).alias(mark) for mark in ("is_named", "is_admitted", "is_stored")]
+        marked = stack([named, stored]).groupBy(key).agg(*marks)
+        resolved = marked.where("is_named AND (is_admitted OR is_stored)")
+        return materialize(resolved.select(key, F.isnull("is_stored").alias("is_new")))
 
     channels, videos = side_by_side(
         mart.spark,
@@ -147,7 +150,8 @@ def quarantine(mart: Mart, *offers: Offer) -> None:
 def store_rejects(mart: Mart, rejects: DataFrame) -> None:
     """Add the rejects that the quarantine lacks; equal ones as one with their ``copies``."""
     records = rejects.groupBy(*rejects.columns).agg(F.count("*").alias("copies"))
-    if mart.rejects.is_large():
+    # Left lazy, the records of each offer would be checked against a scan of their own.
+    if mart.rejects.exists():
         records = materialize(records)
     mart.rejects.append(mart.rejects.missing(records, REJECT_KEY))
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.times import calendar_parts, utc_day
-from reelmart.operators.constraints import conforming
+from reelmart.operators.constraints import Parents, conforming
 from reelmart.operators.joins import lookup, lookup_day, lookup_null_safe, shuffled, stack
-from reelmart.operators.keys import unseen_members, with_new_keys
+from reelmart.operators.keys import highest, unseen_members, with_new_keys
 from reelmart.operators.picking import first_per_key, last_per_key
 from reelmart.plans.admission import offer_languages, offer_videos
 from reelmart.rules import CHANNEL_RULES
@@ -39,7 +39,9 @@ def new_dates(sources: Mapping[str, DataFrame], dates: DataFrame, *facts: DataFr
     )
     days = offered.dropna().groupBy("full_date").agg(F.min("turn").alias("turn"))
     unseen = lookup_day(days, dates, "full_date", "left_anti").select("turn", "full_date")
-    taken = stack(table.select("date_id") for table in (dates, *facts))
+    # The bound reaches the scans, which skip the facts' files that hold no higher key.
+    ahead = (table.where(F.col("date_id") > highest(dates, "date_id")) for table in facts)
+    taken = stack(table.select("date_id") for table in (dates, *ahead))
     # The calendar bounds the distinct days, so one lane numbers them, in order and without gaps.
     new = with_new_keys(unseen, "date_id", taken, lanes=1)
     origin = F.get(F.lit(list(sources)), "turn")
@@ -66,10 +68,14 @@ def load_topics(mart: Mart, staged_pairs: DataFrame) -> None:
     mart.topics.append(with_new_keys(unseen, "query_id", stored))
 
 
-def load_videos(mart: Mart, staged_videos: DataFrame) -> None:
-    """Add unseen videos as first staged, after their languages. Later edits are ignored."""
+def load_videos(mart: Mart, staged_videos: DataFrame, parents: Parents | None = None) -> None:
+    """Add unseen videos as first staged, after their languages. Later edits are ignored.
+
+    The ``parents`` that were resolved for these rows, if given, tell which videos are unseen.
+    """
     load_languages(mart, staged_videos)
-    unseen = mart.videos.missing_wide(staged_videos, "video_id")
+    new_ids = parents["video_id"].where("is_new").select("video_id") if parents else None
+    unseen = mart.videos.missing_wide(staged_videos, "video_id", new_ids)
     new = offer_videos(mart, unseen).one_per("video_id", first_per_key)
     mart.videos.append(with_language_key(new, mart.languages.read()))
 

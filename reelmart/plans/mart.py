@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.operators.constraints import Parents
 from reelmart.operators.joins import lookup
 from reelmart.plans.admission import dimension_offers, fact_offers, quarantine, resolve_parents
 from reelmart.plans.dimensions import load_channels, load_dates, load_topics, load_videos
@@ -43,15 +44,14 @@ def create_tables(
     side_by_side(mart.spark, *(partial(create, table) for table in missing))
 
 
-def load_dimensions(mart: Mart, staged: Staged) -> None:
-    """Load the five dimensions and quarantine the rows that they refuse."""
+def load_dimensions(mart: Mart, staged: Staged, parents: Parents | None = None) -> None:
+    """Load the five dimensions. The rows that they refuse are quarantined by ``load_mart``."""
     side_by_side(
         mart.spark,
         partial(load_channels, mart, staged.channels),
-        partial(load_videos, mart, staged.videos),
+        partial(load_videos, mart, staged.videos, parents),
         partial(load_topics, mart, staged.pairs),
         partial(load_dates, mart, channels=staged.channels, videos=staged.videos),
-        lambda: quarantine(mart, *dimension_offers(mart, staged)),
     )
 
 
@@ -60,15 +60,15 @@ def load_mart(
 ) -> None:
     """Load staged rows into all eight tables and quarantine the rows that any of them refuses."""
     load_channel_counts = refresh_channel_facts if refresh_channel_counts else load_channel_facts
-    parents, _ = side_by_side(
-        mart.spark, partial(resolve_parents, mart, staged), partial(load_dimensions, mart, staged)
-    )
+    parents = resolve_parents(mart, staged)
+    load_dimensions(mart, staged, parents)
+    offers = [*dimension_offers(mart, staged), *fact_offers(mart, staged, parents)]
     side_by_side(
         mart.spark,
         partial(load_bridge, mart, staged.pairs, parents),
         partial(load_video_facts, mart, staged.videos, load_date, parents),
         partial(load_channel_counts, mart, staged.channels, load_date, parents),
-        lambda: quarantine(mart, *fact_offers(mart, staged, parents)),
+        partial(quarantine, mart, *offers),
     )
 
 

@@ -30,7 +30,8 @@ from reelmart.plans.mart import create_tables, load_mart
 from reelmart.session import materialize, side_by_side
 from reelmart.settings import DEFAULT_LOAD_DATE
 from reelmart.sources.older_mart import OlderMart
-from reelmart.sources.warehouse import Mart, Staged, batch_ids
+from reelmart.sources.table import Table
+from reelmart.sources.warehouse import Mart, Staged, Staging, batch_ids
 
 
 def retry_quarantined(mart: Mart, load_date: date) -> None:
@@ -90,7 +91,8 @@ def retry_quarantined_rows(
 
     inherited = last_loads()
     for batch_id in batch_ids(stack(rows.select("batch_id") for rows in older.staged)):
-        load_mart(mart, older.staged.of_batches([batch_id]), load_date)
+        run = older.staged.of_batches([batch_id])
+        load_mart(mart, _set_aside(run, Staging(spark, data_dir)), load_date)
     loaded = last_loads()
     retry_quarantined(mart, load_date)
 
@@ -105,6 +107,19 @@ def retry_quarantined_rows(
     )
 
 
+def _set_aside(run: Staged, stored: Staging) -> Staged:
+    """A run in files of its own, so that not every step of its load searches all runs for it.
+
+    Tables that this library has ``stored`` are partitioned by run already.
+    """
+
+    def alone(rows: DataFrame, table: Table) -> DataFrame:
+        return rows if table.exists() else materialize(rows)
+
+    steps = (partial(alone, *source) for source in zip(run, stored.staged_tables))
+    return Staged(*side_by_side(stored.spark, *steps))
+
+
 def _ready_rows(mart: Mart) -> Staged:
     """The quarantined rows that their table would admit now, each with its key in quarantine."""
 

@@ -101,11 +101,15 @@ class Table:
         stored = self.keys_for(rows, key) if among is None else self.read().where(among)
         return rows.join(shuffled(stored.select(*key)), list(key), "left_anti")
 
-    def missing_wide(self, rows: DataFrame, key: str) -> DataFrame:
-        """``missing`` for wide rows: of those that a large table has, only keys are shuffled."""
+    def missing_wide(self, rows: DataFrame, key: str, new: DataFrame | None = None) -> DataFrame:
+        """``missing`` for wide rows: of those that a large table has, only keys are shuffled.
+
+        A caller that knows which ``new`` keys it is going to add spares a large table its scan.
+        """
         if not self.is_large():
             return self.missing(rows, [key])
-        new = materialize(self.missing(rows.select(key), [key]).distinct())
+        if new is None:
+            new = materialize(self.missing(rows.select(key), [key]).distinct())
         return lookup_null_safe(possibly_in(rows, new, [key]), shuffled(new), key, "left_semi")
 
     def keys_for(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:

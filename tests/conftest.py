@@ -55,6 +55,11 @@ def like_a_cluster(configure, cluster_settings):
     configure(cluster_settings)
 
 
+@pytest.fixture
+def full_paths_in_plans(configure):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

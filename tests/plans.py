@@ -1,6 +1,7 @@
 """Watching the plans of the steps that a job runs on its way to a result."""
 
 import re
+from collections import Counter
 from contextlib import contextmanager
 from unittest.mock import patch
 
@@ -20,6 +21,12 @@ def plans_of_writes():
         yield plans
 
 
+def scans_of(plans):
+    """How often the plans scan each table, by its name. They must show their paths in full."""
+    table = r"FileScan .*?Location: .*?\[[^,\]]*/(\w+)(?:\.parquet|/version=)"
+    return Counter(re.findall(table, "\n".join(plans)))
+
+
 def broadcast_keys(plans):
     """The columns on which any of the plans joins a broadcast table."""
     joins = re.findall(r"BroadcastHashJoin .*", "\n".join(plans))
