Work out once which staged rows a rollback has to load

Symptom: roll_back_run read all staging again for nearly every step of its two loads.
Evidence: The rows to offer again were a lazy join, so each step repeated its scan and shuffle. In Spark's event log at ten times sf0.1, 84 scans of staging made up 35.8 of the 38.7 million rows read.
Fix: Write the rows of the run's videos and channels once and work from those. Both loads drop repeated sightings once, and go back to the full rows only for texts and refusals.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2377 -> 1701 s, shuffle 5.40 -> 4.48 GB, spill 0.00 -> 0.00 GB, read 13.72 -> 10.58 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 9518 -> 5179 s, shuffle 62.23 -> 36.58 GB, spill 0.00 -> 0.00 GB, read 80.57 -> 51.33 GB, longest task 24 -> 15 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 2035 -> 2384 s, shuffle 5.33 -> 4.56 GB, spill 0.00 -> 0.00 GB, read 13.02 -> 10.05 GB, longest task 10 -> 18 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from reelmart import rules
 from reelmart.operators.constraints import NO_PARENT, Parents, Rule, all_hold, conforming, offending
 from reelmart.operators.joins import shuffled, stack
+from reelmart.operators.picking import first_per_key
 from reelmart.schemas import CHANNEL_COUNTS, CHANNEL_TEXT, LANGUAGE, STAGING_ORDER, VIDEO_COUNTS
 from reelmart.session import materialize, side_by_side
 from reelmart.sources.table import Table
@@ -62,6 +63,45 @@ def as_rejects(target: Table, rows: DataFrame) -> DataFrame:
     )
 
 
+def first_pairs(staged_pairs: DataFrame) -> DataFrame:
+    """Each pair of a topic and a video once, with its first run."""
+    # A row that names no run is older than all runs.
+    first_run = F.when(F.every(F.isnotnull("batch_id")), F.min("batch_id")).alias("batch_id")
+    return staged_pairs.groupBy("query_text", "video_id").agg(first_run)
+
+
+def first_sightings(staged: Staged) -> Staged:
+    """Of the staged rows with the same references and the same verdicts of the rules, the first.
+
+    These name the same members and parents as all rows do, and give the same pairs and first-seen
+    facts. They have no descriptions or tags, so texts and refused rows must not come from them.
+    """
+
+    def first(
+        rows: DataFrame, references: list[str], values: list[str], *rule_sets: Sequence[Rule]
+    ) -> DataFrame:
+        verdicts = {f"_fits_{number}": all_hold(each) for number, each in enumerate(rule_sets)}
+        grain, columns = [*references, *verdicts], [*STAGING_ORDER, *values]
+        firsts = first_per_key(rows.withColumns(verdicts), grain, STAGING_ORDER, columns)
+        return stack([rows.limit(0), materialize(firsts.drop(*verdicts))])
+
+    # The counts lead the values, so that they break ties in staging order as they do in the facts.
+    def videos() -> DataFrame:
+        references = ["video_id", "channel_id", LANGUAGE, "published_at"]
+        values = [*VIDEO_COUNTS, "video_title", "video_duration"]
+        return first(staged.videos, references, values, rules.VIDEO_RULES, rules.VIDEO_FACT_RULES)
+
+    def channels() -> DataFrame:
+        references, values = ["channel_id", "published_at"], [*CHANNEL_COUNTS, "channel_title"]
+        rule_sets = (rules.CHANNEL_RULES, rules.CHANNEL_FACT_RULES)
+        return first(staged.channels, references, values, *rule_sets)
+
+    def pairs() -> DataFrame:
+        return materialize(first_pairs(staged.pairs))
+
+    return Staged(*side_by_side(staged.videos.sparkSession, videos, channels, pairs))
+
+
 def resolve_parents(mart: Mart, staged: Staged) -> Parents:
     """Of the videos and channels that staged rows name, those the dimensions have once loaded.
 

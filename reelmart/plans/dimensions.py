@@ -68,12 +68,18 @@ def load_topics(mart: Mart, staged_pairs: DataFrame) -> None:
     mart.topics.append(with_new_keys(unseen, "query_id", stored))
 
 
-def load_videos(mart: Mart, staged_videos: DataFrame, parents: Parents | None = None) -> None:
+def load_videos(
+    mart: Mart,
+    staged_videos: DataFrame,
+    parents: Parents | None = None,
+    firsts: DataFrame | None = None,
+) -> None:
     """Add unseen videos as first staged, after their languages. Later edits are ignored.
 
-    The ``parents`` that were resolved for these rows, if given, tell which videos are unseen.
+    The ``parents`` that were resolved for these rows, if given, tell which videos are unseen, and
+    their first sightings ``firsts`` which languages there are.
     """
-    load_languages(mart, staged_videos)
+    load_languages(mart, staged_videos if firsts is None else firsts)
     new_ids = parents["video_id"].where("is_new").select("video_id") if parents else None
     unseen = mart.videos.missing_wide(staged_videos, "video_id", new_ids)
     new = offer_videos(mart, unseen).one_per("video_id", first_per_key)

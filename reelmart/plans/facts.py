@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 from reelmart.operators.constraints import Parents
 from reelmart.operators.joins import absent_from, shuffled, upsert
 from reelmart.operators.picking import first_per_key, last_per_key
-from reelmart.plans.admission import offer_channel_facts, offer_pairs, offer_video_facts
+from reelmart.plans.admission import (
+    first_pairs,
+    offer_channel_facts,
+    offer_pairs,
+    offer_video_facts,
+)
 from reelmart.plans.dimensions import with_date_key, with_topic_key
 from reelmart.sources.warehouse import Mart
 
@@ -25,9 +30,7 @@ def stamped(facts: DataFrame, load_date: date) -> DataFrame:
 
 def load_bridge(mart: Mart, staged_pairs: DataFrame, parents: Parents | None = None) -> None:
     """Add the unseen pairs of a video and a topic, each with its first run. None is removed."""
-    # A row that names no run is older than all runs.
-    first_run = F.when(F.every(F.isnotnull("batch_id")), F.min("batch_id")).alias("batch_id")
-    pairs = staged_pairs.groupBy("query_text", "video_id").agg(first_run)
+    pairs = first_pairs(staged_pairs)
     keyed = with_topic_key(offer_pairs(mart, pairs, parents).admitted(), mart.topics.read())
     key = ["video_id", "query_id"]
     mart.bridge.append(absent_from(keyed, shuffled(mart.bridge.keys_for(staged_pairs, key)), key))

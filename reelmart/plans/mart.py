@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 
 from reelmart.operators.constraints import Parents
 from reelmart.operators.joins import lookup
-from reelmart.plans.admission import dimension_offers, fact_offers, quarantine, resolve_parents
+from reelmart.plans.admission import (
+    dimension_offers,
+    fact_offers,
+    first_sightings,
+    quarantine,
+    resolve_parents,
+)
 from reelmart.plans.dimensions import load_channels, load_dates, load_topics, load_videos
 from reelmart.plans.facts import (
     load_bridge,
@@ -44,30 +50,48 @@ def create_tables(
     side_by_side(mart.spark, *(partial(create, table) for table in missing))
 
 
-def load_dimensions(mart: Mart, staged: Staged, parents: Parents | None = None) -> None:
-    """Load the five dimensions. The rows that they refuse are quarantined by ``load_mart``."""
+def load_dimensions(
+    mart: Mart, staged: Staged, parents: Parents | None = None, firsts: Staged | None = None
+) -> None:
+    """Load the five dimensions. The rows that they refuse are quarantined by ``load_mart``.
+
+    Given the rows' first sightings as ``firsts``, only texts are read from ``staged`` itself.
+    """
+    firsts = firsts or staged
     side_by_side(
         mart.spark,
         partial(load_channels, mart, staged.channels),
-        partial(load_videos, mart, staged.videos, parents),
-        partial(load_topics, mart, staged.pairs),
-        partial(load_dates, mart, channels=staged.channels, videos=staged.videos),
+        partial(load_videos, mart, staged.videos, parents, firsts.videos),
+        partial(load_topics, mart, firsts.pairs),
+        partial(load_dates, mart, channels=firsts.channels, videos=firsts.videos),
     )
 
 
 def load_mart(
-    mart: Mart, staged: Staged, load_date: date, refresh_channel_counts: bool = False
+    mart: Mart,
+    staged: Staged,
+    load_date: date,
+    refresh_channel_counts: bool = False,
+    many_runs: bool = False,
 ) -> None:
-    """Load staged rows into all eight tables and quarantine the rows that any of them refuses."""
-    load_channel_counts = refresh_channel_facts if refresh_channel_counts else load_channel_facts
-    parents = resolve_parents(mart, staged)
-    load_dimensions(mart, staged, parents)
+    """Load staged rows into all eight tables and quarantine the rows that any of them refuses.
+
+    Run after run sees the same videos, channels and pairs. With ``many_runs`` these repeats are
+    dropped once, ahead of the steps that do not need them. The mart is the same either way.
+    """
+    firsts = first_sightings(staged) if many_runs else staged
+    if refresh_channel_counts:
+        load_channel_counts = partial(refresh_channel_facts, mart, staged.channels)
+    else:
+        load_channel_counts = partial(load_channel_facts, mart, firsts.channels)
+    parents = resolve_parents(mart, firsts)
+    load_dimensions(mart, staged, parents, firsts)
     offers = [*dimension_offers(mart, staged), *fact_offers(mart, staged, parents)]
     side_by_side(
         mart.spark,
-        partial(load_bridge, mart, staged.pairs, parents),
-        partial(load_video_facts, mart, staged.videos, load_date, parents),
-        partial(load_channel_counts, mart, staged.channels, load_date, parents),
+        partial(load_bridge, mart, firsts.pairs, parents),
+        partial(load_video_facts, mart, firsts.videos, load_date, parents),
+        partial(load_channel_counts, load_date, parents),
         partial(quarantine, mart, *offers),
     )
 

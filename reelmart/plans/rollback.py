@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.times import utc_day
 from reelmart.operators.constraints import conforming
-from reelmart.operators.joins import absent_from, lookup, lookup_null_safe, present_in, stack
+from reelmart.operators.joins import (
+    absent_from,
+    lookup,
+    lookup_null_safe,
+    possibly_in,
+    present_in,
+    stack,
+)
 from reelmart.plans.admission import offer_channels, offer_videos
 from reelmart.plans.mart import create_tables, load_mart
 from reelmart.plans.staging import continue_given
@@ -40,7 +47,7 @@ def roll_back(
         return
     rollback = _Rollback(staging.read(), mart, batch_id, prior)
     rollback.forget_rows()
-    load_mart(mart, rollback.rows_to_offer_again(), load_date)
+    load_mart(mart, rollback.rows_to_offer_again(), load_date, many_runs=True)
     rollback.forget_members()
     by_run = (*staging.staged_tables, staging.hits)
     side_by_side(mart.spark, *(partial(table.rewrite, rollback.without_run) for table in by_run))
@@ -62,7 +69,7 @@ def roll_back_run(
     staging = Staging(spark, mart.folder)
     copies = (partial(Table.create, *given) for given in zip(staging.staged_tables, inputs.staged))
     side_by_side(spark, partial(create_tables, mart, inputs), *copies)
-    load_mart(mart, staging.read(), load_date)
+    load_mart(mart, staging.read(), load_date, many_runs=True)
     if batch_id is None:
         staged_runs = batch_ids(stack(rows.select("batch_id") for rows in inputs.staged))
         batch_id = min({*staged_runs} - {*batch_ids(inputs.run_log)}, default=None)
@@ -94,20 +101,27 @@ class _Rollback:
 
     def __init__(self, staged: Staged, mart: Mart, batch_id: int, prior: Inputs | None) -> None:
         self._staged, self._mart, self._batch_id, self._prior = staged, mart, batch_id, prior
-        channels = offer_channels(mart, staged.channels).admitted()
-        videos = offer_videos(mart, staged.videos).admitted()
-        counts = conforming(staged.channels, CHANNEL_FACT_RULES)
-        self._channels, self._videos, self._channel_facts = side_by_side(
+        run = staged.of_batches([batch_id])
+        channel_ids = materialize(run.channels.select("channel_id").distinct())
+        channels = _rows_of(staged.channels, channel_ids)
+        texts = offer_channels(mart, channels).admitted()
+        counts = conforming(channels, CHANNEL_FACT_RULES)
+        self._channels, self._channel_facts = side_by_side(
             mart.spark,
-            partial(self._standing, channels, "channel_id", mart.channels),
-            partial(self._standing, videos, "video_id", mart.videos),
+            partial(self._standing, texts, "channel_id", mart.channels),
             partial(self._standing, counts, "channel_id", mart.channel_facts),
         )
-        run = staged.of_batches([batch_id])
         orphaned = present_in(staged.videos, self._channels.where("goes"), ["channel_id"])
         concerned = stack([run.videos, run.pairs, orphaned])
         self._video_ids = materialize(concerned.select("video_id").distinct())
-        self._channel_ids = run.channels.select("channel_id").distinct()
+        videos, pairs = side_by_side(
+            mart.spark,
+            partial(_rows_of, staged.videos, self._video_ids),
+            partial(_rows_of, staged.pairs, self._video_ids),
+        )
+        admitted = offer_videos(mart, videos).admitted()
+        self._videos = self._standing(admitted, "video_id", mart.videos)
+        self._concerned = Staged(videos, channels, pairs)
 
     def without_run(self, rows: DataFrame) -> DataFrame:
         return rows.where(~F.col("batch_id").eqNullSafe(self._batch_id))
@@ -156,12 +170,7 @@ class _Rollback:
         side_by_side(mart.spark, *(partial(Table.rewrite, *change) for change in changes.items()))
 
     def rows_to_offer_again(self) -> Staged:
-        videos, channels, pairs = map(self.without_run, self._staged)
-        return Staged(
-            present_in(videos, self._video_ids, ["video_id"]),
-            present_in(channels, self._channel_ids, ["channel_id"]),
-            present_in(pairs, self._video_ids, ["video_id"]),
-        )
+        return Staged(*map(self.without_run, self._concerned))
 
     def forget_members(self) -> None:
         """Remove the languages, topics and days that only the run staged and that nothing uses."""
@@ -212,3 +221,8 @@ class _Rollback:
         )
         standing = ends.withColumn("goes", F.col("is_first") & F.col("is_last"))
         return materialize(standing.where("is_first OR is_last"))
+
+
+def _rows_of(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows that any run staged for the ``ids``, found once for all steps that read them."""
+    return materialize(present_in(possibly_in(rows, ids, ids.columns), ids, ids.columns))

@@ -8,13 +8,14 @@ from reelmart.plans.admission import dimension_offers, quarantine
 from reelmart.plans.dimensions import new_dates
 from reelmart.plans.mart import load_mart
 from reelmart.plans.retry import retry_quarantined_rows
+from reelmart.plans.rollback import roll_back
 from reelmart.schemas import LANGUAGE
 from reelmart.session import materialize
 from reelmart.settings import DEFAULT_LOAD_DATE
 from reelmart.sources.inputs import Inputs
-from reelmart.sources.warehouse import Mart
+from reelmart.sources.warehouse import Mart, Staging
 from tests.plans import plans_of_writes, scans_of
-from tests.tables import rows_of, utc, write_tables
+from tests.tables import contents, rows_of, utc, write_tables
 
 pytestmark = pytest.mark.usefixtures("full_paths_in_plans")
 
@@ -109,3 +110,29 @@ def test_new_days_ask_the_facts_only_for_keys_above_the_dimensions(spark, odd_ru
     with plans_of_writes() as plans:
         assert rows_of(materialize(new_dates(sources, dates, facts)).select("date_id")) == [(8,)]
     assert re.search(r"DataFilters: \[[^\]]*date_id#\w+ > ", plans[0])
+
+
+@pytest.mark.parametrize(
+    "folder, refresh", [("odd_runs", False), ("odd_runs", True), ("awkward_dir", False)]
+)
+def test_dropping_repeated_sightings_gives_the_same_mart(spark, request, folder, refresh):
+    staged = Inputs(spark, request.getfixturevalue(folder)).staged
+    from_all, from_firsts = Mart(spark), Mart(spark)
+    load_mart(from_all, staged, DEFAULT_LOAD_DATE, refresh)
+    load_mart(from_firsts, staged, DEFAULT_LOAD_DATE, refresh, many_runs=True)
+    assert contents(from_firsts) == contents(from_all)
+
+
+def test_a_rollback_finds_the_rows_to_offer_again_once(spark, odd_runs, large_tables):
+    staging, mart = Staging(spark), Mart(spark)
+    for table, rows in zip(staging.staged_tables, Inputs(spark, odd_runs).staged):
+        table.create(rows)
+    load_mart(mart, staging.read(), DEFAULT_LOAD_DATE)
+    with plans_of_writes() as plans:
+        roll_back(staging, mart, 1, DEFAULT_LOAD_DATE)
+    assert rows_of(mart.bridge.read().select("video_id", "batch_id")) == [("v", 2)]
+    titles = mart.videos.read().select("video_id", "video_title")
+    assert rows_of(titles) == [(None, "b"), ("late", "b"), ("v", "b")]
+    # Each table gives the run's ids, the rows of those ids and its members, and is rewritten.
+    # Videos are also searched for lost channels and languages, and channels for the days' origin.
+    assert staging_scans(plans) == [6, 5, 4]
