Drop repeated sightings once when a stopped load is restarted

Symptom: resume_stopped_load read all of staging again for each lookup, dimension and fact of the restarted load.
Evidence: On three executors at ten times sf0.1, 41 scans of staging made up 20.6 of the 21.5 million rows read.
Fix: The restart takes parents, members, pairs and facts from the first sightings. It is still a whole load that knows only staging and the stored tables.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2242 -> 1551 s, shuffle 2.86 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 3.87 -> 2.27 GB, longest task 36 -> 29 s, peak JVM execution memory of a task 275 -> 277 MB; at 6 GB of input CPU 7620 -> 5591 s, shuffle 18.39 -> 17.08 GB, spill 0.00 -> 0.00 GB, read 23.24 -> 13.63 GB, longest task 85 -> 57 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 2654 -> 3233 s, shuffle 2.88 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 3.69 -> 2.23 GB, longest task 62 -> 84 s, peak JVM execution memory of a task 305 -> 305 MB.

@@ -168,7 +168,7 @@ def resume_stopped_load(
     load_dimensions(stopped, inputs.staged)
 
     mart = Mart(spark, stopped.folder)
-    load_mart(mart, inputs.staged, load_date)
+    load_mart(mart, inputs.staged, load_date, many_runs=True)
     facts = mart.channel_facts.read().groupBy("channel_id").agg(F.count("*").alias("fact_rows"))
     channels = mart.channels.read().join(facts, "channel_id", "left")
     return channels.select(

@@ -6,7 +6,7 @@ import pytest
 
 from reelmart.plans.admission import dimension_offers, quarantine
 from reelmart.plans.dimensions import new_dates
-from reelmart.plans.mart import load_mart
+from reelmart.plans.mart import load_mart, resume_stopped_load
 from reelmart.plans.retry import retry_quarantined_rows
 from reelmart.plans.rollback import roll_back
 from reelmart.schemas import LANGUAGE
@@ -136,3 +136,14 @@ def test_a_rollback_finds_the_rows_to_offer_again_once(spark, odd_runs, large_ta
     # Each table gives the run's ids, the rows of those ids and its members, and is rewritten.
     # Videos are also searched for lost channels and languages, and channels for the days' origin.
     assert staging_scans(plans) == [6, 5, 4]
+
+
+def test_a_resumed_load_takes_keys_and_facts_from_first_sightings(spark, odd_runs, large_tables):
+    resumed, unbroken = Mart(spark), Mart(spark)
+    with plans_of_writes() as plans:
+        channels = resume_stopped_load(spark, odd_runs, resumed.folder)
+    assert rows_of(channels) == [(None, "b", 0), ("c", None, 1)]
+    load_mart(unbroken, Inputs(spark, odd_runs).staged, DEFAULT_LOAD_DATE)
+    for name in ("dim_video_query", "fact_video_stat", "fact_channel_stat", "rejected_rows"):
+        assert rows_of(resumed.table(name).read()) == rows_of(unbroken.table(name).read())
+    assert staging_scans(plans) == [8, 6, 3]
